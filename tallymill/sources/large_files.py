@@ -1,0 +1,101 @@
+"""CSV files too large for one task, read in splits although quoted fields may hold line breaks.
+
+A task cannot know whether its lines begin inside a quoted field. So each batch of lines is judged
+both ways, a running pass over those small verdicts settles which is true, and a batch that begins
+inside quotes is joined to the one before it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tallymill.functions import csv
+from tallymill.functions.hashing import bag_digest, row_digest
+from tallymill.operators.frames import aggregate, materialize, measure
+from tallymill.operators.joins import attach
+from tallymill.operators.ordering import latest, previous, running, total
+
+_FILE = ("file_id", "source_path")
+
+
+def plain_path(uri: str) -> str:
+    """A file's URI in the unescaped form that the binary file source reports."""
+    return f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), '^([^/]+):///', '$1:/')"
+
+
+def cut(lines: DataFrame, batch_lines: int) -> tuple[DataFrame, DataFrame]:
+    """The ``files`` and ``parts`` of ``Deliveries``, from a text scan that splits at line feeds.
+
+    The parts lack a byte-order mark and always end in a line feed. The SHA-256 of a file cannot be
+    computed in parallel, so ``source_sha256`` is ``records:`` and a digest of its numbered records.
+    """
+    parts = materialize(_whole_records(materialize(_line_batches(lines, batch_lines))))
+    numbered = running(parts.drop("content"), ["place"], _FILE, through=total("records"))
+    numbered = numbered.selectExpr(*_FILE, "place", "through - records AS first_record_no")
+    parts = attach(parts, numbered, [*_FILE, "place"], "place")
+
+    encodings = aggregate(parts, _FILE, f"{csv.encoding('bool_and(is_valid_utf8(string(content)))')} AS encoding")
+    headers = parts.where("first_record_no = 0").join(encodings, list(_FILE))
+    headers = measure(
+        headers.selectExpr(*_FILE, "encoding", f"{csv.header_names('decode(content, encoding)')} AS header")
+    )
+
+    records = parts.selectExpr("*", f"posexplode({csv.records(csv.as_characters('content'))}) AS (index, record)")
+    digests = records.selectExpr(*_FILE, f"{row_digest(['first_record_no + index', 'record'])} AS digest")
+    contents = aggregate(
+        digests, _FILE, f"concat('records:', {bag_digest('digest')}) AS source_sha256", "count(*) AS records"
+    )
+    sizes = aggregate(parts, _FILE, "sum(length(content)) AS size_bytes")
+    files = headers.rows.join(sizes, list(_FILE)).join(contents, list(_FILE), "left")
+    return (
+        files.selectExpr("* EXCEPT (records)", "if(size(header) = 0, 0L, records - 1) AS row_count"),
+        attach(parts, headers, _FILE, "first_record_no").drop("place", "records"),
+    )
+
+
+def _line_batches(lines: DataFrame, batch_lines: int) -> DataFrame:
+    """Consecutive lines as one text, with a ``place`` that sorts them within their file."""
+    # A split is always read in the same order, so a retried task gives its lines the same numbers.
+    numbered = lines.selectExpr(
+        "unix_millis(_metadata.file_modification_time) AS file_id",
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS line_no",
+        f"concat({csv.as_characters('binary(value)')}, '\\n') AS text",
+    )
+    batches = aggregate(
+        numbered,
+        ["file_id", "uri", "split_start", f"line_no div {batch_lines} AS batch_no"],
+        "array_join(sort_array(collect_list(struct(line_no, text))).text, '') AS text",
+    )
+    return batches.selectExpr(
+        "file_id", f"{plain_path('uri')} AS source_path", "struct(split_start, batch_no) AS place", "text"
+    )
+
+
+def _whole_records(batches: DataFrame) -> DataFrame:
+    """Batches joined so that each begins with a record: ``place``, ``content`` and its ``records``."""
+    reopened = """concat('"', text)"""
+    verdicts = batches.selectExpr(
+        *_FILE,
+        "place",
+        "btrim(text, '\\r\\n') = '' AS is_blank",
+        f"{csv.ends_inside_quotes('text')} AS opens",
+        f"{csv.ends_inside_quotes(reopened)} AS stays_open",
+    )
+    # A batch passes the state on, flips it, or ends in the same state however it began.
+    verdicts = verdicts.selectExpr("*", "int(opens AND NOT stays_open) AS flip")
+    verdicts = running(materialize(verdicts), ["place"], _FILE, flips=total("flip"), position=total("1"))
+    verdicts = running(
+        verdicts, ["place"], _FILE, anchor=previous("if(opens = stays_open, int(opens) + flips, NULL)")
+    )
+    begins_part = "position = 1 OR NOT is_blank AND (coalesce(anchor, 0) + flips - flip) % 2 = 0"
+    verdicts = running(verdicts, ["place"], _FILE, part=latest(f"if({begins_part}, place, NULL)"))
+
+    assigned = attach(batches, verdicts.select(*_FILE, "place", "part"), [*_FILE, "place"], "place")
+    parts = aggregate(
+        assigned, [*_FILE, "part"], "array_join(sort_array(collect_list(struct(place, text))).text, '') AS text"
+    )
+    return parts.selectExpr(
+        *_FILE, "part AS place", f"{csv.as_bytes('text')} AS content", f"size({csv.records('text')}) AS records"
+    )
