@@ -90,7 +90,7 @@ class RawLayer:
     def as_input(self) -> RawInput:
         """The current copies as input of the trusted stage. Their digest comes from the manifests alone."""
         snapshot = self.store.current()
-        if not snapshot.is_intact(PARTS, MANIFESTS):
+        if MANIFESTS not in snapshot.tables:
             raise MissingInput(f"No files have landed in {self.store.root}; run the ingest stage first")
         identity = row_digest(["file_id", "source_path", "source_sha256"])
         manifests = snapshot.read(MANIFESTS).selectExpr("row_count", f"{identity} AS digest")

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tallymill.operators.frames import Measured, aggregate, measure, observed, small_table
 from tallymill.session import broadcast_limit, shuffle_width
 
+# Pieces smaller than a task's share even out, although they are sent to tasks by a hash.
+_SALTS_PER_SHARE = 8
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], spread_by: str, how: str = "inner"
@@ -32,8 +35,9 @@ def attach(
 
     key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
     hot = _hot_keys(rows, key_hash)
+    # The hint keeps Spark from broadcasting after all, on an estimate that is known to be too low.
     if hot is None:
-        return rows.join(lookup.rows, list(keys), how)
+        return rows.join(lookup.rows.hint("merge"), list(keys), how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.selectExpr("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
@@ -41,17 +45,17 @@ def attach(
 
     left = salted(rows, f"pmod(hash({spread_by}), coalesce(_salts, 1))")
     right = salted(lookup.rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, key_hash: str) -> DataFrame | None:
-    """Keys with more than one task's share of the rows, and the number of shares that each needs.
+    """Keys with more than one task's share of the rows, and the number of salts that each needs.
 
     There cannot be more such keys than tasks, which bounds what is collected and broadcast.
     """
     tasks = shuffle_width(rows.sparkSession)
     counts, totals = observed(aggregate(rows, [key_hash], "count(*) AS size"), "sum(size) AS size")
     largest = counts.orderBy(F.desc("size")).limit(tasks).collect()
-    shares = [(key, math.ceil(size * tasks / totals.get["size"])) for key, size in largest]
-    hot = [(key, salts) for key, salts in shares if salts > 1]
+    share = totals.get["size"] / tasks if largest else 0
+    hot = [(key, math.ceil(_SALTS_PER_SHARE * size / share)) for key, size in largest if size > share]
     return small_table(rows.sparkSession, hot, "_key_hash bigint, _salts int") if hot else None

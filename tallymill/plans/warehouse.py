@@ -105,6 +105,8 @@ class Run:
 
     def quality(self) -> str:
         staging, analytics = self.warehouse.staging.store.current(), self.warehouse.analytics.store.current()
+        if not staging.tables and not analytics.tables:
+            raise MissingInput("There is nothing to check; run the load and analytics stages first")
         self.report = run_suite(
             self.warehouse.spark, lambda name: (staging if name == STAGING else analytics).read(name), self.run_time
         )

@@ -98,9 +98,9 @@ def _zero_byte_files(listed: DataFrame) -> DataFrame:
     """Spark lists these files but gives no row for them, and they must be refused, not overlooked."""
     spark = listed.sparkSession
     java = spark._jvm
-    uris = spark._jsparkSession.createDataset(
-        java.java.util.Arrays.asList(listed._jdf.inputFiles()), java.org.apache.spark.sql.Encoders.STRING()
-    )
+    # The listing stays in the JVM; fetching millions of names into Python would take minutes.
+    listing = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(listed._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listing, java.org.apache.spark.sql.Encoders.STRING())
     paths = DataFrame(uris.toDF(), spark).selectExpr(f"{large_files.plain_path('value')} AS source_path")
     unread = paths.join(listed.selectExpr("path AS source_path"), "source_path", "left_anti")
     return unread.selectExpr(

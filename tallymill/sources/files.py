@@ -25,6 +25,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in all files under ``path``; 0 if it is absent."""
+        return self._system.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+
     def last_name(self, pattern: str) -> str | None:
         """The name of the last file, in name order, that matches a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))

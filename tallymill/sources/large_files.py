@@ -30,12 +30,12 @@ def cut(lines: DataFrame, batch_lines: int) -> tuple[DataFrame, DataFrame]:
     computed in parallel, so ``source_sha256`` is ``records:`` and a digest of its numbered records.
     """
     parts = materialize(_whole_records(materialize(_line_batches(lines, batch_lines))))
-    numbered = running(parts.drop("content"), ["place"], _FILE, through=total("records"))
-    numbered = numbered.selectExpr(*_FILE, "place", "through - records AS first_record_no")
+    numbered = running(parts.drop("content"), ["place"], _FILE, through=total("records"), part_no=total("1"))
+    numbered = numbered.selectExpr(*_FILE, "place", "part_no", "through - records AS first_record_no")
     parts = attach(parts, numbered, [*_FILE, "place"], "place")
 
     encodings = aggregate(parts, _FILE, f"{csv.encoding('bool_and(is_valid_utf8(string(content)))')} AS encoding")
-    headers = parts.where("first_record_no = 0").join(encodings, list(_FILE))
+    headers = parts.where("part_no = 1").join(encodings, list(_FILE))
     headers = measure(
         headers.selectExpr(*_FILE, "encoding", f"{csv.header_names('decode(content, encoding)')} AS header")
     )
@@ -49,7 +49,7 @@ def cut(lines: DataFrame, batch_lines: int) -> tuple[DataFrame, DataFrame]:
     files = headers.rows.join(sizes, list(_FILE)).join(contents, list(_FILE), "left")
     return (
         files.selectExpr("* EXCEPT (records)", "if(size(header) = 0, 0L, records - 1) AS row_count"),
-        attach(parts, headers, _FILE, "first_record_no").drop("place", "records"),
+        attach(parts, headers, _FILE, "first_record_no").drop("place", "part_no", "records"),
     )
 
 

@@ -112,16 +112,18 @@ class Snapshot:
     tables: dict[str, Table] = field(default_factory=dict)
     facts: dict[str, Any] = field(default_factory=dict)
 
-    def is_intact(self, *names: str) -> bool:
-        """Whether the tables were written and all their folders are still there."""
-        exists = self.store.files.exists
-        return all(name in self.tables and all(map(exists, self.tables[name].folders)) for name in names)
+    def size_bytes(self) -> int:
+        """The size of all tables' files as they are found now, which shows whether any went missing."""
+        return sum(self.store.files.size(folder) for table in self.tables.values() for folder in table.folders)
 
     def read(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise MissingInput(f"There is no table '{name}' in {self.store.root}")
         table = self.tables[name]
         reader = self.store.spark.read.format(table.format).schema(table.schema)
+        if table.format == "json":
+            # JSON tables hold manifests, and one that cannot be read counts as absent.
+            reader = reader.options(ignoreCorruptFiles=True, mode="DROPMALFORMED")
         if table.partition_by:
             reader = reader.option("basePath", f"{self.store.root}/{name}")
             return reader.load(list(table.folders)).select(*self._empty(table.schema).columns)

@@ -70,7 +70,8 @@ class TrustedLayer:
         """
         rules = sha256(repr(tuple(date_forms)).encode()).hexdigest()
         draft = self.store.draft()
-        if not force and draft.is_intact(TRUSTED, REJECTED) and draft.facts.get("date_forms_sha256") == rules:
+        is_intact = draft.facts.get("output_bytes") == draft.size_bytes()
+        if not force and is_intact and draft.facts.get("date_forms_sha256") == rules:
             digest = raw.digest or _with_digests(raw.read()[0]).selectExpr(_INPUT_DIGEST).first().digest
             if draft.facts.get("raw_sha256") == digest:
                 return False
@@ -96,6 +97,7 @@ class TrustedLayer:
             raw_metadata_row_count=raw.row_count,
             output_parquet=draft.tables[TRUSTED].folders[0],
             rejected_parquet=draft.tables[REJECTED].folders[0],
+            output_bytes=draft.size_bytes(),
             **_line_counts(counts.get),
             valid_columns=LINE_COLUMNS,
             transformations=TRANSFORMATIONS,
