@@ -39,10 +39,8 @@ def write_fact(draft: Draft, staging: DataFrame, append: bool = False) -> None:
     day is dealt out over as many tasks as it needs.
     """
     last_id = draft.facts.get("last_fact_id", 0) if append else 0
-    moment = f"unix_date(date(invoice_date)) + {unit_hash('stg_id')}"
-    numbered = number_rows(fact_lines(staging), "fact_sales_id", moment, ["stg_id"], after=last_id)
-    fact = numbered.rows.selectExpr(
-        "fact_sales_id",
+    lines = fact_lines(staging).selectExpr(
+        "stg_id",
         "invoice_no",
         "stock_code",
         "customer_id",
@@ -59,9 +57,11 @@ def write_fact(draft: Draft, staging: DataFrame, append: bool = False) -> None:
         "batch_id",
         "loaded_at_utc",
     )
+    day = f"unix_date(invoice_date_date) + {unit_hash('stg_id')}"
+    fact = number_rows(lines, "fact_sales_id", day, [*MONTH, "country", "stock_code", "stg_id"], last_id)
     write = draft.append if append else draft.replace
-    write(FACT, fact.sortWithinPartitions(*MONTH, "country", "stock_code"), partition_by=MONTH, options=_BLOOM_FILTERS)
-    draft.facts["last_fact_id"] = last_id + numbered.count
+    write(FACT, fact.rows.drop("stg_id"), partition_by=MONTH, options=_BLOOM_FILTERS)
+    draft.facts["last_fact_id"] = last_id + fact.count
 
 
 def lookup(fact: DataFrame, kind: str, value: str | int) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tallymill.analytics.fact import FACT, write_fact
+from tallymill.analytics.fact import FACT, LOOKUP_COLUMNS, write_fact
 from tallymill.analytics.summaries import CUSTOMERS, PRODUCTS, customer_summary, product_summary
 from tallymill.clock import in_utc
 from tallymill.functions.literals import literal
@@ -39,6 +39,13 @@ CONSTRAINTS = {
     CUSTOMERS: Constraints(not_null=_CUSTOMER_KEYS, unique=_CUSTOMER_KEYS),
 }
 
+# The columns that queries filter and join on. Statistics of the others would cost more than the build.
+_ANALYZED = {
+    FACT: (*LOOKUP_COLUMNS, "invoice_date_date"),
+    PRODUCTS: ("stock_code", "net_revenue"),
+    CUSTOMERS: ("customer_id", "net_revenue"),
+}
+
 
 class AnalyticsLayer:
     """The tables are also named in the session catalog, in ``database``."""
@@ -98,7 +105,9 @@ class AnalyticsLayer:
         spark, suffix = self.store.spark, f"v{draft.version}_{uuid.uuid4().hex[:6]}"
         names = {name: f"{self.database}.{name}_{suffix}" for name in SCHEMAS}
         catalog.create_database(spark, self.database, f"{self.store.root}/_catalog")
-        concurrently(spark, lambda name: catalog.analyze(spark, names[name], draft.tables[name]), names)
+        concurrently(
+            spark, lambda name: catalog.analyze(spark, names[name], draft.tables[name], _ANALYZED[name]), names
+        )
         return names
 
 

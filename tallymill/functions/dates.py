@@ -60,9 +60,14 @@ DEFAULT_DATE_FORMS = (DAY_FIRST, MONTH_FIRST, ISO)
 
 
 def _to_utc(moment: str, text: str) -> str:
-    has_offset = literal(r"[+-][0-9]{2}:[0-9]{2}\z")
-    shifted = f"{moment} - cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE)"
-    return f"if({text} RLIKE {has_offset}, if(year({shifted}) BETWEEN 1 AND 9999, {shifted}, NULL), {moment})"
+    """``moment`` less the offset that ``text`` ends in, if any; null if that leaves the calendar."""
+    has_offset = literal(r"\A[+-][0-9]{2}:")
+    offset = f"right({text}, 6)"
+    shifted = f"{moment} - cast({offset} AS INTERVAL HOUR TO MINUTE)"
+    # The lambda also makes Spark compile the projection as several small methods. Fused with the scan
+    # it would be one method too large for the JIT compiler, and take twice as long.
+    in_calendar = f"get(filter(array({shifted}), time -> year(time) BETWEEN 1 AND 9999), 0)"
+    return f"if({offset} RLIKE {has_offset}, {in_calendar}, {moment})"
 
 
 def utc_time(instant: str) -> str:

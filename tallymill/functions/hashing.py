@@ -1,32 +1,30 @@
-"""Content digests of rows and of groups of rows."""
+"""Hashes of rows and of groups of rows.
+
+They have 128 bits, so among a trillion different rows two share one with odds of about 1 in 10^15.
+They recognise equal content; they are no defence against rows that were crafted to collide.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-# A bag's digest adds up this many 60-bit slices of each row's SHA-256.
-_SLICES = 2
-_SLICE_DIGITS = 15
-
+ROW_HASH = ("_hash_low", "_hash_high")
 
-def row_digest(columns: Iterable[str]) -> str:
-    """Hex SHA-256 of a row's values.
-
-    Every value is prefixed with its length, so null differs from empty text and no text can pass for
-    a field boundary.
-    """
-    values = (f"coalesce(concat(octet_length(string({name})), ':', string({name})), '-')" for name in columns)
-    return f"sha2(concat({', '.join(values)}), 256)"
+# Aggregate: a hex digest of a group's ROW_HASH values that ignores their order but counts repeats.
+# It is made of sums, so every task reduces its own rows and no group is ever gathered in one place.
+BAG_DIGEST = "sha2(concat_ws(':', count(*), {}), 256)".format(
+    ", ".join(f"sum(cast({half} AS decimal(28,0)))" for half in ROW_HASH)
+)
 
 
-def bag_digest(digest: str) -> str:
-    """Aggregate: a digest of the group's row digests that ignores their order but counts repeats.
+def row_hash(values: Iterable[str]) -> list[str]:
+    """The ``ROW_HASH`` columns of a row's values.
 
-    It is made of sums, so every task reduces its own rows and no group is ever gathered in one place.
+    ``xxhash64`` skips nulls, so each value is followed by whether it is one. Null then equals null,
+    differs from empty text, and cannot trade places with a neighbour.
     """
-    slices = (f"substr({digest}, {1 + index * _SLICE_DIGITS}, {_SLICE_DIGITS})" for index in range(_SLICES))
-    sums = (f"string(sum(cast(conv({part}, 16, 10) AS decimal(28,0))))" for part in slices)
-    return f"sha2(concat_ws(':', string(count(*)), {', '.join(sums)}), 256)"
+    marked = ", ".join(f"{value}, {value} IS NULL" for value in values)
+    return [f"xxhash64({seed}, {marked}) AS {half}" for seed, half in enumerate(ROW_HASH)]
 
 
 def unit_hash(*columns: str) -> str:

@@ -7,29 +7,24 @@ from __future__ import annotations
 
 from tallymill.functions.literals import literal
 
-# Sign, whole digits, fraction digits and exponent. Spark's own cast would also take 1d, 0x1p3 and inf.
-_NUMBER = literal(r"\A([+-]?)(?=\.?[0-9])([0-9]*+)\.?+([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z")
+# Spark's own cast would also take 1d, 0x1p3 and inf.
+_NUMBER = literal(r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z")
 _SHORT_INTEGER = literal(r"\A[+-]?[0-9]{1,18}+(?:\.0*+)?\z")
-_LONG_DIGITS = 19
 
 
 def whole_number(text: str) -> str:
     """The number in ``text`` if it is whole and fits 64 bits: ``12.0`` and ``1e2`` are, ``1.5`` is not.
 
-    Unusual spellings are worked out on their digits, since a double or a decimal would lose some.
+    An unusual spelling is whole if the nearest integer has the same significant digits. That holds
+    for any number of digits, which a comparison as doubles or decimals would not.
     """
-    sign, whole, fraction, exponent = (f"regexp_extract({text}, {_NUMBER}, {part})" for part in (1, 2, 3, 4))
-    digits = f"concat({whole}, {fraction})"
-    zeros = (
-        f"(coalesce(try_cast({exponent} AS double), 0)"
-        f" + length({whole}) - length(trim(TRAILING '0' FROM {digits})))"
-    )
+    significant = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
+    nearest = f"try_cast(try_cast({text} AS decimal(20,0)) AS bigint)"
     return f"""CASE
-        WHEN {text} RLIKE {_SHORT_INTEGER} THEN cast(substring_index({text}, '.', 1) AS bigint)
+        WHEN {text} RLIKE {_SHORT_INTEGER} THEN bigint(substring_index({text}, '.', 1))
         WHEN {text} RLIKE {_NUMBER} THEN CASE
-            WHEN btrim({digits}, '0') = '' THEN 0L
-            WHEN {zeros} BETWEEN 0 AND {_LONG_DIGITS}
-            THEN try_cast(concat({sign}, btrim({digits}, '0'), repeat('0', int({zeros}))) AS bigint)
+            WHEN abs(double({text})) < 1 THEN if({text} RLIKE '^[^eE]*[1-9]', NULL, 0L)
+            WHEN {significant} = btrim(string({nearest}), '-0') THEN {nearest}
         END
     END"""
 
@@ -41,4 +36,4 @@ def finite(value: str) -> str:
 
 def real_number(text: str) -> str:
     """The double nearest to the number in ``text``."""
-    return f"if({text} RLIKE {_NUMBER}, {finite(f'try_cast({text} AS double)')}, NULL)"
+    return finite(f"if({text} RLIKE {_NUMBER}, double({text}), NULL)")

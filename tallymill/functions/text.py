@@ -37,7 +37,7 @@ def strip(text: str) -> str:
 
 def tidy(text: str) -> str:
     """``text`` stripped; null if it is a null token or blank."""
-    return f"if({text} IN ({literals(NULL_TOKENS)}), NULL, nullif({strip(text)}, ''))"
+    return f"nullif(if({text} IN ({literals(NULL_TOKENS)}), '', {strip(text)}), '')"
 
 
 def tidy_code(text: str) -> str:

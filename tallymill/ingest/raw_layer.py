@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.clock import in_utc
-from tallymill.functions.hashing import bag_digest, row_digest
+from tallymill.functions.hashing import BAG_DIGEST, row_hash
 from tallymill.functions.literals import literal
 from tallymill.ingest import records
 from tallymill.ingest.validation import IS_ACCEPTED, judge
@@ -92,9 +92,9 @@ class RawLayer:
         snapshot = self.store.current()
         if MANIFESTS not in snapshot.tables:
             raise MissingInput(f"No files have landed in {self.store.root}; run the ingest stage first")
-        identity = row_digest(["file_id", "source_path", "source_sha256"])
-        manifests = snapshot.read(MANIFESTS).selectExpr("row_count", f"{identity} AS digest")
-        digest, row_count = manifests.selectExpr(bag_digest("digest"), "sum(row_count)").first()
+        identity = row_hash(["file_id", "source_path", "source_sha256"])
+        manifests = snapshot.read(MANIFESTS).selectExpr("row_count", *identity)
+        digest, row_count = manifests.selectExpr(BAG_DIGEST, "sum(row_count)").first()
         return RawInput(
             self.store.root, lambda: _read_lines(snapshot), digest, self.store.manifest_path(snapshot.version), row_count
         )

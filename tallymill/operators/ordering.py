@@ -19,6 +19,7 @@ from tallymill.functions.literals import literals
 from tallymill.operators.frames import aggregate, materialize, sort_keys
 from tallymill.session import shuffle_width
 
+_ROWS_BEFORE_IN_TASK = f"monotonically_increasing_id() % {2**33}"
 _EARLIER_BLOCKS = "PARTITION BY _group ORDER BY _block RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -35,24 +36,27 @@ def number_rows(
 ) -> Numbered:
     """Add ids ``after + 1``, ``after + 2``, ... without gaps, rising with the numeric ``position``.
 
-    Blocks are cut at quantiles of ``position``; ``order``, if given, arranges the rows within a block.
-    Two narrow scans find the cuts and the block sizes, and the rows themselves are shuffled only once,
-    so ``rows`` should be cheap to scan again. Ids depend on values alone: a retried task gives the
-    same ones, provided that the order has no ties.
+    A first pass over the positions alone cuts them into even blocks and counts each, so ``rows`` should
+    be cheap to scan again. The rows themselves are then shuffled once, one block to a task, and come
+    out sorted within it by ``order``, if given, or else by position. That order must have no ties: ids
+    then depend on values alone, and a retried task gives out the same ones.
     """
-    tasks = shuffle_width(rows.sparkSession)
-    placed = rows.selectExpr("*", f"double({position}) AS _position")
-    cuts = placed.approxQuantile("_position", [step / tasks for step in range(1, tasks)], 0.1 / tasks)
-    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    blocks = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket").transform(placed)
-    blocks = blocks.selectExpr("* EXCEPT (_position, _bucket)", "int(_bucket) AS _block")
-
-    sizes = dict(blocks.groupBy("_block").count().collect())
-    offsets = list(accumulate((sizes.get(block, 0) for block in range(len(splits) - 1)), initial=after))
-    within = f"row_number() OVER (PARTITION BY _block ORDER BY {', '.join(order or [position])})"
-    numbered = blocks.repartitionById(len(splits) - 1, "_block").selectExpr(
-        f"array({literals(offsets)})[_block] + {within} AS {id_column}", "* EXCEPT (_block)"
+    placed = rows.selectExpr("*", f"{position} AS _position", f"double({position}) AS _place")
+    ranges = placed.select("_place").repartitionByRange(shuffle_width(rows.sparkSession), "_place")
+    ranges = ranges.selectExpr("_place", "spark_partition_id() AS range")
+    blocks = sorted(aggregate(ranges, ["range"], "min(_place) AS start", "count(*) AS size").collect())
+    offsets = list(accumulate((block.size for block in blocks), initial=after))
+
+    # Bucket 0 lies before the first block and stays empty.
+    splits = [-math.inf, *([block.start for block in blocks] or [0.0]), math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol="_place", outputCol="_bucket").transform(placed)
+    arranged = (
+        bucketed.selectExpr("* EXCEPT (_place, _bucket)", "int(_bucket) - 1 AS _block")
+        .repartitionById(max(len(blocks), 1), "_block")
+        .sortWithinPartitions(*(order or ["_position"]))
     )
+    number = f"array({literals(offsets)})[_block] + {_ROWS_BEFORE_IN_TASK} + 1"
+    numbered = arranged.selectExpr(f"{number} AS {id_column}", "* EXCEPT (_position, _block)")
     return Numbered(numbered, offsets[-1] - after)
 
 

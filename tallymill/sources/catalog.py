@@ -46,10 +46,11 @@ def point_view(spark: SparkSession, view: str, table: str, columns: Sequence[str
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} FROM {table}")
 
 
-def analyze(spark: SparkSession, name: str, table: Table) -> None:
-    """Register the table, scan it once and store its row count and column statistics in the catalog."""
+def analyze(spark: SparkSession, name: str, table: Table, columns: Sequence[str] = ()) -> None:
+    """Register the table and store its row count and the statistics of ``columns``, or of all."""
     register(spark, name, table)
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    chosen = f"COLUMNS {', '.join(columns)}" if columns else "ALL COLUMNS"
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR {chosen}")
 
 
 def stored_statistics(spark: SparkSession, name: str) -> list[ColumnStatistics]:

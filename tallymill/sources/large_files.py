@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallymill.functions import csv
-from tallymill.functions.hashing import bag_digest, row_digest
+from tallymill.functions.hashing import BAG_DIGEST, row_hash
 from tallymill.operators.frames import aggregate, materialize, measure
 from tallymill.operators.joins import attach
 from tallymill.operators.ordering import latest, previous, running, total
@@ -41,9 +41,9 @@ def cut(lines: DataFrame, batch_lines: int) -> tuple[DataFrame, DataFrame]:
     )
 
     records = parts.selectExpr("*", f"posexplode({csv.records(csv.as_characters('content'))}) AS (index, record)")
-    digests = records.selectExpr(*_FILE, f"{row_digest(['first_record_no + index', 'record'])} AS digest")
+    hashed = records.selectExpr(*_FILE, *row_hash(["first_record_no + index", "record"]))
     contents = aggregate(
-        digests, _FILE, f"concat('records:', {bag_digest('digest')}) AS source_sha256", "count(*) AS records"
+        hashed, _FILE, f"concat('records:', {BAG_DIGEST}) AS source_sha256", "count(*) AS records"
     )
     sizes = aggregate(parts, _FILE, "sum(length(content)) AS size_bytes")
     files = headers.rows.join(sizes, list(_FILE)).join(contents, list(_FILE), "left")

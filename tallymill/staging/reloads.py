@@ -1,7 +1,7 @@
 """Lines that were, or would be, loaded twice.
 
 Equal lines within one delivery are legal, so none of this is a plain ``distinct``. Lines are compared
-by a SHA-256 of their ten columns, in which null equals null; that keeps long descriptions out of
+by a 128-bit hash of their ten columns, in which null equals null; that keeps long descriptions out of
 the shuffles.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions.hashing import bag_digest, row_digest
+from tallymill.functions.hashing import BAG_DIGEST, ROW_HASH, row_hash
 from tallymill.functions.money import GROSS_REVENUE
 from tallymill.operators.frames import aggregate, materialize
 from tallymill.operators.joins import attach
@@ -17,7 +17,7 @@ from tallymill.operators.ordering import running, total
 from tallymill.schemas import LINE_COLUMNS
 from tallymill.staging.batches import with_staging_types
 
-_LINE = f"unhex({row_digest(LINE_COLUMNS)}) AS line"
+_LINE = row_hash(LINE_COLUMNS)
 
 
 def not_loaded_yet(trusted: DataFrame, staging: DataFrame) -> DataFrame:
@@ -27,27 +27,27 @@ def not_loaded_yet(trusted: DataFrame, staging: DataFrame) -> DataFrame:
     related = attach(
         staging.selectExpr("*", invoice), trusted.selectExpr(invoice).distinct(), ["invoice"], "stg_id", "left_semi"
     )
-    loaded = aggregate(related, [_LINE], "count(*) AS times_loaded")
-    offered = with_staging_types(trusted).selectExpr("line_seq", _LINE)
-    resent = running(attach(offered, loaded, ["line"], "line_seq"), ["line_seq"], ["line"], occurrence=total("1"))
+    loaded = aggregate(related, _LINE, "count(*) AS times_loaded")
+    offered = with_staging_types(trusted).selectExpr("line_seq", *_LINE)
+    resent = running(attach(offered, loaded, ROW_HASH, "line_seq"), ["line_seq"], ROW_HASH, occurrence=total("1"))
     return materialize(trusted.join(resent.where("occurrence <= times_loaded"), "line_seq", "left_anti"))
 
 
 def mark_reloaded(staging: DataFrame) -> DataFrame:
     """Add ``is_reloaded``: the row's line first came, by lowest ``stg_id``, in another batch."""
-    lines = staging.selectExpr("*", _LINE)
-    loads = aggregate(lines, ["line", "batch_id"], "min(stg_id) AS first_id")
-    owners = aggregate(loads, ["line"], "min_by(batch_id, first_id) AS owner", "count(*) AS batches")
-    marked = attach(lines, owners.where("batches > 1").drop("batches"), ["line"], "stg_id", "left")
+    lines = staging.selectExpr("*", *_LINE)
+    loads = aggregate(lines, [*ROW_HASH, "batch_id"], "min(stg_id) AS first_id")
+    owners = aggregate(loads, ROW_HASH, "min_by(batch_id, first_id) AS owner", "count(*) AS batches")
+    marked = attach(lines, owners.where("batches > 1").drop("batches"), ROW_HASH, "stg_id", "left")
     return marked.selectExpr(*staging.columns, "coalesce(batch_id != owner, false) AS is_reloaded")
 
 
 def repeated_batches(staging: DataFrame) -> DataFrame:
     """Batches with exactly the lines of an earlier one, and the revenue that they count again."""
     batches = aggregate(
-        staging.selectExpr("*", f"{row_digest(LINE_COLUMNS)} AS digest"),
+        staging.selectExpr("*", *_LINE),
         ["batch_id"],
-        f"{bag_digest('digest')} AS content",
+        f"{BAG_DIGEST} AS content",
         "min(stg_id) AS first_id",
         "count(*) AS row_count",
         f"{GROSS_REVENUE} AS excess_revenue",

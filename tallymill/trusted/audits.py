@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallymill.functions.dates import DAY_FIRST, MONTH_FIRST
-from tallymill.functions.hashing import bag_digest, row_digest
+from tallymill.functions.hashing import BAG_DIGEST, row_hash
 from tallymill.functions.literals import literals
 from tallymill.functions.text import tidy
 from tallymill.operators.frames import aggregate, materialize
@@ -73,9 +73,9 @@ def date_order(raw: DataFrame) -> DataFrame:
 
 def content_fingerprints(raw: DataFrame) -> DataFrame:
     """A fingerprint of each file's records in any order, and the first file name with the same ones."""
-    digests = raw.selectExpr("source_file", f"{row_digest(RAW_FIELDS)} AS digest")
+    hashed = raw.selectExpr("source_file", *row_hash(RAW_FIELDS))
     files = materialize(
-        aggregate(digests, ["source_file"], "count(*) AS row_count", f"{bag_digest('digest')} AS fingerprint")
+        aggregate(hashed, ["source_file"], "count(*) AS row_count", f"{BAG_DIGEST} AS fingerprint")
     )
     firsts = aggregate(files, ["fingerprint"], "min(source_file) AS same_as")
     return attach(files, firsts, ["fingerprint"], "source_file").select(*files.columns, "same_as")

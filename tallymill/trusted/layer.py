@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.clock import in_utc
 from tallymill.functions.dates import DEFAULT_DATE_FORMS, DateForm
-from tallymill.functions.hashing import bag_digest, row_digest
+from tallymill.functions.hashing import BAG_DIGEST, row_hash
 from tallymill.operators.frames import observed
 from tallymill.schemas import LINE_COLUMNS, RAW_FIELDS, require_columns
 from tallymill.sources.store import Store
@@ -30,7 +30,7 @@ OUTPUTS = {
 }
 
 _INPUT_COLUMNS = ("line_seq", *RAW_FIELDS)
-_INPUT_DIGEST = f"{bag_digest('_digest')} AS digest"
+_INPUT_DIGEST = f"{BAG_DIGEST} AS digest"
 
 
 @dataclass(frozen=True)
@@ -72,14 +72,14 @@ class TrustedLayer:
         draft = self.store.draft()
         is_intact = draft.facts.get("output_bytes") == draft.size_bytes()
         if not force and is_intact and draft.facts.get("date_forms_sha256") == rules:
-            digest = raw.digest or _with_digests(raw.read()[0]).selectExpr(_INPUT_DIGEST).first().digest
+            digest = raw.digest or _hashed(raw.read()[0]).selectExpr(_INPUT_DIGEST).first().digest
             if draft.facts.get("raw_sha256") == digest:
                 return False
 
         lines, overlong = raw.read()
         require_columns(lines, _INPUT_COLUMNS, "the raw lines")
         if raw.digest is None:
-            lines, content = observed(_with_digests(lines), _INPUT_DIGEST)
+            lines, content = observed(_hashed(lines), _INPUT_DIGEST)
         cleaned, counts = observed(clean_lines(lines.select(*_INPUT_COLUMNS), date_forms), *LINE_COUNTS)
         draft.tables.clear()
         draft.append_split(with_reasons(cleaned), DESTINATION, OUTPUTS)
@@ -116,9 +116,9 @@ class TrustedLayer:
         return self.store.current().facts
 
 
-def _with_digests(lines: DataFrame) -> DataFrame:
+def _hashed(lines: DataFrame) -> DataFrame:
     require_columns(lines, _INPUT_COLUMNS, "the raw lines")
-    return lines.selectExpr(*_INPUT_COLUMNS, f"{row_digest(_INPUT_COLUMNS)} AS _digest")
+    return lines.selectExpr(*_INPUT_COLUMNS, *row_hash(_INPUT_COLUMNS))
 
 
 def _line_counts(counts: Mapping[str, int]) -> dict:

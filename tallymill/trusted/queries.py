@@ -72,7 +72,7 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_content_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognise files with the same records, even if renamed or reordered."""
-    return audits.content_fingerprints(read_raw_lines(spark, data_dir))
+    return audits.content_fingerprints(read_table(spark, data_dir, "raw_lines"))
 
 
 def repair_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
