@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping
 from datetime import datetime
@@ -26,6 +27,8 @@ from tallymill.session import concurrently
 from tallymill.sources import catalog
 from tallymill.sources.store import Draft, Snapshot, Store
 
+log = logging.getLogger(__name__)
+
 SCHEMAS = {FACT: FACT_SCHEMA, PRODUCTS: PRODUCT_SUMMARY_SCHEMA, CUSTOMERS: CUSTOMER_SUMMARY_SCHEMA}
 
 _PRODUCT_KEYS = ("product_summary_id", "stock_code")
@@ -83,11 +86,24 @@ class AnalyticsLayer:
         enforce_constraints(draft, *summaries)
 
         analyzed = self._analyze(draft)
-        published = draft.commit(refreshed_at_utc=in_utc(run_time).isoformat(), catalog_tables=analyzed)
+        published = draft.commit(
+            refreshed_at_utc=in_utc(run_time).isoformat(),
+            row_counts={name: catalog.row_count(self.store.spark, table) for name, table in analyzed.items()},
+            catalog_tables=analyzed,
+        )
         for name, table in analyzed.items():
             catalog.point_view(self.store.spark, f"{self.database}.{name}", table, published.read(name).columns)
         return published
 
+    def try_refresh(self, staging: DataFrame, run_time: datetime) -> DataFrame:
+        """``refresh``, giving up on unfit rows. Returns the ``sizes`` afterwards and if it was ``published``."""
+        try:
+            self.refresh(staging, run_time)
+        except ConstraintViolation as violation:
+            log.error("The analytics tables were left as they were: %s", violation)
+            return self.sizes().selectExpr("*", "false AS published")
+        return self.sizes().selectExpr("*", "true AS published")
+
     def sizes(self) -> DataFrame:
         """Each published table's rows, and the fact lines and net revenue that it covers."""
         snapshot = self.store.current()

@@ -33,12 +33,7 @@ STORED = {FACT: "stored_fact", PRODUCTS: "stored_products", CUSTOMERS: "stored_c
 def build_analytics_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the fact and both summaries, and give the sizes that readers then find."""
     layer = AnalyticsLayer(Store.scratch(spark, "analytics"))
-    try:
-        layer.refresh(read_staging(spark, data_dir), REPORTING_TIME)
-    except ConstraintViolation as violation:
-        log.error("The analytics tables were not published: %s", violation)
-        return layer.sizes().selectExpr("*", "false AS published")
-    return layer.sizes().selectExpr("*", "true AS published")
+    return layer.try_refresh(read_staging(spark, data_dir), REPORTING_TIME)
 
 
 def fact_sales_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +91,7 @@ def analytics_table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     def refreshed(name: str) -> list[tuple]:
         table = f"{database}.{STORED[name]}"
         catalog.analyze(spark, table, stored.tables[name])
-        return [(STORED[name], *astuple(column)) for column in catalog.stored_statistics(spark, table)]
+        return [(STORED[name], *astuple(column)) for column in catalog.column_statistics(spark, table)]
 
     rows = [row for table in concurrently(spark, refreshed, STORED) for row in table]
     schema = "table_name string, column_name string, row_count bigint, null_count bigint, distinct_estimate bigint"

@@ -19,6 +19,7 @@ from tallymill.session import build_session
 from tallymill.sources.database import Database
 from tallymill.sources.deliveries import Deliveries
 from tallymill.sources.store import CorruptManifest, MissingInput
+from tallymill.staging.batches import read_trusted
 from tallymill.staging.database import DatabaseStaging
 
 log = logging.getLogger("tallymill")
@@ -72,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="take CSV files through the five stages")
     run.set_defaults(command=_run)
     run.add_argument("--input", help="a CSV file or a folder of them; needed by the ingest stage")
+    run.add_argument("--trusted", help="Parquet lines to load in place of the trusted layer")
     run.add_argument("--output", required=True, help="the root folder of all layers")
     run.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time to stamp the run with (default: now)")
     run.add_argument("--first", choices=STAGES, default=STAGES[0], help="the stage to begin with")
@@ -111,6 +113,7 @@ def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
         Warehouse(spark, options.output, options.database),
         options.run_time or datetime.now(UTC),
         Deliveries.from_folder(spark, options.input) if "ingest" in stages else None,
+        trusted_input=read_trusted(spark, options.trusted) if options.trusted else None,
         force=options.force,
         append=options.append,
         limit=options.limit,

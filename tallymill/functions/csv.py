@@ -18,7 +18,8 @@ _BYTE_ORDER_MARK = "\ufeff"
 _QUOTED = r'(?:"[^"]*+")*+'
 _PLAIN = r"[^,\r\n]*+"
 _FIELD = _QUOTED + _PLAIN
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?!")'
+_RECORD = rf"(?:{_LINE_WITHOUT_QUOTES}|(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)"
 
 
 def encoding(is_utf8: str) -> str:
@@ -26,6 +27,11 @@ def encoding(is_utf8: str) -> str:
     return f"if({is_utf8}, '{UTF_8}', '{LATIN_1}')"
 
 
+def decoded(content: str, charset: str) -> str:
+    """Bytes as text. Valid UTF-8 is what Spark holds text as, and needs no conversion."""
+    return f"if({charset} = '{UTF_8}', string({content}), {as_characters(content)})"
+
+
 def as_characters(content: str) -> str:
     """Bytes as text, one character each. Separators are ASCII, so it can be cut before decoding."""
     return f"decode({content}, '{LATIN_1}')"
@@ -45,10 +51,10 @@ def records(text: str) -> str:
     return f"regexp_extract_all({text}, {literal(_RECORD)}, 0)"
 
 
-def record_batches(characters: str, size: int) -> str:
-    """A whole file cut after every ``size`` records, with no character lost or changed."""
-    pattern = rf"(?:\A\xEF\xBB\xBF)?+(?:[\r\n]*+{_RECORD}){{1,{size}}}+[\r\n]*+"
-    return f"regexp_extract_all({characters}, {literal(pattern)}, 0)"
+def record_batches(content: str, size: int) -> str:
+    """A whole file's bytes cut after every ``size`` records, with none lost or changed."""
+    pattern = literal(rf"(?:\A\xEF\xBB\xBF)?+(?:[\r\n]*+{_RECORD}){{1,{size}}}+[\r\n]*+")
+    return f"transform(regexp_extract_all({as_characters(content)}, {pattern}, 0), part -> {as_bytes('part')})"
 
 
 def ends_inside_quotes(lines: str) -> str:
@@ -68,8 +74,12 @@ def unquote(field: str) -> str:
     return f"""if(startswith({field}, '"'), regexp_replace({field}, '^"|"("?)', '$1'), {field})"""
 
 
-def header_names(text: str) -> str:
-    """The names in the first line, without edge white space or byte-order marks; none if it is empty."""
-    first = f"regexp_extract({text}, {literal('^' + _RECORD)}, 0)"
+def first_record(text: str) -> str:
+    """The record that ``text`` begins with; empty if its first line is."""
+    return f"regexp_extract({text}, {literal('^' + _RECORD)}, 0)"
+
+
+def header_names(record: str) -> str:
+    """The names in a header record, without edge white space or leading byte-order marks."""
     name = f"trim(LEADING {literal(_BYTE_ORDER_MARK)} FROM {strip(unquote('name'))})"
-    return f"if({first} = '', array(), transform({fields(first)}, name -> {name}))"
+    return f"if({record} = '', array(), transform({fields(record)}, name -> {name}))"

@@ -91,13 +91,12 @@ class RawLayer:
         """The current copies as input of the trusted stage. Their digest comes from the manifests alone."""
         snapshot = self.store.current()
         if MANIFESTS not in snapshot.tables:
-            raise MissingInput(f"No files have landed in {self.store.root}; run the ingest stage first")
+            raise MissingInput(f"There is no raw layer in {self.store.root}; run the ingest stage first")
         identity = row_hash(["file_id", "source_path", "source_sha256"])
         manifests = snapshot.read(MANIFESTS).selectExpr("row_count", *identity)
         digest, row_count = manifests.selectExpr(BAG_DIGEST, "sum(row_count)").first()
-        return RawInput(
-            self.store.root, lambda: _read_lines(snapshot), digest, self.store.manifest_path(snapshot.version), row_count
-        )
+        manifest_path = self.store.manifest_path(snapshot.version)
+        return RawInput(self.store.root, lambda: _read_lines(snapshot), digest, manifest_path, row_count or 0)
 
     def _draft(self) -> Draft:
         draft = self.store.draft()
@@ -106,19 +105,21 @@ class RawLayer:
         return draft
 
 
-def land(draft: Draft, accepted: DataFrame, parts: DataFrame, run_time: datetime, force: bool = False) -> int:
-    """Write the newest of each path's ``accepted`` files and its manifest; returns how many landed."""
+def land(draft: Draft, accepted: DataFrame, parts: DataFrame, run_time: datetime, force: bool = False) -> bool:
+    """Write the newest of each path's ``accepted`` files and its manifest; false if nothing changed."""
     newest = top_per_group(accepted, 1, ["file_id DESC"], ["source_path"], "place")
     stored = None if force else _intact_manifests(draft)
     if stored is not None:
         newest = newest.join(stored, ["source_path", "source_sha256"], "left_anti")
-    newest, expected = observed(newest, "count(*) AS files", "sum(size_bytes) AS size_bytes")
-    newest = materialize(newest)
-    if not expected.get["files"]:
-        return 0
-
-    file, landing = ["file_id", "source_path"], f"{draft.version}L AS landing"
-    copies = attach(parts, measure(newest.select(*file)), file, "first_record_no", "left_semi")
+    newest, expected = observed(newest, "min(file_id) AS oldest", "sum(size_bytes) AS size_bytes")
+    newest = measure(newest)
+    if not newest.count and MANIFESTS in draft.tables:
+        return False
+
+    # The bound on the id reaches the scan, so files that arrived before these are not read again.
+    recent = parts.where(f"file_id >= {literal(expected.get['oldest'])}")
+    copies = attach(recent, newest, ["file_id", "source_path"], "first_record_no", "left_semi")
+    landing = f"{draft.version}L AS landing"
     copies, written = observed(
         copies.selectExpr("*", landing, "length(content) AS size_bytes"), "sum(size_bytes) AS size_bytes"
     )
@@ -126,7 +127,7 @@ def land(draft: Draft, accepted: DataFrame, parts: DataFrame, run_time: datetime
     if written.get["size_bytes"] != expected.get["size_bytes"]:
         raise RuntimeError("Delivered files changed while they were being landed; nothing was published.")
 
-    manifests = newest.selectExpr(
+    manifests = newest.rows.selectExpr(
         "'invoice_lines' AS dataset",
         "'raw' AS stage",
         "substring_index(source_path, '/', -1) AS source_file",
@@ -142,7 +143,7 @@ def land(draft: Draft, accepted: DataFrame, parts: DataFrame, run_time: datetime
         landing,
     )
     draft.upsert(MANIFESTS, manifests, ["source_path"], format="json")
-    return expected.get["files"]
+    return True
 
 
 def _intact_manifests(snapshot: Snapshot) -> DataFrame | None:

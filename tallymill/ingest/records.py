@@ -27,7 +27,7 @@ def split_records(parts: DataFrame, *carried: str) -> DataFrame:
         *places,
         "first_record_no",
         "size(header) AS header_count",
-        f"posexplode({csv.records(f'decode({body}, encoding)')}) AS (index, record)",
+        f"posexplode({csv.records(csv.decoded(body, 'encoding'))}) AS (index, record)",
     )
     records = records.selectExpr("*", "first_record_no + index AS record_no").where("record_no > 0")
     values = (csv.unquote(f"get(fields, {at} - 1)") for at in places)

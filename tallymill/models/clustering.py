@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.frames import materialize
 
 _POINTS_PER_TASK = 250_000
+_MIN_TASKS = 8
 _SEED = 1
 
 
@@ -21,7 +22,7 @@ def with_clusters(rows: DataFrame, row_count: int, key: str, point: str, cluster
     """
     if min(row_count, clusters) < 2:
         return rows.selectExpr("*", "0 AS cluster")
-    arranged = rows.repartition(row_count // _POINTS_PER_TASK + 1, key).sortWithinPartitions(key)
+    arranged = rows.repartition(max(row_count // _POINTS_PER_TASK, _MIN_TASKS), key).sortWithinPartitions(key)
     points = materialize(arranged.withColumn("features", array_to_vector(F.expr(point))))
     model = KMeans(k=clusters, seed=_SEED, maxIter=20, tol=0.01, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")

@@ -47,34 +47,36 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     Returns ``node``, ``degree`` and ``score``. The links of a hub, a node with more than one task's
     share of them, are dealt out over several tasks.
     """
-    links = materialize(_both_ways(edges, "weight"))
+    links = _both_ways(materialize(edges), "weight")
     nodes = aggregate(links, ["node"], "count(*) AS degree", "sum(weight) AS strength")
     nodes, degrees = observed(nodes, "sum(degree) AS total", "max(degree) AS highest")
-    nodes = measure(nodes)
+    # The iterations join on numbers, which are fixed here by being written.
+    nodes = measure(nodes.selectExpr("*", "monotonically_increasing_id() AS id"))
     if not nodes.count:
         return nodes.rows.selectExpr("node", "degree", "0D AS score")
 
     share = math.ceil(degrees.get["total"] / shuffle_width(edges.sparkSession))
     salts = f"int(ceil(degree / {share}))"
     has_hubs = degrees.get["highest"] > share
-    keys = ["node", "salt"] if has_hubs else ["node"]
-    links = attach(links, nodes, ["node"], "other").selectExpr(
-        "node", f"pmod(hash(other), {salts}) AS salt", "other", "weight / strength AS share"
+    keys = ["id", "salt"] if has_hubs else ["id"]
+    links = attach(links, nodes, ["node"], "other").selectExpr("other AS node", "id AS target", "weight")
+    links = attach(links, nodes, ["node"], "target").selectExpr(
+        "id", f"pmod(hash(target), {salts}) AS salt", "target", "weight / strength AS portion"
     )
 
-    scores = nodes.rows.selectExpr("node", "degree", f"1D / {nodes.count} AS score")
-    for step in range(1, iterations + 1):
+    scores = nodes.rows.selectExpr("id", "degree", f"1D / {nodes.count} AS score")
+    for step in range(iterations):
+        if step and step % _ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
         if has_hubs:
             scores = scores.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
         scores = aggregate(
             links.join(scores.hint("shuffle_hash"), keys),
-            ["other AS node"],
+            ["target AS id"],
             "count(*) AS degree",
-            f"{1 - damping}D / {nodes.count} + {damping}D * sum(score * share) AS score",
+            f"{1 - damping}D / {nodes.count} + {damping}D * sum(score * portion) AS score",
         )
-        if step % _ITERATIONS_PER_CHECKPOINT == 0 and step < iterations:
-            scores = materialize(scores)
-    return scores
+    return nodes.rows.join(scores.drop("degree"), "id").select("node", "degree", "score")
 
 
 def _both_ways(edges: DataFrame, *carried: str) -> DataFrame:

@@ -19,6 +19,9 @@ from tallymill.functions.literals import literals
 from tallymill.operators.frames import aggregate, materialize, sort_keys
 from tallymill.session import shuffle_width
 
+# Numbered rows are usually written, and a smaller block would not be worth a file.
+MIN_BLOCK_ROWS = 20_000
+
 _ROWS_BEFORE_IN_TASK = f"monotonically_increasing_id() % {2**33}"
 _EARLIER_BLOCKS = "PARTITION BY _group ORDER BY _block RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -32,7 +35,12 @@ class Numbered:
 
 
 def number_rows(
-    rows: DataFrame, id_column: str, position: str, order: Sequence[str] = (), after: int = 0
+    rows: DataFrame,
+    id_column: str,
+    position: str,
+    order: Sequence[str] = (),
+    after: int = 0,
+    min_block_rows: int = MIN_BLOCK_ROWS,
 ) -> Numbered:
     """Add ids ``after + 1``, ``after + 2``, ... without gaps, rising with the numeric ``position``.
 
@@ -42,13 +50,11 @@ def number_rows(
     then depend on values alone, and a retried task gives out the same ones.
     """
     placed = rows.selectExpr("*", f"{position} AS _position", f"double({position}) AS _place")
-    ranges = placed.select("_place").repartitionByRange(shuffle_width(rows.sparkSession), "_place")
-    ranges = ranges.selectExpr("_place", "spark_partition_id() AS range")
-    blocks = sorted(aggregate(ranges, ["range"], "min(_place) AS start", "count(*) AS size").collect())
-    offsets = list(accumulate((block.size for block in blocks), initial=after))
+    blocks = _even_blocks(placed.select("_place"), min_block_rows)
+    offsets = list(accumulate(blocks.values(), initial=after))
 
     # Bucket 0 lies before the first block and stays empty.
-    splits = [-math.inf, *([block.start for block in blocks] or [0.0]), math.inf]
+    splits = [-math.inf, *(blocks or [0.0]), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="_place", outputCol="_bucket").transform(placed)
     arranged = (
         bucketed.selectExpr("* EXCEPT (_place, _bucket)", "int(_bucket) - 1 AS _block")
@@ -152,6 +158,19 @@ def top_per_group(
     return rows.selectExpr("*", f"{rank} AS {rank_column}").where(f"{rank_column} <= {limit}")
 
 
+def _even_blocks(places: DataFrame, min_rows: int) -> dict[float, int]:
+    """The lowest ``_place`` and the exact size of each block, in order: at most one per task."""
+    ranges = places.repartitionByRange(shuffle_width(places.sparkSession), "_place")
+    ranges = aggregate(ranges.selectExpr("*", "spark_partition_id() AS range"), ["range"], "min(_place)", "count(*)")
+    blocks: list[list] = []
+    for _, start, size in sorted(ranges.collect()):
+        if blocks and blocks[-1][1] < min_rows:
+            blocks[-1][1] += size
+        else:
+            blocks.append([start, size])
+    return dict(blocks)
+
+
 def _in_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Rows with the ``_block`` of the overall order that they fall in.
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.analytics.summaries import CUSTOMERS
 from tallymill.clock import REPORTING_TIME
 from tallymill.plans.warehouse import Run, Warehouse
-from tallymill.quality.report import read_results
 from tallymill.reports.products import best_sellers
 from tallymill.session import new_workspace
 from tallymill.sources.deliveries import Deliveries
@@ -21,9 +20,10 @@ from tallymill.trusted.layer import RawInput
 def csv_to_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five stages on the delivered files and give the results of the checks at the end."""
     warehouse = Warehouse(spark, new_workspace(spark, "warehouse"))
-    Run(warehouse, REPORTING_TIME, Deliveries.from_contents(read_table(spark, data_dir, "csv_files"))).execute()
-    return read_results(spark, warehouse.report_path).selectExpr(
-        "name", "severity", "bigint(observed_value) AS observed_value", "status", "run_status"
+    deliveries = Deliveries.from_contents(read_table(spark, data_dir, "csv_files"))
+    report = Run(warehouse, REPORTING_TIME, deliveries, allow_empty=True).execute().report
+    return report.as_table(spark).selectExpr(
+        "name", "severity", "bigint(observed_number) AS observed_value", "status", f"'{report.status}' AS run_status"
     )
 
 

@@ -55,15 +55,18 @@ class Warehouse:
 class Run:
     """One run's settings and, after ``execute``, what each stage did.
 
-    ``deliveries`` feed the ingest stage. ``raw_input`` feeds the trusted stage in place of the raw
-    layer. ``force`` redoes those two stages even if their input is unchanged. ``append`` and ``limit``
-    apply to the load, which also goes to the database table ``mirror`` if there is one.
+    ``deliveries`` feed the ingest stage, which fails if none is usable unless ``allow_empty`` is set.
+    ``raw_input`` and ``trusted_input`` feed the next two stages in place of the layers before them.
+    ``force`` ingests and cleans even unchanged input. ``append`` and ``limit`` apply to the load,
+    which also goes to the database table ``mirror`` if there is one.
     """
 
     warehouse: Warehouse
     run_time: datetime
     deliveries: Deliveries | None = None
     raw_input: RawInput | None = None
+    trusted_input: DataFrame | None = None
+    allow_empty: bool = False
     force: bool = False
     append: bool = False
     limit: int | None = None
@@ -82,7 +85,11 @@ class Run:
         if self.deliveries is None:
             raise MissingInput("The ingest stage needs delivered files")
         verdicts = self.warehouse.raw.ingest(self.deliveries, self.run_time, self.force)
-        return _describe_verdicts(verdicts)
+        tally = sorted(aggregate(verdicts, ["status"], "count(*)", "min(source_path)").collect())
+        outcome = ", ".join(f"{files} {status} (such as {path})" for status, files, path in tally) or "no files"
+        if not self.allow_empty and all(row.status != "accepted" for row in tally):
+            raise NothingAccepted(f"No usable CSV file was delivered: {outcome}")
+        return outcome
 
     def trusted(self) -> str:
         layer = self.warehouse.trusted
@@ -91,17 +98,15 @@ class Run:
         return "{row_count_valid} lines kept, {row_count_rejected} rejected".format(**layer.manifest())
 
     def load(self) -> str:
-        lines = self.warehouse.trusted.lines()
+        lines = self.warehouse.trusted.lines() if self.trusted_input is None else self.trusted_input
         loaded = self.warehouse.staging.load(lines, self.run_time, self.append, self.limit)
         if self.mirror:
             self.mirror.load(lines, self.run_time, self.append, self.limit)
         return f"{loaded.batch_rows} lines in batch {loaded.batch_id}, {loaded.table_rows} in staging"
 
     def analytics(self) -> str:
-        layer = self.warehouse.analytics
-        layer.refresh(self.warehouse.staging.lines(), self.run_time)
-        sizes = layer.sizes().select("row_count", "table_name").collect()
-        return ", ".join(f"{rows} rows in {table}" for rows, table in sizes)
+        published = self.warehouse.analytics.refresh(self.warehouse.staging.lines(), self.run_time)
+        return ", ".join(f"{rows} rows in {table}" for table, rows in published.facts["row_counts"].items())
 
     def quality(self) -> str:
         staging, analytics = self.warehouse.staging.store.current(), self.warehouse.analytics.store.current()
@@ -112,13 +117,3 @@ class Run:
         )
         self.report.save(self.warehouse.spark, self.warehouse.report_path)
         return ", ".join([self.report.status, *(f"{name} failed" for name in self.report.failed())])
-
-
-def _describe_verdicts(verdicts: DataFrame) -> str:
-    tally = sorted(aggregate(verdicts, ["status"], "count(*)", "min(source_path)").collect())
-    text = ", ".join(
-        f"{files} {status}" + ("" if status == "accepted" else f" (such as {path})") for status, files, path in tally
-    )
-    if all(row.status != "accepted" for row in tally):
-        raise NothingAccepted(f"No usable CSV file was delivered: {text or 'there are none'}")
-    return text

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.analytics.queries import STORED
 from tallymill.clock import REPORTING_TIME
 from tallymill.quality import custom, faults, reconciliation
-from tallymill.quality.report import Report, read_results, read_verdict
+from tallymill.quality.report import Report, read_verdict
 from tallymill.quality.suite import run_suite
 from tallymill.session import new_workspace
 from tallymill.sources.store import Store
@@ -19,31 +19,26 @@ _CHECKED = {STAGING: "staging_lines", **STORED}
 
 def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sixteen standard checks on the tables as found, save the report and give its results."""
-    return read_results(spark, _saved(spark, _standard_report(spark, data_dir))).selectExpr(
-        "name", "severity", "bigint(observed_value) AS observed_value", "status", "error"
+    report = _standard_report(spark, data_dir)
+    _save(spark, report)
+    return report.as_table(spark).selectExpr(
+        "name", "severity", "bigint(observed_number) AS observed_value", "status", "error"
     )
 
 
 def quality_report_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one verdict that the standard checks add up to, as read from the saved report."""
-    return read_verdict(spark, _saved(spark, _standard_report(spark, data_dir)))
+    return read_verdict(spark, _save(spark, _standard_report(spark, data_dir)))
 
 
 def custom_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the checks that users wrote into ``check_rules``, save the report and give its results."""
     tables = {name: read_table(spark, data_dir, name) for name in ("trusted_lines", *_CHECKED.values())}
     checks = custom.checks_from(read_table(spark, data_dir, "check_rules"))
-    results = read_results(spark, _saved(spark, custom.run_queries(spark, tables, checks, REPORTING_TIME)))
-    is_text = "schema_of_variant(observed_value) = 'STRING'"
-    return results.selectExpr(
-        "id AS rule_id",
-        "name AS check_name",
-        "severity",
-        f"if({is_text}, NULL, double(observed_value)) AS observed_number",
-        f"if({is_text}, string(observed_value), NULL) AS observed_text",
-        "status",
-        "error IS NOT NULL AS has_error",
-        "error",
+    report = custom.run_queries(spark, tables, checks, REPORTING_TIME)
+    _save(spark, report)
+    return report.as_table(spark).selectExpr(
+        "id AS rule_id", "name AS check_name", "* EXCEPT (id, name, error)", "error IS NOT NULL AS has_error", "error"
     )
 
 
@@ -77,7 +72,7 @@ def _standard_report(spark: SparkSession, data_dir: str) -> Report:
     return run_suite(spark, lambda name: read_table(spark, data_dir, _CHECKED[name]), REPORTING_TIME)
 
 
-def _saved(spark: SparkSession, report: Report) -> str:
+def _save(spark: SparkSession, report: Report) -> str:
     path = f"{new_workspace(spark, 'quality')}/report.json"
     report.save(spark, path)
     return path

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tallymill.functions.money import GROSS_REVENUE, NET_QUANTITY, NET_REVENUE, as_money
 from tallymill.operators.constraints import missing_keys, repeated_keys
 from tallymill.operators.frames import aggregate, union_all
+from tallymill.operators.joins import attach
 
 # The figures that both summaries have, as aggregates over the fact.
 SHARED_MEASURES = {"total_order_lines": "count(*)", "net_quantity": NET_QUANTITY, "net_revenue": NET_REVENUE}
@@ -62,7 +63,8 @@ def drift(fact: DataFrame, summaries: list[Summary]) -> DataFrame:
 
     def of(summary: Summary) -> DataFrame:
         computed = aggregate(fact, [summary.key], *(f"{sql} AS fact_{name}" for name, sql in SHARED_MEASURES.items()))
-        compared = summary.rows.where(f"{summary.key} IS NOT NULL").join(computed, summary.key, "left")
+        keyed = summary.rows.where(f"{summary.key} IS NOT NULL")
+        compared = attach(keyed, computed, [summary.key], summary.row_id, "left")
         return summary.labelled(compared, f"{summary.row_id} AS row_id", figures)
 
     differing = union_all(map(of, summaries)).where("NOT stored_value <=> fact_value")

@@ -7,13 +7,14 @@ import math
 import operator
 import re
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.clock import in_utc
+from tallymill.operators.frames import small_table
 from tallymill.sources.files import Files
 
 CRITICAL = "critical"
@@ -28,14 +29,14 @@ COMPARISONS = {
     "!=": operator.ne,
 }
 
-# The observed value may be a number or text, so it is read as a variant.
-REPORT_SCHEMA = """
+_VERDICT_SCHEMA = """
     generated_at_utc timestamp, status string,
     summary struct<total_checks bigint, passed_checks bigint, failed_checks bigint,
-                   critical_failed bigint, warning_failed bigint>,
-    checks array<struct<id bigint, name string, severity string, description string, status string,
-                        observed_value variant, expected_rule struct<operator string, value double>,
-                        error string>>"""
+                   critical_failed bigint, warning_failed bigint>"""
+
+_RESULT_SCHEMA = """
+    id bigint, name string, severity string, observed_number double, observed_text string,
+    status string, error string"""
 
 _DECIMAL_NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
@@ -94,11 +95,27 @@ class Result:
     def passed(self) -> bool:
         return self.check.rule.holds_for(self.observed)
 
+    @property
+    def status(self) -> str:
+        return "pass" if self.passed else "fail"
+
     def as_json(self) -> dict:
-        declared = asdict(self.check)
-        rule = declared.pop("rule")
-        status = "pass" if self.passed else "fail"
-        return {**declared, "status": status, "observed_value": self.observed, "expected_rule": rule, "error": self.error}
+        check = self.check
+        return {
+            "id": check.id,
+            "name": check.name,
+            "severity": check.severity,
+            "description": check.description,
+            "status": self.status,
+            "observed_value": _json_value(self.observed),
+            "expected_rule": {"operator": check.rule.operator, "value": _json_value(check.rule.value)},
+            "error": self.error,
+        }
+
+    def as_row(self) -> tuple:
+        number, text = (None, self.observed) if isinstance(self.observed, str) else (self.observed, None)
+        number = None if number is None else float(number)
+        return self.check.id, self.check.name, self.check.severity, number, text, self.status, self.error
 
 
 @dataclass(frozen=True)
@@ -130,6 +147,10 @@ class Report:
         }
         Files(spark, path).replace(path, json.dumps(document, indent=2))
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row per check, its observation in ``observed_number`` or ``observed_text``."""
+        return small_table(spark, [result.as_row() for result in self.results], _RESULT_SCHEMA)
+
     def gate(self) -> None:
         """Stop the caller if a critical check failed. Warnings let it go on."""
         if self.status == "FAIL":
@@ -138,13 +159,10 @@ class Report:
 
 def read_verdict(spark: SparkSession, path: str) -> DataFrame:
     """A saved report's time, status and counts, and the exit code that it calls for."""
-    return _read(spark, path).selectExpr("generated_at_utc", "status", "summary.*", "int(status = 'FAIL') AS exit_code")
-
-
-def read_results(spark: SparkSession, path: str) -> DataFrame:
-    """One row per check of a saved report, with the report's own status as ``run_status``."""
-    return _read(spark, path).selectExpr("inline(checks)", "status AS run_status")
+    report = spark.read.json(path, _VERDICT_SCHEMA, multiLine=True, mode="FAILFAST")
+    return report.selectExpr("generated_at_utc", "status", "summary.*", "int(status = 'FAIL') AS exit_code")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.json(path, REPORT_SCHEMA, multiLine=True, mode="FAILFAST")
+def _json_value(value: Observed) -> Observed:
+    """JSON has no number for NaN or infinity, so they are written as text."""
+    return str(value) if isinstance(value, float) and not math.isfinite(value) else value

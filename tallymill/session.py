@@ -8,11 +8,13 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WIDTH_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 6
 
 Item = TypeVar("Item")
@@ -27,9 +29,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a wide stage should be divided into."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_process(spark) and spark.conf.get(WIDTH_SETTING, None) is None:
+        return cores
+    return max(int(spark.conf.get(WIDTH_SETTING)), cores)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -43,11 +52,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-process session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and context.master.split("[")[0] != "local":
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named:
+        if f"{urlsplit(named).path.rstrip('/')}/" not in (in_use or ""):
+            context.setCheckpointDir(named)
+    elif in_use is None:
+        if not is_single_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallymill-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
     return context.getCheckpointDir()
 
 

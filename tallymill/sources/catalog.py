@@ -53,17 +53,25 @@ def analyze(spark: SparkSession, name: str, table: Table, columns: Sequence[str]
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR {chosen}")
 
 
-def stored_statistics(spark: SparkSession, name: str) -> list[ColumnStatistics]:
-    """What ``analyze`` stored, read back from the catalog without touching the data."""
-    state = spark._jsparkSession.sessionState()
-    stored = state.catalog().getTableMetadata(state.sqlParser().parseTableIdentifier(name)).stats().get()
-    row_count, by_column = _whole(stored.rowCount()), stored.colStats()
+def row_count(spark: SparkSession, name: str) -> int:
+    """The rows that ``analyze`` counted, read back from the catalog without touching the data."""
+    return _whole(_statistics(spark, name).rowCount())
+
+
+def column_statistics(spark: SparkSession, name: str) -> list[ColumnStatistics]:
+    """What ``analyze`` stored about every column, read back from the catalog."""
+    rows, by_column = row_count(spark, name), _statistics(spark, name).colStats()
     columns = ((column, by_column.apply(column)) for column in spark.table(name).columns)
     return [
-        ColumnStatistics(column, row_count, _whole(found.nullCount()), _whole(found.distinctCount()))
+        ColumnStatistics(column, rows, _whole(found.nullCount()), _whole(found.distinctCount()))
         for column, found in columns
     ]
 
 
+def _statistics(spark: SparkSession, name: str):
+    state = spark._jsparkSession.sessionState()
+    return state.catalog().getTableMetadata(state.sqlParser().parseTableIdentifier(name)).stats().get()
+
+
 def _whole(optional_number) -> int:
     return int(str(optional_number.get()))

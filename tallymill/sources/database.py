@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.session import is_single_process
+
 SETTING_PREFIX = "spark.tallymill.jdbc."
 PAGE_ROWS = 5000
 
@@ -67,6 +69,8 @@ class Database:
     @classmethod
     def in_process(cls, spark: SparkSession, name: str) -> Database:
         """An in-memory Derby database. Only a single-process session can reach it."""
+        if not is_single_process(spark):
+            raise RuntimeError(f"Executors cannot reach an in-process database; set {SETTING_PREFIX}url.")
         system = spark._jvm.java.lang.System
         if system.getProperty("derby.stream.error.method") is None:
             system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

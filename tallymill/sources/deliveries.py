@@ -15,6 +15,7 @@ from tallymill.sources.files import Files
 from tallymill.sources.store import MissingInput
 
 PART_RECORDS = 2000
+_USUAL_RECORD_BYTES = 100
 
 # Files up to this size are read whole by one task; larger ones are read in splits.
 WHOLE_FILE_BYTES = 64 * 2**20
@@ -40,10 +41,13 @@ class Deliveries:
     def from_contents(cls, contents: DataFrame, part_records: int = PART_RECORDS) -> Deliveries:
         """From rows of ``file_id``, ``source_path`` and the file's bytes in ``content``."""
         require_columns(contents, ("file_id", "source_path", "content"), "the deliveries")
-        decoded = contents.selectExpr(
-            "file_id", "source_path", "content", f"{csv.encoding('is_valid_utf8(string(content))')} AS encoding"
-        ).selectExpr("*", f"decode({csv.without_byte_order_mark('content')}, encoding) AS text")
-        headed = decoded.selectExpr("*", f"{csv.header_names('text')} AS header")
+        charset = csv.encoding("is_valid_utf8(string(content))")
+        headed = (
+            contents.selectExpr("file_id", "source_path", "content", f"{charset} AS encoding")
+            .selectExpr("*", f"{csv.decoded(csv.without_byte_order_mark('content'), 'encoding')} AS text")
+            .selectExpr("*", f"{csv.first_record('text')} AS first")
+            .selectExpr("*", f"{csv.header_names('first')} AS header")
+        )
         known_by = ("file_id", "source_path", "encoding", "header")
 
         files = headed.selectExpr(
@@ -52,9 +56,10 @@ class Deliveries:
             "bigint(length(content)) AS size_bytes",
             f"if(size(header) = 0, 0L, size({csv.records('text')}) - 1L) AS row_count",
         )
-        batches = csv.record_batches(csv.as_characters("content"), part_records)
-        parts = headed.selectExpr(*known_by, f"posexplode({batches}) AS (part_no, characters)").selectExpr(
-            *known_by, f"part_no * {part_records}L AS first_record_no", f"{csv.as_bytes('characters')} AS content"
+        is_small = f"length(content) <= {part_records * _USUAL_RECORD_BYTES}"
+        batches = f"if({is_small}, array(content), {csv.record_batches('content', part_records)})"
+        parts = headed.selectExpr(*known_by, f"posexplode({batches}) AS (part_no, part)").selectExpr(
+            *known_by, f"part_no * {part_records}L AS first_record_no", "part AS content"
         )
         tasks = shuffle_width(contents.sparkSession)
         return cls(files, parts.repartition(tasks, "file_id", "source_path", "first_record_no"))
@@ -87,7 +92,7 @@ def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def _contents(binary_files: DataFrame) -> DataFrame:
     return binary_files.selectExpr(
-        "unix_millis(modificationTime) AS file_id",
+        "unix_millis(_metadata.file_modification_time) AS file_id",
         "path AS source_path",
         "modificationTime AS received_at",
         "content",

@@ -36,9 +36,8 @@ def cut(lines: DataFrame, batch_lines: int) -> tuple[DataFrame, DataFrame]:
 
     encodings = aggregate(parts, _FILE, f"{csv.encoding('bool_and(is_valid_utf8(string(content)))')} AS encoding")
     headers = parts.where("part_no = 1").join(encodings, list(_FILE))
-    headers = measure(
-        headers.selectExpr(*_FILE, "encoding", f"{csv.header_names('decode(content, encoding)')} AS header")
-    )
+    headers = headers.selectExpr("*", f"{csv.first_record(csv.decoded('content', 'encoding'))} AS first")
+    headers = measure(headers.selectExpr(*_FILE, "encoding", f"{csv.header_names('first')} AS header"))
 
     records = parts.selectExpr("*", f"posexplode({csv.records(csv.as_characters('content'))}) AS (index, record)")
     hashed = records.selectExpr(*_FILE, *row_hash(["first_record_no + index", "record"]))

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallymill.functions.dates import period_number
+from tallymill.functions.literals import literals
 from tallymill.functions.money import NET_REVENUE, money_sum
 from tallymill.lines import fact_lines
-from tallymill.operators.frames import aggregate, materialize
+from tallymill.operators.frames import aggregate, materialize, measure
 from tallymill.operators.joins import attach
 from tallymill.sources.store import Draft
 from tallymill.streaming.sink import StreamJob
@@ -23,6 +24,9 @@ _ACTIVITY = "activity"
 _SESSION = ["customer_id", "session_start"]
 _SLOT = ["customer_id", "slot"]
 
+# Coarse enough to be listed in a filter, which lets the scan skip the files of other times.
+_PERIOD = "slot div 1000 AS period"
+
 
 def customer_sessions(staging: DataFrame, gap_minutes: int = 30) -> StreamJob:
     """Keep the ``sessions`` table current. Only sessions that new lines may extend or join are redone."""
@@ -32,28 +36,14 @@ def customer_sessions(staging: DataFrame, gap_minutes: int = 30) -> StreamJob:
     def apply(batch: DataFrame, draft: Draft) -> None:
         draft.append(_ACTIVITY, _activity(batch, gap))
         new = draft.last_written(_ACTIVITY)
-        if SESSIONS not in draft.tables:
-            draft.upsert(SESSIONS, _sessions(new, gap), _SESSION)
-            return
-
-        spanned = f"sequence({period_number('session_start', gap)}, {period_number('session_end', gap)})"
-        stored = draft.read(SESSIONS)
-        near = new.selectExpr("customer_id", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
-        stale = stored.selectExpr("*", f"explode({spanned}) AS slot").join(near, _SLOT, "left_semi")
-        stale = materialize(stale.select(*stored.columns).distinct())
-
-        slots = stale.selectExpr("customer_id", f"explode({spanned}) AS slot").union(new.select(*_SLOT)).distinct()
-        involved = materialize(attach(draft.read(_ACTIVITY), slots, _SLOT, "invoice_no", "left_semi"))
-        fresh = materialize(_sessions(involved, gap))
-        absorbed = stale.select(*_SESSION).join(fresh, _SESSION, "left_anti")
-        changes = fresh.unionByName(absorbed, allowMissingColumns=True)
+        changes = _changes(new, draft, gap) if SESSIONS in draft.tables else _sessions(new, gap)
         draft.upsert(SESSIONS, changes, _SESSION, deleted="session_end IS NULL")
 
     return StreamJob(lines.select("customer_id", "invoice_no", "invoice_date", "line_total", "is_cancellation"), apply)
 
 
 def _activity(lines: DataFrame, gap: str) -> DataFrame:
-    return aggregate(
+    slots = aggregate(
         lines,
         ["customer_id", f"{period_number('invoice_date', gap)} AS slot", "invoice_no"],
         "min(invoice_date) AS first_at",
@@ -61,6 +51,22 @@ def _activity(lines: DataFrame, gap: str) -> DataFrame:
         "count(*) AS lines",
         f"{NET_REVENUE} AS net",
     )
+    return slots.selectExpr("*", _PERIOD)
+
+
+def _changes(new: DataFrame, draft: Draft, gap: str) -> DataFrame:
+    """The sessions in and next to the slots of ``new``, redone, and the bare keys of those absorbed."""
+    spanned = f"explode(sequence({period_number('session_start', gap)}, {period_number('session_end', gap)})) AS slot"
+    customers = new.select("customer_id").distinct()
+    stored = attach(draft.read(SESSIONS), customers, ["customer_id"], "session_start", "left_semi")
+    near = new.selectExpr("customer_id", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
+    stale = materialize(stored.selectExpr("*", spanned).join(near, _SLOT, "left_semi").drop("slot").distinct())
+
+    slots = measure(stale.selectExpr("customer_id", spanned).union(new.select(*_SLOT)).distinct())
+    periods = [row.period for row in slots.rows.selectExpr(_PERIOD).distinct().collect()]
+    activity = draft.read(_ACTIVITY).where(f"period IN ({literals(periods or [None])})")
+    fresh = materialize(_sessions(materialize(attach(activity, slots, _SLOT, "invoice_no", "left_semi")), gap))
+    return fresh.unionByName(stale.select(*_SESSION).join(fresh, _SESSION, "left_anti"), allowMissingColumns=True)
 
 
 def _sessions(activity: DataFrame, gap: str) -> DataFrame:

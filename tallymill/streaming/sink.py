@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.session import default_settings
+from tallymill.session import WIDTH_SETTING, default_settings, shuffle_width
 from tallymill.sources.store import Draft, MissingInput, Snapshot, Store
 
 # For state that grows with the data and so must not live on the executors' heaps.
@@ -44,7 +44,7 @@ class StreamJob:
             raise MissingInput(f"{progress} is gone, so the stream cannot tell what it has loaded")
         writer = self.rows.writeStream.outputMode(self.output_mode).option("checkpointLocation", progress)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with default_settings(store.spark, self.settings):
+        with default_settings(store.spark, {WIDTH_SETTING: str(shuffle_width(store.spark)), **self.settings}):
             return writer.foreachBatch(lambda batch, number: self._apply_once(store, batch, number)).start()
 
     def catch_up(self, store: Store) -> Snapshot:

@@ -65,6 +65,11 @@ def date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.date_order(read_table(spark, data_dir, "raw_lines"))
 
 
+def correct_misread_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true date of every line that was scrambled because its file is written month first."""
+    return repair.misread_dates(read_table(spark, data_dir, "raw_lines"))
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How usable each raw field is."""
     return audits.column_profile(read_table(spark, data_dir, "raw_lines"))

@@ -1,15 +1,17 @@
-"""Recovery of rejected lines from the other lines of their invoice."""
+"""Mending lines with what the other lines of their invoice or file reveal."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallymill.functions.dates import DAY_FIRST, MONTH_FIRST
 from tallymill.functions.text import tidy_code
-from tallymill.operators.frames import aggregate, materialize
+from tallymill.operators.frames import aggregate, keep, materialize
 from tallymill.operators.joins import attach
 from tallymill.schemas import LINE_COLUMNS
 from tallymill.sources.store import Snapshot, Store
-from tallymill.trusted.cleaning import IS_VALID, clean_lines, rejected_lines, valid_lines
+from tallymill.trusted.audits import date_order
+from tallymill.trusted.cleaning import IS_VALID, clean_lines, read_dates, rejected_lines, valid_lines
 from tallymill.trusted.layer import OUTPUTS, REJECTED, TRUSTED
 
 RECOVERED = "recovered"
@@ -63,3 +65,12 @@ def store_repairs(lines: DataFrame, store: Store) -> Snapshot:
     changes = ("line_seq", "invoice_no", "stock_code", *_FILLABLE, "line_total", "filled")
     draft.replace(REPAIRS, lines.where("filled IS NOT NULL").select(*changes))
     return draft.commit()
+
+
+def misread_dates(raw: DataFrame) -> DataFrame:
+    """Lines of month-first files that the day-first preference dates wrongly, with the date that was meant."""
+    files = date_order(raw).where("misread_lines > 0").select("source_file")
+    readings = read_dates(attach(raw, files, ["source_file"], "line_seq", "left_semi"), (DAY_FIRST, MONTH_FIRST))
+    return keep(readings, "day_first != month_first").selectExpr(
+        "line_seq", "source_file", "day_first AS misread_date", "month_first AS invoice_date"
+    )

@@ -111,6 +111,15 @@ SELECT source_file,
 FROM cleaned GROUP BY 1
 """
 
+CORRECT_MISREAD_DATES = f"""
+WITH {CLEANED}
+SELECT line_seq, source_file, day_first AS misread_date, month_first AS invoice_date
+FROM cleaned
+WHERE day_first <> month_first
+    AND source_file IN (SELECT source_file FROM cleaned WHERE day_first IS NULL AND month_first IS NOT NULL)
+    AND source_file NOT IN (SELECT source_file FROM cleaned WHERE day_first IS NOT NULL AND month_first IS NULL)
+"""
+
 RAW_COLUMN_PROFILE = f"WITH {CLEANED} " + " UNION ALL ".join(
     f"""
     SELECT '{raw}' AS column_name, count(*) - count({_text(f"r.{raw}")}) AS missing_count,

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from tallymill.session import build_session
@@ -9,6 +11,8 @@ from tests.variants import write_empty_copy, write_lopsided_copy
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, since no result may depend on the session's zone."""
+    # Jobs this small end before the optimizing compiler could pay off.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
@@ -18,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",

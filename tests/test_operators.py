@@ -30,7 +30,7 @@ def members_of(spark, baskets: dict[int, set[int]]):
 def test_ids_follow_sparse_and_huge_positions_without_gaps(spark):
     chance = random.Random(1)
     positions = list({*range(500), *(2**62 + n for n in range(20)), *(chance.getrandbits(64) - 2**63 for _ in range(500))})
-    numbered = number_rows(table(spark, "at bigint", zip(positions)), "id", "at", after=10)
+    numbered = number_rows(table(spark, "at bigint", zip(positions)), "id", "at", after=10, min_block_rows=1)
     assert rows_of(numbered.rows) == list(enumerate(sorted(positions), 11))
     assert numbered.count == len(positions) and largest_task_share(numbered.rows) < 0.2
 

@@ -1,4 +1,5 @@
 import json
+import math
 from datetime import datetime
 from decimal import Decimal
 
@@ -89,6 +90,15 @@ def test_the_report_keeps_order_and_nulls_and_only_fail_closes_the_gate(spark, t
         failed.gate()
 
 
+def test_numbers_that_json_lacks_keep_the_report_valid(spark, tmp_path):
+    check = Check(1, "ratio", "critical", None, Rule("<", math.inf))
+    report = Report(RUN_TIME, [Result(check, value) for value in (math.nan, -math.inf, "text")])
+    report.save(spark, str(tmp_path / "report.json"))
+    json.loads((tmp_path / "report.json").read_text(), parse_constant=pytest.fail)
+    found = [(repr(row.observed_number), row.status) for row in report.as_table(spark).collect()]
+    assert found == [("nan", "fail"), ("-inf", "pass"), ("None", "fail")]
+
+
 def test_observations_and_comparisons():
     values = [None, True, Decimal("2.00"), 0.5, " 1e2 ", "inf", "1_0", 2**60 + 1]
     assert list(map(repr, map(normalize, values))) == ["None", "1", "2", "0.5", "100", "'inf'", "'1_0'", str(2**60 + 1)]

@@ -2,11 +2,12 @@ import math
 import uuid
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallymill.schemas import MissingColumns
 from tallymill.sources.database import Database
-from tallymill.staging.batches import LoadReport, stamped_batch
+from tallymill.staging.batches import LoadReport, read_trusted, stamped_batch
 from tallymill.staging.database import DatabaseStaging
 from tallymill.staging.table import REMOVED, StagingTable
 from tests.support import RUN_TIME, rows_of, settings, trusted_lines
@@ -58,6 +59,14 @@ def test_a_refused_or_failed_load_changes_nothing(spark, staging):
     assert loaded(staging) == [(1, "kept")]
 
 
+def test_parquet_without_line_numbers_is_loaded_by_file_name_and_row(spark, store, tmp_path):
+    for name, numbers in (("2.parquet", "ba"), ("1.parquet", "dce")):
+        pq.write_table(invoices(spark, *numbers).drop("line_seq").toArrow(), tmp_path / name)
+    staging = StagingTable(store)
+    staging.load(read_trusted(spark, str(tmp_path)), RUN_TIME)
+    assert loaded(staging) == list(enumerate("dceba", 1))
+
+
 def test_zoned_invoice_times_become_plain_utc(spark):
     zoned = invoices(spark, "a").selectExpr(
         "* EXCEPT (invoice_date)", "TIMESTAMP_LTZ '2024-03-10 04:30:00.000007+02:00' AS invoice_date"
