@@ -31,15 +31,12 @@ log = logging.getLogger(__name__)
 
 SCHEMAS = {FACT: FACT_SCHEMA, PRODUCTS: PRODUCT_SUMMARY_SCHEMA, CUSTOMERS: CUSTOMER_SUMMARY_SCHEMA}
 
-_PRODUCT_KEYS = ("product_summary_id", "stock_code")
-_CUSTOMER_KEYS = ("customer_summary_id", "customer_id")
 CONSTRAINTS = {
     FACT: Constraints(
-        not_null=("fact_sales_id", "invoice_no", "quantity", "unit_price", "line_total", "is_cancellation"),
-        unique=("fact_sales_id",),
+        "fact_sales_id", also_not_null=("invoice_no", "quantity", "unit_price", "line_total", "is_cancellation")
     ),
-    PRODUCTS: Constraints(not_null=_PRODUCT_KEYS, unique=_PRODUCT_KEYS),
-    CUSTOMERS: Constraints(not_null=_CUSTOMER_KEYS, unique=_CUSTOMER_KEYS),
+    PRODUCTS: Constraints("product_summary_id", keys=("stock_code",)),
+    CUSTOMERS: Constraints("customer_summary_id", keys=("customer_id",)),
 }
 
 # The columns that queries filter and join on. Statistics of the others would cost more than the build.
@@ -137,8 +134,9 @@ def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def enforce_constraints(draft: Draft, *names: str) -> None:
     """Raise ``ConstraintViolation`` unless the tables, as they were written, keep all their constraints."""
-    broken = constraint_report({name: draft.read(name) for name in names}).where("violating_rows > 0").collect()
-    if broken:
+    tables = {name: draft.read(name) for name in names}
+    if not union_all(CONSTRAINTS[name].alarms(rows) for name, rows in tables.items()).isEmpty():
+        broken = constraint_report(tables).where("violating_rows > 0").collect()
         raise ConstraintViolation(
             "; ".join(f"{table}.{column} breaks {kind} in {rows} rows" for table, column, kind, rows in broken)
         )

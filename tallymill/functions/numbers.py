@@ -21,9 +21,9 @@ def whole_number(text: str) -> str:
     significant = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
     nearest = f"try_cast(try_cast({text} AS decimal(20,0)) AS bigint)"
     return f"""CASE
-        WHEN {text} RLIKE {_SHORT_INTEGER} THEN bigint(substring_index({text}, '.', 1))
+        WHEN {text} RLIKE {_SHORT_INTEGER} THEN try_cast(substring_index({text}, '.', 1) AS bigint)
         WHEN {text} RLIKE {_NUMBER} THEN CASE
-            WHEN abs(double({text})) < 1 THEN if({text} RLIKE '^[^eE]*[1-9]', NULL, 0L)
+            WHEN abs(try_cast({text} AS double)) < 1 THEN if({text} RLIKE '^[^eE]*[1-9]', NULL, 0L)
             WHEN {significant} = btrim(string({nearest}), '-0') THEN {nearest}
         END
     END"""
@@ -36,4 +36,4 @@ def finite(value: str) -> str:
 
 def real_number(text: str) -> str:
     """The double nearest to the number in ``text``."""
-    return finite(f"if({text} RLIKE {_NUMBER}, double({text}), NULL)")
+    return finite(f"if({text} RLIKE {_NUMBER}, try_cast({text} AS double), NULL)")

@@ -26,22 +26,44 @@ def missing_keys(rows: DataFrame, parent: DataFrame, key: str, *measures: str) -
 
 @dataclass(frozen=True)
 class Constraints:
-    """The columns of a table that may not be null, and those whose non-null values may not repeat."""
+    """What a table must keep. Its consecutive ``row_id`` and its ``keys`` are unique and not null."""
 
-    not_null: tuple[str, ...]
-    unique: tuple[str, ...] = ()
+    row_id: str
+    keys: tuple[str, ...] = ()
+    also_not_null: tuple[str, ...] = ()
+
+    @property
+    def unique(self) -> tuple[str, ...]:
+        return self.row_id, *self.keys
+
+    @property
+    def not_null(self) -> tuple[str, ...]:
+        return *self.unique, *self.also_not_null
+
+    def alarms(self, rows: DataFrame) -> DataFrame:
+        """Rows that exist only if some constraint is broken: a cheaper test than ``violations``.
+
+        Consecutive ids are compared as bitmaps, which shuffles one bit per row instead of the id.
+        """
+        ids = f"bitmap_count(bitmap_construct_agg(bitmap_bit_position({self.row_id})))"
+        ranges = aggregate(
+            rows.selectExpr(self.row_id, f"{' OR '.join(f'{name} IS NULL' for name in self.not_null)} AS has_null"),
+            [f"bitmap_bucket_number({self.row_id})"],
+            f"bool_or(has_null) OR count(*) > {ids} AS alarm",
+        )
+        repeats = (repeated_keys(rows, key).selectExpr("true AS alarm") for key in self.keys)
+        return union_all([ranges.where("alarm").select("alarm"), *repeats])
 
     def violations(self, rows: DataFrame) -> DataFrame:
         """One row per constraint: ``column_name``, ``constraint_kind`` and ``violating_rows``."""
         nulls = rows.selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in self.not_null))
         nulls = nulls.unpivot([], list(self.not_null), "column_name", "violating_rows")
-        parts = [nulls.selectExpr("column_name", "'not_null' AS constraint_kind", "violating_rows")]
-        for name in self.unique:
-            parts.append(
-                repeated_keys(rows.where(f"{name} IS NOT NULL"), name).selectExpr(
-                    f"'{name}' AS column_name",
-                    "'unique' AS constraint_kind",
-                    "coalesce(sum(row_count), 0) AS violating_rows",
-                )
+        repeats = (
+            repeated_keys(rows.where(f"{name} IS NOT NULL"), name).selectExpr(
+                f"'{name}' AS column_name",
+                "'unique' AS constraint_kind",
+                "coalesce(sum(row_count), 0) AS violating_rows",
             )
-        return union_all(parts)
+            for name in self.unique
+        )
+        return union_all([nulls.selectExpr("column_name", "'not_null' AS constraint_kind", "violating_rows"), *repeats])

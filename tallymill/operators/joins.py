@@ -17,6 +17,7 @@ from tallymill.session import broadcast_limit, shuffle_width
 
 # Pieces smaller than a task's share even out, although they are sent to tasks by a hash.
 _SALTS_PER_SHARE = 8
+_PROBE_SHARE = 0.02
 
 
 def attach(
@@ -51,10 +52,12 @@ def attach(
 def _hot_keys(rows: DataFrame, key_hash: str) -> DataFrame | None:
     """Keys with more than one task's share of the rows, and the number of salts that each needs.
 
-    There cannot be more such keys than tasks, which bounds what is collected and broadcast.
+    There cannot be more such keys than tasks, which bounds what is collected and broadcast. They are
+    found in a sample, which decides only how the work is divided: the join itself sees every row.
     """
     tasks = shuffle_width(rows.sparkSession)
-    counts, totals = observed(aggregate(rows, [key_hash], "count(*) AS size"), "sum(size) AS size")
+    probe = rows.selectExpr(key_hash).sample(_PROBE_SHARE, seed=0)
+    counts, totals = observed(aggregate(probe, ["_key_hash"], "count(*) AS size"), "sum(size) AS size")
     largest = counts.orderBy(F.desc("size")).limit(tasks).collect()
     share = totals.get["size"] / tasks if largest else 0
     hot = [(key, math.ceil(_SALTS_PER_SHARE * size / share)) for key, size in largest if size > share]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.literals import literals
-from tallymill.operators.frames import aggregate, materialize, sort_keys
+from tallymill.operators.frames import aggregate, materialize, observed, sort_keys
 from tallymill.session import shuffle_width
 
 # Numbered rows are usually written, and a smaller block would not be worth a file.
@@ -107,7 +107,11 @@ def running(rows: DataFrame, order: Sequence[str], group: Sequence[str] = (), **
         earlier = fold.aggregate.format(f"if(_closes_block, {whole}, NULL)")
         handed_on.append(f"{earlier} OVER ({_EARLIER_BLOCKS}) AS _before_{name}")
 
-    local = materialize(_in_blocks(rows, group, order).selectExpr("*", *within, *_edge_flags(order)))
+    local = _in_blocks(rows, group, order).selectExpr("*", *within, *_edge_flags(order))
+    local, blocks = observed(local, "count_if(_opens_block) AS count")
+    local = materialize(local)
+    if blocks.get["count"] <= 1:
+        return local.selectExpr(*rows.columns, *folds)
     carried = _carry(local, _edges(local).selectExpr("_block", "_group", "_opens_block", *handed_on))
     merged = (f"{f.merge.format(earlier=f'_before_{name}', later=name)} AS {name}" for name, f in folds.items())
     return carried.selectExpr(*rows.columns, *merged)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from tallymill.operators.frames import aggregate, materialize, measure
 from tallymill.operators.joins import attach
+from tallymill.operators.ordering import running, total
 from tallymill.session import shuffle_width
 
 # Baskets with more items are matched on one rare item, which keeps their signatures linear in number.
@@ -38,10 +39,8 @@ def similar_baskets(
 
     popularity = aggregate(members, ["item"], "count(*) AS popularity")
     chosen = attach(members, stand_ins.drop("copies"), ["basket"], "item")
-    ranked = attach(chosen, popularity, ["item"], "basket").selectExpr(
-        "content", "size", "item", "row_number() OVER (PARTITION BY basket ORDER BY popularity, item) AS place"
-    )
-    ranked = materialize(ranked)
+    rated = attach(chosen, popularity, ["item"], "basket")
+    ranked = running(rated, ["popularity", "item"], ["basket"], place=total("1")).drop("basket", "popularity")
 
     alike = _verified(_candidates(ranked, threshold, paired_up_to), ranked, threshold)
     equal = stand_ins.where("copies > 1").selectExpr(

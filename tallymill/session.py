@@ -17,15 +17,21 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WIDTH_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 6
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Lets Spark drop its own checkpoints once no DataFrame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run generates more classes than the default cache holds, and would compile them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tallymill").config(
-        map={"spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("tallymill").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -4,28 +4,37 @@ import pytest
 
 from tallymill.session import build_session
 from tallymill.sources.store import Store
-from tests.support import data_folder, settings
+from tests.support import AS_IF_LARGE, data_folder, settings
 from tests.variants import write_empty_copy, write_lopsided_copy
 
 
+# These change no result. They cut the fixed cost of the thousands of tiny jobs that the tests run.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:MetaspaceSize=512m"
+QUICK_JOBS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, since no result may depend on the session's zone."""
-    # Jobs this small end before the optimizing compiler could pay off.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", QUICK_JVM)
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.retainedExecutions": "10",
+            **QUICK_JOBS,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -34,12 +43,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths that large data takes: nothing is broadcast unasked and no partitions are merged."""
-    changes = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, changes):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -19,6 +19,12 @@ from tallymill.schemas import RAW_SCHEMA, STAGING_SCHEMA, TRUSTED_SCHEMA
 
 RUN_TIME = datetime(2025, 3, 1, tzinfo=UTC)
 
+# The paths that large data takes: nothing is broadcast unasked and no partitions are merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -35,16 +41,15 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples in a fixed order. Floats come last in the sort, since they may differ a little."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
+    table = _fetched(table)
     order = sorted(range(table.num_columns), key=lambda index: pa.types.is_floating(table.schema[index].type))
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(row[index] is not None, row[index]) for index in order])
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
     """The same column names, types and rows."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    actual, expected = _fetched(result), run_sql(data_dir, statement)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(rows_of(actual), rows_of(expected)):
@@ -104,6 +109,10 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def _fetched(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _line(fields: dict) -> dict:
     line = {
         "invoice_no": "1",

@@ -14,12 +14,16 @@ from tallymill.functions.money import to_money
 from tallymill.functions.text import NULL_TOKENS
 from tallymill.schemas import MissingColumns
 from tallymill.trusted.cleaning import choose_dates, clean_lines, rejected_lines, valid_lines
-from tests.support import plan_of, raw_lines, settings, table
+from tests.support import plan_of, raw_lines, rows_of, settings, table
 
 
-def cleaned(spark, field: str, values: list, *columns: str) -> list:
-    lines = clean_lines(raw_lines(spark, *({field: value} for value in values))).orderBy("line_seq")
-    return [row[0] if len(row) == 1 else tuple(row) for row in lines.select(*columns).collect()]
+def lines_with(spark, field: str, values: list):
+    """Shuffled, so that the rules run as generated code in tasks instead of being folded into the plan."""
+    return raw_lines(spark, *({field: value} for value in values)).repartition(2)
+
+
+def cleaned(spark, field: str, values: list, column: str) -> list:
+    return [value for _, value in rows_of(clean_lines(lines_with(spark, field, values)).select("line_seq", column))]
 
 
 def plain_number(text: str) -> Decimal | None:
@@ -105,9 +109,8 @@ def test_dates_take_the_first_form_that_gives_a_real_time(spark):
         *("10/10/1582", "0001-01-01T00:00+01:00", "9999-12-31T23:59-01:00", "١/2/2024", "today", "2024-01-01T"),
         *(random_text() for _ in range(6000)),
     ]
-    found = choose_dates(raw_lines(spark, *({"invoicedate": value} for value in values))).orderBy("line_seq")
-    found = found.select("invoice_date", "date_form").toArrow().to_pylist()
-    assert [tuple(row.values()) for row in found] == list(map(plain_date, values))
+    found = choose_dates(lines_with(spark, "invoicedate", values)).select("line_seq", "invoice_date", "date_form")
+    assert [row[1:] for row in rows_of(found)] == list(map(plain_date, values))
 
 
 def test_a_month_first_feed_can_say_so(spark):

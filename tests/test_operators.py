@@ -8,6 +8,7 @@ from itertools import combinations, groupby
 import numpy as np
 import pytest
 
+from tallymill.operators.constraints import Constraints
 from tallymill.operators.graph import connected_components, page_rank
 from tallymill.operators.itemsets import frequent_pairs, frequent_sets
 from tallymill.operators.joins import attach
@@ -138,3 +139,30 @@ def test_the_similarity_join_misses_no_pair(spark, threshold):
         if min(len(one), len(two)) >= 5 and Fraction(len(one & two), len(one | two)) >= threshold
     ]
     assert rows_of(similar_baskets(members_of(spark, baskets), threshold, 5, paired_up_to=14)) == expected
+
+
+@pytest.mark.parametrize(
+    ("extra", "broken"),
+    [
+        ((70_000, "new", 1), []),
+        ((40_000, "new", 1), [("id", "unique", 2)]),
+        ((70_000, "5", 1), [("code", "unique", 2)]),
+        ((None, "new", 1), [("id", "not_null", 1)]),
+        ((70_000, "new", None), [("amount", "not_null", 1)]),
+    ],
+)
+def test_the_quick_constraint_test_agrees_with_the_full_count(spark, extra, broken):
+    rows = spark.range(1, 70_000).selectExpr("id", "string(id) AS code", "1 AS amount")
+    rows = rows.union(table(spark, "id bigint, code string, amount int", [extra]))
+    constraints = Constraints("id", ("code",), ("amount",))
+    assert rows_of(constraints.violations(rows).where("violating_rows > 0")) == broken
+    assert constraints.alarms(rows).isEmpty() == (not broken)
+
+
+def test_ids_are_the_same_when_lost_shuffle_files_are_computed_again(spark):
+    rows = spark.range(5000).selectExpr("xxhash64(id) AS at").repartition(5)
+    numbered = number_rows(rows, "id", "at", min_block_rows=1).rows
+    first = numbered.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert numbered.collect() == first

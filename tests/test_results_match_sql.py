@@ -1,13 +1,14 @@
 """Every ready-made query whose result is stated as SQL gives exactly that result."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallymill.analytics.queries import fact_sales_build
 from tallymill.analytics.sql import FACT_SALES_WITHOUT_IDS
 from tallymill.cli import ready_made_queries
-from tests.support import assert_matches_sql, plan_of, rows_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, rows_of, settings
 
 QUERIES = ready_made_queries()
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
@@ -21,26 +22,56 @@ def statement_of(name: str) -> str | None:
 STATED = list(filter(statement_of, QUERIES))
 
 
+@pytest.fixture(scope="module")
+def run_selected(spark, request):
+    """Runs the selected cases of a test side by side, since each is far too small to fill the machine."""
+
+    def run(name: str, folder: str):
+        result = QUERIES[name](spark, folder)
+        assert not [operator for operator in SLOW_OPERATORS if operator in plan_of(result)]
+        return result.toArrow()
+
+    def run_all(test, folder: str) -> dict:
+        names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(run, name, folder) for name in names}
+
+    return run_all
+
+
+@pytest.fixture(scope="module")
+def on_tables(run_selected, data):
+    return run_selected(test_on_the_tables, data)
+
+
+@pytest.fixture(scope="module")
+def on_lopsided(spark, run_selected, lopsided_data):
+    with settings(spark, AS_IF_LARGE):
+        return run_selected(test_on_hot_keys_and_nulls, lopsided_data)
+
+
+@pytest.fixture(scope="module")
+def on_empty(run_selected, empty_data):
+    return run_selected(test_on_empty_tables, empty_data)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_tables(spark, data, name):
-    result = QUERIES[name](spark, data)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan_of(result)]
-    assert_matches_sql(result, data, statement_of(name))
+def test_on_the_tables(on_tables, data, name):
+    assert_matches_sql(on_tables[name].result(), data, statement_of(name))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_hot_keys_and_nulls(spark, as_if_large, lopsided_data, name):
-    assert_matches_sql(QUERIES[name](spark, lopsided_data), lopsided_data, statement_of(name))
+def test_on_hot_keys_and_nulls(on_lopsided, lopsided_data, name):
+    assert_matches_sql(on_lopsided[name].result(), lopsided_data, statement_of(name))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_data, name):
-    result = QUERIES[name](spark, empty_data)
+def test_on_empty_tables(on_empty, empty_data, name):
+    result = on_empty[name].result()
     if name in STATED:
         assert_matches_sql(result, empty_data, statement_of(name))
     else:
-        fixed_rows = {"analytics_table_statistics": 37, "csv_to_quality_report": 16}
-        assert len(rows_of(result)) == fixed_rows.get(name, 0)
+        assert result.num_rows == {"analytics_table_statistics": 37, "csv_to_quality_report": 16}.get(name, 0)
 
 
 def test_fact_has_the_stated_rows_and_ids_without_gaps(spark, data):
