@@ -62,7 +62,7 @@ class AnalyticsLayer:
                 draft.declare(name, schema)
             draft.commit()
 
-    def refresh(self, staging: DataFrame, run_time: datetime) -> Snapshot:
+    def refresh(self, staging: DataFrame, run_time: datetime, run_key: str | None = None) -> Snapshot:
         """Rebuild all three tables from staging.
 
         Raises ``ConstraintViolation`` if the new rows are unfit. After that or any other failure,
@@ -84,6 +84,7 @@ class AnalyticsLayer:
 
         analyzed = self._analyze(draft)
         published = draft.commit(
+            run_key,
             refreshed_at_utc=in_utc(run_time).isoformat(),
             row_counts={name: catalog.row_count(self.store.spark, table) for name, table in analyzed.items()},
             catalog_tables=analyzed,
@@ -108,7 +109,10 @@ class AnalyticsLayer:
         covered = {FACT: ("count(*)", NET_REVENUE), PRODUCTS: in_summary, CUSTOMERS: in_summary}
         return union_all(
             snapshot.read(name).selectExpr(
-                f"'{name}' AS table_name", "count(*) AS row_count", f"{lines} AS order_lines", f"{revenue} AS net_revenue"
+                f"'{name}' AS table_name",
+                "count(*) AS row_count",
+                f"{lines} AS order_lines",
+                f"{revenue} AS net_revenue",
             )
             for name, (lines, revenue) in covered.items()
         )

@@ -78,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time to stamp the run with (default: now)")
     run.add_argument("--first", choices=STAGES, default=STAGES[0], help="the stage to begin with")
     run.add_argument("--last", choices=STAGES, default=STAGES[-1], help="the stage to end with")
-    run.add_argument("--force", action="store_true", help="ingest and clean even unchanged input")
+    run.add_argument("--force", action="store_true", help="redo stages even if their input is unchanged")
     run.add_argument("--append", action="store_true", help="add to staging instead of replacing it")
     run.add_argument("--limit", type=int, help="load only this many lines")
     run.add_argument("--database", help="the catalog database in which to name the analytics tables")

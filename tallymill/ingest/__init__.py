@@ -1 +1 @@
-"""Stage 1: judge delivered CSV files and land the good ones, untouched, in the raw layer."""
+"""Stage 1: check delivered CSV files and land the good ones, untouched, in the raw layer."""

@@ -10,7 +10,7 @@ from tallymill.clock import in_utc
 from tallymill.functions.hashing import BAG_DIGEST, row_hash
 from tallymill.functions.literals import literal
 from tallymill.ingest import records
-from tallymill.ingest.validation import IS_ACCEPTED, judge
+from tallymill.ingest.validation import IS_ACCEPTED, with_status
 from tallymill.operators.frames import aggregate, materialize, measure, observed
 from tallymill.operators.joins import attach
 from tallymill.operators.ordering import latest, previous, running, top_per_group, total
@@ -38,7 +38,7 @@ class RawLayer:
         A refused file stops nothing. A file whose stored copy is intact and has the same hash is left
         alone unless ``force`` is set.
         """
-        verdicts = materialize(judge(deliveries.files))
+        verdicts = materialize(with_status(deliveries.files))
         draft = self._draft()
         if land(draft, verdicts.where(IS_ACCEPTED), deliveries.parts, run_time, force):
             draft.commit()
@@ -50,7 +50,7 @@ class RawLayer:
         ``action`` is 'refused', 'new', 'skipped' or 'replaced'; ``stored_file_id`` and ``stored_sha256``
         describe the path's copy afterwards. Only the copy that a path ends with is written.
         """
-        verdicts = materialize(judge(deliveries.files))
+        verdicts = materialize(with_status(deliveries.files))
         draft = self._draft()
         turns = verdicts.selectExpr(
             "file_id", "source_path", f"if({IS_ACCEPTED}, source_sha256, NULL) AS sha256", "true AS is_offered"

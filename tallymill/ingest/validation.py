@@ -15,7 +15,7 @@ HAS_REQUIRED_COLUMNS = f"size({_MISSING}) = 0"
 IS_ACCEPTED = "status = 'accepted'"
 
 
-def judge(files: DataFrame) -> DataFrame:
+def with_status(files: DataFrame) -> DataFrame:
     """Add each file's ``status``: 'accepted', or the first reason for refusing it."""
     status = f"""CASE
         WHEN size(header) = 0 THEN 'no_header'

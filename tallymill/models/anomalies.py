@@ -60,7 +60,7 @@ class Ordinary:
     def oddest_trait(self) -> str:
         """SQL for the name of the trait that lies the most standard deviations from its mean."""
         deviations = zip(TRAITS, self._offsets(), np.sqrt(np.diag(self.covariance)))
-        ranked = (f"struct(abs({offset}) / {literal(unit)} AS by, '{name}' AS name)" for name, offset, unit in deviations)
+        ranked = (f"struct(abs({gap}) / {literal(unit)} AS by, '{name}' AS name)" for name, gap, unit in deviations)
         return f"greatest({', '.join(ranked)}).name"
 
     def _offsets(self) -> list[str]:

@@ -40,7 +40,7 @@ def learn_categories(staging: DataFrame, max_categories: int = 40) -> DataFrame:
     products = measure(product_words(staging))
     words, places = _word_places(products, max_categories)
     if not words:
-        return products.rows.selectExpr("stock_code", "description", "int(NULL) AS category_id", "string(NULL) AS category")
+        return products.rows.selectExpr("* EXCEPT (words)", "int(NULL) AS category_id", "string(NULL) AS category")
 
     axes = [f"axis_{index}" for index in range(places.shape[1])]
     schema = ", ".join(["word string", *(f"{axis} double" for axis in axes)])

@@ -29,7 +29,10 @@ def weekly_forecast(staging: DataFrame, first_week: date, weeks: int = 4) -> Dat
     bought = purchases(staging).where(f"invoice_date < {literal(first_week + timedelta(weeks=weeks))}")
     # Older weeks matter only in that they make a product known, and are folded into one.
     weekly = aggregate(
-        bought, ["stock_code", f"greatest({week}, {-depth - 1}) AS week"], "sum(quantity) AS quantity", "count(*) AS lines"
+        bought,
+        ["stock_code", f"greatest({week}, {-depth - 1}) AS week"],
+        "sum(quantity) AS quantity",
+        "count(*) AS lines",
     )
     weekly = materialize(weekly)
     trade = dict(aggregate(weekly.where("week < 0"), ["week"], "sum(lines)").collect())

@@ -1,6 +1,6 @@
 """Ready-made models on a data folder's ``staging_lines``.
 
-Those that predict are trained up to a day within the history, so that what followed can judge them.
+Those that predict are trained up to a day within the history, so that what followed can test them.
 """
 
 from __future__ import annotations

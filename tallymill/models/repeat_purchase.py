@@ -68,9 +68,8 @@ def _snapshots(staging: DataFrame, quarter_start: date) -> DataFrame:
 
 def _fit(examples: DataFrame, count: int) -> str:
     """The fitted model as a SQL expression. The penalty matters only when examples are few."""
-    training = examples.select(
-        array_to_vector(F.expr(f"array({', '.join(FEATURES)})")).alias("features"), F.expr("double(bought_again) AS label")
-    )
+    features = array_to_vector(F.expr(f"array({', '.join(FEATURES)})"))
+    training = examples.select(features.alias("features"), F.expr("double(bought_again) AS label"))
     model = LogisticRegression(regParam=1 / count, maxIter=30, tol=1e-4).fit(training)
     terms = (f"{literal(weight)} * {feature}" for weight, feature in zip(model.coefficients.toArray(), FEATURES))
     return f"1 / (1 + exp(-({literal(model.intercept)} + {' + '.join(terms)})))"

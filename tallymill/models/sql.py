@@ -1,4 +1,4 @@
-"""What the closed-form model returns, and the data that the others are judged on, as DuckDB SQL."""
+"""What the closed-form model returns, and the data that the others are scored on, as DuckDB SQL."""
 
 from tallymill.sql import PURCHASES
 

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.analytics.layer import AnalyticsLayer
+from tallymill.clock import batch_id_at
 from tallymill.ingest.raw_layer import RawLayer
 from tallymill.operators.frames import aggregate
 from tallymill.quality.report import Report
@@ -57,8 +58,11 @@ class Run:
 
     ``deliveries`` feed the ingest stage, which fails if none is usable unless ``allow_empty`` is set.
     ``raw_input`` and ``trusted_input`` feed the next two stages in place of the layers before them.
-    ``force`` ingests and cleans even unchanged input. ``append`` and ``limit`` apply to the load,
-    which also goes to the database table ``mirror`` if there is one.
+    ``append`` and ``limit`` apply to the load, which also goes to the database table ``mirror`` if
+    there is one.
+
+    Unchanged input is not ingested or cleaned again, and a run that is repeated with its ``run_time``
+    also skips the load and the build if it had finished them. ``force`` redoes everything.
     """
 
     warehouse: Warehouse
@@ -98,14 +102,22 @@ class Run:
         return "{row_count_valid} lines kept, {row_count_rejected} rejected".format(**layer.manifest())
 
     def load(self) -> str:
-        lines = self.warehouse.trusted.lines() if self.trusted_input is None else self.trusted_input
-        loaded = self.warehouse.staging.load(lines, self.run_time, self.append, self.limit)
+        trusted, staging = self.warehouse.trusted, self.warehouse.staging
+        run_key = self._key(trusted.store) if self.trusted_input is None else None
+        if not self.force and staging.store.current().was_made_by(run_key):
+            return "skipped, this run has loaded these lines already"
+        lines = trusted.lines() if self.trusted_input is None else self.trusted_input
         if self.mirror:
             self.mirror.load(lines, self.run_time, self.append, self.limit)
+        loaded = staging.load(lines, self.run_time, self.append, self.limit, run_key)
         return f"{loaded.batch_rows} lines in batch {loaded.batch_id}, {loaded.table_rows} in staging"
 
     def analytics(self) -> str:
-        published = self.warehouse.analytics.refresh(self.warehouse.staging.lines(), self.run_time)
+        staging, layer = self.warehouse.staging, self.warehouse.analytics
+        run_key = self._key(staging.store)
+        if not self.force and layer.store.current().was_made_by(run_key):
+            return "skipped, this run has built the tables already"
+        published = layer.refresh(staging.lines(), self.run_time, run_key)
         return ", ".join(f"{rows} rows in {table}" for table, rows in published.facts["row_counts"].items())
 
     def quality(self) -> str:
@@ -117,3 +129,8 @@ class Run:
         )
         self.report.save(self.warehouse.spark, self.warehouse.report_path)
         return ", ".join([self.report.status, *(f"{name} failed" for name in self.report.failed())])
+
+    def _key(self, source: Store) -> str:
+        """What tells this run's work on the current content of ``source`` from any other."""
+        version = source.manifest_path(source.current().version)
+        return f"{batch_id_at(self.run_time)} from {version}, append={self.append}, limit={self.limit}"

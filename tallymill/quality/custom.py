@@ -22,12 +22,11 @@ class QueryCheck(Check):
 
 def checks_from(rules: DataFrame) -> list[QueryCheck]:
     """The checks in a rule table. It is configuration: every row is written by hand and becomes a job."""
-    return [
-        QueryCheck(
-            row.rule_id, row.check_name, row.severity, row.description, Rule(row.rule_operator, row.rule_value), row.sql_text
-        )
-        for row in sorted(rules.collect(), key=lambda row: row.rule_id)
-    ]
+    checks = []
+    for row in sorted(rules.collect(), key=lambda row: row.rule_id):
+        rule = Rule(row.rule_operator, row.rule_value)
+        checks.append(QueryCheck(row.rule_id, row.check_name, row.severity, row.description, rule, row.sql_text))
+    return checks
 
 
 def run_queries(

@@ -48,7 +48,7 @@ def quality_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every batch, release the sound ones and quarantine those with a critical fault."""
+    """Check every batch, release the sound ones and quarantine those with a critical fault."""
     staging = read_staging(spark, data_dir)
     return faults.gate_batches(staging, Store.scratch(spark, "gate"), REPORTING_TIME)
 

@@ -84,10 +84,9 @@ def heavy_keys(staging: DataFrame, share: float = 0.002) -> DataFrame:
     keys = staging.selectExpr(
         f"{lane} AS lane",
         "stack(2, 'stock_code', stock_code, 'customer_id', string(customer_id)) AS (key_kind, key_value)",
-    )
-    lanes = aggregate(
-        keys.where("key_value IS NOT NULL"), ["key_kind", "lane"], f"approx_top_k_accumulate(key_value, {tracked}) AS seen"
-    )
+    ).where("key_value IS NOT NULL")
+    lanes = aggregate(keys, ["key_kind", "lane"], f"approx_top_k_accumulate(key_value, {tracked}) AS seen")
     merged = aggregate(lanes, ["key_kind"], f"approx_top_k_combine(seen, {tracked}) AS seen")
-    found = merged.selectExpr("key_kind", f"inline(approx_top_k_estimate(seen, {reportable})) AS (key_value, line_estimate)")
+    estimates = f"inline(approx_top_k_estimate(seen, {reportable})) AS (key_value, line_estimate)"
+    found = merged.selectExpr("key_kind", estimates)
     return found.where(f"line_estimate >= {math.ceil(0.75 * share * staging.count())}")

@@ -1,6 +1,6 @@
 """CSV files too large for one task, read in splits although quoted fields may hold line breaks.
 
-A task cannot know whether its lines begin inside a quoted field. So each batch of lines is judged
+A task cannot know whether its lines begin inside a quoted field. So each batch of lines is read
 both ways, a running pass over those small verdicts settles which is true, and a batch that begins
 inside quotes is joined to the one before it.
 """

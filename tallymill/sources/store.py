@@ -112,6 +112,10 @@ class Snapshot:
     tables: dict[str, Table] = field(default_factory=dict)
     facts: dict[str, Any] = field(default_factory=dict)
 
+    def was_made_by(self, run_key: str | None) -> bool:
+        """Whether this very version was committed with ``run_key``, so that its work need not be redone."""
+        return run_key is not None and self.facts.get("run_key") == run_key
+
     def size_bytes(self) -> int:
         """The size of all tables' files as they are found now, which shows whether any went missing."""
         return sum(self.store.files.size(folder) for table in self.tables.values() for folder in table.folders)
@@ -215,9 +219,10 @@ class Draft(Snapshot):
         latest = replace(self.tables[name], folders=self.tables[name].folders[-1:])
         return Snapshot(self.store, self.version, {name: latest}).read(name)
 
-    def commit(self, **facts: Any) -> Snapshot:
-        """Publish all changes at once, recording ``facts`` with them."""
-        self.facts.update(facts)
+    def commit(self, run_key: str | None = None, **facts: Any) -> Snapshot:
+        """Publish all changes at once. ``facts`` are kept for later versions too; ``run_key`` is not."""
+        self.facts.pop("run_key", None)
+        self.facts.update({**facts, "run_key": run_key} if run_key else facts)
         manifest = {**self.facts, "tables": {name: asdict(table) for name, table in self.tables.items()}}
         self.store.files.create(self.store.manifest_path(self.version), json.dumps(manifest, indent=2))
         return Snapshot(self.store, self.version, self.tables, self.facts)

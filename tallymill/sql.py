@@ -23,7 +23,7 @@ SALE_LINES = f"{FACT_LINES}, sale_lines AS (SELECT * FROM fact_lines WHERE NOT i
 PURCHASES = f"""{SALE_LINES},
 purchases AS (SELECT * FROM sale_lines WHERE quantity > 0 AND stock_code IS NOT NULL)"""
 
-# Casting through text rounds the printed number, not the binary one.
+# The cast goes through text, so that ties are decided on the printed number and not the binary one.
 AS_MONEY = """* REPLACE (
     nullif(unit_price, 'NaN'::DOUBLE)::VARCHAR::DECIMAL(18,2) AS unit_price,
     nullif(line_total, 'NaN'::DOUBLE)::VARCHAR::DECIMAL(18,2) AS line_total)"""

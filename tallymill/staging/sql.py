@@ -21,14 +21,14 @@ LOAD_STAGING_DATABASE = f"WITH {DELIVERY} SELECT {_STAMP}, {LINE} FROM delivery"
 STAGING_MERGE_NEW_LINES = f"""
 WITH {DELIVERY},
 together AS (SELECT NULL AS line_seq, {LINE} FROM staging_lines UNION ALL SELECT line_seq, {LINE} FROM delivery),
-judged AS (
+marked AS (
     SELECT line_seq, invoice_no,
         count(line_seq) OVER (PARTITION BY {LINE} ORDER BY line_seq)
             > count(*) FILTER (line_seq IS NULL) OVER (PARTITION BY {LINE}) AS is_new
     FROM together)
 SELECT line_seq, invoice_no, if(is_new, 'inserted', 'skipped') AS action,
     CASE WHEN is_new THEN {_LAST_ID} + row_number() OVER (PARTITION BY is_new ORDER BY line_seq) END AS stg_id
-FROM judged WHERE line_seq IS NOT NULL
+FROM marked WHERE line_seq IS NOT NULL
 """
 
 STAGING_DROP_RELOADED_LINES = f"""

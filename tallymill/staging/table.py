@@ -28,7 +28,12 @@ class StagingTable:
         return self.store.read(STAGING)
 
     def load(
-        self, trusted: DataFrame, run_time: datetime, append: bool = False, limit: int | None = None
+        self,
+        trusted: DataFrame,
+        run_time: datetime,
+        append: bool = False,
+        limit: int | None = None,
+        run_key: str | None = None,
     ) -> LoadReport:
         """Load trusted lines, or only the first ``limit`` of them, as one batch.
 
@@ -37,7 +42,7 @@ class StagingTable:
         """
         draft = self.store.draft()
         report = write_batch(draft, trusted, run_time, append, limit)
-        draft.commit()
+        draft.commit(run_key)
         log.info("Loaded %s", report)
         return report
 

@@ -22,13 +22,13 @@ _BOUGHT = "bought_lines"
 
 
 def cancellation_links(staging: DataFrame, within_hours: int = 720) -> StreamJob:
-    """Append to ``cancellation_links`` each purchase of the same customer and product that a
-    cancellation follows by at most ``within_hours``. A pair is written when its later half arrives.
+    """Pair each cancellation with the customer's purchases of that product in the ``within_hours`` before.
+
+    A pair is appended to ``cancellation_links`` when the later of its two lines arrives.
     """
     reach = f"INTERVAL '{within_hours}' HOUR"
-    lines = fact_lines(staging).where(
-        "customer_id IS NOT NULL AND stock_code IS NOT NULL AND (is_cancellation OR NOT is_cancellation AND quantity > 0)"
-    )
+    lines = fact_lines(staging).where("customer_id IS NOT NULL AND stock_code IS NOT NULL")
+    lines = lines.where("is_cancellation OR (NOT is_cancellation AND quantity > 0)")
     kept = ("stg_id", "customer_id", "stock_code", "invoice_date")
     lines = lines.selectExpr(*kept, "is_cancellation", f"{period_number('invoice_date', reach)} AS period")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallymill.clock import in_utc
 from tallymill.ingest.raw_layer import land
-from tallymill.ingest.validation import IS_ACCEPTED, judge
+from tallymill.ingest.validation import IS_ACCEPTED, with_status
 from tallymill.operators.frames import aggregate, materialize, measure, small_table
 from tallymill.operators.joins import attach
 from tallymill.schemas import STAGING_COLUMNS
@@ -25,6 +25,8 @@ PATHS = "paths"
 REFUSED = "refused"
 BATCHES = "batches"
 
+_BATCH_SCHEMA = "batch_id string, batch_rows bigint, table_rows bigint"
+
 Clock = Callable[[], datetime]
 
 
@@ -41,7 +43,7 @@ def ingest_files(contents: DataFrame, clock: Clock = _now) -> StreamJob:
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         deliveries = Deliveries.from_contents(batch)
-        verdicts = materialize(judge(deliveries.files))
+        verdicts = materialize(with_status(deliveries.files))
         paths = materialize(_path_totals(verdicts, draft))
         draft.upsert(PATHS, paths, ["source_path"])
 
@@ -58,7 +60,8 @@ def ingest_files(contents: DataFrame, clock: Clock = _now) -> StreamJob:
 
 def clean_and_quarantine(raw: DataFrame) -> StreamJob:
     """Append every raw line, cleaned, to either the ``trusted`` or the ``rejected`` table."""
-    return StreamJob(with_reasons(clean_lines(raw)), lambda batch, draft: draft.append_split(batch, DESTINATION, OUTPUTS))
+    lines = with_reasons(clean_lines(raw))
+    return StreamJob(lines, lambda batch, draft: draft.append_split(batch, DESTINATION, OUTPUTS))
 
 
 def load_staging(trusted: DataFrame, clock: Clock = _now) -> StreamJob:
@@ -70,8 +73,7 @@ def load_staging(trusted: DataFrame, clock: Clock = _now) -> StreamJob:
             # Batch ids are times, and must differ even if the clock stands still or is set back.
             loaded_at = max(loaded_at, datetime.fromisoformat(draft.facts["loaded_at_utc"]) + timedelta(microseconds=1))
         report = write_batch(draft, batch, loaded_at, append=True, columns=("line_seq", *STAGING_COLUMNS))
-        counts = small_table(batch.sparkSession, [astuple(report)], "batch_id string, batch_rows bigint, table_rows bigint")
-        draft.append(BATCHES, counts)
+        draft.append(BATCHES, small_table(batch.sparkSession, [astuple(report)], _BATCH_SCHEMA))
         draft.facts["loaded_at_utc"] = loaded_at.isoformat()
 
     return StreamJob(trusted, apply)

@@ -34,7 +34,8 @@ def product_totals(staging: DataFrame) -> StreamJob:
     coded = staging.where("stock_code IS NOT NULL")
     # An incomplete line can still give its product a description, but adds to no figure.
     figures = (f"if({IS_FACT_LINE}, {name}, NULL) AS {name}" for name in ("invoice_date", "quantity", "line_total"))
-    lines = coded.selectExpr("stock_code", "description", "invoice_date AS seen_at", "stg_id", "is_cancellation", *figures)
+    naming = ("description", "invoice_date AS seen_at", "stg_id")
+    lines = coded.selectExpr("stock_code", *naming, "is_cancellation", *figures)
     firsts = fact_lines(coded).select("stock_code", "invoice_no").dropDuplicates()
     totals = aggregate(
         lines.unionByName(firsts, allowMissingColumns=True),
@@ -61,10 +62,11 @@ def daily_revenue(staging: DataFrame) -> StreamJob:
 def quality_monitor(staging: DataFrame, run_time: datetime | None = None) -> StreamJob:
     """Keep ``daily_quality``, the fault counts and verdict of each load day. A failed day stops nothing.
 
-    Without a ``run_time`` each line's date is judged against its own load time, as suits a stream that
+    Without a ``run_time`` each line's date is held against its own load time, as suits a stream that
     runs for months.
     """
-    return _upserting(verdicts_by(staging, f"{utc_date('loaded_at_utc')} AS load_date", run_time), DAILY_QUALITY, ["load_date"])
+    days = verdicts_by(staging, f"{utc_date('loaded_at_utc')} AS load_date", run_time)
+    return _upserting(days, DAILY_QUALITY, ["load_date"])
 
 
 def _upserting(totals: DataFrame, table: str, key: Sequence[str], **options) -> StreamJob:

@@ -44,12 +44,12 @@ def fill_from_invoice(raw: DataFrame) -> DataFrame:
         WHEN invoice_date IS NOT NULL THEN 'country'
         ELSE 'both'
     END"""
-    judged = attach(rejected, agreed, _INVOICE, "line_seq", "left").selectExpr("*", f"{filled} AS filled")
+    marked = attach(rejected, agreed, _INVOICE, "line_seq", "left").selectExpr("*", f"{filled} AS filled")
     values = (
         f"coalesce({name}, if(filled IS NULL, NULL, agreed_{name})) AS {name}" if name in _FILLABLE else name
         for name in LINE_COLUMNS
     )
-    return judged.selectExpr("line_seq", *values, "_invalid_reasons", "filled")
+    return marked.selectExpr("line_seq", *values, "_invalid_reasons", "filled")
 
 
 def store_repairs(lines: DataFrame, store: Store) -> Snapshot:

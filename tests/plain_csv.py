@@ -72,6 +72,7 @@ def awkward_contents() -> list[bytes]:
     """Deliberately untidy files, made up for the tests."""
     line = "1,A,Mug,1,1/2/2024,2.5,7,France"
     quoted = ",".join(f'"{name}"' for name in reversed(CSV_HEADER))
+    long_text = 'long ""text"", ' * 40000
     texts = [
         "",
         "\n",
@@ -86,7 +87,7 @@ def awkward_contents() -> list[bytes]:
         f"\ufeff\ufeff{HEADER}\n{line}\n\ufeff{line}",
         f"\u00a0{HEADER.replace(',', ' ,\t')},Ünit,,Country,Zone\n{line},a,b,c,d\n{line},a,b,c,d,\n{line}",
         f'{HEADER}\n""\n \n,\n,,,,,,,\n,,,,,,,,\n1,A,PLATE 9",1\n2,A,back\\,1\n3,A,"a"b"c",1'.replace('b"c"', "b"),
-        f'{HEADER}\n1,A,"{'long ""text"", ' * 40000}",1\n1,A,\x85\u2028\x0b\x1c\x00 😀,2\n',
+        f'{HEADER}\n1,A,"{long_text}",1\n1,A,\x85\u2028\x0b\x1c\x00 😀,2\n',
         EXAMPLE,
     ]
     return [*(text.encode() for text in texts), BOM, EXAMPLE.encode("latin-1"), BOM + EXAMPLE.encode("latin-1")]

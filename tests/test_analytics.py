@@ -41,7 +41,8 @@ def test_a_refresh_replaces_all_three_tables_or_none(spark, store, monkeypatch):
     published = layer.refresh(staging_lines(spark, *larger), LATER)
     assert sizes(layer) == {FACT: 3, PRODUCTS: 2, CUSTOMERS: 2}
     for name, schema in SCHEMAS.items():
-        assert spark.table(f"{layer.database}.{name}").dtypes == published.read(name).dtypes == table(spark, schema, []).dtypes
+        declared = table(spark, schema, []).dtypes
+        assert spark.table(f"{layer.database}.{name}").dtypes == published.read(name).dtypes == declared
     assert {rows_of(published.read(name).select("updated_at_utc"))[0] for name in (PRODUCTS, CUSTOMERS)} == {(LATER,)}
     described = dict(spark.sql(f"DESCRIBE EXTENDED {published.facts['catalog_tables'][FACT]} stock_code").collect())
     assert (described["num_nulls"], described["distinct_count"]) == ("1", "2")

@@ -3,7 +3,7 @@
 import math
 import random
 import re
-from datetime import UTC, date, datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
@@ -157,6 +157,7 @@ def test_money_takes_ties_away_from_zero_and_refuses_what_does_not_fit(spark, an
 
 def test_literals_survive_the_parser(spark):
     instant = datetime(2024, 3, 10, 2, 30, 0, 7, timezone(timedelta(hours=2)))
-    values = ["it's \\ ${env:HOME} \\u0041\n😀", -(2**63), 1e-7, date(2024, 2, 29), datetime(2024, 3, 10, 2, 30), instant]
+    text = "it's \\ ${env:HOME} \\u0041\n😀"
+    values = [text, -(2**63), 1e-7, instant.date(), instant.replace(tzinfo=None), instant]
     row = spark.range(1).selectExpr(*(f"{literal(value)} AS v{n}" for n, value in enumerate(values))).toArrow()
     assert list(row.to_pylist()[0].values()) == values

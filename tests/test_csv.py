@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from tallymill.ingest import queries, records
-from tallymill.ingest.validation import judge
+from tallymill.ingest.validation import with_status
 from tallymill.schemas import CSV_HEADER, DELIVERY_SCHEMA
 from tallymill.sources import large_files
 from tallymill.sources.deliveries import Deliveries
@@ -26,7 +26,8 @@ def folder(request, spark, data, tmp_path_factory):
 
 
 def test_verdicts(spark, folder):
-    expected = [(f.file_id, f.source_path, f.sha256, f.encoding, len(f.records), f.status) for f in stored_files(folder)]
+    files = stored_files(folder)
+    expected = [(f.file_id, f.source_path, f.sha256, f.encoding, len(f.records), f.status) for f in files]
     assert rows_of(queries.ingest_raw_files(spark, folder)) == expected
 
 
@@ -73,7 +74,7 @@ def test_a_folder_gives_every_csv_file_even_if_empty_or_large(spark, tmp_path):
     deliveries = Deliveries.from_folder(spark, str(tmp_path), whole_file_bytes=2000)
 
     files = [PlainFile(0, f"file:{tmp_path}/{name}", content) for name, content in sorted(contents.items())]
-    verdicts = judge(deliveries.files).select("source_path", "status", "row_count")
+    verdicts = with_status(deliveries.files).select("source_path", "status", "row_count")
     assert rows_of(verdicts) == [(file.source_path, file.status, len(file.records)) for file in files]
     lines = records.usable(records.split_records(deliveries.parts, "source_path"))
     assert rows_of(lines) == [(file.source_path, *line) for file in files for line in file.lines()]
@@ -101,7 +102,8 @@ def test_large_files_read_the_same_wherever_they_are_split(spark, as_if_large, t
     for split_bytes, batch_lines in (("1500", 3), ("1m", 50)):
         with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
             described, parts = large_files.cut(spark.read.text(str(tmp_path), lineSep="\n"), batch_lines)
-        found = rows_of(judge(described).select("source_path", "status", "encoding", "row_count", "source_sha256"))
+        verdicts = with_status(described)
+        found = rows_of(verdicts.select("source_path", "status", "encoding", "row_count", "source_sha256"))
         assert [row[:-1] for row in found] == [(f.source_path, f.status, f.encoding, len(f.records)) for f in files]
         lines = records.usable(records.split_records(parts, "source_path"))
         assert rows_of(lines) == [(file.source_path, *line) for file in files for line in file.lines()]

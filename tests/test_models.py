@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not see, against simple rules that they must beat."""
+"""Models are scored on data that they did not see, against simple rules that they must beat."""
 
 import random
 from collections import Counter, defaultdict
@@ -72,7 +72,7 @@ def test_offers_beat_the_most_popular_products_and_ignore_the_future(spark, data
 
 def test_a_customer_who_has_nearly_everything_is_offered_the_rest(spark):
     owned = {1: range(14), 2: range(12), 3: [13]}
-    lines = [{"customer_id": c, "stock_code": f"P{n}", "description": None} for c, codes in owned.items() for n in codes]
+    lines = [{"customer_id": c, "stock_code": f"P{n}", "description": None} for c in owned for n in owned[c]]
     found = rows_of(recommendations.offers(staging_lines(spark, *lines), HELD_OUT_QUARTER))
     assert Counter(row[0] for row in found) == {2: 2, 3: 10} and [row[2] for row in found[:2]] == ["P13", "P12"]
 
@@ -113,7 +113,7 @@ def test_planted_oddities_get_the_highest_scores_and_the_right_reason(spark):
     chance = random.Random(1)
 
     def ordinary(invoice: str, **changes) -> dict:
-        moment = datetime(2024, 1, 1, chance.randrange(9, 12)) + timedelta(7 * chance.randrange(9) + chance.randrange(2))
+        moment = datetime(2024, 1, chance.choice([1, 2, 8, 9, 15, 16]), chance.randrange(9, 12))
         product = chance.randrange(1, 9)
         line = {
             "invoice_no": invoice,

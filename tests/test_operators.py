@@ -30,7 +30,7 @@ def members_of(spark, baskets: dict[int, set[int]]):
 
 def test_ids_follow_sparse_and_huge_positions_without_gaps(spark):
     chance = random.Random(1)
-    positions = list({*range(500), *(2**62 + n for n in range(20)), *(chance.getrandbits(64) - 2**63 for _ in range(500))})
+    positions = list({*range(500), *range(2**62, 2**62 + 20), *(chance.getrandbits(64) - 2**63 for _ in range(500))})
     numbered = number_rows(table(spark, "at bigint", zip(positions)), "id", "at", after=10, min_block_rows=1)
     assert rows_of(numbered.rows) == list(enumerate(sorted(positions), 11))
     assert numbered.count == len(positions) and largest_task_share(numbered.rows) < 0.2
@@ -38,7 +38,8 @@ def test_ids_follow_sparse_and_huge_positions_without_gaps(spark):
 
 def test_running_folds_cross_block_boundaries(spark):
     chance = random.Random(2)
-    rows = [(chance.choice(["hot"] * 20 + ["a", "z", None]), at, at if chance.random() < 0.01 else None) for at in range(900)]
+    keys = ["hot"] * 20 + ["a", "z", None]
+    rows = [(chance.choice(keys), at, at if chance.random() < 0.01 else None) for at in range(900)]
     expected = {}
     for key in ("hot", "a", "z", None):
         seen = []
@@ -108,7 +109,9 @@ def test_page_rank_equals_the_matrix_iteration(spark, hub_links):
 def test_frequent_sets_count_large_baskets_exactly(spark):
     chance = random.Random(3)
     baskets = {key: set(chance.sample(range(18), chance.choice([1, 2, 3, 4, 4, 9, 12]))) for key in range(45)}
-    counts = Counter(subset for items in baskets.values() for n in range(2, 13) for subset in combinations(sorted(items), n))
+    counts = Counter(
+        subset for items in baskets.values() for size in range(2, 13) for subset in combinations(sorted(items), size)
+    )
     members = members_of(spark, baskets)
 
     found = rows_of(frequent_sets(members, 6, tile_items=4))

@@ -130,7 +130,7 @@ def test_declared_queries_can_only_read(spark, tmp_path):
         None,
     ]
     views = spark.catalog.listTables()
-    checks = [QueryCheck(n, "same", "critical", None, Rule(">", 0), query) for n, query in enumerate([*reading, *refused])]
+    checks = [QueryCheck(n, "same", "critical", None, Rule(">", 0), sql) for n, sql in enumerate([*reading, *refused])]
     results = run_queries(spark, {"t": spark.range(5)}, checks, RUN_TIME).results
     assert [(r.observed, r.error) for r in results[: len(reading)]] == [(value, None) for value in reading.values()]
     assert all(result.error and not result.passed for result in results[len(reading) :])

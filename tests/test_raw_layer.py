@@ -89,9 +89,9 @@ def test_a_lost_copy_or_corrupt_manifest_is_landed_again(spark, layer, tmp_path,
 
 
 def test_a_file_that_changes_while_it_lands_publishes_nothing(spark, layer):
-    judged, landed = delivered(spark, (1, "x", A)), delivered(spark, (1, "x", A + B))
+    checked, landed = delivered(spark, (1, "x", A)), delivered(spark, (1, "x", A + B))
     with pytest.raises(RuntimeError, match="changed"):
-        layer.ingest(Deliveries(judged.files, landed.parts), RUN_TIME)
+        layer.ingest(Deliveries(checked.files, landed.parts), RUN_TIME)
     assert layer.store.current().version == 0
 
 
@@ -99,7 +99,7 @@ def test_only_a_complete_json_object_is_a_manifest(spark):
     whole = '{\n "stage": "raw", "raw_path": "r", "row_count": 3, "Stage": "other", "x": [{"stage": 1}]\n}'
     # Corrupt bodies, made up for the test.
     corrupt = [None, "", "[]", "7", whole[:-1], whole + "x", f"{whole},{whole}", f"[{whole}]", f"{whole}]", "{'a': 1}"]
-    bodies = table(spark, "manifest_path string, body string", list(zip("abcdefghijkl", [f" {whole}\n", "{}", *corrupt])))
+    bodies = table(spark, "manifest_path string, body string", zip("abcdefghijkl", [f" {whole}\n", "{}", *corrupt]))
     found = [row[1:] for row in rows_of(manifests.catalogue(bodies))]
     assert found[:2] == [(True, "raw", "r", None, 3, None, None), (True, *[None] * 6)]
     assert found[2:] == [(False, *[None] * 6)] * len(corrupt)

@@ -1,7 +1,7 @@
 """All five stages, through the command line."""
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -68,8 +68,11 @@ def test_the_worked_example_from_csv_to_report(run, warehouse):
 
 def test_a_later_run_goes_on_from_the_stored_layers(run, warehouse):
     assert run(EXAMPLE, "--last", "load") == 0
-    resumed = Run(warehouse, RUN_TIME, append=True).execute("trusted", "analytics")
-    assert resumed.outcomes["trusted"].startswith("skipped") and resumed.report is None
+    later = Run(warehouse, RUN_TIME + timedelta(hours=1), append=True)
+    for skipped in (["trusted"], ["trusted", "load", "analytics"]):
+        outcomes = later.execute("trusted", "analytics").outcomes
+        assert [stage for stage, outcome in outcomes.items() if outcome.startswith("skipped")] == skipped
+    assert later.report is None
     doubled = warehouse.analytics.store.read(CUSTOMERS).where("customer_id = 501").first()
     assert (doubled.total_orders, doubled.total_order_lines, doubled.net_revenue) == (1, 4, Decimal("70.60"))
 

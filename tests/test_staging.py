@@ -96,6 +96,12 @@ def test_a_task_that_commits_twice_doubles_no_row(spark, in_database, monkeypatc
     assert loaded(in_database) == [(1, "a"), (2, "a"), (3, "b")]
 
 
+def test_a_batch_that_is_appended_again_stays_one_batch_in_the_database(spark, in_database):
+    for loaded_at in (RUN_TIME, LATER, LATER):
+        in_database.load(invoices(spark, "a"), loaded_at, append=True)
+    assert loaded(in_database) == [(1, "a"), (2, "a")]
+
+
 def test_connection_settings_come_from_the_session(spark):
     assert Database.configured(spark) is None
     # The address and password are made up for the test.

@@ -110,7 +110,8 @@ def test_the_highest_accepted_file_is_current_whenever_it_arrives(spark, in_wave
 
 def test_files_dropped_into_a_folder_are_picked_up(spark, store, inbox):
     (inbox / "a.csv").write_text(EXAMPLE)
-    assert stages.ingest_files(stream_folder(spark, str(inbox))).catch_up(store).read(stages.PATHS).first().row_count == 11
+    job = stages.ingest_files(stream_folder(spark, str(inbox)))
+    assert job.catch_up(store).read(stages.PATHS).first().row_count == 11
 
 
 def test_a_late_line_joins_two_sessions_across_gaps_of_exactly_the_limit(spark, store, inbox):
