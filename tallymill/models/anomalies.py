@@ -89,10 +89,9 @@ def anomaly_scores(staging: DataFrame) -> DataFrame:
 
 
 def _traits(lines: DataFrame) -> DataFrame:
-    lines = lines.selectExpr("*", "log1p(abs(double(quantity))) AS amount", "ln(greatest(unit_price, 0.01)) AS cost")
-    usual = aggregate(
-        lines, ["stock_code"], "avg(amount) AS usual_amount", "avg(if(unit_price > 0, cost, NULL)) AS usual_cost"
-    )
+    # Unpriced lines are routine stock corrections. Their cost is null and so is never far from usual.
+    lines = lines.selectExpr("*", "log1p(abs(double(quantity))) AS amount", "ln(abs(unit_price)) AS cost")
+    usual = aggregate(lines, ["stock_code"], "avg(amount) AS usual_amount", "avg(cost) AS usual_cost")
     invoices = aggregate(
         attach(lines, usual, ["stock_code"], "stg_id", "left"),
         ["invoice_no"],

@@ -2,7 +2,7 @@
 
 Words that occur on the same products, directly or through others, belong to one kind of goods
 (Dhillon, "Co-clustering documents and words using bipartite spectral graph partitioning", 2001).
-Spark reduces the products to a correlation matrix of words, whose size the vocabulary fixes. Its
+Spark reduces the products to a co-occurrence matrix of words, whose size the vocabulary fixes. Its
 leading eigenvectors place the words, a product lies where its words do, and the widest gap between
 eigenvalues tells how many categories there are.
 """
@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizer, Normalizer
-from pyspark.ml.stat import Correlation
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ VOCABULARY_SIZE = 1500
 # Words on a larger share of the products are colours, materials and the like, found in every category.
 _COMMON_WORD_SHARE = 0.05
 _COMMON_WORD_FLOOR = 10
+_ADDED_COUNT = 2
 _LABEL_WORDS = 3
 
 
@@ -47,10 +49,11 @@ def learn_categories(staging: DataFrame, max_categories: int = 40) -> DataFrame:
     vocabulary = small_table(staging.sparkSession, [(word, *place) for word, place in zip(words, places)], schema)
     mentions = products.rows.selectExpr("stock_code", "explode(words) AS word").join(F.broadcast(vocabulary), "word")
     mentions = materialize(mentions)
-    placed = measure(aggregate(mentions, ["stock_code"], *(f"sum({axis}) AS {axis}" for axis in axes)))
-    length = f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 1E-12D)"
+    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
+    placed = aggregate(mentions, ["stock_code"], *(f"sum({axis}) AS {axis}" for axis in axes))
+    placed = measure(placed.where(f"{length} > 1E-9D"))
     direction = f"transform(array({', '.join(axes)}), part -> part / {length})"
-    clustered = with_clusters(placed.rows, placed.count, "stock_code", direction, len(axes) + 1)
+    clustered = with_clusters(placed.rows, placed.count, "stock_code", direction, len(axes))
     clustered = materialize(clustered.select("stock_code", "cluster"))
 
     uses = aggregate(mentions.join(clustered, "stock_code"), ["cluster", "word"], "count(*) AS products")
@@ -94,7 +97,7 @@ def _with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def _word_places(products: Measured, max_categories: int) -> tuple[list[str], np.ndarray | None]:
-    """The telling words and their coordinates, of which there is one fewer than there are categories."""
+    """The telling words and their coordinates, of which there are as many as categories."""
     if products.count < 3:
         return [], None
     most_products = max(int(_COMMON_WORD_SHARE * products.count), _COMMON_WORD_FLOOR)
@@ -106,9 +109,13 @@ def _word_places(products: Measured, max_categories: int) -> tuple[list[str], np
         return [], None
 
     vectors = Normalizer(inputCol="present", outputCol="vector").transform(counter.transform(products.rows))
+    vectors = MLUtils.convertVectorColumnsFromML(vectors.select("vector"))
     alphabetical = np.argsort(words)
-    matrix = np.nan_to_num(Correlation.corr(vectors, "vector").first()[0].toArray())
-    strengths, directions = np.linalg.eigh(matrix[np.ix_(alphabetical, alphabetical)])
-    leading = strengths[::-1][:max_categories]
-    axes = int(np.argmax(leading[:-1] - leading[1:])) + 1
-    return [words[index] for index in alphabetical], directions[:, -axes:]
+    together = RowMatrix(vectors).computeGramianMatrix().toArray()[np.ix_(alphabetical, alphabetical)]
+    # The added count keeps a few products with words of their own from passing for a category
+    # (Qin and Rohe, "Regularized spectral clustering", 2013).
+    scale = (together.sum(axis=1) + _ADDED_COUNT) ** -0.5
+    strengths, directions = np.linalg.eigh(together * np.outer(scale, scale))
+    leading = strengths[::-1][1 : max_categories + 1]
+    count = int(np.argmax(leading[:-1] - leading[1:])) + 2
+    return [words[index] for index in alphabetical], directions[:, -count:] * scale[:, None]

@@ -1,11 +1,14 @@
 """Exact frequent pairs and frequent sets of items, for baskets of any size.
 
-Input rows are distinct ``(basket, item)`` members.
+Input rows are distinct ``(basket, item)`` members, and are read several times. Three things keep the
+counting small without losing a pair: rare items are dropped first, equal baskets are merged into one
+with a weight, and large baskets are looked up instead of being expanded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -20,8 +23,9 @@ TILE_ITEMS = 500
 
 def frequent_pairs(members: DataFrame, min_support: int, tile_items: int = TILE_ITEMS) -> DataFrame:
     """``item_a`` < ``item_b`` and ``support`` of all pairs found in at least ``min_support`` baskets."""
-    large = _large_baskets(members, [], tile_items)
-    return _frequent(_occurrences(members, [], large, min_support, tile_items), [], min_support)
+    search = _PairSearch(min_support, tile_items)
+    occurrences = search.occurrences(_without_rare_items(members, min_support), search.large_baskets(members))
+    return search.frequent(occurrences)
 
 
 def frequent_sets(members: DataFrame, min_support: int, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -30,78 +34,99 @@ def frequent_sets(members: DataFrame, min_support: int, tile_items: int = TILE_I
     Sets grow by one item per pass. Among the baskets that contain a frequent ``stem``, only items
     that are frequent together with it remain, and their frequent pairs extend the stem.
     """
+    search = _PairSearch(min_support, tile_items, scope=["stem"])
     members = members.selectExpr("slice(array(item), 1, 0) AS stem", "basket", "item")
-    large = _large_baskets(members, ["stem"], tile_items)
+    large = search.large_baskets(members)
+    members = _without_rare_items(members, min_support)
     found = []
     while True:
-        occurrences = _occurrences(members, ["stem"], large, min_support, tile_items)
-        pairs = measure(_frequent(occurrences, ["stem"], min_support))
+        occurrences = search.occurrences(members, large)
+        pairs = measure(search.frequent(occurrences))
         found.append(pairs.rows.selectExpr("concat(stem, array(item_a, item_b)) AS items", "support"))
-        # A set of the next size needs that many frequent subsets of this one.
-        if pairs.count < len(found) + 2:
+        next_size = len(found) + 2
+        # A set of the next size has that many subsets of this size, and all of them must be frequent.
+        if pairs.count < next_size:
             return union_all(found)
         kept = attach(occurrences, pairs, ["stem", "item_a", "item_b"], "basket", "left_semi")
-        members = materialize(kept.selectExpr("concat(stem, array(item_a)) AS stem", "basket", "item_b AS item"))
+        members = materialize(
+            kept.selectExpr("concat(stem, array(item_a)) AS stem", "basket", "weight", "item_b AS item")
+        )
         if large.count:
-            large = _large_baskets(members, ["stem"], tile_items)
-
-
-def _large_baskets(members: DataFrame, scope: Sequence[str], tile_items: int) -> Measured:
-    return measure(aggregate(members, [*scope, "basket"], "count(*) AS size").where(f"size > {tile_items}"))
-
-
-def _frequent(occurrences: DataFrame, scope: Sequence[str], min_support: int) -> DataFrame:
-    counted = aggregate(occurrences, [*scope, "item_a", "item_b"], "count(*) AS support")
-    return counted.where(f"support >= {min_support}")
-
-
-def _occurrences(
-    members: DataFrame, scope: Sequence[str], large: Measured, min_support: int, tile_items: int
-) -> DataFrame:
-    """One row per basket and pair in it, complete for every pair that can reach ``min_support``.
-
-    Large baskets are not expanded for their own sake. Each item is withheld from the largest
-    ``min_support - 1`` of them; a frequent pair still meets in the smallest basket that it shares.
-    Only pairs found that way are then looked up in the baskets that their items were withheld from.
-    """
-    keys = [*scope, "basket"]
-    if not large.count:
-        return _pairs_in_small(members, keys)
-
-    sized = materialize(attach(members, large, keys, "item", "left"))
-    small, in_large = sized.where("size IS NULL"), sized.where("size IS NOT NULL")
-    withheld = top_per_group(in_large, min_support - 1, ["size DESC", "basket"], [*scope, "item"], "place")
-    withheld = measure(withheld.select(*keys, "item"))
-    exposed = in_large.join(withheld.rows, [*keys, "item"], "left_anti")
-    met = _pairs_in_small(small, keys).unionByName(_pairs_in_tiles(exposed, keys, tile_items))
-    candidates = materialize(met.select(*scope, "item_a", "item_b").distinct())
-
-    def looked_up(item: str, partner: str, among: DataFrame) -> DataFrame:
-        places = attach(candidates.selectExpr("*", f"{item} AS item"), withheld, [*scope, "item"], partner)
-        present = among.selectExpr(*keys, f"item AS {partner}")
-        return places.join(present, [*keys, partner], "left_semi").drop("item")
-
-    first_withheld = looked_up("item_a", "item_b", sized)
-    only_second_withheld = looked_up("item_b", "item_a", exposed)
-    return union_all([met, first_withheld, only_second_withheld])
-
-
-def _pairs_in_small(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # The width is fixed because the rows multiply after the shuffle, where Spark cannot see it.
-    by_basket = members.repartition(shuffle_width(members.sparkSession), *keys)
-    baskets = aggregate(by_basket, keys, "sort_array(collect_list(item)) AS items")
-    firsts = baskets.selectExpr("*", "posexplode(items) AS (place, item_a)")
-    return firsts.selectExpr(*keys, "item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
-
-
-def _pairs_in_tiles(members: DataFrame, keys: Sequence[str], tile_items: int) -> DataFrame:
-    """Pairs within large baskets, as bounded pieces of work that are spread over all tasks."""
-    tile = f"pmod(xxhash64(item), ceil(size / {tile_items})) AS tile"
-    tiles = aggregate(members, [*keys, tile], "collect_list(item) AS items")
-    others = tiles.withColumnsRenamed({"tile": "other_tile", "items": "other_items"})
-    work = tiles.join(others, list(keys)).where("tile <= other_tile")
-    work = work.repartition(shuffle_width(members.sparkSession), *keys, "tile", "other_tile")
-    pairs = work.selectExpr("*", "explode(items) AS one").selectExpr("*", "explode(other_items) AS two")
-    return pairs.where("tile < other_tile OR one < two").selectExpr(
-        *keys, "least(one, two) AS item_a", "greatest(one, two) AS item_b"
-    )
+            large = search.large_baskets(members)
+
+
+def _without_rare_items(members: DataFrame, min_support: int) -> DataFrame:
+    common = aggregate(members, ["item"], "count(*) AS support").where(f"support >= {min_support}")
+    return attach(members, common, ["item"], "basket", "left_semi").selectExpr("*", "1L AS weight")
+
+
+@dataclass(frozen=True)
+class _PairSearch:
+    """Counts pairs among members with a ``weight``, separately for each value of the ``scope`` columns."""
+
+    min_support: int
+    tile_items: int
+    scope: Sequence[str] = ()
+
+    @property
+    def basket(self) -> list[str]:
+        return [*self.scope, "basket"]
+
+    def large_baskets(self, members: DataFrame) -> Measured:
+        return measure(aggregate(members, self.basket, "count(*) AS size").where(f"size > {self.tile_items}"))
+
+    def frequent(self, occurrences: DataFrame) -> DataFrame:
+        counted = aggregate(occurrences, [*self.scope, "item_a", "item_b"], "sum(weight) AS support")
+        return counted.where(f"support >= {self.min_support}")
+
+    def occurrences(self, members: DataFrame, large: Measured) -> DataFrame:
+        """One row per basket and pair in it, complete for every pair that can reach ``min_support``.
+
+        Each item is withheld from the largest ``min_support - 1`` of its large baskets; a frequent pair
+        still meets in the smallest basket that it shares. Only pairs found that way are then looked up
+        in the baskets that their items were withheld from.
+        """
+        if not large.count:
+            return self._in_small(members)
+
+        item = [*self.scope, "item"]
+        sized = materialize(attach(members, large, self.basket, "item", "left"))
+        small, in_large = sized.where("size IS NULL"), sized.where("size IS NOT NULL")
+        withheld = top_per_group(in_large, self.min_support - 1, ["size DESC", "basket"], item, "place")
+        withheld = measure(withheld.select(*self.basket, "weight", "item"))
+        exposed = in_large.join(withheld.rows, [*self.basket, "item"], "left_anti")
+        met = self._in_small(small).unionByName(self._in_tiles(exposed))
+        candidates = materialize(met.select(*self.scope, "item_a", "item_b").distinct())
+
+        def looked_up(side: str, partner: str, among: DataFrame) -> DataFrame:
+            places = attach(candidates.selectExpr("*", f"{side} AS item"), withheld, item, partner)
+            present = among.selectExpr(*self.basket, f"item AS {partner}")
+            return attach(places, present, [*self.basket, partner], side, "left_semi").drop("item")
+
+        first_withheld = looked_up("item_a", "item_b", in_large)
+        only_second_withheld = looked_up("item_b", "item_a", exposed)
+        return union_all([met, first_withheld, only_second_withheld])
+
+    def _in_small(self, members: DataFrame) -> DataFrame:
+        baskets = aggregate(members, [*self.basket, "weight"], "sort_array(collect_list(item)) AS items")
+        merged = aggregate(
+            baskets.where("size(items) > 1"), [*self.scope, "items"], "min(basket) AS basket", "sum(weight) AS weight"
+        )
+        firsts = self._dealt_out(merged).selectExpr("*", "posexplode(items) AS (place, item_a)")
+        seconds = "explode(slice(items, place + 2, size(items))) AS item_b"
+        return firsts.selectExpr(*self.basket, "weight", "item_a", seconds)
+
+    def _in_tiles(self, members: DataFrame) -> DataFrame:
+        """Pairs within what is left of large baskets, as pieces of work of bounded size."""
+        tile = f"pmod(xxhash64(item), ceil(size / {self.tile_items})) AS tile"
+        tiles = aggregate(members, [*self.basket, "weight", tile], "collect_list(item) AS items")
+        others = tiles.selectExpr(*self.basket, "tile AS other_tile", "items AS other_items")
+        work = self._dealt_out(tiles.join(others, self.basket).where("tile <= other_tile"), "tile", "other_tile")
+        pairs = work.selectExpr("*", "explode(items) AS one").selectExpr("*", "explode(other_items) AS two")
+        return pairs.where("tile < other_tile OR one < two").selectExpr(
+            *self.basket, "weight", "least(one, two) AS item_a", "greatest(one, two) AS item_b"
+        )
+
+    def _dealt_out(self, work: DataFrame, *within_basket: str) -> DataFrame:
+        """Over all tasks, because these rows multiply after the shuffle, where Spark cannot see it."""
+        return work.repartition(shuffle_width(work.sparkSession), *self.basket, *within_basket)

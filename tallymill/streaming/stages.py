@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tallymill.clock import in_utc
 from tallymill.ingest.raw_layer import land
 from tallymill.ingest.validation import IS_ACCEPTED, with_status
-from tallymill.operators.frames import aggregate, materialize, measure, small_table
+from tallymill.operators.frames import aggregate, materialize, measure, small_table, spread
 from tallymill.operators.joins import attach
 from tallymill.schemas import STAGING_COLUMNS
 from tallymill.sources.deliveries import Deliveries
@@ -60,8 +60,11 @@ def ingest_files(contents: DataFrame, clock: Clock = _now) -> StreamJob:
 
 def clean_and_quarantine(raw: DataFrame) -> StreamJob:
     """Append every raw line, cleaned, to either the ``trusted`` or the ``rejected`` table."""
-    lines = with_reasons(clean_lines(raw))
-    return StreamJob(lines, lambda batch, draft: draft.append_split(batch, DESTINATION, OUTPUTS))
+
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        draft.append_split(with_reasons(clean_lines(spread(batch, "line_seq"))), DESTINATION, OUTPUTS)
+
+    return StreamJob(raw, apply)
 
 
 def load_staging(trusted: DataFrame, clock: Clock = _now) -> StreamJob:

@@ -11,10 +11,10 @@ from tallymill.clock import SCORING_DAY
 from tallymill.models import anomalies, categories, demand, queries, recommendations, repeat_purchase, segments
 from tallymill.models.queries import HELD_OUT_QUARTER, HELD_OUT_WEEK
 from tallymill.models.sql import DATED_PURCHASES
-from tallymill.reports.sql import CUSTOMER_RFM_SCORES, INVOICE_TOTALS
+from tallymill.reports.sql import CUSTOMER_RFM_SCORES, INVOICE_TOTALS, UNIT_PRICE_OUTLIERS
 from tallymill.sources.tables import read_staging
 from tallymill.sql import FACT_LINES, NET
-from tests.support import rows_of, run_sql, staging_lines
+from tests.support import data_folder, rows_of, run_sql, staging_lines
 
 
 @pytest.fixture(scope="module")
@@ -138,6 +138,15 @@ def test_planted_oddities_get_the_highest_scores_and_the_right_reason(spark):
     assert {(row.invoice_no, row.oddest_trait, row.is_anomaly) for row in scored} == {(t, t, True) for t in planted}
 
 
+def test_hundredfold_prices_and_most_wrong_clocks_in_the_tables_are_flagged(spark):
+    data = data_folder("sf0.1")
+    scored = queries.invoice_anomaly_scores(spark, data).collect()
+    outliers = run_sql(data, UNIT_PRICE_OUTLIERS).to_pylist()
+    mistyped = {line["invoice_no"] for line in outliers if line["unit_price"] > 50 * line["median_price"]}
+    assert mistyped and mistyped <= {row.invoice_no for row in scored if row.is_anomaly}
+    assert np.mean([row.is_anomaly for row in scored if not 2020 < row.invoice_date.year < 2030]) > 0.5
+
+
 def test_every_invoice_gets_a_finite_score(spark, lopsided_data):
     found = queries.invoice_anomaly_scores(spark, lopsided_data).orderBy("invoice_no").collect()
     assert [row.invoice_no for row in found] == [row[0] for row in rows_of(run_sql(lopsided_data, INVOICE_TOTALS))]
@@ -164,6 +173,12 @@ def test_categories_recover_planted_kinds_of_goods_despite_shared_colours(spark)
     assert {row.category_id for row in found} == set(range(5))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_no_category_swallows_the_catalogue_and_few_products_have_none(spark, scale):
+    sizes = Counter(row.category for row in queries.description_categories(spark, data_folder(scale)).collect())
+    assert max(sizes.values()) < sizes.total() / 3 and sizes[categories.UNCATEGORIZED] < sizes.total() / 20
+
+
 def test_category_revenue_adds_up_to_all_revenue(spark, data):
     found = queries.category_monthly_revenue(spark, data).collect()
     totals = (sum(row.line_count for row in found), sum(row.net_revenue for row in found))

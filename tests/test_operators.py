@@ -121,9 +121,17 @@ def test_frequent_sets_count_large_baskets_exactly(spark):
         assert rows_of(frequent_pairs(members, support, tile_items=4)) == pairs
 
 
+def test_many_copies_of_a_basket_are_counted_as_one_with_a_weight(spark):
+    copies = spark.range(20_000).selectExpr("int(id) AS basket", "explode(sequence(1, 4)) AS item")
+    found = rows_of(frequent_sets(copies.union(members_of(spark, {-1: {1, 2, 9}})), 25))
+    subsets = sorted(subset for size in (2, 3, 4) for subset in combinations(range(1, 5), size))
+    assert found == [(list(subset), 20_000 + (subset == (1, 2))) for subset in subsets]
+
+
 def test_a_giant_basket_is_not_expanded_into_its_pairs(spark):
     giant = spark.range(200_000).selectExpr("0 AS basket", "int(id) AS item")
-    members = giant.union(members_of(spark, {1: {5, 6, -1}, 2: {6, 7}}))
+    alone = giant.selectExpr("item + 10 AS basket", "item")
+    members = giant.union(alone).union(members_of(spark, {1: {5, 6, -1}, 2: {6, 7}}))
     assert rows_of(frequent_pairs(members, 2)) == [(5, 6, 2), (6, 7, 2)]
 
 
