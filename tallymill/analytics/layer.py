@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -82,14 +83,9 @@ class AnalyticsLayer:
         concurrently(self.store.spark, lambda name: draft.replace(name, summaries[name]()), summaries)
         enforce_constraints(draft, *summaries)
 
-        analyzed = self._analyze(draft)
-        published = draft.commit(
-            run_key,
-            refreshed_at_utc=in_utc(run_time).isoformat(),
-            row_counts={name: catalog.row_count(self.store.spark, table) for name, table in analyzed.items()},
-            catalog_tables=analyzed,
-        )
-        for name, table in analyzed.items():
+        self._analyze(draft)
+        published = draft.commit(run_key, refreshed_at_utc=in_utc(run_time).isoformat())
+        for name, table in published.facts["catalog_tables"].items():
             catalog.point_view(self.store.spark, f"{self.database}.{name}", table, published.read(name).columns)
         return published
 
@@ -117,15 +113,16 @@ class AnalyticsLayer:
             for name, (lines, revenue) in covered.items()
         )
 
-    def _analyze(self, draft: Draft) -> dict[str, str]:
-        """Gather statistics under catalog names of this refresh, before any reader is sent there."""
+    def _analyze(self, draft: Draft) -> None:
+        """Gather statistics, into the manifest and under catalog names that no reader is sent to yet."""
         spark, suffix = self.store.spark, f"v{draft.version}_{uuid.uuid4().hex[:6]}"
         names = {name: f"{self.database}.{name}_{suffix}" for name in SCHEMAS}
+
+        def statistics(name: str) -> list[dict]:
+            return list(map(asdict, catalog.analyze(spark, names[name], draft.tables[name], _ANALYZED[name])))
+
         catalog.create_database(spark, self.database, f"{self.store.root}/_catalog")
-        concurrently(
-            spark, lambda name: catalog.analyze(spark, names[name], draft.tables[name], _ANALYZED[name]), names
-        )
-        return names
+        draft.facts.update(catalog_tables=names, statistics=dict(zip(names, concurrently(spark, statistics, names))))
 
 
 def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:

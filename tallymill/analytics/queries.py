@@ -89,9 +89,8 @@ def analytics_table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.create_database(spark, database, f"{stored.store.root}/_catalog")
 
     def refreshed(name: str) -> list[tuple]:
-        table = f"{database}.{STORED[name]}"
-        catalog.analyze(spark, table, stored.tables[name])
-        return [(STORED[name], *astuple(column)) for column in catalog.column_statistics(spark, table)]
+        columns = catalog.analyze(spark, f"{database}.{STORED[name]}", stored.tables[name])
+        return [(STORED[name], *astuple(column)) for column in columns]
 
     rows = [row for table in concurrently(spark, refreshed, STORED) for row in table]
     schema = "table_name string, column_name string, row_count bigint, null_count bigint, distinct_estimate bigint"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,8 +56,8 @@ class RawLayer:
         turns = verdicts.selectExpr(
             "file_id", "source_path", f"if({IS_ACCEPTED}, source_sha256, NULL) AS sha256", "true AS is_offered"
         )
-        stored = _intact_manifests(draft)
-        if stored is not None:
+        if MANIFESTS in draft.tables:
+            stored = _with_whole_copy(draft.read(MANIFESTS), draft)
             turns = turns.union(stored.selectExpr("file_id", "source_path", "source_sha256", "false"))
 
         order, path = ["is_offered", "file_id"], ["source_path"]
@@ -88,15 +89,30 @@ class RawLayer:
         return attach(snapshot.read(PARTS), snapshot.read(MANIFESTS).select(*_COPY), _COPY, "first_record_no")
 
     def as_input(self) -> RawInput:
-        """The current copies as input of the trusted stage. Their digest comes from the manifests alone."""
-        snapshot = self.store.current()
+        """The current copies as input of the trusted stage. Their digest needs no content to be read.
+
+        Fails if any landed file has lost its copy or manifest, since its lines would be missed unnoticed.
+        """
+        snapshot = self._draft()
         if MANIFESTS not in snapshot.tables:
             raise MissingInput(f"There is no raw layer in {self.store.root}; run the ingest stage first")
-        identity = row_hash(["file_id", "source_path", "source_sha256"])
-        manifests = snapshot.read(MANIFESTS).selectExpr("row_count", *identity)
-        digest, row_count = manifests.selectExpr(BAG_DIGEST, "sum(row_count)").first()
+        listed = snapshot.read(MANIFESTS)
+        paths = snapshot.read(PARTS).select("source_path").union(listed.select("source_path")).distinct()
+        files = paths.join(_with_whole_copy(listed, snapshot), "source_path", "left").selectExpr(
+            *_COPY, "file_id", "row_count", *row_hash(["file_id", "source_path", "source_sha256"])
+        )
+        files, found = observed(
+            files,
+            f"{BAG_DIGEST} AS digest",
+            "coalesce(sum(row_count), 0) AS row_count",
+            "min(if(landing IS NULL, source_path, NULL)) AS damaged",
+        )
+        files = materialize(files)
+        if found.get["damaged"] is not None:
+            raise MissingInput(f"The raw copy or manifest of {found.get['damaged']} is lost; ingest the file again")
         manifest_path = self.store.manifest_path(snapshot.version)
-        return RawInput(self.store.root, lambda: _read_lines(snapshot), digest, manifest_path, row_count or 0)
+        read = partial(_read_lines, snapshot, files)
+        return RawInput(self.store.root, read, found.get["digest"], manifest_path, found.get["row_count"])
 
     def _draft(self) -> Draft:
         draft = self.store.draft()
@@ -108,9 +124,11 @@ class RawLayer:
 def land(draft: Draft, accepted: DataFrame, parts: DataFrame, run_time: datetime, force: bool = False) -> bool:
     """Write the newest of each path's ``accepted`` files and its manifest; false if nothing changed."""
     newest = top_per_group(accepted, 1, ["file_id DESC"], ["source_path"], "place")
-    stored = None if force else _intact_manifests(draft)
-    if stored is not None:
-        newest = newest.join(stored, ["source_path", "source_sha256"], "left_anti")
+    if MANIFESTS in draft.tables and not force:
+        same = ["source_path", "source_sha256"]
+        unchanged = measure(draft.read(MANIFESTS).join(newest, same, "left_semi"))
+        if unchanged.count:
+            newest = newest.join(_with_whole_copy(unchanged.rows, draft), same, "left_anti")
     newest, expected = observed(newest, "min(file_id) AS oldest", "sum(size_bytes) AS size_bytes")
     newest = measure(newest)
     if not newest.count and MANIFESTS in draft.tables:
@@ -146,17 +164,14 @@ def land(draft: Draft, accepted: DataFrame, parts: DataFrame, run_time: datetime
     return True
 
 
-def _intact_manifests(snapshot: Snapshot) -> DataFrame | None:
-    """Readable manifests whose copy is all there. Only the size column of the parts is scanned."""
-    if not {PARTS, MANIFESTS} <= snapshot.tables.keys():
-        return None
+def _with_whole_copy(manifests: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Those manifests whose copy is all there. Only the sizes of the parts are scanned, not their bytes."""
     sizes = aggregate(snapshot.read(PARTS), _COPY, "sum(size_bytes) AS size_bytes")
-    return snapshot.read(MANIFESTS).join(sizes, [*_COPY, "size_bytes"], "left_semi")
+    return manifests.join(sizes, [*_COPY, "size_bytes"], "left_semi")
 
 
-def _read_lines(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
+def _read_lines(snapshot: Snapshot, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw lines, numbered through all files in arrival order, and the over-long records left out."""
-    files = snapshot.read(MANIFESTS).select(*_COPY, "file_id", "row_count")
     files = running(files, ["file_id", "source_path"], lines_through=total("row_count"))
     starts = files.selectExpr(*_COPY, "lines_through - row_count AS lines_before")
     parts = attach(snapshot.read(PARTS), starts, _COPY, "first_record_no")

@@ -117,8 +117,8 @@ class Run:
         run_key = self._key(staging.store)
         if not self.force and layer.store.current().was_made_by(run_key):
             return "skipped, this run has built the tables already"
-        published = layer.refresh(staging.lines(), self.run_time, run_key)
-        return ", ".join(f"{rows} rows in {table}" for table, rows in published.facts["row_counts"].items())
+        statistics = layer.refresh(staging.lines(), self.run_time, run_key).facts["statistics"]
+        return ", ".join(f"{columns[0]['row_count']} rows in {table}" for table, columns in statistics.items())
 
     def quality(self) -> str:
         staging, analytics = self.warehouse.staging.store.current(), self.warehouse.analytics.store.current()

@@ -46,32 +46,25 @@ def point_view(spark: SparkSession, view: str, table: str, columns: Sequence[str
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} FROM {table}")
 
 
-def analyze(spark: SparkSession, name: str, table: Table, columns: Sequence[str] = ()) -> None:
-    """Register the table and store its row count and the statistics of ``columns``, or of all."""
+def analyze(spark: SparkSession, name: str, table: Table, columns: Sequence[str] = ()) -> list[ColumnStatistics]:
+    """Register the table, store the statistics of ``columns``, or of all, with it and return them."""
     register(spark, name, table)
     chosen = f"COLUMNS {', '.join(columns)}" if columns else "ALL COLUMNS"
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR {chosen}")
+    return stored_statistics(spark, name, columns)
 
 
-def row_count(spark: SparkSession, name: str) -> int:
-    """The rows that ``analyze`` counted, read back from the catalog without touching the data."""
-    return _whole(_statistics(spark, name).rowCount())
-
-
-def column_statistics(spark: SparkSession, name: str) -> list[ColumnStatistics]:
-    """What ``analyze`` stored about every column, read back from the catalog."""
-    rows, by_column = row_count(spark, name), _statistics(spark, name).colStats()
-    columns = ((column, by_column.apply(column)) for column in spark.table(name).columns)
+def stored_statistics(spark: SparkSession, name: str, columns: Sequence[str] = ()) -> list[ColumnStatistics]:
+    """What ``analyze`` stored about ``columns``, or all, read from the catalog without touching the data."""
+    state = spark._jsparkSession.sessionState()
+    stored = state.catalog().getTableMetadata(state.sqlParser().parseTableIdentifier(name)).stats().get()
+    row_count, by_column = _whole(stored.rowCount()), stored.colStats()
+    found = {column: by_column.apply(column) for column in columns or spark.table(name).columns}
     return [
-        ColumnStatistics(column, rows, _whole(found.nullCount()), _whole(found.distinctCount()))
-        for column, found in columns
+        ColumnStatistics(column, row_count, _whole(figures.nullCount()), _whole(figures.distinctCount()))
+        for column, figures in found.items()
     ]
 
 
-def _statistics(spark: SparkSession, name: str):
-    state = spark._jsparkSession.sessionState()
-    return state.catalog().getTableMetadata(state.sqlParser().parseTableIdentifier(name)).stats().get()
-
-
 def _whole(optional_number) -> int:
     return int(str(optional_number.get()))

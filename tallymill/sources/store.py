@@ -13,11 +13,12 @@ behind is named by no manifest. A store expects one writer at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,7 +160,7 @@ class Draft(Snapshot):
         """Go on without those folders of a table that were removed from outside."""
         if name in self.tables:
             present = list(filter(self.store.files.exists, self.tables[name].folders))
-            self.tables[name] = replace(self.tables[name], folders=present)
+            self.tables[name] = dataclasses.replace(self.tables[name], folders=present)
 
     def replace(self, name: str, rows: DataFrame, **layout: Any) -> None:
         """Make ``rows`` the whole table. ``layout`` is as for ``append``."""
@@ -208,7 +209,7 @@ class Draft(Snapshot):
         """
         changes = rows.selectExpr("*", f"{self.version}L AS _version", f"{deleted} AS _deleted")
         self.append(name, changes, format)
-        self.tables[name] = replace(self.tables[name], key=list(key))
+        self.tables[name] = dataclasses.replace(self.tables[name], key=list(key))
         if len(self.tables[name].folders) >= MAX_CHANGE_FOLDERS:
             merged = self.read(name)
             del self.tables[name]
@@ -216,7 +217,7 @@ class Draft(Snapshot):
 
     def last_written(self, name: str) -> DataFrame:
         """The rows that the latest append added to a table."""
-        latest = replace(self.tables[name], folders=self.tables[name].folders[-1:])
+        latest = dataclasses.replace(self.tables[name], folders=self.tables[name].folders[-1:])
         return Snapshot(self.store, self.version, {name: latest}).read(name)
 
     def commit(self, run_key: str | None = None, **facts: Any) -> Snapshot:
@@ -235,7 +236,7 @@ class Draft(Snapshot):
         if stored and stored.folders:
             if (stored.schema, list(stored.partition_by)) != (written.schema, list(written.partition_by)):
                 raise ValueError(f"New rows do not match table '{name}': {written} against {stored}")
-            written = replace(written, folders=[*stored.folders, *written.folders])
+            written = dataclasses.replace(written, folders=[*stored.folders, *written.folders])
         self.tables[name] = written
 
 

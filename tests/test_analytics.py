@@ -46,6 +46,8 @@ def test_a_refresh_replaces_all_three_tables_or_none(spark, store, monkeypatch):
     assert {rows_of(published.read(name).select("updated_at_utc"))[0] for name in (PRODUCTS, CUSTOMERS)} == {(LATER,)}
     described = dict(spark.sql(f"DESCRIBE EXTENDED {published.facts['catalog_tables'][FACT]} stock_code").collect())
     assert (described["num_nulls"], described["distinct_count"]) == ("1", "2")
+    kept = {"column_name": "stock_code", "row_count": 3, "null_count": 1, "distinct_estimate": 2}
+    assert kept in store.current().facts["statistics"][FACT]
 
 
 def test_a_fact_with_a_null_flag_is_built_but_not_published(spark, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 from tallymill.ingest import manifests
 from tallymill.ingest.raw_layer import RawLayer
 from tallymill.sources.deliveries import Deliveries
+from tallymill.sources.store import MissingInput
 from tests.plain_csv import BOM, EXAMPLE, HEADER, PlainFile, random_content
 from tests.support import RUN_TIME, rows_of, table
 
@@ -84,7 +85,10 @@ def test_a_lost_copy_or_corrupt_manifest_is_landed_again(spark, layer, tmp_path,
     for path in list(tmp_path.glob(damaged)):
         # The cut-off JSON is made up for the test.
         path.unlink() if path.suffix == ".parquet" else path.write_text('{"source_path": "x", "sou')
+    with pytest.raises(MissingInput):
+        layer.as_input()
     layer.ingest(delivered(spark, (2, "x", A)), RUN_TIME)
+    assert layer.as_input().row_count == 1
     assert copies(layer) == {"x": A} and layer.manifests().first().file_id == 2
 
 
