@@ -24,6 +24,7 @@ from tallymill.models.descriptions import product_words
 from tallymill.operators.frames import Measured, aggregate, materialize, measure
 from tallymill.operators.joins import attach
 from tallymill.operators.ordering import running, top_per_group, total
+from tallymill.session import shuffle_width
 
 # How many orders' worth of weight overall popularity has against a customer's own history.
 PRIOR_ORDERS = 5
@@ -50,7 +51,8 @@ def offers(staging: DataFrame, before: date, count: int = 10) -> DataFrame:
         "sum(orders) AS orders",
     )
     tastes = attach(tastes, aggregate(lists.rows, ["list"], "sum(buyers) AS list_buyers"), ["list"], "customer_id")
-    walks = tastes.selectExpr(
+    # The width is fixed because the rows multiply after the shuffle, where Spark cannot see it.
+    walks = tastes.repartition(shuffle_width(staging.sparkSession), "customer_id", "list").selectExpr(
         "customer_id",
         "list",
         f"if(list = {_EVERYTHING}, 0, orders / list_buyers) + {PRIOR_ORDERS}D / {max(owned.count, 1)} AS pull",

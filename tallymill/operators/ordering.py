@@ -182,7 +182,9 @@ def _in_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> D
     """
     key = f"struct({', '.join(group)})" if group else "0"
     ranged = rows.repartitionByRange(*sort_keys([*group, *order]))
-    return ranged.selectExpr("*", "spark_partition_id() AS _block", f"{key} AS _group").repartition("_block")
+    blocks = ranged.selectExpr("*", "spark_partition_id() AS _block", f"{key} AS _group")
+    # A window by block would shuffle by hash, and give some tasks several blocks and others none.
+    return blocks.repartitionById(shuffle_width(rows.sparkSession), "_block")
 
 
 def _edge_flags(order: Sequence[str]) -> list[str]:

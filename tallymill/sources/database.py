@@ -79,7 +79,20 @@ class Database:
     @property
     def text_type(self) -> str:
         """The column type for text of any length."""
-        return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+        return "CLOB" if self._is_derby else "TEXT"
+
+    def text_to_time(self, text: str) -> str:
+        """SQL for text as a wall-clock time. Derby's cast would move it out of a daylight-saving gap."""
+        return f"TIMESTAMP({text})" if self._is_derby else f"CAST({text} AS TIMESTAMP)"
+
+    def time_to_text(self, time: str) -> str:
+        """The inverse of ``text_to_time``. For the same reason, Derby must print the parts one by one."""
+        whole = f"CAST({time} AS VARCHAR(29))"
+        return f"CHAR(DATE({time})) || ' ' || CHAR(TIME({time})) || SUBSTR({whole}, 20)" if self._is_derby else whole
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -108,5 +121,5 @@ class Database:
         """Read a table in parallel, one range of its numeric ``id_column`` per connection."""
         with self.transaction() as database:
             low, high = database.numbers(f"SELECT MIN({id_column}), MAX({id_column}) FROM {table}")
-        options = {"fetchsize": str(PAGE_ROWS), "preferTimestampNTZ": "true", **self.options}
+        options = {"fetchsize": str(PAGE_ROWS), **self.options}
         return self.spark.read.jdbc(self.url, table, id_column, low, high + 1, self.connections, None, options)

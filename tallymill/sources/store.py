@@ -24,7 +24,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.frames import small_table
-from tallymill.session import new_workspace
+from tallymill.session import default_settings, new_workspace
 from tallymill.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -187,7 +187,9 @@ class Draft(Snapshot):
         """
         folder = self._new_folder("-".join(tables))
         written = dict.fromkeys(column for columns in tables.values() for column in columns)
-        rows.selectExpr(*written, f"{destination} AS output").write.parquet(folder, partitionBy="output")
+        # With one open file per table, tasks need not sort their rows by destination first.
+        with default_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 1)}):
+            rows.selectExpr(*written, f"{destination} AS output").write.parquet(folder, partitionBy="output")
         for name, columns in tables.items():
             part = Table(_ddl(rows, columns), [f"{folder}/output={name}"])
             if not self.store.files.exists(part.folders[0]):

@@ -9,20 +9,18 @@ from tests.variants import write_empty_copy, write_lopsided_copy
 
 
 # These change no result. They cut the fixed cost of the thousands of tiny jobs that the tests run.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:MetaspaceSize=512m"
+QUICK_JVM = "-XX:+UseParallelGC -Xms3g -XX:MetaspaceSize=512m"
 QUICK_JOBS = {
     "spark.buffer.pageSize": "1m",
-    "spark.shuffle.sort.bypassMergeThreshold": "1",
     "spark.sql.ui.explainMode": "simple",
-    "spark.sql.ui.retainedExecutions": "10",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, since no result may depend on the session's zone."""
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", QUICK_JVM)
+    """The session and its JVM are in zones with daylight saving, on which no result may depend."""
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", f"{QUICK_JVM} -Duser.timezone=America/Chicago")
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",

@@ -51,7 +51,7 @@ def test_running_folds_cross_block_boundaries(spark):
     folds = {"summed": total("value"), "newest": latest("value"), "earlier": previous("value")}
     found = running(table(spark, "key string, at int, value int", rows), ["at DESC"], ["key"], **folds)
     assert {row[1]: row[3:] for row in rows_of(found)} == expected
-    assert largest_task_share(found) < 0.6
+    assert largest_task_share(found) < 0.2
 
 
 def test_runs_are_joined_across_blocks(spark):

@@ -80,6 +80,8 @@ def test_the_database_gives_back_exactly_what_was_loaded(spark, in_database):
         {"description": "чашка 😀\r\n' \"" * 9000, "invoice_date": datetime(2024, 3, 10, 2, 30, 0, 123456)},
         {"description": None, "customer_id": None, "unit_price": math.nan, "country": " padded "},
         {"description": "", "quantity": -(2**40), "unit_price": 1.005, "is_cancellation": True},
+        {"invoice_date": datetime(2024, 11, 3, 6, 30)},
+        {"invoice_date": None},
     )
     in_database.load(lines, LATER)
     assert rows_of(in_database.lines()) == rows_of(stamped_batch(lines, LATER).rows.drop("line_seq"))
