@@ -82,7 +82,7 @@ def anomaly_scores(staging: DataFrame) -> DataFrame:
         "customer_id",
         "line_count",
         "invoice_total",
-        f"{model.distance()} AS anomaly_score",
+        f"bround({model.distance()}, 4) AS anomaly_score",
         f"{model.oddest_trait()} AS oddest_trait",
         f"anomaly_score > {_quantile(invoices, model.distance(), UNFLAGGED_SHARE)} AS is_anomaly",
     )
@@ -118,5 +118,12 @@ def _traits(lines: DataFrame) -> DataFrame:
     )
 
 
-def _quantile(rows: DataFrame, value: str, share: float) -> str:
-    return literal(rows.selectExpr(f"percentile_approx({value}, {share})").first()[0])
+def _quantile(rows: DataFrame, distance: str, share: float) -> str:
+    """The distance, to a tenth, within which ``share`` of the rows lie.
+
+    Unlike a sketch, a histogram does not depend on how the rows are split. Distances are made of
+    logarithms, so it has a few thousand bars at most.
+    """
+    bars = sorted(aggregate(rows, [f"ceil(10 * {distance})"], "count(*)").collect()) or [(0, 0)]
+    tenths, counts = zip(*bars)
+    return literal(tenths[np.searchsorted(np.cumsum(counts), share * sum(counts))] / 10)

@@ -80,7 +80,7 @@ def _ranges(history: DataFrame, owned: Measured, customers: Measured) -> DataFra
     loyalty = aggregate(
         attach(materialize(fans), customers, ["customer_id"], "word"),
         ["word"],
-        f"round({again} - sum(with_word) / {max(owned.count, 1)}, 9) AS loyalty",
+        f"bround({again} - sum(with_word) / {max(owned.count, 1)}, 9) AS loyalty",
     )
     rated = attach(words.rows, loyalty.where("loyalty > 0"), ["word"], "stock_code")
     return aggregate(rated, ["stock_code"], "min_by(word, struct(-loyalty, word)) AS range")

@@ -71,5 +71,6 @@ def _fit(examples: DataFrame, count: int) -> str:
     features = array_to_vector(F.expr(f"array({', '.join(FEATURES)})"))
     training = examples.select(features.alias("features"), F.expr("double(bought_again) AS label"))
     model = LogisticRegression(regParam=1 / count, maxIter=30, tol=1e-4).fit(training)
-    terms = (f"{literal(weight)} * {feature}" for weight, feature in zip(model.coefficients.toArray(), FEATURES))
-    return f"1 / (1 + exp(-({literal(model.intercept)} + {' + '.join(terms)})))"
+    # The last digits of the weights depend on the order in which tasks finish, and are left out.
+    terms = (f"{weight:.6f}D * {feature}" for weight, feature in zip(model.coefficients.toArray(), FEATURES))
+    return f"1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)})))"

@@ -94,18 +94,16 @@ class _PairSearch:
         small, in_large = sized.where("size IS NULL"), sized.where("size IS NOT NULL")
         withheld = top_per_group(in_large, self.min_support - 1, ["size DESC", "basket"], item, "place")
         withheld = measure(withheld.select(*self.basket, "weight", "item"))
-        exposed = in_large.join(withheld.rows, [*self.basket, "item"], "left_anti")
-        met = self._in_small(small).unionByName(self._in_tiles(exposed))
-        candidates = materialize(met.select(*self.scope, "item_a", "item_b").distinct())
-
-        def looked_up(side: str, partner: str, among: DataFrame) -> DataFrame:
-            places = attach(candidates.selectExpr("*", f"{side} AS item"), withheld, item, partner)
-            present = among.selectExpr(*self.basket, f"item AS {partner}")
-            return attach(places, present, [*self.basket, partner], side, "left_semi").drop("item")
+        marks = withheld.rows.selectExpr(*self.basket, "item", "true AS is_withheld")
+        in_large = in_large.join(marks, [*self.basket, "item"], "left")
+        met = self._in_small(small).unionByName(self._in_tiles(in_large.where("is_withheld IS NULL")))
 
-        first_withheld = looked_up("item_a", "item_b", in_large)
-        only_second_withheld = looked_up("item_b", "item_a", exposed)
-        return union_all([met, first_withheld, only_second_withheld])
+        candidates = materialize(met.select(*self.scope, "item_a", "item_b").distinct())
+        sought = candidates.selectExpr("*", "stack(2, item_a, item_b, item_b, item_a) AS (item, partner)")
+        partners = in_large.selectExpr(*self.basket, "item AS partner", "is_withheld")
+        found = attach(attach(sought, withheld, item, "partner"), partners, [*self.basket, "partner"], "item")
+        # A pair whose items were both withheld from a basket is found there twice.
+        return met.union(found.where("is_withheld IS NULL OR item = item_a").select(*met.columns))
 
     def _in_small(self, members: DataFrame) -> DataFrame:
         baskets = aggregate(members, [*self.basket, "weight"], "sort_array(collect_list(item)) AS items")

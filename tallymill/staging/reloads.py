@@ -22,12 +22,11 @@ _LINE = row_hash(LINE_COLUMNS)
 
 def not_loaded_yet(trusted: DataFrame, staging: DataFrame) -> DataFrame:
     """The trusted lines to insert: of a line that staging has n times, all but the first n."""
-    # Most of staging shares no invoice with the delivery and is neither hashed nor shuffled.
+    # Most of staging shares no invoice with the delivery, and is dropped before its lines are counted.
     invoice = "xxhash64(invoice_no) AS invoice"
-    related = attach(
-        staging.selectExpr("*", invoice), trusted.selectExpr(invoice).distinct(), ["invoice"], "stg_id", "left_semi"
-    )
-    loaded = aggregate(related, _LINE, "count(*) AS times_loaded")
+    delivered = trusted.selectExpr(invoice).distinct()
+    related = attach(staging.selectExpr("stg_id", invoice, *_LINE), delivered, ["invoice"], "stg_id", "left_semi")
+    loaded = aggregate(related, ROW_HASH, "count(*) AS times_loaded")
     offered = with_staging_types(trusted).selectExpr("line_seq", *_LINE)
     resent = running(attach(offered, loaded, ROW_HASH, "line_seq"), ["line_seq"], ROW_HASH, occurrence=total("1"))
     return materialize(trusted.join(resent.where("occurrence <= times_loaded"), "line_seq", "left_anti"))

@@ -90,7 +90,7 @@ def test_repeat_probabilities_rank_well_are_calibrated_and_ignore_the_future(spa
     assert area_under_curve(probabilities, outcomes) >= area_under_curve(-recency, outcomes)
     assert ((probabilities - outcomes) ** 2).mean() < outcomes.var()
     blind = repeat_purchase.repeat_probabilities(before(spark, data, HELD_OUT_QUARTER), HELD_OUT_QUARTER)
-    assert [row[3] for row in rows_of(blind)] == pytest.approx(probabilities)
+    assert [row[3] for row in rows_of(blind)] == list(probabilities)
 
 
 def test_forecasts_beat_last_week_and_zero_and_ignore_the_future(spark, data, bought):
@@ -147,10 +147,17 @@ def test_hundredfold_prices_and_most_wrong_clocks_in_the_tables_are_flagged(spar
     assert np.mean([row.is_anomaly for row in scored if not 2020 < row.invoice_date.year < 2030]) > 0.5
 
 
-def test_every_invoice_gets_a_finite_score(spark, lopsided_data):
+def test_every_invoice_gets_a_finite_score_however_the_lines_are_split(spark, lopsided_data):
     found = queries.invoice_anomaly_scores(spark, lopsided_data).orderBy("invoice_no").collect()
     assert [row.invoice_no for row in found] == [row[0] for row in rows_of(run_sql(lopsided_data, INVOICE_TOTALS))]
     assert np.isfinite([row.anomaly_score for row in found]).all()
+    again = anomalies.anomaly_scores(read_staging(spark, lopsided_data).repartition(5))
+    assert again.orderBy("invoice_no").collect() == found
+
+
+def test_descriptions_that_share_no_word_give_no_categories(spark):
+    staging = staging_lines(spark, *({"stock_code": word, "description": word} for word in ("mug", "pen", "toy", "7")))
+    assert {row.category for row in categories.learn_categories(staging).collect()} == {None}
 
 
 def test_categories_recover_planted_kinds_of_goods_despite_shared_colours(spark):
