@@ -22,6 +22,7 @@ from tallymill.session import shuffle_width
 # Numbered rows are usually written, and a smaller block would not be worth a file.
 MIN_BLOCK_ROWS = 20_000
 
+# The low 33 bits count a task's rows. After a full sort this is row_number() - 1, without its buffering.
 _ROWS_BEFORE_IN_TASK = f"monotonically_increasing_id() % {2**33}"
 _EARLIER_BLOCKS = "PARTITION BY _group ORDER BY _block RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
