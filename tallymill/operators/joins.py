@@ -6,17 +6,16 @@ side is nearly always an aggregate, so the splitting is done explicitly.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.frames import Measured, aggregate, measure, observed, small_table
+from tallymill.operators.frames import Measured, aggregate, materialize, measure, observed
 from tallymill.session import broadcast_limit, shuffle_width
 
 # Pieces smaller than a task's share even out, although they are sent to tasks by a hash.
-_SALTS_PER_SHARE = 8
+_PIECES_PER_TASK = 8
 _PROBE_SHARE = 0.02
 
 
@@ -50,15 +49,17 @@ def attach(
 
 
 def _hot_keys(rows: DataFrame, key_hash: str) -> DataFrame | None:
-    """Keys with more than one task's share of the rows, and the number of salts that each needs.
+    """Keys with more rows than fit in one piece of work, and the number of pieces that each needs.
 
-    There cannot be more such keys than tasks, which bounds what is collected and broadcast. They are
+    There cannot be more such keys than pieces, which bounds what is broadcast. They are
     found in a sample, which decides only how the work is divided: the join itself sees every row.
     """
-    tasks = shuffle_width(rows.sparkSession)
-    probe = rows.selectExpr(key_hash).sample(_PROBE_SHARE, seed=0)
-    counts, totals = observed(aggregate(probe, ["_key_hash"], "count(*) AS size"), "sum(size) AS size")
-    largest = counts.orderBy(F.desc("size")).limit(tasks).collect()
-    share = totals.get["size"] / tasks if largest else 0
-    hot = [(key, math.ceil(_SALTS_PER_SHARE * size / share)) for key, size in largest if size > share]
-    return small_table(rows.sparkSession, hot, "_key_hash bigint, _salts int") if hot else None
+    pieces = _PIECES_PER_TASK * shuffle_width(rows.sparkSession)
+    probe = rows.selectExpr(key_hash).sample(withReplacement=False, fraction=_PROBE_SHARE, seed=1)
+    counts = aggregate(probe, ["_key_hash"], "count(*) AS size")
+    counts, totals = observed(counts, "sum(size) AS size", "max(size) AS largest")
+    repeated = materialize(counts.where("size > 1"))
+    piece = (totals.get["size"] or 0) / pieces
+    if (totals.get["largest"] or 0) <= max(piece, 1):
+        return None
+    return repeated.where(f"size > {piece}D").selectExpr("_key_hash", f"int(ceil(size / {piece}D)) AS _salts")
