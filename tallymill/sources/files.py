@@ -41,9 +41,9 @@ class Files:
         finally:
             stream.close()
 
-    def create(self, path: str, text: str) -> None:
+    def create(self, path: str, content: str | bytes) -> None:
         """Write a new file; raises ``FileExistsError`` if another writer has taken the name."""
-        draft = self._write_beside(path, text)
+        draft = self._write_beside(path, content)
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
@@ -58,11 +58,11 @@ class Files:
             context = self._java("org.apache.hadoop.fs.FileContext")
             context.getFileContext(self._system.getUri(), self._system.getConf()).rename(draft, target, options)
 
-    def _write_beside(self, path: str, text: str):
+    def _write_beside(self, path: str, content: str | bytes):
         draft = self._path(self._path(path).getParent(), f".{uuid.uuid4().hex}.tmp")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         return draft
