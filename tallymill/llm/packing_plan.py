@@ -13,6 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Closing a long piece's gap with several short ones can strand the middling piece that nearly closed it. How
+# near a miss, as a share of the capacity, is better taken depends on the corpus, so each of these is tried.
+_NEAR_MISS_SHARES = (0, 1 / 512, 1 / 128, 1 / 32)
+
 
 class Pattern(NamedTuple):
     """``sequences`` sequences that each hold one piece of each of ``lengths``."""
@@ -23,15 +27,26 @@ class Pattern(NamedTuple):
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use up ``counts``, the number of pieces of each length from 1 to ``capacity``."""
+    plans = (_plan(counts, capacity, int(share * capacity)) for share in _NEAR_MISS_SHARES)
+    return min(plans, key=lambda patterns: sum(pattern.sequences for pattern in patterns))
+
+
+def _plan(counts: Mapping[int, int], capacity: int, near_miss: int) -> list[Pattern]:
     index = _SumIndex(counts, capacity)
     longest_first = sorted(counts, reverse=True)
     patterns = []
     # Two pieces that fill a sequence can always be put together at no loss, so all those come first.
-    for complement_pieces in (1, 3):
-        for length in longest_first:
-            while lengths := index.exact_fill(length, complement_pieces):
-                patterns.append(index.consume(lengths))
-    return patterns + _best_fit({length: int(index.stock[length]) for length in longest_first}, capacity)
+    for length in longest_first:
+        while lengths := index.exact_fill(length, complement_pieces=1):
+            patterns.append(index.consume(lengths))
+    for length in longest_first:
+        while index.stock[length]:
+            exact, tightest = index.exact_fill(length, complement_pieces=3), index.tightest_partner(length)
+            lengths = tightest if tightest and capacity - sum(tightest) <= near_miss else exact or tightest
+            if not lengths:
+                break
+            patterns.append(index.consume(lengths))
+    return _best_fit({length: int(index.stock[length]) for length in longest_first}, patterns, capacity)
 
 
 class _SumIndex:
@@ -67,6 +82,11 @@ class _SumIndex:
         self.stock[length] += least
         return None if complement is None else (length,) * least + complement
 
+    def tightest_partner(self, length: int) -> tuple[int, int] | None:
+        """A length of over half a sequence, with the longest one in stock that fits beside it."""
+        fitting = np.flatnonzero(self.stock[: self._capacity - length + 1])
+        return (length, int(fitting[-1])) if 2 * length > self._capacity and len(fitting) else None
+
     def consume(self, lengths: tuple[int, ...]) -> Pattern:
         """Take the combination out of stock as often as it is available."""
         uses = Counter(lengths)
@@ -101,9 +121,9 @@ class _SumIndex:
         return None
 
 
-def _best_fit(longest_first: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Best fit decreasing, moving all sequences with the same content in one step."""
-    by_gap: list[tuple[int, Pattern]] = []
+def _best_fit(longest_first: Mapping[int, int], begun: list[Pattern], capacity: int) -> list[Pattern]:
+    """Best fit decreasing into the ``begun`` sequences and new ones, moving all that are alike in one step."""
+    by_gap = sorted((capacity - sum(pattern.lengths), pattern) for pattern in begun)
     for length, count in longest_first.items():
         while count:
             tightest = bisect_left(by_gap, (length,))

@@ -81,7 +81,7 @@ def test_a_plan_uses_every_piece_once_and_overfills_nothing(counts):
 
 def test_exact_complements_beat_best_fit_and_respect_the_stock():
     # Best fit alone would put 5 with 4, and need a third sequence.
-    assert plan_sequences({5: 1, 4: 1, 3: 3, 2: 1}, 10) == [((5, 3, 2), 1), ((4, 3, 3), 1)]
+    assert plan_sequences({5: 1, 4: 1, 3: 3, 2: 1}, 10) == [((4, 3, 3), 1), ((5, 3, 2), 1)]
     assert plan_sequences({14: 2, 2: 5}, 20) == [((14, 2, 2, 2), 1), ((14, 2, 2), 1)]
 
 
