@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from tallymill.llm.batches import Batches, column_function, lists, map_batches, run_starts, sliced
 from tallymill.llm.documents import readable, texts_of, training_sample
 from tallymill.llm.fitting import shrink, softmax
+from tallymill.llm.statistics import let, words_of
 from tallymill.llm.words import bytes_of
 from tallymill.operators.frames import aggregate
 
@@ -29,7 +30,7 @@ _FEATURES = 2**_FEATURE_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _HAS_LETTER = r"text RLIKE '\\p{L}'"
 _CALIBRATION_EVERY = 5
-_LONGEST_EXCERPT = 48
+_EXCERPT_WORDS = 8
 _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
 Example = tuple[np.ndarray, np.ndarray, int]
@@ -118,8 +119,9 @@ def _sample_vectors(docs: DataFrame, idf: np.ndarray, training: Training) -> pa.
 
     labels = docs.selectExpr("doc_id", "string(lang) AS label")
     sample = training_sample(docs, labels, training.max_docs, training.max_docs_per_language)
-    start, length = "pmod(hash(text), greatest(length(text), 1))", f"4 + pmod(xxhash64(text), {_LONGEST_EXCERPT - 3})"
-    both = sample.selectExpr("doc_id", "label", f"posexplode(array(text, substr(text, {start}, {length}))) AS (part, text)")
+    start, length = "1 + pmod(hash(text), greatest(size(words), 1))", f"1 + pmod(hash(1, text), {_EXCERPT_WORDS})"
+    excerpt = let("words", words_of("text"), f"concat_ws(' ', slice(words, {start}, {length}))")
+    both = sample.selectExpr("doc_id", "label", f"posexplode(array(text, {excerpt})) AS (part, text)")
     vector = column_function(vectors, "features array<int>, values array<float>")(readable("text")).alias("vector")
     vectored = both.where(_HAS_LETTER).select("doc_id", "label", "part", vector)
     table = vectored.select("doc_id", "label", "part", "vector.*").toArrow()
@@ -162,13 +164,13 @@ def _follow_the_regularised_leader(examples: list[Example], shape: tuple[int, in
 
 
 def _temperature(examples: list[Example], weights: np.ndarray) -> float:
-    """The one with the least log loss. Targets are smoothed, as Platt does, lest a few clean hits mean certainty."""
+    """The one with the least log loss. A weak pull towards 1 keeps a few clean hits from meaning certainty."""
     if not examples:
         return 1.0
     scores = np.array([values @ weights[places] for places, values, _ in examples], float)
-    targets = (np.eye(weights.shape[1]) * len(examples) + 1)[[label for *_, label in examples]]
-    losses = [-(targets * np.log(softmax(scores / temperature) + 1e-300)).sum() for temperature in _TEMPERATURES]
-    return float(_TEMPERATURES[np.argmin(losses)])
+    truth = np.arange(len(examples)), [label for *_, label in examples]
+    losses = [-np.log(softmax(scores / temperature)[truth] + 1e-300).sum() for temperature in _TEMPERATURES]
+    return float(_TEMPERATURES[np.argmin(losses + np.log(_TEMPERATURES) ** 2)])
 
 
 def _count_documents(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
