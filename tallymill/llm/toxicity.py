@@ -39,7 +39,7 @@ class Training:
     max_docs: int = 20_000
     max_terms: int = 2048
     min_lift: float = 8.0
-    min_evidence: float = 24.0
+    min_evidence: float = 20.0
     l1: float = 0.05
     l2: float = 0.02
 
@@ -83,7 +83,7 @@ def fit_severity_model(
     """Learn from at most ``training.max_docs`` rows of ``labels``: ``doc_id``, and a grade from 0 as ``label``.
 
     Where labels only say toxic (1) or not (0), ``grades_per_flag`` divides the toxic documents into that many
-    grades of equal size, by how much they use the terms that set them apart.
+    grades of equal size, by how clearly a first model with one threshold sets them apart.
 
     Null labels, and those of unknown documents, are ignored. With a single grade every text gets that grade,
     and with no labels grade 0.
@@ -97,15 +97,20 @@ def fit_severity_model(
     rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["terms"]).to_numpy())
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "values"))
 
+    def fitted(given: np.ndarray) -> SeverityModel:
+        grades, ranks = np.unique(given if len(given) else [0], return_inverse=True)
+        if len(grades) == 1:
+            return SeverityModel(terms, np.zeros(len(terms.hashes)), np.zeros(0), grades)
+        weights, thresholds = _fit_cumulative_link(rows, columns, values, ranks, len(terms.hashes), training)
+        return SeverityModel(terms, weights, thresholds, grades)
+
     given = table["label"].to_numpy()
-    if grades_per_flag > 1 and given.any():
-        usage = np.bincount(rows, values, len(given))
-        edges = np.quantile(usage[given > 0], np.arange(1, grades_per_flag) / grades_per_flag)
-        given = np.where(given > 0, 1 + np.searchsorted(edges, usage), 0)
-    grades, ranks = np.unique(given if len(given) else [0], return_inverse=True)
-    if len(grades) == 1:
-        return SeverityModel(terms, np.zeros(len(terms.hashes)), np.zeros(0), grades)
-    return SeverityModel(terms, *_fit_cumulative_link(rows, columns, values, ranks, len(terms.hashes), training), grades)
+    model = fitted(given)
+    if grades_per_flag == 1 or not given.any():
+        return model
+    scores = np.bincount(rows, values * model.weights[columns], len(given))
+    edges = np.quantile(scores[given > 0], np.arange(1, grades_per_flag) / grades_per_flag)
+    return fitted(np.where(given > 0, 1 + np.searchsorted(edges, scores), 0))
 
 
 def _fit_cumulative_link(
@@ -168,14 +173,14 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features(known: HashSet, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, term numbers and values. Counts are damped, and so is the length: padding hides little."""
+    """Rows, term numbers and values. A count is divided by the root of the length, so padding hides little."""
     words = Words.folded(texts)
     rows, terms = _terms(words)
     found, places, _ = known.find(terms)
     pairs, counts = np.unique(rows[found] * len(known.hashes) + places, return_counts=True)
     rows, places = np.divmod(pairs, max(len(known.hashes), 1))
     lengths = np.maximum(words.counts() / _SHORT_TEXT_WORDS, 1)
-    return rows, places, np.sqrt(counts / np.sqrt(lengths[rows]))
+    return rows, places, counts / np.sqrt(lengths[rows])
 
 
 def _feature_lists(known: HashSet, texts: pa.Array) -> list[pa.Array]:
