@@ -16,6 +16,7 @@ from tallymill.functions.literals import literal, literals
 from tallymill.llm.documents import texts_of
 from tallymill.llm.statistics import (
     CHARACTER_CLASSES,
+    computed_once,
     indices,
     let,
     with_counts,
@@ -106,11 +107,12 @@ def judge_documents(docs: DataFrame, references: Sequence[Reference], limits: Li
     common_words = max((len(reference.words) for reference in references), default=0)
     odd_classes = _exceeds("class_distance", limits.class_distance, len(CHARACTER_CLASSES) - 1, "word_chars")
     odd_words = _exceeds("word_distance", limits.word_distance, common_words, "n_words")
-    return compared.selectExpr(
+    verdicts = compared.selectExpr(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
         f"NOT (base_failed OR {odd_classes} OR {odd_words}) AS kept",
         *("reference", "class_distance", "word_distance"),
     )
+    return computed_once(verdicts)
 
 
 def _nearest(references: Sequence[Reference]) -> str:

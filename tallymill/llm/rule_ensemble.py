@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.literals import literal
 from tallymill.llm.documents import texts_of, training_sample
 from tallymill.llm.fitting import minimize, shrink, sigmoid
-from tallymill.llm.statistics import CHARACTER_CLASSES, with_counts, with_line_repeats
+from tallymill.llm.statistics import CHARACTER_CLASSES, computed_once, with_counts, with_line_repeats
 
 STATISTICS = {
     "words": "n_words",
@@ -86,7 +86,7 @@ class RuleEnsemble:
 def text_statistics(texts: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns and the ``STATISTICS`` of each ``text``."""
     statistics = (f"double({value}) AS {name}" for name, value in STATISTICS.items())
-    return with_line_repeats(with_counts(texts)).selectExpr(*kept, *statistics)
+    return computed_once(with_line_repeats(with_counts(texts)).selectExpr(*kept, *statistics))
 
 
 def fit_rule_ensemble(docs: DataFrame, labels: DataFrame, growth: Growth = Growth()) -> RuleEnsemble:

@@ -39,6 +39,11 @@ def words_of(text: str) -> str:
     return f"array_remove({_between_spaces(text)}, '')"
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows behind a generator. The optimizer would otherwise copy a column's formula into a filter on it."""
+    return rows.selectExpr("struct(*) AS row").selectExpr("inline(array(row))")
+
+
 def with_counts(texts: DataFrame) -> DataFrame:
     """Add ``words``, ``n_words``, ``word_chars``, ``n_symbols`` and ``class_counts``, per ``CHARACTER_CLASSES``."""
     text = "coalesce(text, '')"
@@ -78,13 +83,13 @@ def with_word_repeats(counted: DataFrame) -> DataFrame:
     Sorting keeps this near linear in the length of a text. Plain numbers sort fastest, so windows are first
     sorted as 32 bits of hash with their position; the few that share a hash are then compared word by word.
     """
-    window = ", ".join(f"words[at + {step}]" for step in range(_REPEAT_WINDOW))
-    positions = indices(f"size(words) - {_REPEAT_WINDOW - 1}")
+    window = ", ".join(f"own[at + {step}]" for step in range(_REPEAT_WINDOW))
+    positions = indices(f"size(own) - {_REPEAT_WINDOW - 1}")
     hashed = _with_twin(f"transform({positions}, at -> shiftleft(bigint(hash({window})), 32) + at)", "shiftright({}, 32)")
     suspects = f"transform({hashed}, entry -> int(entry & {2**32 - 1}))"
     repeated = _with_twin(f"transform({suspects}, at -> struct(concat_ws(' ', {window}) AS gram, at AS at))", "{}.gram")
     covered = f"flatten(transform({repeated}, entry -> sequence(entry.at, entry.at + {_REPEAT_WINDOW - 1})))"
-    return counted.selectExpr("*", f"bigint(size(array_distinct({covered}))) AS n_repeat_words")
+    return counted.selectExpr("*", f"bigint({let('own', 'words', f'size(array_distinct({covered}))')}) AS n_repeat_words")
 
 
 def _with_twin(entries: str, key: str) -> str:

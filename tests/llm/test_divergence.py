@@ -57,6 +57,7 @@ def test_distances_match_plain_python_and_guards_spare_short_texts(spark):
         )
     assert [rows[n].kept for n in (1, 2, 3, 4)] == [True, False, False, False] and rows[4][-2:] == (None, None)
     assert not any(node in plan_of(judged) for node in ("Python", "Exchange"))
+    assert plan_of(judged.where("kept")).count("sort_array") == plan_of(judged).count("sort_array")
 
 
 def test_references_count_every_word_and_pool_rare_languages(spark):
