@@ -19,7 +19,10 @@ _QUOTED = r'(?:"[^"]*+")*+'
 _PLAIN = r"[^,\r\n]*+"
 _FIELD = _QUOTED + _PLAIN
 _LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?!")'
-_RECORD = rf"(?:{_LINE_WITHOUT_QUOTES}|(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)"
+RECORD = rf"(?:{_LINE_WITHOUT_QUOTES}|(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)"
+
+# A record that leaves no quote open, and so cannot be the beginning of a longer one.
+CLOSED_RECORD = RECORD.replace(_FIELD, rf'{_QUOTED}(?!"){_PLAIN}')
 
 
 def encoding(is_utf8: str) -> str:
@@ -48,21 +51,21 @@ def without_byte_order_mark(content: str) -> str:
 
 def records(text: str) -> str:
     """The array of records in ``text``. Quoted line breaks stay inside; empty lines are no records."""
-    return f"regexp_extract_all({text}, {literal(_RECORD)}, 0)"
+    return f"regexp_extract_all({text}, {literal(RECORD)}, 0)"
+
+
+def record_count(text: str) -> str:
+    """The number of ``records`` in a text that begins with one. Each is reduced to one byte, and none is kept."""
+    with_line_ends = literal(rf"{RECORD}[\r\n]*+")
+    return f"octet_length(regexp_replace({text}, {with_line_ends}, '.'))"
 
 
 def record_batches(content: str, size: int) -> str:
     """A whole file's bytes cut after every ``size`` records, with none lost or changed."""
-    pattern = literal(rf"(?:\A\xEF\xBB\xBF)?+(?:[\r\n]*+{_RECORD}){{1,{size}}}+[\r\n]*+")
+    pattern = literal(rf"(?:\A\xEF\xBB\xBF)?+(?:[\r\n]*+{RECORD}){{1,{size}}}+[\r\n]*+")
     return f"transform(regexp_extract_all({as_characters(content)}, {pattern}, 0), part -> {as_bytes('part')})"
 
 
-def ends_inside_quotes(lines: str) -> str:
-    """Whether whole lines that begin at the start of a record leave a quoted field open."""
-    closed = rf'\A(?:{_QUOTED}(?!"){_PLAIN}[,\r\n])*+\z'
-    return f"NOT ({lines} RLIKE {literal(closed)})"
-
-
 def fields(record: str) -> str:
     """The array of a record's fields, empty ones included and still in their quotes."""
     quoted = f"regexp_extract_all(concat({record}, ','), {literal(f'({_FIELD}),')}, 1)"
@@ -76,7 +79,7 @@ def unquote(field: str) -> str:
 
 def first_record(text: str) -> str:
     """The record that ``text`` begins with; empty if its first line is."""
-    return f"regexp_extract({text}, {literal('^' + _RECORD)}, 0)"
+    return f"regexp_extract({text}, {literal('^' + RECORD)}, 0)"
 
 
 def header_names(record: str) -> str:

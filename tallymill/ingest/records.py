@@ -8,7 +8,7 @@ from tallymill.functions import csv
 from tallymill.operators.frames import keep
 from tallymill.schemas import CSV_HEADER, RAW_FIELDS
 
-_IS_OVERLONG = "field_count > header_count"
+IS_OVERLONG = "field_count > header_count"
 
 
 def split_records(parts: DataFrame, *carried: str) -> DataFrame:
@@ -43,16 +43,11 @@ def split_records(parts: DataFrame, *carried: str) -> DataFrame:
 
 def usable(records: DataFrame) -> DataFrame:
     """Records that fit their header. Those that are too short have nulls for the absent fields."""
-    return keep(records, f"NOT {_IS_OVERLONG}").drop("record", "field_count", "header_count")
-
-
-def overlong(records: DataFrame) -> DataFrame:
-    """Records with more fields than their header, whole: reading them would lose a field unnoticed."""
-    return keep(records.drop(*RAW_FIELDS), _IS_OVERLONG)
+    return keep(records, f"NOT {IS_OVERLONG}").drop("record", "field_count", "header_count")
 
 
 def malformed(records: DataFrame) -> DataFrame:
     """Records with too many or too few fields, with that ``problem`` named."""
     return keep(records.drop(*RAW_FIELDS), "field_count != header_count").selectExpr(
-        "*", f"if({_IS_OVERLONG}, 'too_many_fields', 'too_few_fields') AS problem"
+        "*", f"if({IS_OVERLONG}, 'too_many_fields', 'too_few_fields') AS problem"
     )

@@ -18,6 +18,7 @@ IS_ACCEPTED = "status = 'accepted'"
 def with_status(files: DataFrame) -> DataFrame:
     """Add each file's ``status``: 'accepted', or the first reason for refusing it."""
     status = f"""CASE
+        WHEN header IS NULL THEN 'not_csv'
         WHEN size(header) = 0 THEN 'no_header'
         WHEN NOT {HAS_REQUIRED_COLUMNS} THEN 'missing_columns'
         WHEN row_count = 0 THEN 'no_rows'

@@ -2,112 +2,103 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions import csv
-from tallymill.operators.frames import union_all
-from tallymill.schemas import DELIVERY_SCHEMA, require_columns
+from tallymill.operators.frames import Measured
+from tallymill.operators.joins import attach
+from tallymill.schemas import require_columns
 from tallymill.session import shuffle_width
-from tallymill.sources import large_files
-from tallymill.sources.files import Files
-from tallymill.sources.store import MissingInput
+from tallymill.sources import folders
 
+FILE = ["file_id", "source_path"]
 PART_RECORDS = 2000
-_USUAL_RECORD_BYTES = 100
-
-# Files up to this size are read whole by one task; larger ones are read in splits.
-WHOLE_FILE_BYTES = 64 * 2**20
 
-_FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_USUAL_RECORD_BYTES = 100
+_DESCRIBED = (*FILE, "encoding", "header")
 
 
 @dataclass(frozen=True)
 class Deliveries:
     """Files, each known by ``file_id`` and ``source_path``. Within a path, a higher id is newer.
 
-    ``files`` adds ``source_sha256``, ``size_bytes``, ``encoding``, ``header`` and ``row_count``.
-    ``parts`` adds ``encoding``, ``header``, ``first_record_no`` (the header is record 0) and
-    ``content``, untouched bytes that end with a whole record. Parts are spread over all tasks, so
-    that one big file does not hold up the work on its records.
+    ``files`` adds ``source_sha256``, ``size_bytes``, ``encoding``, ``header`` and ``row_count``; all but
+    the size are null for a file that a folder holds but that was not read. ``cut`` turns rows of
+    ``sources`` into parts.
     """
 
     files: DataFrame
-    parts: DataFrame
+    sources: DataFrame
+    cut: Callable[[DataFrame], DataFrame]
 
     @classmethod
     def from_contents(cls, contents: DataFrame, part_records: int = PART_RECORDS) -> Deliveries:
         """From rows of ``file_id``, ``source_path`` and the file's bytes in ``content``."""
-        require_columns(contents, ("file_id", "source_path", "content"), "the deliveries")
-        charset = csv.encoding("is_valid_utf8(string(content))")
-        headed = (
-            contents.selectExpr("file_id", "source_path", "content", f"{charset} AS encoding")
-            .selectExpr("*", f"{csv.decoded(csv.without_byte_order_mark('content'), 'encoding')} AS text")
-            .selectExpr("*", f"{csv.first_record('text')} AS first")
-            .selectExpr("*", f"{csv.header_names('first')} AS header")
-        )
-        known_by = ("file_id", "source_path", "encoding", "header")
-
-        files = headed.selectExpr(
-            *known_by,
+        require_columns(contents, (*FILE, "content"), "the deliveries")
+        files = _headed(contents).selectExpr(
+            *_DESCRIBED,
             "sha2(content, 256) AS source_sha256",
             "bigint(length(content)) AS size_bytes",
-            f"if(size(header) = 0, 0L, size({csv.records('text')}) - 1L) AS row_count",
-        )
-        is_small = f"length(content) <= {part_records * _USUAL_RECORD_BYTES}"
-        batches = f"if({is_small}, array(content), {csv.record_batches('content', part_records)})"
-        parts = headed.selectExpr(*known_by, f"posexplode({batches}) AS (part_no, part)").selectExpr(
-            *known_by, f"part_no * {part_records}L AS first_record_no", "part AS content"
+            _row_count(csv.record_count("text")),
         )
-        tasks = shuffle_width(contents.sparkSession)
-        return cls(files, parts.repartition(tasks, "file_id", "source_path", "first_record_no"))
+        return cls(files, contents, partial(_cut_contents, part_records))
 
     @classmethod
-    def from_folder(
-        cls, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-    ) -> Deliveries:
-        """From one CSV file, or all under a folder. A file's id is its modification time."""
-        if not Files(spark, folder).exists(folder):
-            raise MissingInput(f"There are no deliveries at {folder}")
-        listed = spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(folder)
-        whole = _contents(listed.where(f"length <= {whole_file_bytes}"))
-        small = cls.from_contents(union_all([whole, _zero_byte_files(listed)]))
-        if listed.where(f"length > {whole_file_bytes}").select("path").isEmpty():
-            return small
-        lines = spark.read.options(lineSep="\n", **_FOLDER_OPTIONS).text(folder)
-        files, parts = large_files.cut(lines.where(f"_metadata.file_size > {whole_file_bytes}"), PART_RECORDS)
-        return cls(small.files.unionByName(files), small.parts.unionByName(parts))
-
-
-def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Files as they appear under ``folder``, as rows for ``Deliveries.from_contents``.
-
-    Spark picks up each path once, skips zero-byte files and reads every file whole.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _contents(reader.options(**_FOLDER_OPTIONS).load(folder))
-
+    def from_folder(cls, spark: SparkSession, location: str, part_bytes: int = folders.PART_BYTES) -> Deliveries:
+        """From one file of any name, or all under a folder. A file's id is its modification time."""
+        return cls.from_listing(folders.list_files(spark, location), part_bytes)
 
-def _contents(binary_files: DataFrame) -> DataFrame:
-    return binary_files.selectExpr(
-        "unix_millis(_metadata.file_modification_time) AS file_id",
-        "path AS source_path",
-        "modificationTime AS received_at",
-        "content",
+    @classmethod
+    def from_listing(cls, listed: DataFrame, part_bytes: int = folders.PART_BYTES) -> Deliveries:
+        """From rows of ``folders.list_files``."""
+        found, ranges = folders.survey(listed, part_bytes)
+        files = (
+            found.selectExpr("*", f"if(is_utf8 IS NULL, NULL, {csv.encoding('is_utf8')}) AS encoding")
+            .selectExpr("* EXCEPT (first)", f"{csv.decoded('first', 'encoding')} AS first")
+            .selectExpr("*", f"{csv.header_names('first')} AS header")
+            .selectExpr(*_DESCRIBED, "source_sha256", "size_bytes", _row_count("records"))
+        )
+        described = files.select(*_DESCRIBED)
+        return cls(files, ranges, lambda chosen: folders.fetch(attach(chosen, described, FILE, "start")))
+
+    @property
+    def parts(self) -> DataFrame:
+        """Rows of ``encoding``, ``header``, ``first_record_no`` (the header is record 0) and ``content``.
+
+        The contents are untouched bytes that end with a whole record. Parts are spread over all tasks, so
+        that one big file does not hold up the work on its records.
+        """
+        return self.cut(self.sources)
+
+    def parts_of(self, files: DataFrame | Measured, from_id: int | None = None) -> DataFrame:
+        """The ``parts`` of some files. A lower bound on their ids spares the scan the files before them."""
+        recent = self.sources if from_id is None else self.sources.where(f"file_id >= {from_id}")
+        return self.cut(attach(recent, files, FILE, "*", "left_semi"))
+
+
+def _headed(contents: DataFrame) -> DataFrame:
+    return (
+        contents.selectExpr(*FILE, "content", f"{csv.encoding('is_valid_utf8(string(content))')} AS encoding")
+        .selectExpr("*", f"{csv.decoded(csv.without_byte_order_mark('content'), 'encoding')} AS text")
+        .selectExpr("*", f"{csv.first_record('text')} AS first")
+        .selectExpr("*", f"{csv.header_names('first')} AS header")
     )
 
 
-def _zero_byte_files(listed: DataFrame) -> DataFrame:
-    """Spark lists these files but gives no row for them, and they must be refused, not overlooked."""
-    spark = listed.sparkSession
-    java = spark._jvm
-    # The listing stays in the JVM; fetching millions of names into Python would take minutes.
-    listing = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(listed._jdf.inputFiles())
-    uris = spark._jsparkSession.createDataset(listing, java.org.apache.spark.sql.Encoders.STRING())
-    paths = DataFrame(uris.toDF(), spark).selectExpr(f"{large_files.plain_path('value')} AS source_path")
-    unread = paths.join(listed.selectExpr("path AS source_path"), "source_path", "left_anti")
-    return unread.selectExpr(
-        f"inline(array(cast(struct(0, source_path, NULL, X'') AS struct<{DELIVERY_SCHEMA}>)))"
+def _row_count(records: str) -> str:
+    return f"if(size(header) = 0, 0L, {records} - 1L) AS row_count"
+
+
+def _cut_contents(part_records: int, contents: DataFrame) -> DataFrame:
+    is_small = f"length(content) <= {part_records * _USUAL_RECORD_BYTES}"
+    batches = f"if({is_small}, array(content), {csv.record_batches('content', part_records)})"
+    parts = (
+        _headed(contents)
+        .selectExpr(*_DESCRIBED, f"posexplode({batches}) AS (part_no, part)")
+        .selectExpr(*_DESCRIBED, f"part_no * {part_records}L AS first_record_no", "part AS content")
     )
+    return parts.repartition(shuffle_width(contents.sparkSession), *FILE, "first_record_no")

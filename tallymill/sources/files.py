@@ -34,6 +34,10 @@ class Files:
         matches = self._system.globStatus(self._path(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        return [match.getPath().toString() for match in self._system.globStatus(self._path(pattern)) or ()]
+
     def read(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))
         try:
@@ -41,6 +45,9 @@ class Files:
         finally:
             stream.close()
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def create(self, path: str, content: str | bytes) -> None:
         """Write a new file; raises ``FileExistsError`` if another writer has taken the name."""
         draft = self._write_beside(path, content)

@@ -1,17 +1,19 @@
 """Reading CSV in Spark against Python's csv module."""
 
+import io
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import PythonException
 
 from tallymill.ingest import queries, records
 from tallymill.ingest.validation import with_status
 from tallymill.schemas import CSV_HEADER, DELIVERY_SCHEMA
-from tallymill.sources import large_files
 from tallymill.sources.deliveries import Deliveries
+from tallymill.sources.folders import runs_of_records
 from tallymill.sources.store import MissingInput
 from tests.plain_csv import BOM, EXAMPLE, HEADER, PlainFile, awkward_contents, random_content, stored_files
-from tests.support import rows_of, settings, table
+from tests.support import rows_of, table
 
 
 @pytest.fixture(scope="module", params=["given", "awkward"])
@@ -66,18 +68,23 @@ def test_deliveries_in_turn(spark, folder):
     assert rows_of(queries.ingest_skip_unchanged(spark, folder)) == expected
 
 
-def test_a_folder_gives_every_csv_file_even_if_empty_or_large(spark, tmp_path):
-    contents = {"shop 1/a+b 100%.csv": EXAMPLE.encode(), "é/empty.CSV": b"", "big one.csv": random_content(3, 300)}
-    for name, content in {**contents, "notes.txt": b"not a delivery"}.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_bytes(content)
-    deliveries = Deliveries.from_folder(spark, str(tmp_path), whole_file_bytes=2000)
+def test_every_file_of_a_folder_gets_a_verdict_and_a_named_file_may_have_any_name(spark, tmp_path):
+    contents = {"shop 1/a+b 100%.csv": EXAMPLE, "é/_in/empty.CSV": "", "_till7.csv": EXAMPLE, "_notes.txt": EXAMPLE}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
 
-    files = [PlainFile(0, f"file:{tmp_path}/{name}", content) for name, content in sorted(contents.items())]
-    verdicts = with_status(deliveries.files).select("source_path", "status", "row_count")
-    assert rows_of(verdicts) == [(file.source_path, file.status, len(file.records)) for file in files]
-    lines = records.usable(records.split_records(deliveries.parts, "source_path"))
-    assert rows_of(lines) == [(file.source_path, *line) for file in files for line in file.lines()]
+    def verdicts(location) -> list[tuple]:
+        files = with_status(Deliveries.from_folder(spark, str(location)).files)
+        return rows_of(files.selectExpr(f"replace(source_path, 'file:{tmp_path}/')", "status", "row_count"))
+
+    assert verdicts(tmp_path) == [
+        ("_notes.txt", "not_csv", None),
+        ("_till7.csv", "accepted", 11),
+        ("shop 1/a+b 100%.csv", "accepted", 11),
+        ("é/_in/empty.CSV", "no_header", 0),
+    ]
+    assert verdicts(tmp_path / "_notes.txt") == [("_notes.txt", "accepted", 11)]
 
 
 def test_a_missing_folder_is_reported(spark, tmp_path):
@@ -85,27 +92,39 @@ def test_a_missing_folder_is_reported(spark, tmp_path):
         Deliveries.from_folder(spark, str(tmp_path / "absent"))
 
 
-def test_large_files_read_the_same_wherever_they_are_split(spark, as_if_large, tmp_path):
+@pytest.mark.parametrize("part_bytes", [1, 300, 2**20])
+def test_files_read_the_same_and_keep_their_bytes_wherever_they_are_cut(spark, as_if_large, tmp_path, part_bytes):
     contents = [
+        *awkward_contents(),
         random_content(4, 400),
+        random_content(4, 400) + "é".encode("latin-1"),
         random_content(5, 400, "latin-1"),
         BOM + random_content(4, 400).rstrip(),
-        b"\n\n\n\n" + EXAMPLE.encode(),
+        EXAMPLE.replace("\n", "\r").encode(),
         HEADER.encode() + b"\n" * 20 + b'1,A,"' + b"note\n" * 50 + b'",2',
-        b"\n" * 9,
     ]
-    files = [PlainFile(0, f"file:{tmp_path}/{number}.csv", content) for number, content in enumerate(contents)]
+    files = [PlainFile(0, f"file:{tmp_path}/{number:02}.csv", content) for number, content in enumerate(contents)]
     for number, content in enumerate(contents):
-        (tmp_path / f"{number}.csv").write_bytes(content)
-
-    digests = []
-    for split_bytes, batch_lines in (("1500", 3), ("1m", 50)):
-        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-            described, parts = large_files.cut(spark.read.text(str(tmp_path), lineSep="\n"), batch_lines)
-        verdicts = with_status(described)
-        found = rows_of(verdicts.select("source_path", "status", "encoding", "row_count", "source_sha256"))
-        assert [row[:-1] for row in found] == [(f.source_path, f.status, f.encoding, len(f.records)) for f in files]
-        lines = records.usable(records.split_records(parts, "source_path"))
-        assert rows_of(lines) == [(file.source_path, *line) for file in files for line in file.lines()]
-        digests.append([row[-1] for row in found])
-    assert digests[0] == digests[1] and digests[0][0] == digests[0][2] != digests[0][1]
+        (tmp_path / f"{number:02}.csv").write_bytes(content)
+    deliveries = Deliveries.from_folder(spark, str(tmp_path), part_bytes)
+
+    verdicts = with_status(deliveries.files).select("source_path", "status", "encoding", "row_count", "source_sha256")
+    assert rows_of(verdicts) == [(f.source_path, f.status, f.encoding, len(f.records), f.sha256) for f in files]
+    lines = records.usable(records.split_records(deliveries.parts, "source_path"))
+    assert rows_of(lines) == [(file.source_path, *line) for file in files for line in file.lines()]
+    parts = rows_of(deliveries.parts.select("source_path", "first_record_no", "content"))
+    assert [b"".join(part for path, _, part in parts if path == file.source_path) for file in files] == contents
+
+
+def test_a_quote_that_is_never_closed_does_not_gather_the_rest_of_the_file():
+    content = b'a,b\n1,"open\n' + b"2,x\n" * 5000
+    runs, counts = zip(*runs_of_records(io.BytesIO(content), part_bytes=64, max_record_bytes=1000))
+    assert b"".join(runs) == content and sum(counts) == 5002 and max(map(len, runs)) <= 1064
+
+
+def test_a_file_that_changes_after_it_was_hashed_is_not_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(EXAMPLE)
+    deliveries = Deliveries.from_folder(spark, str(tmp_path))
+    (tmp_path / "a.csv").write_text(EXAMPLE.replace("1001", "2002"))
+    with pytest.raises(PythonException, match="changed"):
+        deliveries.parts.collect()
