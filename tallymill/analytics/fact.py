@@ -12,6 +12,7 @@ from tallymill.functions.hashing import unit_hash
 from tallymill.functions.literals import literal
 from tallymill.functions.money import GROSS_REVENUE
 from tallymill.lines import fact_lines
+from tallymill.operators.constraints import ConstraintViolation
 from tallymill.operators.frames import small_table, union_all
 from tallymill.operators.ordering import number_rows
 from tallymill.sources.store import Draft
@@ -31,12 +32,14 @@ _LOOKUP_SCHEMA = (
 )
 
 
-def write_fact(draft: Draft, staging: DataFrame, append: bool = False) -> None:
+def write_fact(draft: Draft, staging: DataFrame, append: bool = False, strict: bool = False) -> None:
     """Write the fact lines of ``staging`` as the fact, or with ``append`` as new files of their months.
 
     One shuffle both numbers the rows and lays them out. Folders are months and each file covers a few
     days; within it rows are sorted by country and product, and Bloom filters cover the keys. A busy
     day is dealt out over as many tasks as it needs.
+
+    With ``strict``, a null cancellation flag raises ``ConstraintViolation`` before anything is written.
     """
     last_id = draft.facts.get("last_fact_id", 0) if append else 0
     lines = fact_lines(staging).selectExpr(
@@ -58,7 +61,10 @@ def write_fact(draft: Draft, staging: DataFrame, append: bool = False) -> None:
         "loaded_at_utc",
     )
     day = f"unix_date(invoice_date_date) + {unit_hash('stg_id')}"
-    fact = number_rows(lines, "fact_sales_id", day, [*MONTH, "country", "stock_code", "stg_id"], last_id)
+    order = [*MONTH, "country", "stock_code", "stg_id"]
+    fact = number_rows(lines, "fact_sales_id", day, order, last_id, watch="is_cancellation IS NULL")
+    if strict and fact.watched:
+        raise ConstraintViolation(f"{FACT}.is_cancellation breaks not_null in {fact.watched} rows")
     write = draft.append if append else draft.replace
     write(FACT, fact.rows.drop("stg_id"), partition_by=MONTH, options=_BLOOM_FILTERS)
     draft.facts["last_fact_id"] = last_id + fact.count

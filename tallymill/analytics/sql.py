@@ -32,16 +32,13 @@ SELECT invoice_no, stock_code, customer_id, country, invoice_date, invoice_date:
 FROM fact_lines
 """
 
-PRODUCT_SALES_SUMMARY = f"""
-WITH {PRODUCT_TOTALS}
-SELECT row_number() OVER (ORDER BY stock_code) AS product_summary_id, *, {RUN_TIME} AS updated_at_utc
-FROM product_totals
+PRODUCT_SUMMARY_WITHOUT_IDS = f"""
+WITH {PRODUCT_TOTALS} SELECT *, {RUN_TIME} AS updated_at_utc FROM product_totals
 """
 
-CUSTOMER_SALES_SUMMARY = f"""
+CUSTOMER_SUMMARY_WITHOUT_IDS = f"""
 WITH {FACT_LINES}
-SELECT row_number() OVER (ORDER BY customer_id) AS customer_summary_id, customer_id, {CUSTOMER_FIGURES},
-    {RUN_TIME} AS updated_at_utc
+SELECT customer_id, {CUSTOMER_FIGURES}, {RUN_TIME} AS updated_at_utc
 FROM fact_lines WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 

@@ -14,7 +14,7 @@ from tallymill.clock import in_utc
 from tallymill.functions.literals import literal
 from tallymill.functions.money import GROSS_REVENUE, NET_QUANTITY, NET_REVENUE
 from tallymill.operators.frames import aggregate
-from tallymill.operators.ordering import running, total
+from tallymill.operators.ordering import number_as_found
 
 PRODUCTS = "product_sales_summary"
 CUSTOMERS = "customer_sales_summary"
@@ -68,15 +68,15 @@ def customer_totals(fact: DataFrame) -> DataFrame:
 
 
 def product_summary(fact: DataFrame, staging: DataFrame, run_time: datetime) -> DataFrame:
-    """``product_totals`` as a stored table: numbered from 1 in code order and stamped."""
+    """``product_totals`` as a stored table: numbered from 1 and stamped."""
     return _as_table(product_totals(fact, staging), "stock_code", "product_summary_id", run_time)
 
 
 def customer_summary(fact: DataFrame, run_time: datetime) -> DataFrame:
-    """``customer_totals`` as a stored table: numbered from 1 in customer order and stamped."""
+    """``customer_totals`` as a stored table: numbered from 1 and stamped."""
     return _as_table(customer_totals(fact), "customer_id", "customer_summary_id", run_time)
 
 
 def _as_table(totals: DataFrame, key: str, id_column: str, run_time: datetime) -> DataFrame:
-    numbered = running(totals, [key], **{id_column: total("1")})
+    numbered = number_as_found(totals.sortWithinPartitions(key), id_column)
     return numbered.selectExpr(id_column, *totals.columns, f"{literal(in_utc(run_time))} AS updated_at_utc")

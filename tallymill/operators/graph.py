@@ -63,6 +63,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     links = attach(links, nodes, ["node"], "target").selectExpr(
         "id", f"pmod(hash(target), {salts}) AS salt", "target", "weight / strength AS portion"
     )
+    links = materialize(links)
 
     scores = nodes.rows.selectExpr("id", "degree", f"1D / {nodes.count} AS score")
     for step in range(iterations):

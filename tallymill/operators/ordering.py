@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallymill.functions.literals import literals
+from tallymill.functions.literals import literal, literals
 from tallymill.operators.frames import aggregate, materialize, observed, sort_keys
 from tallymill.session import shuffle_width
 
@@ -29,10 +29,11 @@ _EARLIER_BLOCKS = "PARTITION BY _group ORDER BY _block RANGE BETWEEN UNBOUNDED P
 
 @dataclass(frozen=True)
 class Numbered:
-    """Rows that were given consecutive ids, and how many there are."""
+    """Rows that were given consecutive ids, how many there are, and how many met the ``watch`` condition."""
 
     rows: DataFrame
     count: int
+    watched: int = 0
 
 
 def number_rows(
@@ -42,6 +43,8 @@ def number_rows(
     order: Sequence[str] = (),
     after: int = 0,
     min_block_rows: int = MIN_BLOCK_ROWS,
+    limit: int | None = None,
+    watch: str = "false",
 ) -> Numbered:
     """Add ids ``after + 1``, ``after + 2``, ... without gaps, rising with the numeric ``position``.
 
@@ -49,9 +52,16 @@ def number_rows(
     be cheap to scan again. The rows themselves are then shuffled once, one block to a task, and come
     out sorted within it by ``order``, if given, or else by position. That order must have no ties: ids
     then depend on values alone, and a retried task gives out the same ones.
+
+    With a ``limit``, a bound on the position keeps most other rows out of the shuffle. The first pass also
+    counts the rows for which the SQL condition ``watch`` holds, so that a caller can give up early.
     """
     placed = rows.selectExpr("*", f"{position} AS _position", f"double({position}) AS _place")
-    blocks = _even_blocks(placed.select("_place"), min_block_rows)
+    ranges = _ranges(placed, watch)
+    while limit is not None and len(needed := _covering(ranges, limit)) < len(ranges):
+        placed = placed.where(f"_position <= {literal(needed[-1].last)}")
+        ranges = _ranges(placed, watch) if sum(part.size for part in needed) > 2 * limit + min_block_rows else needed
+    blocks = _even_blocks(ranges, min_block_rows)
     offsets = list(accumulate(blocks.values(), initial=after))
 
     # Bucket 0 lies before the first block and stays empty.
@@ -64,7 +74,22 @@ def number_rows(
     )
     number = f"array({literals(offsets)})[_block] + {_ROWS_BEFORE_IN_TASK} + 1"
     numbered = arranged.selectExpr(f"{number} AS {id_column}", "* EXCEPT (_position, _block)")
-    return Numbered(numbered, offsets[-1] - after)
+    count, watched = offsets[-1] - after, sum(part.watched for part in ranges)
+    if limit is not None and count > limit:
+        numbered, count = numbered.where(f"{id_column} <= {after + limit}"), limit
+    return Numbered(numbered, count, watched)
+
+
+def number_as_found(rows: DataFrame, id_column: str) -> DataFrame:
+    """Add ids from 1 without gaps, in no particular order and without a shuffle.
+
+    The rows are materialized with their number within their task, which fixes the ids for good.
+    """
+    stored = materialize(rows.selectExpr("*", "spark_partition_id() AS _task", f"{_ROWS_BEFORE_IN_TASK} AS _before"))
+    tasks = stored.rdd.getNumPartitions()
+    sizes = dict(aggregate(stored, ["_task"], "count(*)").collect()) if tasks > 1 else {}
+    offsets = accumulate((sizes.get(task, 0) for task in range(tasks)), initial=1)
+    return stored.selectExpr(f"array({literals(offsets)})[_task] + _before AS {id_column}", "* EXCEPT (_task, _before)")
 
 
 @dataclass(frozen=True)
@@ -163,16 +188,27 @@ def top_per_group(
     return rows.selectExpr("*", f"{rank} AS {rank_column}").where(f"{rank_column} <= {limit}")
 
 
-def _even_blocks(places: DataFrame, min_rows: int) -> dict[float, int]:
-    """The lowest ``_place`` and the exact size of each block, in order: at most one per task."""
-    ranges = places.repartitionByRange(shuffle_width(places.sparkSession), "_place")
-    ranges = aggregate(ranges.selectExpr("*", "spark_partition_id() AS range"), ["range"], "min(_place)", "count(*)")
+def _ranges(placed: DataFrame, watch: str) -> list[Row]:
+    """The ``start`` (a place), ``last`` (a position) and exact ``size`` of even ranges, at most one per task."""
+    places = placed.selectExpr("_place", "_position", f"{watch} AS watched")
+    ranged = places.repartitionByRange(shuffle_width(placed.sparkSession), "_place")
+    measures = "min(_place) AS start", "max(_position) AS last", "count(*) AS size", "count_if(watched) AS watched"
+    return sorted(aggregate(ranged.selectExpr("*", "spark_partition_id() AS range"), ["range"], *measures).collect())
+
+
+def _covering(ranges: list[Row], count: int) -> list[Row]:
+    """The first ranges, as many as hold ``count`` rows."""
+    return ranges[: 1 + sum(through < count for through in accumulate(part.size for part in ranges))]
+
+
+def _even_blocks(ranges: list[Row], min_rows: int) -> dict[float, int]:
+    """The lowest ``_place`` and the size of each block, in order. Small ranges are joined."""
     blocks: list[list] = []
-    for _, start, size in sorted(ranges.collect()):
+    for part in ranges:
         if blocks and blocks[-1][1] < min_rows:
-            blocks[-1][1] += size
+            blocks[-1][1] += part.size
         else:
-            blocks.append([start, size])
+            blocks.append([part.start, part.size])
     return dict(blocks)
 
 

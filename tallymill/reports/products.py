@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.analytics.summaries import latest_description, product_measures
 from tallymill.functions.dates import month_of
@@ -14,10 +15,15 @@ from tallymill.operators.ordering import running, top, total
 
 
 def best_sellers(lines: DataFrame, sequence: str, limit: int = 100) -> DataFrame:
-    """The products with the highest net revenue among complete lines, whose order is ``sequence``."""
-    products = aggregate(lines, ["stock_code"], latest_description(sequence), *product_measures())
-    shown = ("stock_code", "latest_description", "total_invoices", "net_quantity", "gross_revenue", "net_revenue")
-    return top(products.select(*shown), limit, ["net_revenue DESC", "stock_code"], "revenue_rank")
+    """The products with the highest net revenue among complete lines, whose order is ``sequence``.
+
+    Descriptions stay out of the ranking, and are then looked up for these ``limit`` products alone.
+    """
+    figures = ("total_invoices", "net_quantity", "gross_revenue", "net_revenue")
+    products = aggregate(lines, ["stock_code"], *product_measures()).select("stock_code", *figures)
+    best = F.broadcast(materialize(top(products, limit, ["net_revenue DESC", "stock_code"], "revenue_rank")))
+    names = aggregate(lines.join(best, "stock_code", "left_semi"), ["stock_code"], latest_description(sequence))
+    return names.join(best, "stock_code").select("revenue_rank", "stock_code", "latest_description", *figures)
 
 
 def monthly_leaders(staging: DataFrame, limit: int = 5) -> DataFrame:

@@ -9,12 +9,13 @@ from tallymill import session
 from tallymill.analytics.summaries import customer_totals
 from tallymill.lines import fact_lines
 from tallymill.operators import ordering
+from tallymill.plans.queries import raw_to_top_products
 from tallymill.quality.faults import failing_rows
+from tallymill.reports import products
 from tallymill.sources.deliveries import Deliveries
 from tallymill.sources.tables import read_staging, read_table
 from tallymill.staging.batches import stamped_batch
 from tallymill.trusted.cleaning import clean_lines, with_reasons
-from tests.plain_csv import EXAMPLE
 from tests.support import RUN_TIME, plan_of, settings
 
 
@@ -53,10 +54,28 @@ def test_the_best_rows_of_each_group_are_picked_before_the_shuffle(spark, data):
     assert re.search("WindowGroupLimit.*Partial", plan_of(best))
 
 
-def test_a_bound_on_file_ids_reaches_the_listing_of_a_folder(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(EXAMPLE)
-    parts = Deliveries.from_folder(spark, str(tmp_path)).parts.where("file_id >= 12345")
-    assert re.search(r"DataFilters: \[[^\]]*file_modification_time[^\]]*12345", plan_of(parts))
+def test_a_bound_on_file_ids_reaches_the_scan_of_the_deliveries(spark, data):
+    files = read_table(spark, data, "csv_files")
+    parts = Deliveries.from_contents(files).parts_of(files.select("file_id", "source_path"), from_id=12345)
+    assert "GreaterThanOrEqual(file_id,12345)" in plan_of(parts)
+
+
+def test_a_limited_load_leaves_later_lines_in_the_scan(spark, data):
+    batch = stamped_batch(read_table(spark, data, "trusted_lines"), RUN_TIME, limit=250)
+    assert "LessThanOrEqual(line_seq" in plan_of(batch.rows) and batch.rows.count() == batch.count == 250
+
+
+def test_best_sellers_are_ranked_without_their_descriptions(spark, data, monkeypatch):
+    plans, materialize = [], products.materialize
+    monkeypatch.setattr(products, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    raw_to_top_products(spark, data)
+    assert "invoice_no" in plans[0] and "description" not in plans[0] and "SortAggregate" not in plans[0]
+
+
+def test_summary_ids_cost_no_shuffle(spark):
+    numbered = ordering.number_as_found(spark.range(0, 100, 1, 7).where("id NOT BETWEEN 10 AND 49"), "number")
+    assert sorted(row.number for row in numbered.collect()) == list(range(1, 61))
+    assert "Exchange" not in plan_of(numbered)
 
 
 def test_scratch_data_goes_where_the_session_says(spark, tmp_path):

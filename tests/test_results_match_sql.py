@@ -5,23 +5,36 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tallymill.analytics.queries import fact_sales_build
-from tallymill.analytics.sql import FACT_SALES_WITHOUT_IDS
+from tallymill.analytics.sql import CUSTOMER_SUMMARY_WITHOUT_IDS, FACT_SALES_WITHOUT_IDS, PRODUCT_SUMMARY_WITHOUT_IDS
 from tallymill.cli import ready_made_queries
-from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, rows_of, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, settings
 
 QUERIES = ready_made_queries()
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
+# The first column of these is an id that may be given out in any order.
+NUMBERED = {
+    "fact_sales_build": FACT_SALES_WITHOUT_IDS,
+    "product_sales_summary": PRODUCT_SUMMARY_WITHOUT_IDS,
+    "customer_sales_summary": CUSTOMER_SUMMARY_WITHOUT_IDS,
+}
+
 
 def statement_of(name: str) -> str | None:
     package = QUERIES[name].__module__.removesuffix(".queries")
-    return getattr(importlib.import_module(f"{package}.sql"), name.upper(), None)
+    return getattr(importlib.import_module(f"{package}.sql"), name.upper(), NUMBERED.get(name))
 
 
 STATED = list(filter(statement_of, QUERIES))
 
 
+def assert_as_stated(result, folder: str, name: str) -> None:
+    if name in NUMBERED:
+        assert sorted(result[0].to_pylist()) == list(range(1, len(result) + 1)) and result[0].type == "int64"
+        result = result.remove_column(0)
+    assert_matches_sql(result, folder, statement_of(name))
+
+
 @pytest.fixture(scope="module")
 def run_selected(spark, request):
     """Runs the selected cases of a test side by side, since each is far too small to fill the machine."""
@@ -57,25 +70,18 @@ def on_empty(run_selected, empty_data):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_tables(on_tables, data, name):
-    assert_matches_sql(on_tables[name].result(), data, statement_of(name))
+    assert_as_stated(on_tables[name].result(), data, name)
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_hot_keys_and_nulls(on_lopsided, lopsided_data, name):
-    assert_matches_sql(on_lopsided[name].result(), lopsided_data, statement_of(name))
+    assert_as_stated(on_lopsided[name].result(), lopsided_data, name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(on_empty, empty_data, name):
     result = on_empty[name].result()
     if name in STATED:
-        assert_matches_sql(result, empty_data, statement_of(name))
+        assert_as_stated(result, empty_data, name)
     else:
         assert result.num_rows == {"analytics_table_statistics": 37, "csv_to_quality_report": 16}.get(name, 0)
-
-
-def test_fact_has_the_stated_rows_and_ids_without_gaps(spark, data):
-    fact = fact_sales_build(spark, data)
-    assert_matches_sql(fact.drop("fact_sales_id"), data, FACT_SALES_WITHOUT_IDS)
-    ids = [number for (number,) in rows_of(fact.select("fact_sales_id"))]
-    assert ids == list(range(1, len(ids) + 1))
