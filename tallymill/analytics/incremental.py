@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tallymill.analytics.fact import write_fact
+from tallymill.analytics.names import publish_names
 from tallymill.analytics.summaries import PRODUCTS, customer_totals, product_totals
 from tallymill.clock import batch_id_at, in_utc
 from tallymill.functions.literals import literal
@@ -66,6 +67,7 @@ def merge_product_summary(store: Store, staging: DataFrame, run_time: datetime)
         draft.replace(PRODUCTS, merged.drop("action"))
         draft.append(MERGED_BATCHES, batches.rows)
         draft.commit()
+    publish_names(store.current())
     return merged
 
 
@@ -125,11 +127,12 @@ def add_batch_to_fact(store: Store, trusted: DataFrame, loaded_at: datetime) ->
     Those months get new files. No stored file is read, moved or rewritten.
     """
     draft = store.draft()
-    if not _claim(draft, "fact_batches", loaded_at):
-        return False
-    write_fact(draft, _as_loaded(trusted, loaded_at), append=True)
-    draft.commit()
-    return True
+    is_new = _claim(draft, "fact_batches", loaded_at)
+    if is_new:
+        write_fact(draft, _as_loaded(trusted, loaded_at), append=True)
+        draft.commit()
+    publish_names(store.current())
+    return is_new
 
 
 def _as_loaded(trusted: DataFrame, loaded_at: datetime) -> DataFrame:

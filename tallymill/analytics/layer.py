@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Mapping
 from dataclasses import asdict
 from datetime import datetime
@@ -11,27 +10,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tallymill.analytics.fact import FACT, LOOKUP_COLUMNS, write_fact
+from tallymill.analytics.names import DATABASE, SCHEMAS, folder_tables, publish_names
 from tallymill.analytics.summaries import CUSTOMERS, PRODUCTS, customer_summary, product_summary
 from tallymill.clock import in_utc
 from tallymill.functions.literals import literal
 from tallymill.functions.money import NET_REVENUE, money_sum
 from tallymill.operators.constraints import Constraints, ConstraintViolation
 from tallymill.operators.frames import materialize, union_all
-from tallymill.schemas import (
-    CUSTOMER_SUMMARY_SCHEMA,
-    FACT_SCHEMA,
-    PRODUCT_SUMMARY_SCHEMA,
-    STAGING_COLUMNS,
-    require_columns,
-)
+from tallymill.schemas import STAGING_COLUMNS, require_columns
 from tallymill.session import concurrently
 from tallymill.sources import catalog
 from tallymill.sources.store import Draft, Snapshot, Store
 
 log = logging.getLogger(__name__)
 
-SCHEMAS = {FACT: FACT_SCHEMA, PRODUCTS: PRODUCT_SUMMARY_SCHEMA, CUSTOMERS: CUSTOMER_SUMMARY_SCHEMA}
-
 CONSTRAINTS = {
     FACT: Constraints(
         "fact_sales_id", also_not_null=("invoice_no", "quantity", "unit_price", "line_total", "is_cancellation")
@@ -72,8 +64,7 @@ class AnalyticsLayer:
         require_columns(staging, STAGING_COLUMNS, "staging")
         self.create()
         draft = self.store.draft()
-        write_fact(draft, staging)
-        enforce_constraints(draft, FACT)
+        write_fact(draft, staging, strict=True)
 
         fact = draft.read(FACT)
         summaries = {
@@ -81,14 +72,19 @@ class AnalyticsLayer:
             CUSTOMERS: lambda: customer_summary(fact, run_time),
         }
         concurrently(self.store.spark, lambda name: draft.replace(name, summaries[name]()), summaries)
-        enforce_constraints(draft, *summaries)
+        draft.facts[DATABASE] = self.database
+        concurrently(self.store.spark, lambda step: step(draft), [self._enforce, self._analyze])
 
-        self._analyze(draft)
         published = draft.commit(run_key, refreshed_at_utc=in_utc(run_time).isoformat())
-        for name, table in published.facts["catalog_tables"].items():
-            catalog.point_view(self.store.spark, f"{self.database}.{name}", table, published.read(name).columns)
+        publish_names(published)
         return published
 
+    def publish_names(self) -> None:
+        """Bring the names up to date with the store, as after a stop or in a new session without a metastore."""
+        snapshot = self.store.current()
+        snapshot.facts[DATABASE] = self.database
+        publish_names(snapshot)
+
     def try_refresh(self, staging: DataFrame, run_time: datetime) -> DataFrame:
         """``refresh``, giving up on unfit rows. Returns the ``sizes`` afterwards and if it was ``published``."""
         try:
@@ -113,10 +109,13 @@ class AnalyticsLayer:
             for name, (lines, revenue) in covered.items()
         )
 
+    def _enforce(self, draft: Draft) -> None:
+        enforce_constraints(draft, *SCHEMAS)
+
     def _analyze(self, draft: Draft) -> None:
         """Gather statistics, into the manifest and under catalog names that no reader is sent to yet."""
-        spark, suffix = self.store.spark, f"v{draft.version}_{uuid.uuid4().hex[:6]}"
-        names = {name: f"{self.database}.{name}_{suffix}" for name in SCHEMAS}
+        spark = self.store.spark
+        names = {name: stored for name in SCHEMAS for stored in folder_tables(draft, name)}
 
         def statistics(name: str) -> list[dict]:
             return list(map(asdict, catalog.analyze(spark, names[name], draft.tables[name], _ANALYZED[name])))
@@ -154,5 +153,5 @@ def publish_sound_tables(store: Store, tables: Mapping[str, DataFrame]) -> DataF
     if sound:
         draft = store.draft()
         concurrently(store.spark, lambda name: draft.replace(name, tables[name]), sound)
-        draft.commit()
+        publish_names(draft.commit())
     return report

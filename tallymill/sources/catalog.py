@@ -29,9 +29,17 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(location)}")
 
 
+def table_names(spark: SparkSession, database: str) -> set[str]:
+    """The tables and views of a database."""
+    return {row.tableName for row in spark.sql(f"SHOW TABLES IN {database}").collect() if not row.isTemporary}
+
+
 def register(spark: SparkSession, name: str, table: Table) -> None:
-    """Declare a single-folder table as the external table ``name``, unless that exists."""
+    """Declare a single-folder table as the external table ``name``, unless that has been done."""
     (folder,) = table.folders
+    # Statistics are gathered last, so a table that has them was declared in full.
+    if spark.catalog.tableExists(name) and _metadata(spark, name).stats().isDefined():
+        return
     layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING {table.format} {layout}"
@@ -41,9 +49,13 @@ def register(spark: SparkSession, name: str, table: Table) -> None:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
-def point_view(spark: SparkSession, view: str, table: str, columns: Sequence[str]) -> None:
-    """Give ``table`` a lasting name. Queries on the view use the table's statistics."""
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} FROM {table}")
+def switch_view(spark: SparkSession, view: str, query: str) -> str:
+    """Make ``view`` stand for ``query`` in one step. Returns what it stood for, which is empty if it is new."""
+    before = _metadata(spark, view).viewText().get() if spark.catalog.tableExists(view) else ""
+    if before != query:
+        # Replacing a view drops it first, and a reader could find it missing.
+        spark.sql(f"{'ALTER' if before else 'CREATE'} VIEW {view} AS {query}")
+    return before
 
 
 def analyze(spark: SparkSession, name: str, table: Table, columns: Sequence[str] = ()) -> list[ColumnStatistics]:
@@ -56,8 +68,7 @@ def analyze(spark: SparkSession, name: str, table: Table, columns: Sequence[str]
 
 def stored_statistics(spark: SparkSession, name: str, columns: Sequence[str] = ()) -> list[ColumnStatistics]:
     """What ``analyze`` stored about ``columns``, or all, read from the catalog without touching the data."""
-    state = spark._jsparkSession.sessionState()
-    stored = state.catalog().getTableMetadata(state.sqlParser().parseTableIdentifier(name)).stats().get()
+    stored = _metadata(spark, name).stats().get()
     row_count, by_column = _whole(stored.rowCount()), stored.colStats()
     found = {column: by_column.apply(column) for column in columns or spark.table(name).columns}
     return [
@@ -66,5 +77,10 @@ def stored_statistics(spark: SparkSession, name: str, columns: Sequence[str] = (
     ]
 
 
+def _metadata(spark: SparkSession, name: str):
+    state = spark._jsparkSession.sessionState()
+    return state.catalog().getTableMetadata(state.sqlParser().parseTableIdentifier(name))
+
+
 def _whole(optional_number) -> int:
     return int(str(optional_number.get()))

@@ -9,6 +9,7 @@ from tallymill.analytics.fact import FACT, lookup, write_fact
 from tallymill.analytics.layer import SCHEMAS, AnalyticsLayer, publish_sound_tables
 from tallymill.analytics.summaries import CUSTOMERS, PRODUCTS, customer_summary, customer_totals, product_summary
 from tallymill.operators.constraints import ConstraintViolation
+from tallymill.plans.warehouse import Run, Warehouse
 from tests.support import RUN_TIME, plan_of, rows_of, staging_lines, table, trusted_lines
 
 LATER = RUN_TIME + timedelta(days=1)
@@ -50,6 +51,53 @@ def test_a_refresh_replaces_all_three_tables_or_none(spark, store, monkeypatch):
     assert kept in store.current().facts["statistics"][FACT]
 
 
+def named_sizes(spark, layer: AnalyticsLayer) -> list[int]:
+    return [spark.table(f"{layer.database}.{name}").count() for name in SCHEMAS]
+
+
+def test_the_names_show_all_old_or_all_new_tables_after_every_catalog_step(spark, store, monkeypatch):
+    layer = AnalyticsLayer(store)
+    layer.refresh(staging_lines(spark, {}), RUN_TIME)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(layers, "publish_names", lambda snapshot: None)
+        layer.refresh(staging_lines(spark, {}, {"stock_code": "B", "customer_id": 8}), LATER)
+
+    seen, run_statement = [], spark.sql
+    with monkeypatch.context() as watched:
+        watched.setattr(spark, "sql", lambda text: seen.append(named_sizes(spark, layer)) or run_statement(text))
+        layer.publish_names()
+    assert {tuple(sizes) for sizes in seen} == {(1, 1, 1), (2, 2, 2)} and named_sizes(spark, layer) == [2, 2, 2]
+
+
+def test_a_restart_that_skips_the_build_still_switches_the_names(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.staging.load(trusted_lines(spark, {}, {}), RUN_TIME)
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(layers, "publish_names", lambda snapshot: 1 / 0)
+        Run(warehouse, RUN_TIME).analytics()
+    assert Run(warehouse, RUN_TIME).analytics().startswith("skipped")
+    assert named_sizes(spark, warehouse.analytics) == [2, 1, 1]
+
+
+def test_incremental_changes_reach_the_names_and_filters_still_reach_the_files(spark, store):
+    layer = AnalyticsLayer(store)
+    layer.refresh(staging_lines(spark, JANUARY), RUN_TIME)
+    incremental.add_batch_to_fact(store, trusted_lines(spark, FEBRUARY, MARCH), LATER)
+    for batch in "234":
+        incremental.merge_product_summary(store, staging_lines(spark, {"stock_code": batch, "batch_id": batch}), LATER)
+    assert named_sizes(spark, layer) == [3, 4, 1]
+    assert sum(f"{PRODUCTS}_at_" in found.name for found in spark.catalog.listTables(layer.database)) == 2
+
+    plan = plan_of(spark.table(f"{layer.database}.{FACT}").where("customer_id = 7"))
+    assert "EqualTo(customer_id,7)" in plan and "summary" not in plan
+
+
+def test_a_null_flag_is_found_before_the_fact_is_written(spark, store, tmp_path):
+    with pytest.raises(ConstraintViolation, match="is_cancellation"):
+        AnalyticsLayer(store).refresh(staging_lines(spark, {"is_cancellation": None}), RUN_TIME)
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
 def test_a_fact_with_a_null_flag_is_built_but_not_published(spark, tmp_path):
     staging_lines(spark, {}, {"is_cancellation": None}).write.parquet(str(tmp_path / "staging_lines.parquet"))
     assert rows_of(queries.fact_sales_build(spark, str(tmp_path)).select("is_cancellation")) == [(None,), (False,)]
