@@ -1,4 +1,4 @@
-"""The command line: ``python -m tallymill run | query | list``."""
+"""The command line: ``python -m tallymill run | plan | query | list``."""
 
 from __future__ import annotations
 
@@ -11,13 +11,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.functions.dates import DATE_ORDERS
+from tallymill.ingest.raw_layer import unlanded
 from tallymill.operators.constraints import ConstraintViolation
+from tallymill.operators.frames import aggregate
 from tallymill.plans.warehouse import STAGES, NothingAccepted, Run, Warehouse, stages_between
 from tallymill.quality.report import QualityGateClosed
 from tallymill.schemas import MissingColumns
 from tallymill.session import build_session
 from tallymill.sources.database import Database
 from tallymill.sources.deliveries import Deliveries
+from tallymill.sources.files import Files
 from tallymill.sources.store import CorruptManifest, MissingInput
 from tallymill.staging.batches import read_trusted
 from tallymill.staging.database import DatabaseStaging
@@ -72,18 +76,25 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="take CSV files through the five stages")
     run.set_defaults(command=_run)
-    run.add_argument("--input", help="a CSV file or a folder of them; needed by the ingest stage")
+    run.add_argument("--input", help="a file of any name, or a folder of CSV files; needed by the ingest stage")
+    run.add_argument("--raw", help="a file to clean in place of the raw layer; the ingest stage is then left out")
     run.add_argument("--trusted", help="Parquet lines to load in place of the trusted layer")
     run.add_argument("--output", required=True, help="the root folder of all layers")
     run.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time to stamp the run with (default: now)")
     run.add_argument("--first", choices=STAGES, default=STAGES[0], help="the stage to begin with")
     run.add_argument("--last", choices=STAGES, default=STAGES[-1], help="the stage to end with")
     run.add_argument("--force", action="store_true", help="redo stages even if their input is unchanged")
-    run.add_argument("--append", action="store_true", help="add to staging instead of replacing it")
+    run.add_argument("--append", action="store_true", help="add the files that staging lacks instead of replacing it")
+    run.add_argument("--reload", action="append", default=[], metavar="FILE", help="append this landed file again")
+    run.add_argument("--date-order", choices=DATE_ORDERS, default="day-first", help="how to read 12/1/2024")
     run.add_argument("--limit", type=int, help="load only this many lines")
     run.add_argument("--database", help="the catalog database in which to name the analytics tables")
     run.add_argument("--dry-run", action="store_true", help="print the stages instead of running them")
 
+    plan = commands.add_parser("plan", help="tell which landed files still have to be cleaned")
+    plan.set_defaults(command=_plan)
+    plan.add_argument("--output", required=True, help="the root folder of all layers")
+
     query = commands.add_parser("query", help="run a ready-made query on a folder of Parquet tables")
     query.set_defaults(command=_query)
     query.add_argument("name", help="see the list command")
@@ -95,6 +106,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    if options.raw and options.first == "ingest":
+        options.first = "trusted"
+    if options.reload and not options.append:
+        parser.error("--reload needs --append")
     try:
         stages = stages_between(options.first, options.last)
     except ValueError as error:
@@ -113,16 +128,25 @@ def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
         Warehouse(spark, options.output, options.database),
         options.run_time or datetime.now(UTC),
         Deliveries.from_folder(spark, options.input) if "ingest" in stages else None,
+        raw_input=unlanded(Deliveries.from_folder(spark, options.raw), options.raw) if options.raw else None,
         trusted_input=read_trusted(spark, options.trusted) if options.trusted else None,
         force=options.force,
         append=options.append,
         limit=options.limit,
         mirror=DatabaseStaging(database) if database else None,
+        reload=[Files(spark, path).qualified(path) for path in options.reload],
+        date_forms=DATE_ORDERS[options.date_order],
     ).execute(options.first, options.last)
     if run.report:
         run.report.gate()
 
 
+def _plan(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    plan = Warehouse(build_session(), options.output).rebuild_plan()
+    for action, files, example in sorted(aggregate(plan, ["action"], "count(*)", "min(raw_path)").collect()):
+        print(f"{action}: {files} (such as {example})")
+
+
 def _query(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
     query = ready_made_queries().get(options.name)
     if query is None:

@@ -57,6 +57,7 @@ ISO = DateForm("iso", ((_ISO, "$1$2$3"),), zoned=True)
 
 # In order of preference: 12/1/2024 is 12 January, while 12/13/2024 can only be 13 December.
 DEFAULT_DATE_FORMS = (DAY_FIRST, MONTH_FIRST, ISO)
+DATE_ORDERS = {"day-first": DEFAULT_DATE_FORMS, "month-first": (MONTH_FIRST, DAY_FIRST, ISO)}
 
 
 def _to_utc(moment: str, text: str) -> str:

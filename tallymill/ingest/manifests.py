@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.literals import literal
-from tallymill.operators.frames import aggregate, materialize, small_table
+from tallymill.ingest.raw_layer import MANIFESTS
+from tallymill.operators.frames import aggregate, materialize, small_table, union_all
 from tallymill.operators.joins import attach
 from tallymill.sources.files import Files
+from tallymill.sources.store import Store
 
 MANIFEST_SCHEMA = """
     stage string, raw_path string, source_sha256 string, row_count bigint, raw_sha256 string,
     row_count_read bigint, row_count_valid bigint, row_count_rejected bigint"""
 
+_BODIES = "manifest_path string, body string"
+
 # Spark's JSON functions stop at the end of the first value and ignore what follows. A body is one
 # complete object only if, in an array, the next element is the marker that was put after it.
 _IS_ONE_OBJECT = """coalesce(
@@ -22,9 +28,17 @@ _IS_ONE_OBJECT = """coalesce(
 
 
 def read_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``manifest_path`` and ``body`` of the JSON files under ``folder``; none if it is absent."""
-    if not Files(spark, folder).exists(folder):
-        return small_table(spark, [], "manifest_path string, body string")
+    """``manifest_path`` and ``body`` of the manifests under ``folder``; none if it is absent.
+
+    Of a warehouse, or one of its layers, these are the current manifest of every file. In any other
+    folder each JSON file is one.
+    """
+    files = Files(spark, folder)
+    if not files.exists(folder):
+        return small_table(spark, [], _BODIES)
+    roots = [path.rpartition("/")[0] for depth in ("", "*/") for path in files.matches(f"{folder}/{depth}_manifests")]
+    if roots:
+        return union_all(_stored_manifests(Store(spark, root, rebuildable=True)) for root in roots)
     bodies = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
     return bodies.selectExpr("_metadata.file_path AS manifest_path", "value AS body")
 
@@ -74,3 +88,12 @@ def rebuild_plan(runs: DataFrame) -> DataFrame:
         "CASE WHEN builds IS NULL THEN 'build' WHEN adds_up IS NULL THEN 'rebuild' ELSE 'skip' END AS action",
         "if(adds_up IS NULL, NULL, adds_up AND coalesce(rows_built = rows_read, false)) AS counts_agree",
     )
+
+
+def _stored_manifests(store: Store) -> DataFrame:
+    snapshot = store.current()
+    path = store.manifest_path(snapshot.version)
+    if MANIFESTS in snapshot.tables:
+        name = f"concat({literal(path)}, '#', source_path) AS manifest_path"
+        return snapshot.read(MANIFESTS).selectExpr(name, "to_json(struct(*)) AS body")
+    return small_table(store.spark, [(path, json.dumps(snapshot.facts))] if "stage" in snapshot.facts else [], _BODIES)

@@ -8,17 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.clock import in_utc
-from tallymill.functions.hashing import BAG_DIGEST, row_hash
 from tallymill.functions.literals import literal
-from tallymill.ingest import records
 from tallymill.ingest.validation import IS_ACCEPTED, with_status
-from tallymill.operators.frames import aggregate, materialize, measure, observed
+from tallymill.operators.frames import Measured, aggregate, materialize, measure, observed
 from tallymill.operators.joins import attach
-from tallymill.operators.ordering import latest, previous, running, top_per_group, total
-from tallymill.schemas import RAW_FIELDS
-from tallymill.sources.deliveries import Deliveries
+from tallymill.operators.ordering import latest, previous, running, top_per_group
+from tallymill.sources.deliveries import FILE, Deliveries
 from tallymill.sources.store import Draft, MissingInput, Snapshot, Store
-from tallymill.trusted.layer import RawInput
+from tallymill.trusted.layer import RawFiles
 
 PARTS = "parts"
 MANIFESTS = "manifests"
@@ -41,7 +38,7 @@ class RawLayer:
         """
         verdicts = materialize(with_status(deliveries.files))
         draft = self._draft()
-        if land(draft, verdicts.where(IS_ACCEPTED), deliveries.parts, run_time, force):
+        if land(draft, verdicts.where(IS_ACCEPTED), deliveries, run_time, force):
             draft.commit()
         return verdicts
 
@@ -74,8 +71,8 @@ class RawLayer:
         turns = running(turns, order, path, stored_file_id=latest(f"if({lands}, file_id, NULL)"))
         turns = turns.where("is_offered")
 
-        landing = verdicts.join(turns.where(lands), ["file_id", "source_path"], "left_semi")
-        if land(draft, landing, deliveries.parts, run_time, force=True):
+        landing = verdicts.join(turns.where(lands), FILE, "left_semi")
+        if land(draft, landing, deliveries, run_time, force=True):
             draft.commit()
         return turns.select("file_id", "source_path", "action", "stored_file_id", "stored_sha256")
 
@@ -88,8 +85,8 @@ class RawLayer:
         snapshot = self.store.current()
         return attach(snapshot.read(PARTS), snapshot.read(MANIFESTS).select(*_COPY), _COPY, "first_record_no")
 
-    def as_input(self) -> RawInput:
-        """The current copies as input of the trusted stage. Their digest needs no content to be read.
+    def as_input(self) -> RawFiles:
+        """The current copies as input of the trusted stage. No content is read for this.
 
         Fails if any landed file has lost its copy or manifest, since its lines would be missed unnoticed.
         """
@@ -99,20 +96,14 @@ class RawLayer:
         listed = snapshot.read(MANIFESTS)
         paths = snapshot.read(PARTS).select("source_path").union(listed.select("source_path")).distinct()
         files = paths.join(_with_whole_copy(listed, snapshot), "source_path", "left").selectExpr(
-            *_COPY, "file_id", "row_count", *row_hash(["file_id", "source_path", "source_sha256"])
-        )
-        files, found = observed(
-            files,
-            f"{BAG_DIGEST} AS digest",
-            "coalesce(sum(row_count), 0) AS row_count",
-            "min(if(landing IS NULL, source_path, NULL)) AS damaged",
+            *_COPY, "file_id", "raw_path", "source_sha256 AS raw_sha256", "row_count"
         )
+        files, found = observed(files, "min(if(landing IS NULL, source_path, NULL)) AS damaged")
         files = materialize(files)
         if found.get["damaged"] is not None:
             raise MissingInput(f"The raw copy or manifest of {found.get['damaged']} is lost; ingest the file again")
-        manifest_path = self.store.manifest_path(snapshot.version)
-        read = partial(_read_lines, snapshot, files)
-        return RawInput(self.store.root, read, found.get["digest"], manifest_path, found.get["row_count"])
+        manifest_path = self.store.manifest_path(snapshot.version - 1)
+        return RawFiles(files, partial(_parts_of, snapshot), self.store.root, manifest_path)
 
     def _draft(self) -> Draft:
         draft = self.store.draft()
@@ -121,7 +112,20 @@ class RawLayer:
         return draft
 
 
-def land(draft: Draft, accepted: DataFrame, parts: DataFrame, run_time: datetime, force: bool = False) -> bool:
+def unlanded(deliveries: Deliveries, location: str) -> RawFiles:
+    """Files from ``Deliveries.from_folder`` as input of the trusted stage, without a copy in the raw layer."""
+    files = with_status(deliveries.files).where(IS_ACCEPTED)
+    if files.isEmpty():
+        raise MissingInput(f"There is no CSV file with the required columns and a record at {location}")
+    described = ("file_id", "source_path", "source_path AS raw_path", "source_sha256 AS raw_sha256", "row_count")
+
+    def parts_of(chosen: Measured) -> DataFrame:
+        return attach(deliveries.parts_of(chosen), chosen, FILE, "first_record_no")
+
+    return RawFiles(files.selectExpr(*described), parts_of, location)
+
+
+def land(draft: Draft, accepted: DataFrame, deliveries: Deliveries, run_time: datetime, force: bool = False) -> bool:
     """Write the newest of each path's ``accepted`` files and its manifest; false if nothing changed."""
     newest = top_per_group(accepted, 1, ["file_id DESC"], ["source_path"], "place")
     if MANIFESTS in draft.tables and not force:
@@ -134,9 +138,7 @@ def land(draft: Draft, accepted: DataFrame, parts: DataFrame, run_time: datetime
     if not newest.count and MANIFESTS in draft.tables:
         return False
 
-    # The bound on the id reaches the scan, so files that arrived before these are not read again.
-    recent = parts.where(f"file_id >= {literal(expected.get['oldest'])}")
-    copies = attach(recent, newest, ["file_id", "source_path"], "first_record_no", "left_semi")
+    copies = deliveries.parts_of(newest, expected.get["oldest"])
     landing = f"{draft.version}L AS landing"
     copies, written = observed(
         copies.selectExpr("*", landing, "length(content) AS size_bytes"), "sum(size_bytes) AS size_bytes"
@@ -151,7 +153,7 @@ def land(draft: Draft, accepted: DataFrame, parts: DataFrame, run_time: datetime
         "substring_index(source_path, '/', -1) AS source_file",
         "source_path",
         "source_sha256",
-        f"concat({literal(draft.tables[PARTS].folders[-1])}, '#', source_path) AS raw_path",
+        f"concat({literal(draft.store.root)}, '/{PARTS}#', source_path) AS raw_path",
         "row_count",
         "header AS columns",
         f"{literal(in_utc(run_time).isoformat())} AS ingested_at_utc",
@@ -170,13 +172,10 @@ def _with_whole_copy(manifests: DataFrame, snapshot: Snapshot) -> DataFrame:
     return manifests.join(sizes, [*_COPY, "size_bytes"], "left_semi")
 
 
-def _read_lines(snapshot: Snapshot, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Raw lines, numbered through all files in arrival order, and the over-long records left out."""
-    files = running(files, ["file_id", "source_path"], lines_through=total("row_count"))
-    starts = files.selectExpr(*_COPY, "lines_through - row_count AS lines_before")
-    parts = attach(snapshot.read(PARTS), starts, _COPY, "first_record_no")
-    split = records.split_records(parts, "file_id", "source_path", "lines_before")
-    lines = records.usable(split).selectExpr(
-        "lines_before + record_no AS line_seq", "source_path AS source_file", *RAW_FIELDS
-    )
-    return lines, records.overlong(split).drop("lines_before")
+def _parts_of(snapshot: Snapshot, files: Measured) -> DataFrame:
+    """The bound on the landing reaches the scan, so the copies that came before these are not read."""
+    parts = snapshot.read(PARTS)
+    if len(snapshot.tables[PARTS].folders) > 1:
+        (earliest,) = files.rows.selectExpr("min(landing)").first()
+        parts = parts.where(f"landing >= {literal(earliest)}")
+    return attach(parts, files, ["file_id", *_COPY], "first_record_no")

@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.analytics.summaries import CUSTOMERS
 from tallymill.clock import REPORTING_TIME
 from tallymill.plans.warehouse import Run, Warehouse
 from tallymill.reports.products import best_sellers
 from tallymill.session import new_workspace
 from tallymill.sources.deliveries import Deliveries
-from tallymill.sources.tables import read_raw_lines, read_table, table_path
+from tallymill.sources.tables import read_raw_lines, read_table
 from tallymill.staging.batches import with_staging_types
-from tallymill.staging.table import write_batch
 from tallymill.trusted.cleaning import clean_lines, valid_lines
-from tallymill.trusted.layer import RawInput
 
 
 def csv_to_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,23 +24,6 @@ def csv_to_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a run in the middle of its load, start again and give the customer summary.
-
-    The first run writes its staging rows and ends before committing them. The second knows only the
-    root folder; it skips the finished trusted stage and loads every line once.
-    """
-    root = new_workspace(spark, "warehouse")
-    raw = RawInput.of(read_raw_lines(spark, data_dir), table_path(data_dir, "raw_lines"))
-    stopped = Warehouse(spark, root)
-    Run(stopped, REPORTING_TIME, raw_input=raw).execute("trusted", "trusted")
-    write_batch(stopped.staging.store.draft(), stopped.trusted.lines(), REPORTING_TIME)
-
-    resumed = Warehouse(spark, root)
-    Run(resumed, REPORTING_TIME, raw_input=raw).execute("trusted", "quality")
-    return resumed.analytics.store.read(CUSTOMERS).drop("customer_summary_id", "updated_at_utc")
-
-
 def raw_to_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw text straight to the 100 products with the highest net revenue, in one scan."""
+    """From raw text straight to the 100 products with the highest net revenue."""
     return best_sellers(with_staging_types(valid_lines(clean_lines(read_raw_lines(spark, data_dir)))), "line_seq")

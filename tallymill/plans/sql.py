@@ -1,16 +1,12 @@
 """What the runs that start from raw lines return, as DuckDB SQL."""
 
-from tallymill.sql import AS_MONEY, CUSTOMER_FIGURES, GROSS, NET, NET_UNITS
+from tallymill.sql import AS_MONEY, GROSS, NET, NET_UNITS
 from tallymill.trusted.sql import CLEANED
 
-_LOADED = f"{CLEANED}, loaded AS (SELECT {AS_MONEY} FROM valid)"
-
-RESUME_AFTER_STOP = f"""
-WITH {_LOADED} SELECT customer_id, {CUSTOMER_FIGURES} FROM loaded WHERE customer_id IS NOT NULL GROUP BY 1
-"""
+LOADED = f"{CLEANED}, loaded AS (SELECT {AS_MONEY} FROM valid)"
 
 RAW_TO_TOP_PRODUCTS = f"""
-WITH {_LOADED},
+WITH {LOADED},
 products AS (
     SELECT stock_code, last(description ORDER BY invoice_date, line_seq) AS latest_description,
         count(DISTINCT invoice_no) AS total_invoices, {NET_UNITS} AS net_quantity, {GROSS} AS gross_revenue,

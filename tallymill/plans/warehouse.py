@@ -6,22 +6,27 @@ Stages share nothing but what they store, so a run can begin at any stage whose
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.analytics.fact import FACT
 from tallymill.analytics.layer import AnalyticsLayer
+from tallymill.analytics.summaries import CUSTOMERS, PRODUCTS
 from tallymill.clock import batch_id_at
+from tallymill.functions.dates import DEFAULT_DATE_FORMS, DateForm
+from tallymill.ingest.manifests import catalogue, read_manifest_files, rebuild_plan
 from tallymill.ingest.raw_layer import RawLayer
-from tallymill.operators.frames import aggregate
+from tallymill.operators.frames import aggregate, small_table
 from tallymill.quality.report import Report
 from tallymill.quality.suite import run_suite
 from tallymill.sources.deliveries import Deliveries
 from tallymill.sources.store import MissingInput, Store
 from tallymill.staging.database import DatabaseStaging
 from tallymill.staging.table import STAGING, StagingTable
-from tallymill.trusted.layer import RawInput, TrustedLayer
+from tallymill.trusted.layer import RawFiles, RawLines, TrustedLayer
 
 log = logging.getLogger(__name__)
 
@@ -45,12 +50,17 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
+        self.root = root
         self.raw = RawLayer(spark, f"{root}/raw")
         self.trusted = TrustedLayer(spark, f"{root}/trusted")
         self.staging = StagingTable(Store(spark, f"{root}/staging"))
         self.analytics = AnalyticsLayer(Store(spark, f"{root}/analytics", rebuildable=True), database)
         self.report_path = f"{root}/quality/report.json"
 
+    def rebuild_plan(self) -> DataFrame:
+        """For each landed file, whether the trusted stage would 'build', 'rebuild' or 'skip' its lines."""
+        return rebuild_plan(catalogue(read_manifest_files(self.spark, self.root)))
+
 
 @dataclass
 class Run:
@@ -59,22 +69,28 @@ class Run:
     ``deliveries`` feed the ingest stage, which fails if none is usable unless ``allow_empty`` is set.
     ``raw_input`` and ``trusted_input`` feed the next two stages in place of the layers before them.
     ``append`` and ``limit`` apply to the load, which also goes to the database table ``mirror`` if
-    there is one.
+    there is one. Appending takes only the files that staging does not hold yet, and those whose
+    ``source_path`` is in ``reload``.
 
-    Unchanged input is not ingested or cleaned again, and a run that is repeated with its ``run_time``
-    also skips the load and the build if it had finished them. ``force`` redoes everything.
+    Unchanged files are not ingested or cleaned again, and a run that is repeated with its ``run_time``
+    also skips the load and the build if it had finished them. ``force`` redoes every stage, but does
+    not append a file twice.
     """
 
     warehouse: Warehouse
     run_time: datetime
     deliveries: Deliveries | None = None
-    raw_input: RawInput | None = None
+    raw_input: RawLines | RawFiles | None = None
     trusted_input: DataFrame | None = None
     allow_empty: bool = False
     force: bool = False
     append: bool = False
     limit: int | None = None
     mirror: DatabaseStaging | None = None
+    reload: Sequence[str] = ()
+    date_forms: Sequence[DateForm] = DEFAULT_DATE_FORMS
+    loaded_files: int = field(default=0, init=False)
+    loaded_lines: int = field(default=0, init=False)
     outcomes: dict[str, str] = field(default_factory=dict, init=False)
     report: Report | None = field(default=None, init=False)
 
@@ -97,7 +113,8 @@ class Run:
 
     def trusted(self) -> str:
         layer = self.warehouse.trusted
-        if not layer.build(self.raw_input or self.warehouse.raw.as_input(), self.run_time, self.force):
+        raw = self.raw_input or self.warehouse.raw.as_input()
+        if not layer.build(raw, self.run_time, self.force, self.date_forms):
             return "skipped, the input is unchanged"
         return "{row_count_valid} lines kept, {row_count_rejected} rejected".format(**layer.manifest())
 
@@ -106,16 +123,22 @@ class Run:
         run_key = self._key(trusted.store) if self.trusted_input is None else None
         if not self.force and staging.store.current().was_made_by(run_key):
             return "skipped, this run has loaded these lines already"
-        lines = trusted.lines() if self.trusted_input is None else self.trusted_input
-        if self.mirror:
-            self.mirror.load(lines, self.run_time, self.append, self.limit)
-        loaded = staging.load(lines, self.run_time, self.append, self.limit, run_key)
+        batch = self.run_time, self.append, self.limit
+        if self.trusted_input is None:
+            self.loaded_files, loaded = staging.load_files(trusted, *batch, self.reload, run_key, self._copy_to_mirror)
+        else:
+            self._copy_to_mirror(self.trusted_input)
+            loaded = staging.load(self.trusted_input, *batch)
+        if loaded is None:
+            return "skipped, staging holds every file already"
+        self.loaded_lines = loaded.batch_rows
         return f"{loaded.batch_rows} lines in batch {loaded.batch_id}, {loaded.table_rows} in staging"
 
     def analytics(self) -> str:
         staging, layer = self.warehouse.staging, self.warehouse.analytics
         run_key = self._key(staging.store)
         if not self.force and layer.store.current().was_made_by(run_key):
+            layer.publish_names()
             return "skipped, this run has built the tables already"
         statistics = layer.refresh(staging.lines(), self.run_time, run_key).facts["statistics"]
         return ", ".join(f"{columns[0]['row_count']} rows in {table}" for table, columns in statistics.items())
@@ -130,7 +153,29 @@ class Run:
         self.report.save(self.warehouse.spark, self.warehouse.report_path)
         return ", ".join([self.report.status, *(f"{name} failed" for name in self.report.failed())])
 
+    def summary(self) -> DataFrame:
+        """One row on a run that went through the quality stage: what it loaded, and what the tables now hold."""
+        warehouse = self.warehouse
+        sizes = {row.table_name: row for row in warehouse.analytics.sizes().collect()}
+        counts = {
+            "loaded_files": self.loaded_files,
+            "skipped_files": warehouse.trusted.by_file()[0].count() - self.loaded_files,
+            "appended_lines": self.loaded_lines,
+            "staging_rows": warehouse.staging.lines().count(),
+            "fact_rows": sizes[FACT].row_count,
+            "product_rows": sizes[PRODUCTS].row_count,
+            "customer_rows": sizes[CUSTOMERS].row_count,
+        }
+        schema = ", ".join([*(f"{name} bigint" for name in counts), "net_revenue decimal(18,2), run_status string"])
+        row = (*counts.values(), str(sizes[FACT].net_revenue), self.report.status)
+        return small_table(warehouse.spark, [row], schema)
+
+    def _copy_to_mirror(self, lines: DataFrame) -> None:
+        if self.mirror:
+            self.mirror.load(lines, self.run_time, self.append, self.limit)
+
     def _key(self, source: Store) -> str:
         """What tells this run's work on the current content of ``source`` from any other."""
         version = source.manifest_path(source.current().version)
-        return f"{batch_id_at(self.run_time)} from {version}, append={self.append}, limit={self.limit}"
+        options = f"append={self.append}, limit={self.limit}, reload={sorted(self.reload)}"
+        return f"{batch_id_at(self.run_time)} from {version}, {options}"

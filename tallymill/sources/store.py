@@ -29,7 +29,7 @@ from tallymill.sources.files import Files
 
 log = logging.getLogger(__name__)
 
-# An upserted table is rewritten as one folder once a reader would have to merge this many.
+# The newer folders of an upserted table are rewritten as one once a reader would have to merge this many.
 MAX_CHANGE_FOLDERS = 16
 
 
@@ -121,24 +121,34 @@ class Snapshot:
         """The size of all tables' files as they are found now, which shows whether any went missing."""
         return sum(self.store.files.size(folder) for table in self.tables.values() for folder in table.folders)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, where: str | None = None) -> DataFrame:
+        """A table's rows, or those in the partitions that ``where`` names.
+
+        Partition columns that begin with an underscore serve only such conditions, and are not returned.
+        """
         if name not in self.tables:
             raise MissingInput(f"There is no table '{name}' in {self.store.root}")
         table = self.tables[name]
+        rows = self._newest(name, table, where).drop(*(column for column in table.partition_by if column[0] == "_"))
+        return rows.where("NOT _deleted").drop("_version", "_deleted") if table.key else rows
+
+    def _newest(self, name: str, table: Table, where: str | None = None) -> DataFrame:
+        """The rows as stored, but of each key only the last change."""
         reader = self.store.spark.read.format(table.format).schema(table.schema)
         if table.format == "json":
             # JSON tables hold manifests, and one that cannot be read counts as absent.
             reader = reader.options(ignoreCorruptFiles=True, mode="DROPMALFORMED")
         if table.partition_by:
             reader = reader.option("basePath", f"{self.store.root}/{name}")
-            return reader.load(list(table.folders)).select(*self._empty(table.schema).columns)
-        rows = reader.load(list(table.folders)) if table.folders else self._empty(table.schema)
-        if not table.key:
-            return rows
-        if len(table.folders) > 1:
+            rows = reader.load(list(table.folders)).select(*self._empty(table.schema).columns)
+        else:
+            rows = reader.load(list(table.folders)) if table.folders else self._empty(table.schema)
+        if where:
+            rows = rows.where(where)
+        if table.key and len(table.folders) > 1:
             newest = f"max(_version) OVER (PARTITION BY {', '.join(table.key)}) AS _newest"
-            rows = rows.selectExpr("*", newest).where("_version = _newest")
-        return rows.where("NOT _deleted").drop("_version", "_newest", "_deleted")
+            rows = rows.selectExpr("*", newest).where("_version = _newest").drop("_newest")
+        return rows
 
     def _empty(self, schema: str) -> DataFrame:
         return small_table(self.store.spark, [], schema)
@@ -147,6 +157,11 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version while it is being written. Only its writer can read it before ``commit``."""
 
+    def clear(self) -> None:
+        """Start from no tables and no facts."""
+        self.tables.clear()
+        self.facts.clear()
+
     def declare(self, name: str, schema: str) -> None:
         """Create an empty table unless it exists."""
         self.tables.setdefault(name, Table(" ".join(schema.split())))
@@ -202,20 +217,16 @@ class Draft(Snapshot):
             self.tables.pop(name, None)
         self.append_split(rows, destination, tables)
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], deleted: str = "false", format: str = "parquet"
-    ) -> None:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], deleted: str = "false", **layout: Any) -> None:
         """Let ``rows``, one per key, stand in for stored rows of their key. Only they are written.
 
-        Rows for which the SQL condition ``deleted`` holds remove their key instead.
+        Rows for which the SQL condition ``deleted`` holds remove their key instead. ``layout`` is as for
+        ``append``; a key must always fall into the same partition.
         """
-        changes = rows.selectExpr("*", f"{self.version}L AS _version", f"{deleted} AS _deleted")
-        self.append(name, changes, format)
+        self.append(name, rows.selectExpr("*", f"{self.version}L AS _version", f"{deleted} AS _deleted"), **layout)
         self.tables[name] = dataclasses.replace(self.tables[name], key=list(key))
         if len(self.tables[name].folders) >= MAX_CHANGE_FOLDERS:
-            merged = self.read(name)
-            del self.tables[name]
-            self.upsert(name, merged, key, format=format)
+            self._compact(name, layout)
 
     def last_written(self, name: str) -> DataFrame:
         """The rows that the latest append added to a table."""
@@ -230,6 +241,16 @@ class Draft(Snapshot):
         self.store.files.create(self.store.manifest_path(self.version), json.dumps(manifest, indent=2))
         return Snapshot(self.store, self.version, self.tables, self.facts)
 
+    def _compact(self, name: str, layout: Mapping[str, Any]) -> None:
+        """Merge the newer folders. One that outweighs all after it is left alone, so the cost follows the changes."""
+        table = self.tables[name]
+        sizes = list(map(self.store.files.size, table.folders))
+        kept = next((at for at in range(len(sizes) - 2) if sizes[at] <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        merged = self._newest(name, dataclasses.replace(table, folders=table.folders[kept:]))
+        self.tables[name] = dataclasses.replace(table, folders=table.folders[:kept])
+        self.append(name, merged if kept else merged.where("NOT _deleted"), **layout)
+        self.tables[name] = dataclasses.replace(self.tables[name], key=table.key)
+
     def _new_folder(self, name: str) -> str:
         return f"{self.store.root}/{name}/write=v{self.version}-{uuid.uuid4().hex[:12]}"
 

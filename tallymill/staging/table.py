@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tallymill.clock import batch_id_at
-from tallymill.operators.frames import observed
+from tallymill.functions.literals import literals
+from tallymill.operators.frames import measure, observed
+from tallymill.operators.joins import attach
 from tallymill.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 from tallymill.sources.store import Draft, Store
 from tallymill.staging import reloads
-from tallymill.staging.batches import LoadReport, require_trusted, stamped_batch
+from tallymill.staging.batches import LoadReport, first_left_out, require_trusted, stamped_batch
+from tallymill.trusted.layer import CONTENT, TrustedLayer
 
 log = logging.getLogger(__name__)
 
 STAGING = "staging"
 REMOVED = "removed"
+LOADED_FILES = "loaded_files"
 
 
 class StagingTable:
@@ -46,6 +51,45 @@ class StagingTable:
         log.info("Loaded %s", report)
         return report
 
+    def load_files(
+        self,
+        layer: TrustedLayer,
+        run_time: datetime,
+        append: bool = False,
+        limit: int | None = None,
+        again: Sequence[str] = (),
+        run_key: str | None = None,
+        before_commit: Callable[[DataFrame], object] | None = None,
+    ) -> tuple[int, LoadReport | None]:
+        """Like ``load``, but keep a record, committed with the batch, of the files that the table holds.
+
+        With ``append``, a file whose bytes equal those last loaded from its path is left out, unless its
+        ``source_path`` is among ``again``; of a file that a ``limit`` cut short, the rest is loaded. Returns
+        how many files were due, and no report if none was. ``before_commit`` gets their lines.
+        """
+        draft = self.store.draft()
+        files, lines = layer.by_file()
+        goes_on = append and LOADED_FILES in draft.tables
+        if goes_on:
+            held = draft.read(LOADED_FILES).where(f"source_path NOT IN ({literals(again or [''])})")
+            files = files.join(held, CONTENT, "left").where("is_whole IS NOT TRUE").drop("is_whole")
+        files, due = observed(files, "min(lines_before) AS start")
+        files = measure(files)
+        if goes_on:
+            if not files.count:
+                return 0, None
+            # The bound reaches the scan, so the lines of files that were loaded long ago are not read.
+            lines = attach(lines.where(f"lines_before >= {due.get['start']}"), files, ["lines_before"], "line_seq")
+            lines = lines.where("records_loaded IS NULL OR line_seq > lines_before + records_loaded")
+
+        report = write_batch(draft, lines, run_time, append, limit)
+        draft.upsert(LOADED_FILES, _progress(files.rows, first_left_out(lines, limit)), ["source_path"])
+        if before_commit:
+            before_commit(lines)
+        draft.commit(run_key)
+        log.info("Loaded %s", report)
+        return files.count, report
+
     def merge(self, trusted: DataFrame, run_time: datetime) -> DataFrame:
         """Append only the lines that the table lacks, so that an overlapping delivery adds nothing twice.
 
@@ -90,7 +134,8 @@ def write_batch(
     """Write a load into ``draft``. No reader sees it until the draft is committed."""
     require_trusted(trusted, limit)
     if not append:
-        draft.tables.pop(STAGING, None)
+        for name in (STAGING, LOADED_FILES):
+            draft.tables.pop(name, None)
     batch = stamped_batch(trusted, run_time, _extent(draft)[1], limit)
     return _append(draft, batch.rows.select(*columns), batch.count, run_time)
 
@@ -105,6 +150,17 @@ def _append(draft: Draft, rows: DataFrame, count: int, run_time: datetime) -> Lo
     return report
 
 
+def _progress(files: DataFrame, left_out: Row | None) -> DataFrame:
+    """How much of each file the table holds after a load that stopped before the line ``left_out``, if any."""
+    if left_out is None:
+        return files.selectExpr(*CONTENT, "true AS is_whole", "bigint(NULL) AS records_loaded")
+    return files.where(f"lines_before <= {left_out.lines_before}").selectExpr(
+        *CONTENT,
+        f"lines_before < {left_out.lines_before} AS is_whole",
+        f"if(is_whole, NULL, {left_out.line_seq}L - 1 - lines_before) AS records_loaded",
+    )
+
+
 def _extent(draft: Draft) -> tuple[int, int]:
     """The table's row count and highest id. They are kept in the manifest, so only adopted data is scanned."""
     if STAGING not in draft.tables:

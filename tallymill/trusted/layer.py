@@ -1,4 +1,4 @@
-"""The trusted layer: valid lines, rejected lines and the lineage manifest that ties them to their input."""
+"""The trusted layer: valid lines, rejected lines and the lineage manifests that tie them to their input."""
 
 from __future__ import annotations
 
@@ -12,15 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.clock import in_utc
 from tallymill.functions.dates import DEFAULT_DATE_FORMS, DateForm
 from tallymill.functions.hashing import BAG_DIGEST, row_hash
-from tallymill.operators.frames import observed
+from tallymill.functions.literals import literal
+from tallymill.ingest import records
+from tallymill.operators.frames import Measured, aggregate, measure, observed, small_table, union_all
+from tallymill.operators.joins import attach
+from tallymill.operators.ordering import running, total
 from tallymill.schemas import LINE_COLUMNS, RAW_FIELDS, require_columns
-from tallymill.sources.store import Store
+from tallymill.sources.store import Draft, Snapshot, Store
 from tallymill.trusted.cleaning import REASONS, clean_lines, with_reasons
 from tallymill.trusted.lineage import LINE_COUNTS, TRANSFORMATIONS
 
 TRUSTED = "trusted"
 REJECTED = "rejected"
 OVERLONG = "overlong_records"
+MANIFESTS = "manifests"
 
 # Where a line with its reasons goes, and the columns of each output.
 DESTINATION = f"if(_invalid_reasons IS NULL, '{TRUSTED}', '{REJECTED}')"
@@ -29,28 +34,39 @@ OUTPUTS = {
     REJECTED: ("line_seq", *LINE_COLUMNS, "_invalid_reasons"),
 }
 
+# What tells one delivered file's content from any other.
+CONTENT = ["source_path", "raw_sha256"]
+
+# Record n of a file is line ``lines_before + n``, so that column also says which file a stored line is from.
+_FILE_OUTPUTS = {
+    **{name: (*columns, "lines_before") for name, columns in OUTPUTS.items()},
+    OVERLONG: ("file_id", "source_path", "record_no", "record", "field_count", "header_count", "lines_before"),
+}
+_COUNTS = ("row_count_read", "row_count_valid", "row_count_rejected", *(f"bad_{name}" for name in REASONS))
 _INPUT_COLUMNS = ("line_seq", *RAW_FIELDS)
 _INPUT_DIGEST = f"{BAG_DIGEST} AS digest"
 
 
 @dataclass(frozen=True)
-class RawInput:
-    """Raw lines and what is known about them without reading them.
+class RawLines:
+    """Raw lines that were landed as one table. They are cleaned as a whole, and known by a digest of their rows."""
+
+    lines: DataFrame
+    location: str
+
+
+@dataclass(frozen=True)
+class RawFiles:
+    """Accepted CSV files, which are cleaned one by one as they are new or changed.
 
-    ``read`` gives the lines and, if they come from CSV files, the over-long records left out of them.
-    Without a ``digest``, one is computed from the lines.
+    ``files`` has ``file_id``, ``source_path`` (each once), ``raw_path``, ``raw_sha256`` and ``row_count``.
+    ``parts_of`` joins some of its rows to their parts, which are as in ``Deliveries``.
     """
 
+    files: DataFrame
+    parts_of: Callable[[Measured], DataFrame]
     location: str
-    read: Callable[[], tuple[DataFrame, DataFrame | None]]
-    digest: str | None = None
     manifest_path: str | None = None
-    row_count: int | None = None
-
-    @classmethod
-    def of(cls, lines: DataFrame, location: str) -> RawInput:
-        """Lines that were landed as a table."""
-        return cls(location, lambda: (lines, None))
 
 
 class TrustedLayer:
@@ -59,66 +75,153 @@ class TrustedLayer:
 
     def build(
         self,
-        raw: RawInput,
+        raw: RawLines | RawFiles,
         run_time: datetime,
         force: bool = False,
         date_forms: Sequence[DateForm] = DEFAULT_DATE_FORMS,
     ) -> bool:
-        """Replace both outputs and their manifest; returns false if they were up to date already.
+        """Make the outputs and manifests those of ``raw``; returns false if they were so already.
 
-        One pass over the lines cleans them, writes both outputs and gathers every count.
+        One pass over what has changed cleans it and writes all outputs. Everything is cleaned again if an
+        output is damaged, the ``date_forms`` differ or ``force`` is set.
         """
         rules = sha256(repr(tuple(date_forms)).encode()).hexdigest()
         draft = self.store.draft()
         is_intact = draft.facts.get("output_bytes") == draft.size_bytes()
-        if not force and is_intact and draft.facts.get("date_forms_sha256") == rules:
-            digest = raw.digest or _hashed(raw.read()[0]).selectExpr(_INPUT_DIGEST).first().digest
-            if draft.facts.get("raw_sha256") == digest:
-                return False
-
-        lines, overlong = raw.read()
-        require_columns(lines, _INPUT_COLUMNS, "the raw lines")
-        if raw.digest is None:
-            lines, content = observed(_hashed(lines), _INPUT_DIGEST)
-        cleaned, counts = observed(clean_lines(lines.select(*_INPUT_COLUMNS), date_forms), *LINE_COUNTS)
-        draft.tables.clear()
-        draft.append_split(with_reasons(cleaned), DESTINATION, OUTPUTS)
-        if overlong is not None:
-            draft.append(OVERLONG, overlong)
-
-        draft.commit(
-            dataset="invoice_lines",
-            stage="trusted",
-            generated_at_utc=in_utc(run_time).isoformat(),
-            raw_path=raw.location,
-            raw_sha256=raw.digest or content.get["digest"],
-            raw_metadata_path=raw.manifest_path,
-            raw_metadata_source_sha256=raw.digest,
-            raw_metadata_row_count=raw.row_count,
-            output_parquet=draft.tables[TRUSTED].folders[0],
-            rejected_parquet=draft.tables[REJECTED].folders[0],
-            output_bytes=draft.size_bytes(),
-            **_line_counts(counts.get),
-            valid_columns=LINE_COLUMNS,
-            transformations=TRANSFORMATIONS,
-            date_forms_sha256=rules,
-        )
-        return True
+        if force or not is_intact or draft.facts.get("date_forms_sha256") != rules:
+            draft.clear()
+        generated_at = in_utc(run_time).isoformat()
+        if isinstance(raw, RawLines):
+            changed = _clean_table(draft, raw, date_forms)
+        else:
+            changed = _clean_files(draft, raw, date_forms, generated_at)
+        if changed:
+            draft.commit(
+                dataset="invoice_lines",
+                stage="trusted",
+                generated_at_utc=generated_at,
+                raw_path=raw.location,
+                output_parquet=draft.tables[TRUSTED].folders[-1],
+                rejected_parquet=draft.tables[REJECTED].folders[-1],
+                output_bytes=draft.size_bytes(),
+                valid_columns=LINE_COLUMNS,
+                transformations=TRANSFORMATIONS,
+                date_forms_sha256=rules,
+            )
+        return changed
 
     def lines(self) -> DataFrame:
-        return self.store.read(TRUSTED)
+        return _current(self.store.current(), TRUSTED).drop("lines_before")
 
     def rejected(self) -> DataFrame:
-        return self.store.read(REJECTED)
+        return _current(self.store.current(), REJECTED).drop("lines_before")
+
+    def overlong(self) -> DataFrame:
+        """Records with more fields than their header, whole. The manifests count them as rejected."""
+        return _current(self.store.current(), OVERLONG).drop("lines_before")
 
     def manifest(self) -> dict:
-        """The lineage of the current outputs."""
+        """The lineage of the current outputs as a whole. Its two output paths are those of the last build."""
         return self.store.current().facts
 
+    def by_file(self) -> tuple[DataFrame, DataFrame]:
+        """The current files (``CONTENT``, ``lines_before``), and their valid lines, with that last column too.
 
-def _hashed(lines: DataFrame) -> DataFrame:
-    require_columns(lines, _INPUT_COLUMNS, "the raw lines")
-    return lines.selectExpr(*_INPUT_COLUMNS, *row_hash(_INPUT_COLUMNS))
+        A table of raw lines counts as one file.
+        """
+        snapshot = self.store.current()
+        lines = _current(snapshot, TRUSTED)
+        if MANIFESTS in snapshot.tables:
+            return snapshot.read(MANIFESTS).select(*CONTENT, "lines_before"), lines
+        whole = [(snapshot.facts["raw_path"], snapshot.facts["raw_sha256"], 0)]
+        schema = "source_path string, raw_sha256 string, lines_before bigint"
+        return small_table(self.store.spark, whole, schema), lines.selectExpr("*", "0L AS lines_before")
+
+
+def _current(snapshot: Snapshot, name: str) -> DataFrame:
+    """An output without the rows of replaced and withdrawn files, if there are any."""
+    rows = snapshot.read(name)
+    if snapshot.facts.get("lines_numbered", 0) <= snapshot.facts.get("row_count_read", 0):
+        return rows
+    current = snapshot.read(MANIFESTS).select("lines_before")
+    return attach(rows, current, ["lines_before"], "record_no" if name == OVERLONG else "line_seq", "left_semi")
+
+
+def _clean_table(draft: Draft, raw: RawLines, date_forms: Sequence[DateForm]) -> bool:
+    require_columns(raw.lines, _INPUT_COLUMNS, "the raw lines")
+    hashed = raw.lines.selectExpr(*_INPUT_COLUMNS, *row_hash(_INPUT_COLUMNS))
+    if "raw_sha256" in draft.facts and draft.facts["raw_sha256"] == hashed.selectExpr(_INPUT_DIGEST).first().digest:
+        return False
+    lines, content = observed(hashed, _INPUT_DIGEST)
+    cleaned, counts = observed(clean_lines(lines.select(*_INPUT_COLUMNS), date_forms), *LINE_COUNTS)
+    draft.clear()
+    draft.append_split(with_reasons(cleaned), DESTINATION, OUTPUTS)
+    draft.facts.update(_line_counts(counts.get), raw_sha256=content.get["digest"])
+    return True
+
+
+def _clean_files(draft: Draft, raw: RawFiles, date_forms: Sequence[DateForm], generated_at: str) -> bool:
+    """Add the lines of new and changed files. Those of replaced and withdrawn ones stay, unlisted."""
+    changed, withdrawn = raw.files, None
+    if MANIFESTS in draft.tables:
+        built = draft.read(MANIFESTS)
+        changed = raw.files.join(built, CONTENT, "left_anti")
+        withdrawn = built.join(raw.files, "source_path", "left_anti").select("source_path")
+        if withdrawn.union(changed.select("source_path")).isEmpty():
+            return False
+    else:
+        draft.clear()
+
+    numbered = draft.facts.get("lines_numbered", 0)
+    changed = running(changed, ["file_id", "source_path"], through=total("row_count"))
+    changed = measure(changed.selectExpr("* EXCEPT (through)", f"{numbered}L + through - row_count AS lines_before"))
+    lines = records.split_records(raw.parts_of(changed), "file_id", "source_path", "lines_before").selectExpr(
+        "* EXCEPT (record)",
+        "lines_before + record_no AS line_seq",
+        f"if({records.IS_OVERLONG}, record, NULL) AS record",
+    )
+    destination = f"if(record IS NULL, {DESTINATION}, '{OVERLONG}')"
+    draft.append_split(with_reasons(clean_lines(lines, date_forms)), destination, _FILE_OUTPUTS)
+
+    manifests = _file_manifests(draft, changed.rows, generated_at)
+    if withdrawn is not None:
+        manifests = manifests.unionByName(withdrawn, allowMissingColumns=True)
+    draft.upsert(MANIFESTS, manifests, ["source_path"], deleted="raw_sha256 IS NULL", format="json")
+    totals = (
+        draft.read(MANIFESTS)
+        .selectExpr("*", *row_hash(CONTENT))
+        .selectExpr(
+            f"if(count(*) = 1, min(raw_sha256), {BAG_DIGEST}) AS digest",
+            f"greatest(max(lines_before + row_count_read), {numbered}L) AS numbered",
+            *(f"coalesce(sum({name}), 0) AS {name}" for name in _COUNTS),
+        )
+        .first()
+    )
+    draft.facts.update(_line_counts(totals.asDict()), lines_numbered=totals.numbered, files_cleaned=changed.count)
+    draft.facts.update(raw_sha256=totals.digest, raw_metadata_path=raw.manifest_path)
+    return True
+
+
+def _file_manifests(draft: Draft, files: DataFrame, generated_at: str) -> DataFrame:
+    """A manifest for each of the files just cleaned. Only their rejects are read for it."""
+    rejects = [
+        draft.last_written(REJECTED).select("lines_before", "_invalid_reasons"),
+        draft.last_written(OVERLONG).selectExpr("lines_before", "'' AS _invalid_reasons"),
+    ]
+    faults = {f"bad_{name}": f"array_contains(split(_invalid_reasons, ';'), '{why}')" for name, why in REASONS.items()}
+    faults = {"row_count_rejected": "true", **faults}
+    measures = (f"count_if({test}) AS {name}" for name, test in faults.items())
+    counts = aggregate(union_all(rejects), ["lines_before"], *measures)
+    return files.join(counts, "lines_before", "left").selectExpr(
+        "'trusted' AS stage",
+        f"{literal(generated_at)} AS generated_at_utc",
+        *CONTENT,
+        "raw_path",
+        "lines_before",
+        "row_count AS row_count_read",
+        "row_count - coalesce(row_count_rejected, 0) AS row_count_valid",
+        *(f"coalesce({name}, 0) AS {name}" for name in faults),
+    )
 
 
 def _line_counts(counts: Mapping[str, int]) -> dict:

@@ -11,13 +11,13 @@ from tallymill.sources.store import Store
 from tallymill.sources.tables import read_raw_lines, read_table, table_path
 from tallymill.trusted import audits, lineage, repair
 from tallymill.trusted.cleaning import choose_dates, clean_lines, rejected_lines
-from tallymill.trusted.layer import OUTPUTS, REJECTED, RawInput, TrustedLayer
+from tallymill.trusted.layer import OUTPUTS, REJECTED, RawLines, TrustedLayer
 
 
 def build_trusted_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a new trusted layer, with its rejects and lineage, and give its valid lines."""
     layer = TrustedLayer(spark, new_workspace(spark, "trusted"))
-    layer.build(RawInput.of(read_raw_lines(spark, data_dir), table_path(data_dir, "raw_lines")), REPORTING_TIME)
+    layer.build(RawLines(read_raw_lines(spark, data_dir), table_path(data_dir, "raw_lines")), REPORTING_TIME)
     return layer.lines()
 
 

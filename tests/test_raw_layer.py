@@ -1,11 +1,13 @@
+import hashlib
 import json
 from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
-from tallymill.ingest import manifests
+from tallymill.ingest import manifests, records
 from tallymill.ingest.raw_layer import RawLayer
+from tallymill.operators.frames import measure
 from tallymill.sources.deliveries import Deliveries
 from tallymill.sources.store import MissingInput
 from tests.plain_csv import BOM, EXAMPLE, HEADER, PlainFile, random_content
@@ -46,9 +48,20 @@ def test_the_newest_accepted_file_of_each_path_lands_byte_for_byte(spark, layer,
     assert (manifest["stage"], manifest["row_count"], manifest["columns"]) == ("raw", 11, HEADER.split(","))
     assert manifest["ingested_at_utc"] == "2025-03-01T00:00:00+00:00"
 
-    lines, _ = layer.as_input().read()
+    raw = layer.as_input()
+    lines = records.usable(records.split_records(raw.parts_of(measure(raw.files)), "file_id"))
     in_order = [*PlainFile(2, "in/y", untidy).lines(), *PlainFile(5, "x", latin).lines()]
-    assert [row[2:] for row in rows_of(lines)] == [line[1:] for line in in_order]
+    assert [row[1:] for row in rows_of(lines)] == in_order
+
+
+def test_a_file_of_many_parts_is_replaced_whenever_any_byte_changes(spark, layer, tmp_path_factory):
+    path, plain = tmp_path_factory.mktemp("inbox") / "export", EXAMPLE.encode()
+    variants = [plain, plain, BOM + plain, plain.replace(b"\n", b"\r\n"), plain.replace(b"\n", b"\r"), plain.rstrip()]
+    for content, action in zip(variants, ["new", "skipped", *["replaced"] * 4]):
+        path.write_bytes(content)
+        turn = layer.ingest_in_turn(Deliveries.from_folder(spark, str(path), part_bytes=100), RUN_TIME).first()
+        assert (turn.action, turn.stored_sha256) == (action, hashlib.sha256(content).hexdigest())
+        assert copies(layer) == {f"file:{path}": content}
 
 
 def test_unchanged_files_rewrite_nothing_unless_forced(spark, layer, tmp_path):
@@ -88,14 +101,14 @@ def test_a_lost_copy_or_corrupt_manifest_is_landed_again(spark, layer, tmp_path,
     with pytest.raises(MissingInput):
         layer.as_input()
     layer.ingest(delivered(spark, (2, "x", A)), RUN_TIME)
-    assert layer.as_input().row_count == 1
+    assert layer.as_input().files.first().row_count == 1
     assert copies(layer) == {"x": A} and layer.manifests().first().file_id == 2
 
 
 def test_a_file_that_changes_while_it_lands_publishes_nothing(spark, layer):
     checked, landed = delivered(spark, (1, "x", A)), delivered(spark, (1, "x", A + B))
     with pytest.raises(RuntimeError, match="changed"):
-        layer.ingest(Deliveries(checked.files, landed.parts), RUN_TIME)
+        layer.ingest(Deliveries(checked.files, landed.sources, landed.cut), RUN_TIME)
     assert layer.store.current().version == 0
 
 

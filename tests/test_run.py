@@ -1,5 +1,6 @@
 """All five stages, through the command line."""
 
+import hashlib
 import json
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -12,9 +13,8 @@ from tallymill.plans import queries
 from tallymill.plans.warehouse import Run, Warehouse, stages_between
 from tallymill.quality.sql import FAULT_COUNTS
 from tallymill.schemas import RAW_SCHEMA
-from tallymill.sources.store import MissingInput
+from tallymill.sources.store import Draft, MissingInput
 from tallymill.sql import AS_MONEY
-from tallymill.trusted.layer import OVERLONG
 from tallymill.trusted.sql import CLEANED
 from tests.plain_csv import EXAMPLE, HEADER, stored_files
 from tests.support import RUN_TIME, rows_of, run_sql, settings, table
@@ -50,7 +50,7 @@ def test_the_worked_example_from_csv_to_report(run, warehouse):
     assert report["status"] == "WARN"
     assert [check["observed_value"] for check in report["checks"]] == [7, 7, 0, 0, 0, 0, 0, 4, 0, 0, 0, 0, 1, 1, 1, 3]
     assert [row[0] for row in rows_of(warehouse.trusted.rejected())] == [8, 9, 10, 11]
-    assert "one, too many" in warehouse.trusted.store.read(OVERLONG).first().record
+    assert "one, too many" in warehouse.trusted.overlong().first().record
 
     products = warehouse.analytics.store.read(PRODUCTS).drop("first_invoice_date", "last_invoice_date")
     assert [row[:-1] for row in rows_of(products)] == [
@@ -66,9 +66,9 @@ def test_the_worked_example_from_csv_to_report(run, warehouse):
     ]
 
 
-def test_a_later_run_goes_on_from_the_stored_layers(run, warehouse):
+def test_a_later_run_goes_on_from_the_stored_layers_and_loads_a_file_again_only_once(run, warehouse, tmp_path):
     assert run(EXAMPLE, "--last", "load") == 0
-    later = Run(warehouse, RUN_TIME + timedelta(hours=1), append=True)
+    later = Run(warehouse, RUN_TIME + timedelta(hours=1), append=True, reload=[f"file:{tmp_path}/sales.csv"])
     for skipped in (["trusted"], ["trusted", "load", "analytics"]):
         outcomes = later.execute("trusted", "analytics").outcomes
         assert [stage for stage, outcome in outcomes.items() if outcome.startswith("skipped")] == skipped
@@ -77,6 +77,71 @@ def test_a_later_run_goes_on_from_the_stored_layers(run, warehouse):
     assert (doubled.total_orders, doubled.total_order_lines, doubled.net_revenue) == (1, 4, Decimal("70.60"))
 
 
+def sales(*invoices: int) -> str:
+    return "\n".join([HEADER, *(f"{invoice},A,Mug,1,1/2/2024,2.5,7,France" for invoice in invoices)])
+
+
+@pytest.fixture
+def daily(spark, tmp_path, warehouse):
+    """Drops files into an inbox, runs the command up to the load, and gives staging's invoices in id order."""
+    (tmp_path / "inbox").mkdir()
+    days = iter(range(10, 30))
+
+    def command(*options: str, **files: str) -> list[int]:
+        for name, content in files.items():
+            (tmp_path / f"inbox/{name}.csv").write_text(content)
+        paths = ["--input", str(tmp_path / "inbox"), "--output", str(tmp_path / "out")]
+        assert main(["run", *paths, "--run-time", f"2025-03-{next(days)}", "--last", "load", *options]) == 0
+        ids, invoices = zip(*rows_of(warehouse.staging.lines().select("stg_id", "invoice_no")))
+        assert ids == tuple(range(1, len(ids) + 1))
+        return list(map(int, invoices))
+
+    with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        yield command
+
+
+def test_appending_cleans_and_loads_only_new_and_changed_files(daily, warehouse, tmp_path):
+    assert daily("--append", d1=sales(1, 2, 3)) == [1, 2, 3]
+    assert daily("--append", d2=sales(4, 5)) == [1, 2, 3, 4, 5]
+    manifest = warehouse.trusted.manifest()
+    assert (manifest["files_cleaned"], manifest["row_count_valid"]) == (1, 5)
+    assert warehouse.spark.read.parquet(manifest["output_parquet"]).count() == 2
+
+    assert daily("--append", d1=sales(6)) == [1, 2, 3, 4, 5, 6]
+    assert rows_of(warehouse.trusted.lines().select("invoice_no")) == [("4",), ("5",), ("6",)]
+    assert daily("--append", "--force") == [1, 2, 3, 4, 5, 6]
+    assert daily("--append", "--reload", str(tmp_path / "inbox/d2.csv")) == [1, 2, 3, 4, 5, 6, 4, 5]
+    assert daily() == [4, 5, 6]
+
+
+def test_what_a_limit_or_a_stop_left_out_is_appended_later_and_once(daily, monkeypatch):
+    assert daily("--limit", "3", d1=sales(1, 2), d2=sales(3, 4, 5), d3=sales(6)) == [1, 2, 3]
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(Draft, "commit", lambda *_: 1 / 0)
+        daily("--append")
+    assert daily("--append", "--limit", "1") == [1, 2, 3, 4]
+    assert daily("--append") == [1, 2, 3, 4, 5, 6]
+
+
+def test_the_rebuild_plan_of_a_warehouse_follows_its_files(daily, warehouse, tmp_path, capsys):
+    def plan() -> list[tuple]:
+        return [row[1:] for row in rows_of(warehouse.rebuild_plan().select("raw_path", "action", "counts_agree"))]
+
+    daily(a=sales(9) + "\ntoo few\n1,2,3,4,5,6,7,8,too many", b=sales(1))
+    assert plan() == [("skip", True), ("skip", True)]
+    daily("--last", "ingest", b=sales(2), c=sales(3))
+    assert plan() == [("skip", True), ("rebuild", None), ("build", None)]
+    assert main(["plan", "--output", str(tmp_path / "out")]) == 0 and "rebuild: 1" in capsys.readouterr().out
+
+
+def test_a_given_raw_file_is_cleaned_on_its_own_in_the_given_date_order(run, warehouse, tmp_path):
+    (tmp_path / "_till.txt").write_text(sales(1))
+    assert run("", "--raw", str(tmp_path / "_till.txt"), "--last", "trusted", "--date-order", "month-first") == 0
+    assert warehouse.trusted.lines().first().invoice_date == datetime(2024, 1, 2)
+    assert warehouse.trusted.manifest()["raw_sha256"] == hashlib.sha256(sales(1).encode()).hexdigest()
+    assert not (tmp_path / "out/raw").exists()
+
+
 def test_a_critical_failure_exits_with_1_after_saving_the_report(run, warehouse):
     assert run(f"{HEADER}\n1,A,Bead,100,1/2/2024,0.004,7,France\n") == 1
     failed = [check["name"] for check in report_of(warehouse)["checks"] if check["status"] == "fail"]

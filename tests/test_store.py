@@ -52,6 +52,15 @@ def test_upserts_replace_and_delete_keys_and_are_compacted(spark, store, monkeyp
         assert len(store.current().tables["t"].folders) < 3
 
 
+def test_small_changes_are_compacted_without_rewriting_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_CHANGE_FOLDERS", 3)
+    for keys in (range(50_000), range(1), range(1, 2), range(2, 3)):
+        draft = store.draft()
+        draft.upsert("t", spark.range(keys.start, keys.stop), ["id"], deleted=str(len(keys) == 1))
+        assert "=v1-" in draft.commit().tables["t"].folders[0]
+    assert store.read("t").selectExpr("min(id)", "count(*)").first() == (3, 49_997)
+
+
 def test_a_corrupt_manifest_is_an_error_unless_the_store_can_be_rebuilt(spark, store, tmp_path):
     store.draft().commit()
     (tmp_path / "store/_manifests/0000000001.json").write_text("[")

@@ -8,7 +8,7 @@ from tallymill.functions.dates import MONTH_FIRST
 from tallymill.schemas import RAW_FIELDS, MissingColumns
 from tallymill.trusted import audits, lineage, queries, repair
 from tallymill.trusted.cleaning import clean_lines
-from tallymill.trusted.layer import REJECTED, RawInput, TrustedLayer
+from tallymill.trusted.layer import REJECTED, RawLines, TrustedLayer
 from tests.support import RUN_TIME, raw_lines, rows_of, run_sql
 
 
@@ -17,8 +17,8 @@ def layer(spark, tmp_path):
     return TrustedLayer(spark, str(tmp_path))
 
 
-def source(spark, *lines: dict) -> RawInput:
-    return RawInput.of(raw_lines(spark, *lines), "landing")
+def source(spark, *lines: dict) -> RawLines:
+    return RawLines(raw_lines(spark, *lines), "landing")
 
 
 def test_the_manifest_accounts_for_every_line(spark, layer):
@@ -39,7 +39,7 @@ def test_both_outputs_are_replaced_even_by_nothing(spark, layer):
 def test_only_unchanged_input_with_intact_outputs_is_skipped(spark, layer, tmp_path):
     one, two = {"invoiceno": "1"}, {"invoiceno": "2"}
     assert layer.build(source(spark, one, two), RUN_TIME)
-    assert not layer.build(RawInput.of(raw_lines(spark, one, two).repartition(2), "elsewhere"), RUN_TIME)
+    assert not layer.build(RawLines(raw_lines(spark, one, two).repartition(2), "elsewhere"), RUN_TIME)
     assert layer.build(source(spark, one, two), RUN_TIME, force=True)
     assert layer.build(source(spark, two, one), RUN_TIME)
 
@@ -51,7 +51,7 @@ def test_only_unchanged_input_with_intact_outputs_is_skipped(spark, layer, tmp_p
 
 def test_missing_columns_fail_before_anything_is_written(spark, layer, tmp_path):
     with pytest.raises(MissingColumns, match="unitprice"):
-        layer.build(RawInput.of(raw_lines(spark, {}).drop("unitprice"), "landing"), RUN_TIME)
+        layer.build(RawLines(raw_lines(spark, {}).drop("unitprice"), "landing"), RUN_TIME)
     assert not list(tmp_path.iterdir())
 
 
