@@ -1,7 +1,8 @@
 """Links between cancellations and the purchases that they may reverse, made as either side arrives.
 
 A purchase can arrive any time after its cancellation, so a stream-to-stream join could never forget
-a line. The lines are kept in Parquet instead, where a micro-batch reads only the periods it touches.
+a line. The lines are kept in Parquet instead, one folder per period, and a micro-batch reads only
+the periods next to its own.
 """
 
 from __future__ import annotations
@@ -9,16 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallymill.functions.dates import period_number
-from tallymill.functions.literals import literals
 from tallymill.lines import fact_lines
-from tallymill.operators.frames import union_all
+from tallymill.operators.frames import materialize, union_all
 from tallymill.operators.joins import attach
 from tallymill.sources.store import Draft
+from tallymill.streaming.periods import BY_PERIOD, in_periods, with_period
 from tallymill.streaming.sink import StreamJob
 
 LINKS = "cancellation_links"
-_CANCELLED = "cancelled_lines"
-_BOUGHT = "bought_lines"
+_LINES = "linkable_lines"
 
 
 def cancellation_links(staging: DataFrame, within_hours: int = 720) -> StreamJob:
@@ -33,22 +33,23 @@ def cancellation_links(staging: DataFrame, within_hours: int = 720) -> StreamJob
     lines = lines.selectExpr(*kept, "is_cancellation", f"{period_number('invoice_date', reach)} AS period")
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        earlier = [draft.read(name) for name in (_CANCELLED, _BOUGHT) if name in draft.tables]
-        side = f"if(is_cancellation, '{_CANCELLED}', '{_BOUGHT}')"
-        draft.append_split(batch, side, dict.fromkeys((_CANCELLED, _BOUGHT), (*kept, "period")))
-        cancelled, bought = draft.last_written(_CANCELLED), draft.last_written(_BOUGHT)
-        if not earlier:
-            draft.append(LINKS, _pairs(cancelled, bought, reach))
-            return
-        touched = cancelled.union(bought).select("period").distinct().collect()
-        near = f"period IN ({literals({row.period + step for row in touched for step in (-1, 0, 1)} or [None])})"
-        old_cancelled, old_bought = (rows.where(near) for rows in earlier)
-        pairs = (_pairs(cancelled, bought.union(old_bought), reach), _pairs(old_cancelled, bought, reach))
+        new = materialize(batch)
+        cancelled, bought = _sides(new)
+        if _LINES in draft.tables:
+            old_cancelled, old_bought = _sides(draft.read(_LINES, in_periods(new, "period - 1", "period + 1")))
+            pairs = [_pairs(cancelled, bought.union(old_bought), reach), _pairs(old_cancelled, bought, reach)]
+        else:
+            pairs = [_pairs(cancelled, bought, reach)]
         draft.append(LINKS, union_all(pairs))
+        draft.append(_LINES, with_period(new, "period"), **BY_PERIOD)
 
     return StreamJob(lines, apply)
 
 
+def _sides(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return lines.where("is_cancellation"), lines.where("NOT is_cancellation")
+
+
 def _pairs(cancelled: DataFrame, bought: DataFrame, reach: str) -> DataFrame:
     """Periods are as long as the reach, so a cancellation meets purchases of two periods at most."""
     seeking = cancelled.selectExpr(

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallymill.functions.dates import period_number
-from tallymill.functions.literals import literals
 from tallymill.functions.money import NET_REVENUE, money_sum
 from tallymill.lines import fact_lines
 from tallymill.operators.frames import aggregate, materialize, measure
 from tallymill.operators.joins import attach
 from tallymill.sources.store import Draft
+from tallymill.streaming.periods import BY_PERIOD, in_periods, with_period
 from tallymill.streaming.sink import StreamJob
 
 SESSIONS = "sessions"
@@ -24,8 +24,9 @@ _ACTIVITY = "activity"
 _SESSION = ["customer_id", "session_start"]
 _SLOT = ["customer_id", "slot"]
 
-# Coarse enough to be listed in a filter, which lets the scan skip the files of other times.
-_PERIOD = "slot div 1000 AS period"
+# Both tables have a folder for each period of this many slots. A session lies in that of its start.
+_PERIOD_SLOTS = 1000
+_LONGEST = "longest_session_slots"
 
 
 def customer_sessions(staging: DataFrame, gap_minutes: int = 30) -> StreamJob:
@@ -34,16 +35,19 @@ def customer_sessions(staging: DataFrame, gap_minutes: int = 30) -> StreamJob:
     lines = fact_lines(staging).where("customer_id IS NOT NULL")
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        draft.append(_ACTIVITY, _activity(batch, gap))
-        new = draft.last_written(_ACTIVITY)
-        changes = _changes(new, draft, gap) if SESSIONS in draft.tables else _sessions(new, gap)
-        draft.upsert(SESSIONS, changes, _SESSION, deleted="session_end IS NULL")
+        new = materialize(_activity(batch, gap))
+        draft.append(_ACTIVITY, with_period(new, _period("slot")), **BY_PERIOD)
+        changes = _changes(new, draft, gap) if SESSIONS in draft.tables else materialize(_sessions(new, gap))
+        first, last = (period_number(end, gap) for end in ("session_start", "session_end"))
+        draft.upsert(SESSIONS, with_period(changes, _period(first)), _SESSION, "session_end IS NULL", **BY_PERIOD)
+        (longest,) = changes.selectExpr(f"coalesce(max({last} - {first}), 0)").first()
+        draft.facts[_LONGEST] = max(longest, draft.facts.get(_LONGEST, 0))
 
     return StreamJob(lines.select("customer_id", "invoice_no", "invoice_date", "line_total", "is_cancellation"), apply)
 
 
 def _activity(lines: DataFrame, gap: str) -> DataFrame:
-    slots = aggregate(
+    return aggregate(
         lines,
         ["customer_id", f"{period_number('invoice_date', gap)} AS slot", "invoice_no"],
         "min(invoice_date) AS first_at",
@@ -51,20 +55,23 @@ def _activity(lines: DataFrame, gap: str) -> DataFrame:
         "count(*) AS lines",
         f"{NET_REVENUE} AS net",
     )
-    return slots.selectExpr("*", _PERIOD)
+
+
+def _period(slot: str) -> str:
+    return f"({slot}) div {_PERIOD_SLOTS}"
 
 
 def _changes(new: DataFrame, draft: Draft, gap: str) -> DataFrame:
     """The sessions in and next to the slots of ``new``, redone, and the bare keys of those absorbed."""
     spanned = f"explode(sequence({period_number('session_start', gap)}, {period_number('session_end', gap)})) AS slot"
     customers = new.select("customer_id").distinct()
-    stored = attach(draft.read(SESSIONS), customers, ["customer_id"], "session_start", "left_semi")
+    in_reach = in_periods(new, _period(f"slot - 1 - {draft.facts[_LONGEST]}"), _period("slot + 1"))
+    stored = attach(draft.read(SESSIONS, in_reach), customers, ["customer_id"], "session_start", "left_semi")
     near = new.selectExpr("customer_id", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
     stale = materialize(stored.selectExpr("*", spanned).join(near, _SLOT, "left_semi").drop("slot").distinct())
 
     slots = measure(stale.selectExpr("customer_id", spanned).union(new.select(*_SLOT)).distinct())
-    periods = [row.period for row in slots.rows.selectExpr(_PERIOD).distinct().collect()]
-    activity = draft.read(_ACTIVITY).where(f"period IN ({literals(periods or [None])})")
+    activity = draft.read(_ACTIVITY, in_periods(slots.rows, _period("slot"), _period("slot")))
     fresh = materialize(_sessions(materialize(attach(activity, slots, _SLOT, "invoice_no", "left_semi")), gap))
     return fresh.unionByName(stale.select(*_SESSION).join(fresh, _SESSION, "left_anti"), allowMissingColumns=True)
 

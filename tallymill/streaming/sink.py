@@ -26,7 +26,7 @@ STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, and the change that ``apply`` makes to a store for each of its micro-batches."""
+    """A stream, and the change that ``apply`` makes to a store for each of its micro-batches, if any."""
 
     rows: DataFrame
     apply: Callable[[DataFrame, Draft], None]
@@ -60,5 +60,7 @@ class StreamJob:
             # Spark still has to see the rows, or it would not bring its own state up to date.
             batch.write.format("noop").mode("append").save()
             return
+        before = dict(draft.tables)
         self.apply(batch, draft)
-        draft.commit(micro_batch=number)
+        if draft.tables != before:
+            draft.commit(micro_batch=number)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import astuple
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.clock import in_utc
 from tallymill.ingest.raw_layer import land
@@ -14,7 +14,8 @@ from tallymill.ingest.validation import IS_ACCEPTED, with_status
 from tallymill.operators.frames import aggregate, materialize, measure, small_table, spread
 from tallymill.operators.joins import attach
 from tallymill.schemas import STAGING_COLUMNS
-from tallymill.sources.deliveries import Deliveries
+from tallymill.sources.deliveries import FILE, Deliveries
+from tallymill.sources.folders import list_files
 from tallymill.sources.store import Draft
 from tallymill.staging.table import write_batch
 from tallymill.streaming.sink import StreamJob
@@ -23,8 +24,10 @@ from tallymill.trusted.layer import DESTINATION, OUTPUTS
 
 PATHS = "paths"
 REFUSED = "refused"
+SEEN = "seen"
 BATCHES = "batches"
 
+_SEEN_SCHEMA = "source_path string, modified bigint, size_bytes bigint, file_id bigint"
 _BATCH_SCHEMA = "batch_id string, batch_rows bigint, table_rows bigint"
 
 Clock = Callable[[], datetime]
@@ -38,24 +41,32 @@ def ingest_files(contents: DataFrame, clock: Clock = _now) -> StreamJob:
     """Keep a raw layer current as deliveries arrive, in any order.
 
     Beside it, ``paths`` counts each path's deliveries and describes its newest accepted file, and
-    ``refused`` keeps every refused file with its reason.
+    ``refused`` keeps the parts of every refused file with its reason.
     """
+    return StreamJob(contents, lambda batch, draft: _ingest(Deliveries.from_contents(batch), draft, clock()))
 
-    def apply(batch: DataFrame, draft: Draft) -> None:
-        deliveries = Deliveries.from_contents(batch)
-        verdicts = materialize(with_status(deliveries.files))
-        paths = materialize(_path_totals(verdicts, draft))
-        draft.upsert(PATHS, paths, ["source_path"])
 
-        file = ["source_path", "file_id"]
-        current = verdicts.join(paths.selectExpr("source_path", "current_file_id AS file_id"), file, "left_semi")
-        land(draft, current, deliveries.parts, clock())
+def ingest_folder(spark: SparkSession, folder: str, clock: Clock = _now) -> StreamJob:
+    """``ingest_files`` for the files that appear or change under ``folder``, whatever their size.
+
+    Spark's file stream takes each path once and skips empty files. Here every trigger lists the folder
+    instead, and a delivery is a path whose modification time or length is not the one in ``seen``.
+    """
 
-        refused = measure(verdicts.where(f"NOT {IS_ACCEPTED}").selectExpr(*file, "status AS reason"))
-        if refused.count:
-            draft.append(REFUSED, attach(batch, refused, file, "file_id"))
+    def apply(tick: DataFrame, draft: Draft) -> None:
+        draft.declare(SEEN, _SEEN_SCHEMA)
+        seen = draft.read(SEEN).selectExpr("source_path", "struct(*) AS seen")
+        listed = list_files(spark, folder).withColumnRenamed("file_id", "modified").join(seen, "source_path", "left")
+        # What lies in the folder now is the newest delivery, even if it was copied there with an older time.
+        changed = listed.where("NOT (modified <=> seen.modified AND size_bytes <=> seen.size_bytes)").selectExpr(
+            "* EXCEPT (seen)", "greatest(modified, seen.file_id + 1) AS file_id"
+        )
+        changed = measure(changed)
+        if changed.count or PATHS not in draft.tables:
+            _ingest(Deliveries.from_listing(changed.rows), draft, clock())
+            draft.upsert(SEEN, changed.rows.drop("is_wanted"), ["source_path"])
 
-    return StreamJob(contents, apply)
+    return StreamJob(spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load(), apply)
 
 
 def clean_and_quarantine(raw: DataFrame) -> StreamJob:
@@ -82,6 +93,21 @@ def load_staging(trusted: DataFrame, clock: Clock = _now) -> StreamJob:
     return StreamJob(trusted, apply)
 
 
+def _ingest(deliveries: Deliveries, draft: Draft, run_time: datetime) -> None:
+    verdicts = materialize(with_status(deliveries.files))
+    paths = materialize(_path_totals(verdicts, draft))
+    draft.upsert(PATHS, paths, ["source_path"])
+    current = verdicts.join(paths.selectExpr("source_path", "current_file_id AS file_id"), FILE, "left_semi")
+    land(draft, current, deliveries, run_time)
+
+    refused = measure(verdicts.where(f"NOT {IS_ACCEPTED}").selectExpr(*FILE, "status AS reason"))
+    if refused.count:
+        parts = deliveries.parts_of(refused).select(*FILE, "first_record_no", "content")
+        unread = refused.rows.where("reason = 'not_csv'")
+        set_aside = attach(parts, refused, FILE, "first_record_no").unionByName(unread, allowMissingColumns=True)
+        draft.append(REFUSED, set_aside)
+
+
 def _path_totals(verdicts: DataFrame, draft: Draft) -> DataFrame:
     """The ``paths`` rows of the paths in ``verdicts``, with these deliveries counted in."""
     described = {"current_file_id": "file_id", "source_sha256": "source_sha256", "row_count": "row_count"}

@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is cut up, ordered, stopped and replayed."""
 
+import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -11,14 +12,13 @@ from pyspark.errors import StreamingQueryException
 from tallymill.clock import batch_id_at
 from tallymill.ingest.raw_layer import RawLayer
 from tallymill.schemas import DELIVERY_SCHEMA, RAW_SCHEMA, STAGING_SCHEMA, TRUSTED_SCHEMA
-from tallymill.sources.deliveries import stream_folder
 from tallymill.sources.store import Draft, MissingInput
 from tallymill.staging.table import STAGING
 from tallymill.streaming import links, sessions, sql, stages, totals
 from tallymill.trusted import sql as trusted_sql
 from tallymill.trusted.layer import REJECTED, TRUSTED
-from tests.plain_csv import EXAMPLE, stored_files
-from tests.support import RUN_TIME, assert_matches_sql, rows_of, staging_lines
+from tests.plain_csv import EXAMPLE, random_content, stored_files
+from tests.support import RUN_TIME, assert_matches_sql, plan_of, rows_of, staging_lines
 
 
 @pytest.fixture
@@ -108,10 +108,56 @@ def test_the_highest_accepted_file_is_current_whenever_it_arrives(spark, in_wave
     assert rows_of(refused) == [(f.file_id, f.status, f.content) for f in files if f.status != "accepted"]
 
 
-def test_files_dropped_into_a_folder_are_picked_up(spark, store, inbox):
+def test_a_watched_folder_loses_no_delivery_and_handles_none_twice(spark, store, inbox):
+    def paths() -> list[tuple]:
+        stored = stages.ingest_folder(spark, str(inbox)).catch_up(store).read(stages.PATHS)
+        return [row[1:] for row in rows_of(stored.select("source_path", "deliveries", "refused", "row_count"))]
+
     (inbox / "a.csv").write_text(EXAMPLE)
-    job = stages.ingest_files(stream_folder(spark, str(inbox)))
-    assert job.catch_up(store).read(stages.PATHS).first().row_count == 11
+    assert paths() == [(1, 0, 11)]
+    large = random_content(1, 40_000)
+    for name, content in {"a.csv": large, "b.csv": b"", "c.txt": b"note"}.items():
+        (inbox / name).write_bytes(content)
+    os.utime(inbox / "a.csv", (1000, 1000))
+    assert paths() == paths() == [(2, 0, 40_000), (1, 1, None), (1, 1, None)] and store.current().version == 2
+
+    parts = rows_of(RawLayer(spark, store.root).parts().select("first_record_no", "content"))
+    assert len(parts) > 1 and b"".join(content for _, content in parts) == large
+    assert rows_of(store.read(stages.REFUSED).select("reason", "content")) == [("no_header", b""), ("not_csv", None)]
+
+
+@pytest.mark.parametrize(
+    ("make_job", "name", "column", "expected"),
+    [
+        (links.cancellation_links, links.LINKS, "sale_stg_id", 2),
+        (sessions.customer_sessions, sessions.SESSIONS, "line_count", 2),
+    ],
+)
+def test_a_micro_batch_reads_no_distant_period(spark, store, inbox, tmp_path, make_job, name, column, expected):
+    job = make_job(spark.readStream.schema(STAGING_SCHEMA).parquet(str(inbox)))
+    staging_lines(spark, {"invoice_date": datetime(1970, 1, 1)}, {}).coalesce(1).write.parquet(str(inbox), "append")
+    job.catch_up(store)
+    oldest = min(folder.name for folder in tmp_path.rglob("_period=*"))
+    distant = {path: path.read_bytes() for path in tmp_path.rglob(f"{oldest}/*.parquet")}
+    for path in distant:
+        path.write_text("spoiled for the test")
+
+    staging_lines(spark, {"is_cancellation": True}).write.parquet(str(inbox), "append")
+    stored = job.catch_up(store)
+    for path, content in distant.items():
+        path.write_bytes(content)
+    assert rows_of(stored.read(name).select(column))[-1] == (expected,)
+    for partitioned in (name for name, table in stored.tables.items() if name != links.LINKS):
+        assert "PartitionFilters: [_period" in plan_of(stored.read(partitioned, "_period IN (1, 2)"))
+
+
+def test_a_session_that_lasts_for_months_is_still_extended(spark, store, inbox):
+    job = sessions.customer_sessions(spark.readStream.schema(STAGING_SCHEMA).parquet(str(inbox)))
+    for wave in (range(3000), [3000]):
+        lines = ({"invoice_date": datetime(2024, 1, 1) + step * timedelta(minutes=30)} for step in wave)
+        staging_lines(spark, *lines).write.parquet(str(inbox), "append")
+        stored = job.catch_up(store).read(sessions.SESSIONS)
+    assert rows_of(stored.select("line_count")) == [(3001,)]
 
 
 def test_a_late_line_joins_two_sessions_across_gaps_of_exactly_the_limit(spark, store, inbox):
