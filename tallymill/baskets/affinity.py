@@ -61,7 +61,7 @@ def central_products(
 
 
 def look_alike_invoices(members: DataFrame, threshold: Fraction = Fraction(4, 5), min_products: int = 5) -> DataFrame:
-    """Every pair of invoices whose shared products make up ``threshold`` of the products on either."""
+    """Pairs of invoices whose shared products make up ``threshold`` of the products on either."""
     return similar_baskets(members, threshold, min_products).toDF(
         "invoice_no_a", "invoice_no_b", "shared_products", "similarity"
     )

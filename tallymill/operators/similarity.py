@@ -1,90 +1,97 @@
-"""An exact Jaccard similarity join of baskets, by prefix filtering.
+"""A Jaccard similarity join of baskets: MinHash bands find the candidates, and their items are then compared.
 
-With items ordered from rare to common, two baskets that share ``t`` items share two among the first
-``size - t + 2`` of each (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). Baskets are
-therefore compared only if they have two of their rarest items in common, and an item that is in most
-baskets brings hardly any of them together.
+Two baskets agree in one MinHash value as often as they are similar, and become candidates if they agree in
+a whole band of values. Bands get longer with the number of baskets, so that a basket meets about as few
+strangers in a large table as in a small one, and more numerous, so that similar baskets still meet.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
 from tallymill.operators.frames import aggregate, materialize, measure
 from tallymill.operators.joins import attach
-from tallymill.operators.ordering import running, total
 from tallymill.session import shuffle_width
 
-# Baskets with more items are matched on one rare item, which keeps their signatures linear in number.
-PAIRED_UP_TO = 200
+# A basket with more items is held as several rows, its items dealt out by their hash.
+CHUNK_ITEMS = 1000
+
+_SHORTEST_BAND = 6
 
 
 def similar_baskets(
-    members: DataFrame, threshold: Fraction, min_items: int, paired_up_to: int = PAIRED_UP_TO
+    members: DataFrame, threshold: Fraction, min_items: int, miss_rate: float = 0.001, chunk_items: int = CHUNK_ITEMS
 ) -> DataFrame:
-    """All pairs of baskets with ``min_items`` or more whose similarity is at least ``threshold``.
+    """Pairs of baskets with ``min_items`` or more whose similarity is at least ``threshold``.
 
     ``members`` holds distinct ``(basket, item)`` rows and is read several times. Returns
-    ``basket_a`` < ``basket_b``, the number of ``shared`` items and the ``similarity``. Equal baskets
-    are searched for once, through one stand-in, however many copies there are.
+    ``basket_a`` < ``basket_b``, the exact number of ``shared`` items and the ``similarity``. A pair right at
+    the threshold is missed with probability ``miss_rate``, and a closer one less often. Equal baskets are
+    never missed, and are searched for once, through one stand-in, however many copies there are.
     """
-    if min_items * threshold <= 1:
-        raise ValueError("Similar baskets must have to share at least two items.")
     content = "struct(bit_xor(xxhash64(1, item)) AS low, bit_xor(xxhash64(2, item)) AS high) AS content"
     baskets = aggregate(members, ["basket"], "count(*) AS size", content).where(f"size >= {min_items}")
     baskets = materialize(baskets)
-    stand_ins = aggregate(baskets, ["content", "size"], "min(basket) AS basket", "count(*) AS copies")
+    stand_ins = measure(aggregate(baskets, ["content", "size"], "min(basket) AS basket", "count(*) AS copies"))
 
-    popularity = aggregate(members, ["item"], "count(*) AS popularity")
-    chosen = attach(members, stand_ins.drop("copies"), ["basket"], "item")
-    rated = attach(chosen, popularity, ["item"], "basket")
-    ranked = running(rated, ["popularity", "item"], ["basket"], place=total("1")).drop("basket", "popularity")
+    chosen = attach(members, stand_ins, ["basket"], "item").selectExpr(
+        "content",
+        "size",
+        "xxhash64(item) AS item",
+        f"shiftleft(1, int(ceil(log2(ceil(size / {chunk_items}))))) AS chunks",
+    )
+    keys = ["content", "size", "chunks", "int(pmod(item, chunks)) AS chunk"]
+    chunks = aggregate(chosen, keys, "collect_list(item) AS items")
+    chunks = materialize(chunks.repartition(shuffle_width(members.sparkSession), "content", "chunk"))
 
-    alike = _verified(_candidates(ranked, threshold, paired_up_to), ranked, threshold)
-    equal = stand_ins.where("copies > 1").selectExpr(
+    alike = _verified(candidate_pairs(chunks, stand_ins.count, threshold, miss_rate), chunks, threshold)
+    equal = stand_ins.rows.where("copies > 1").selectExpr(
         "content", "content AS other", "size AS shared", "1D AS similarity"
     )
     return _with_copies(alike.unionByName(equal), baskets.drop("size"))
 
 
-def _candidates(ranked: DataFrame, threshold: Fraction, paired_up_to: int) -> DataFrame:
-    """Pairs of a basket (``content``) and one at least as large (``other``) with a signature in common."""
-
-    def spare(share: Fraction) -> str:
-        return f"(size * {share.denominator - share.numerator}) div {share.denominator}"
+def band_shape(baskets: int, threshold: Fraction, miss_rate: float) -> tuple[int, int]:
+    """The values per band and the number of bands.
 
-    # How many of its items a basket can have to itself, as the larger and as the smaller of a pair.
-    spare_as_larger, spare_as_smaller = spare(threshold), spare(2 * threshold / (1 + threshold))
-
-    rarest = ranked.where(f"size - {spare_as_larger} <= {paired_up_to} AND place <= {spare_as_larger} + 2")
-    rarest = aggregate(rarest, ["content", "size"], "sort_array(collect_list(struct(place, item))).item AS items")
-    paired = (
-        rarest.selectExpr("*", "posexplode(items) AS (before, second)")
-        .selectExpr("*", "explode(slice(items, 1, before)) AS first")
-        .selectExpr("content", "size", "xxhash64(first, second) AS signature", "before - 1 AS skipped")
-    )
-    single = ranked.where(f"size > {paired_up_to} AND place <= {spare_as_larger} + 1").selectExpr(
-        "content", "size", "xxhash64(item) AS signature", "place - 1 AS skipped"
-    )
-    signatures = paired.unionByName(single)
-
-    larger = signatures.selectExpr("signature", "content AS other", "size AS other_size")
-    met = signatures.where(f"skipped <= {spare_as_smaller}").join(larger, "signature")
-    met = met.where(
+    Of as many baskets that are a quarter as similar as ``threshold``, at most one shares a given band.
+    """
+    length = max(math.ceil(math.log(max(baskets, 1), 4 / threshold)), _SHORTEST_BAND)
+    return length, math.ceil(math.log(miss_rate, 1 - threshold**length)) if threshold < 1 else 1
+
+
+def candidate_pairs(chunks: DataFrame, baskets: int, threshold: Fraction, miss_rate: float) -> DataFrame:
+    """Pairs of a basket (``content``) and one at least as large (``other``) that agree in a band."""
+    length, bands = band_shape(baskets, threshold, miss_rate)
+    banded = chunks.selectExpr("*", f"explode(sequence(1, {bands})) AS band").selectExpr("*", "explode(items) AS item")
+    lowest = ", ".join(f"min(xxhash64(item, band * {length} + {place}))" for place in range(length))
+    signed = aggregate(banded, ["content", "size", "chunks", "band"], f"xxhash64(band, {lowest}) AS signature")
+    signed = materialize(signed.drop("band"))
+
+    shared = aggregate(signed, ["signature"], "count(*) AS baskets").where("baskets > 1")
+    signed = materialize(attach(signed, shared, ["signature"], "content", "left_semi"))
+    larger = signed.selectExpr("signature", "content AS other", "size AS other_size", "chunks AS other_chunks")
+    met = attach(signed, larger, ["signature"], "content").where(
         "(size < other_size OR size = other_size AND content < other)"
         f" AND size * {threshold.denominator} >= other_size * {threshold.numerator}"
     )
-    return met.select("content", "other", "other_size").distinct()
+    return met.select("content", "other", "other_size", "other_chunks").distinct()
 
 
-def _verified(candidates: DataFrame, ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """Count shared items by joining, so that no basket has to fit into one row."""
-    common = candidates.join(ranked, "content").join(
-        ranked.selectExpr("content AS other", "item"), ["other", "item"], "left_semi"
+def _verified(candidates: DataFrame, chunks: DataFrame, threshold: Fraction) -> DataFrame:
+    """Chunks come in powers of two, so each of the larger basket's can share items with one of the smaller's."""
+    sought = candidates.join(chunks, "content").selectExpr(
+        "*", "explode(sequence(chunk, other_chunks - 1, chunks)) AS other_chunk"
+    )
+    others = chunks.selectExpr("content AS other", "chunk AS other_chunk", "items AS other_items")
+    counted = aggregate(
+        sought.join(others, ["other", "other_chunk"]),
+        ["content", "other", "size + other_size AS sizes"],
+        "sum(size(array_intersect(items, other_items))) AS shared",
     )
-    counted = aggregate(common, ["content", "other", "size + other_size AS sizes"], "count(*) AS shared")
     close = counted.where(f"shared * {threshold.denominator} >= (sizes - shared) * {threshold.numerator}")
     return close.selectExpr("content", "other", "shared", "shared / (sizes - shared) AS similarity")
 

@@ -13,7 +13,7 @@ from tallymill.operators.graph import connected_components, page_rank
 from tallymill.operators.itemsets import frequent_pairs, frequent_sets
 from tallymill.operators.joins import attach
 from tallymill.operators.ordering import collapse_runs, latest, number_rows, previous, running, total
-from tallymill.operators.similarity import similar_baskets
+from tallymill.operators.similarity import band_shape, candidate_pairs, similar_baskets
 from tests.support import plan_of, rows_of, settings, table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -149,7 +149,16 @@ def test_the_similarity_join_misses_no_pair(spark, threshold):
         for (a, one), (b, two) in combinations(baskets.items(), 2)
         if min(len(one), len(two)) >= 5 and Fraction(len(one & two), len(one | two)) >= threshold
     ]
-    assert rows_of(similar_baskets(members_of(spark, baskets), threshold, 5, paired_up_to=14)) == expected
+    assert rows_of(similar_baskets(members_of(spark, baskets), threshold, 5, chunk_items=8)) == expected
+
+
+def test_four_times_the_baskets_of_a_fixed_catalogue_bring_no_flood_of_candidates(spark):
+    chance = random.Random(5)
+    for count in (2000, 8000):
+        rows = [(number, 10, 1, 0, chance.sample(range(200), 10)) for number in range(count)]
+        chunks = table(spark, "content int, size int, chunks int, chunk int, items array<bigint>", rows)
+        assert candidate_pairs(chunks, count, Fraction(4, 5), 0.001).count() < count / 20
+    assert band_shape(10**10, Fraction(4, 5), 0.001) == (15, 193)
 
 
 @pytest.mark.parametrize(
