@@ -2,17 +2,14 @@
 
 Words that occur on the same products, directly or through others, belong to one kind of goods
 (Dhillon, "Co-clustering documents and words using bipartite spectral graph partitioning", 2001).
-Spark reduces the products to a co-occurrence matrix of words, whose size the vocabulary fixes. Its
-leading eigenvectors place the words, a product lies where its words do, and the widest gap between
-eigenvalues tells how many categories there are.
+The leading eigenvectors of that graph place the words, a product lies where its words do, and the widest
+gap between eigenvalues tells how many categories there are. The graph stays a table of products and
+their words, so the vocabulary can have any size.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizer, Normalizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,39 +18,42 @@ from tallymill.functions.money import NET_REVENUE, money_sum
 from tallymill.lines import fact_lines
 from tallymill.models.clustering import with_clusters
 from tallymill.models.descriptions import product_words
-from tallymill.operators.frames import Measured, aggregate, materialize, measure, small_table
+from tallymill.operators.frames import Measured, aggregate, materialize, measure
+from tallymill.operators.joins import attach
 from tallymill.operators.ordering import top_per_group
+from tallymill.operators.spectral import leading_eigenvectors
 
 UNCATEGORIZED = "uncategorized"
 
-VOCABULARY_SIZE = 1500
 # Words on a larger share of the products are colours, materials and the like, found in every category.
 _COMMON_WORD_SHARE = 0.05
 _COMMON_WORD_FLOOR = 10
 _ADDED_COUNT = 2
 _LABEL_WORDS = 3
 
+# The search for eigenvectors starts this wide, and widens while the last is nearly as strong as the first.
+_FIRST_WIDTH = 32
+_NEARLY = 0.9
 
-def learn_categories(staging: DataFrame, max_categories: int = 40) -> DataFrame:
+
+def learn_categories(staging: DataFrame) -> DataFrame:
     """``stock_code``, ``description``, ``category_id`` from 1 and ``category``, named by its commonest words.
 
     Both are null for a product none of whose words says anything about its kind.
     """
     products = measure(product_words(staging))
-    words, places = _word_places(products, max_categories)
-    if not words:
+    mentions, words = _telling_words(products)
+    if words.count < 3:
         return products.rows.selectExpr("* EXCEPT (words)", "int(NULL) AS category_id", "string(NULL) AS category")
 
-    axes = [f"axis_{index}" for index in range(places.shape[1])]
-    schema = ", ".join(["word string", *(f"{axis} double" for axis in axes)])
-    vocabulary = small_table(staging.sparkSession, [(word, *place) for word, place in zip(words, places)], schema)
-    mentions = products.rows.selectExpr("stock_code", "explode(words) AS word").join(F.broadcast(vocabulary), "word")
-    mentions = materialize(mentions)
+    places, count = _word_places(mentions, words)
+    axes = [f"axis_{index}" for index in range(count)]
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
-    placed = aggregate(mentions, ["stock_code"], *(f"sum({axis}) AS {axis}" for axis in axes))
-    placed = measure(placed.where(f"{length} > 1E-9D"))
+    sums = (f"sum(scale * vector[{index}]) AS {axis}" for index, axis in enumerate(axes))
+    placed = aggregate(attach(mentions, places, ["word"], "stock_code"), ["stock_code"], *sums)
+    placed = measure(placed.where(f"{length} > 0"))
     direction = f"transform(array({', '.join(axes)}), part -> part / {length})"
-    clustered = with_clusters(placed.rows, placed.count, "stock_code", direction, len(axes))
+    clustered = with_clusters(placed.rows, placed.count, "stock_code", direction, count)
     clustered = materialize(clustered.select("stock_code", "cluster"))
 
     uses = aggregate(mentions.join(clustered, "stock_code"), ["cluster", "word"], "count(*) AS products")
@@ -96,26 +96,28 @@ def _with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
     return rows.join(categories, "stock_code", "left").fillna({"category_id": 0, "category": UNCATEGORIZED})
 
 
-def _word_places(products: Measured, max_categories: int) -> tuple[list[str], np.ndarray | None]:
-    """The telling words and their coordinates, of which there are as many as categories."""
-    if products.count < 3:
-        return [], None
+def _telling_words(products: Measured) -> tuple[DataFrame, Measured]:
+    """Each product's words that are neither unique nor common, with a ``weight``, and each word's ``scale``."""
     most_products = max(int(_COMMON_WORD_SHARE * products.count), _COMMON_WORD_FLOOR)
-    counter = CountVectorizer(
-        inputCol="words", outputCol="present", minDF=2, maxDF=most_products, vocabSize=VOCABULARY_SIZE
-    ).fit(products.rows)
-    words = counter.vocabulary
-    if len(words) < 3:
-        return [], None
-
-    vectors = Normalizer(inputCol="present", outputCol="vector").transform(counter.transform(products.rows))
-    vectors = MLUtils.convertVectorColumnsFromML(vectors.select("vector"))
-    alphabetical = np.argsort(words)
-    together = RowMatrix(vectors).computeGramianMatrix().toArray()[np.ix_(alphabetical, alphabetical)]
+    mentions = products.rows.selectExpr("stock_code", "explode(words) AS word")
+    telling = aggregate(mentions, ["word"], "count(*) AS products").where(f"products BETWEEN 2 AND {most_products}")
+    weight = "1 / sqrt(count(*) OVER (PARTITION BY stock_code)) AS weight"
+    mentions = materialize(attach(mentions, telling, ["word"], "stock_code", "left_semi").selectExpr("*", weight))
     # The added count keeps a few products with words of their own from passing for a category
     # (Qin and Rohe, "Regularized spectral clustering", 2013).
-    scale = (together.sum(axis=1) + _ADDED_COUNT) ** -0.5
-    strengths, directions = np.linalg.eigh(together * np.outer(scale, scale))
-    leading = strengths[::-1][1 : max_categories + 1]
-    count = int(np.argmax(leading[:-1] - leading[1:])) + 2
-    return [words[index] for index in alphabetical], directions[:, -count:] * scale[:, None]
+    return mentions, measure(aggregate(mentions, ["word"], f"1 / sqrt(count(*) + {_ADDED_COUNT}) AS scale"))
+
+
+def _word_places(mentions: DataFrame, words: Measured) -> tuple[DataFrame, int]:
+    """Each word's ``scale`` and ``vector``, and the number of categories, which is the vector's length."""
+    factor = attach(mentions, words, ["word"], "stock_code")
+    factor = factor.selectExpr("word AS node", "stock_code AS link", "weight * scale AS weight")
+    width = _FIRST_WIDTH
+    found = leading_eigenvectors(factor, width)
+    # The typical category has more words than there are categories, so none are sought beyond that.
+    while found.values[-1] > _NEARLY * found.values[0] and width**2 < words.count:
+        width *= 2
+        found = leading_eigenvectors(factor, width)
+    gaps = -np.diff(found.values[1:])
+    count = int(gaps.argmax()) + 2 if len(gaps) else len(found.values)
+    return found.leading(count).withColumnRenamed("node", "word").join(words.rows, "word"), count

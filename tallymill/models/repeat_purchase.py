@@ -9,12 +9,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.dates import months_apart
 from tallymill.functions.literals import literal
 from tallymill.lines import purchases
 from tallymill.operators.frames import aggregate, materialize, observed
 
-TRAINING_QUARTERS = 4
-
 FEATURES = (
     "sqrt(recency_days)",
     "ln(order_days)",
@@ -28,11 +27,12 @@ FEATURES = (
 def repeat_probabilities(staging: DataFrame, quarter_start: date) -> DataFrame:
     """For everyone who bought before ``quarter_start``, the ``probability`` of a purchase in that quarter.
 
-    A logistic regression is fitted on how customers looked at the start of each earlier quarter and
-    whether they then bought. ``bought_again`` is the real outcome, for evaluation; it is never fitted on.
+    A logistic regression is fitted on how customers looked at the start of every earlier quarter since
+    their first purchase, and whether they then bought. ``bought_again`` is the real outcome, for
+    evaluation; it is never fitted on.
     """
     examples, seen = observed(
-        _snapshots(staging, quarter_start),
+        snapshots(staging, quarter_start),
         "count_if(quarters_back > 0) AS examples",
         "count_if(quarters_back > 0 AND bought_again) AS repeats",
     )
@@ -47,11 +47,14 @@ def repeat_probabilities(staging: DataFrame, quarter_start: date) -> DataFrame:
     )
 
 
-def _snapshots(staging: DataFrame, quarter_start: date) -> DataFrame:
+def snapshots(staging: DataFrame, quarter_start: date) -> DataFrame:
     """Each customer as seen at the start of the predicted quarter and of the quarters before it."""
     known = purchases(staging).where("customer_id IS NOT NULL")
     days = known.selectExpr("customer_id", "date(invoice_date) AS day").distinct()
-    views = days.selectExpr("*", f"explode(sequence(0, {TRAINING_QUARTERS})) AS quarters_back")
+    # The window runs over days, of which no customer has more than the calendar.
+    days = days.selectExpr("*", "min(day) OVER (PARTITION BY customer_id) AS first_day")
+    quarters = f"greatest({months_apart('first_day', literal(quarter_start))} - 1, 0) div 3"
+    views = days.selectExpr("*", f"explode(sequence(0, int({quarters}))) AS quarters_back")
     views = views.selectExpr("*", f"add_months({literal(quarter_start)}, -3 * quarters_back) AS start").selectExpr(
         "*", "if(day < start, datediff(start, day), NULL) AS age"
     )

@@ -93,6 +93,12 @@ def test_repeat_probabilities_rank_well_are_calibrated_and_ignore_the_future(spa
     assert [row[3] for row in rows_of(blind)] == list(probabilities)
 
 
+def test_repeat_purchases_are_learned_from_every_quarter_since_the_first(spark):
+    lines = staging_lines(spark, {"invoice_date": datetime(2021, 12, 31)}, {"invoice_date": datetime(2022, 5, 1)})
+    seen = repeat_purchase.snapshots(lines, HELD_OUT_QUARTER).select("quarters_back", "bought_again")
+    assert rows_of(seen) == [(back, back == 10) for back in range(12)]
+
+
 def test_forecasts_beat_last_week_and_zero_and_ignore_the_future(spark, data, bought):
     weekly = Counter()
     for _, code, day, quantity in bought:
@@ -180,6 +186,19 @@ def test_categories_recover_planted_kinds_of_goods_despite_shared_colours(spark)
     assert {row.category_id for row in found} == set(range(5))
 
 
+def test_categories_cover_a_catalogue_with_thousands_of_words(spark):
+    chance = random.Random(3)
+
+    def word(kind: str) -> str:
+        return kind + "".join("abcdefghij"[int(digit)] for digit in str(chance.randrange(2000)))
+
+    kinds = {f"{kind}{n}": kind for kind in ("pot", "toy", "tea", "pen") for n in range(10_000)}
+    lines = ({"stock_code": code, "description": f"{word(kind)} RED {word(kind)}"} for code, kind in kinds.items())
+    found = categories.learn_categories(staging_lines(spark, *lines)).collect()
+    assert {row.category_id for row in found} - {None} == {1, 2, 3, 4}
+    assert sum((row.category or "")[:3] == kinds[row.stock_code] for row in found) > 0.99 * len(kinds)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_no_category_swallows_the_catalogue_and_few_products_have_none(spark, scale):
     sizes = Counter(row.category for row in queries.description_categories(spark, data_folder(scale)).collect())
