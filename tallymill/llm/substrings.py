@@ -54,7 +54,8 @@ def cut_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, group_leaves:
     have no words and are returned unchanged. Repeated rows are repeated in the result. Rows with a null
     ``doc_id`` are left out.
     """
-    return _with_cuts(texts_of(docs), Shape(window_words), group_leaves).select("doc_id", "cut.*")
+    # If a field of the row went unused, Spark would prune it for one join alone, and shuffle the texts twice.
+    return _with_cuts(texts_of(docs), Shape(window_words), group_leaves).select("row.doc_id", "cut.*")
 
 
 def drop_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:

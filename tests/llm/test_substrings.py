@@ -48,13 +48,16 @@ def test_tangled_texts_match_brute_force_however_small_the_subtrees(spark, as_if
     assert [(*row[:4], words_in(row.text)) for row in rows] == list(brute_force(texts, window))
 
 
-def test_fifty_shared_words_go_but_forty_nine_stay_and_texts_move_once(spark):
+def test_fifty_shared_words_go_but_forty_nine_stay_and_texts_move_once(spark, tmp_path):
     passage = prose("shared", 50)
     texts = [passage, f" Intro:\n{passage}\n\nThe  end. ", f"short {passage.split(' ', 1)[1]}", f"{passage}\n"]
-    docs = documents(spark, texts).selectExpr("*", "0L AS n_chars")
+    documents(spark, texts).selectExpr("*", "0L AS n_chars").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
     kept = drop_repeated_passages(docs)
     assert sorted(kept.collect()) == [(1, texts[0], "en", 0), (2, " Intro:\nThe  end. ", "en", 18), (3, texts[2], "en", 0)]
-    assert kept.dtypes == docs.dtypes and "ReusedExchange" in plan_of(kept)
+    assert kept.dtypes == docs.dtypes
+    for result in (kept, cut_repeats(docs)):
+        assert result.collect() and "ReusedExchange [row" in plan_of(result)
 
 
 def test_a_prefix_is_lengthened_only_until_its_group_fits(spark):
