@@ -71,7 +71,7 @@ def learn_references(docs: DataFrame, common_words: int = 24, max_languages: int
 
     words = aggregate(texts.selectExpr("lang", f"explode({words_of('text')}) AS word"), ["lang", "word"], "count(*) AS n")
     top = top_per_group(words, common_words, ["n DESC", "word"], ["lang"], "rank")
-    counts = top.unionByName(aggregate(words, ["lang"], "min(word) AS word", "sum(n) AS n", "0 AS rank")).collect()
+    counts = top.unionByName(aggregate(words, ["lang"], "'' AS word", "sum(n) AS n", "0 AS rank")).collect()
     references = []
     for name in sorted({row.lang for row in counts}):
         total, *common = sorted((row for row in counts if row.lang == name), key=lambda row: row.rank)

@@ -6,11 +6,14 @@ columns to rows that have a ``text`` and nothing that could clash.
 
 from __future__ import annotations
 
+from string import ascii_lowercase
+
 from pyspark.sql import DataFrame
 
 from tallymill.functions.literals import literal
 
-_SPACE = r" \x09-\x0D"
+# Sets of characters are spelled out, because Java looks those up in a table but tests ranges one by one.
+_SPACE = " \t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 3
 
@@ -50,21 +53,21 @@ def with_counts(texts: DataFrame) -> DataFrame:
     # Most characters are plain letters and spaces. The other classes are counted in what remains without them.
     split = texts.selectExpr(
         "*",
-        f"{words_of(text)} AS words",
+        f"{_between_spaces(text)} AS _pieces",
         f"length({text}) AS _chars",
-        f"length(replace({_plain_spaces(text)}, ' ')) AS _word_chars",
-        f"regexp_replace({text}, {literal(f'[a-z{_SPACE}]+')}, '') AS _rare",
+        f"regexp_replace({text}, {literal(f'[{ascii_lowercase}{_SPACE}]+')}, '') AS _rare",
     )
+    spaces = "(size(_pieces) - 1)"
     rare = f"array({', '.join(_count_of(members, '_rare') for members in _RARE_CLASSES.values())})"
-    common = "array(_word_chars - length(_rare), _chars - _word_chars)"
+    common = f"array(_chars - {spaces} - length(_rare), {spaces})"
     other = "array(aggregate(rare, length(_rare), (rest, n) -> rest - n))"
     return split.selectExpr(
-        "* EXCEPT (_chars, _word_chars, _rare)",
-        "bigint(size(words)) AS n_words",
-        "bigint(_word_chars) AS word_chars",
+        "* EXCEPT (_pieces, _chars, _rare)",
+        "array_remove(_pieces, '') AS words",
+        f"bigint(_chars - {spaces}) AS word_chars",
         f"bigint({_count_of(_SYMBOLS, '_rare')}) AS n_symbols",
         f"{let('rare', rare, f'concat({common}, rare, {other})')} AS class_counts",
-    )
+    ).selectExpr("*", "bigint(size(words)) AS n_words")
 
 
 def with_line_repeats(texts: DataFrame) -> DataFrame:
@@ -83,30 +86,24 @@ def with_word_repeats(counted: DataFrame) -> DataFrame:
     Sorting keeps this near linear in the length of a text. Plain numbers sort fastest, so windows are first
     sorted as 32 bits of hash with their position; the few that share a hash are then compared word by word.
     """
-    window = ", ".join(f"own[at + {step}]" for step in range(_REPEAT_WINDOW))
-    positions = indices(f"size(own) - {_REPEAT_WINDOW - 1}")
-    hashed = _with_twin(f"transform({positions}, at -> shiftleft(bigint(hash({window})), 32) + at)", "shiftright({}, 32)")
-    suspects = f"transform({hashed}, entry -> int(entry & {2**32 - 1}))"
-    repeated = _with_twin(f"transform({suspects}, at -> struct(concat_ws(' ', {window}) AS gram, at AS at))", "{}.gram")
-    covered = f"flatten(transform({repeated}, entry -> sequence(entry.at, entry.at + {_REPEAT_WINDOW - 1})))"
-    return counted.selectExpr("*", f"bigint({let('own', 'words', f'size(array_distinct({covered}))')}) AS n_repeat_words")
-
-
-def _with_twin(entries: str, key: str) -> str:
-    """SQL for those of ``entries`` whose ``key``, a pattern for one entry, another entry has too."""
-    own, before, after = (key.format(entry) for entry in ("entry", "get(ordered, i - 1)", "get(ordered, i + 1)"))
-    return let("ordered", f"sort_array({entries})", f"filter(ordered, (entry, i) -> {own} = {before} OR {own} = {after})")
-
-
-def _plain_spaces(text: str) -> str:
-    for code in range(0x09, 0x0E):
-        text = f"replace({text}, chr({code}), ' ')"
-    return text
+    window = ", ".join(["word", *(f"get(words, at + {step})" for step in range(1, _REPEAT_WINDOW))])
+    # As a column of its own the sort is compiled, which it would not be inside another loop.
+    entries = f"sort_array(transform(words, (word, at) -> shiftleft(bigint(hash({window})), 32) | at)) AS _hashed"
+    hits = "filter(sequence(0, size(_hashed)), i -> shiftright(get(_hashed, i) ^ get(_hashed, i + 1), 32) = 0)"
+    suspects = f"array_distinct(flatten(transform({hits}, i -> slice(_hashed, i + 1, 2))))"
+    spelled = f"struct(concat_ws(' ', slice(words, at + 1, {_REPEAT_WINDOW})) AS gram, at AS at)"
+    grams = f"sort_array(transform(transform({suspects}, entry -> int(entry & {2**32 - 1})), at -> {spelled}))"
+    repeated = let("grams", grams, "filter(grams, (own, i) -> own.gram IN (get(grams, i - 1).gram, get(grams, i + 1).gram))")
+    covered = f"flatten(transform({repeated}, own -> sequence(own.at, own.at + {_REPEAT_WINDOW - 1})))"
+    hashed = counted.selectExpr("*", entries)
+    return hashed.selectExpr("* EXCEPT (_hashed)", f"bigint(size(array_distinct({covered}))) AS n_repeat_words")
 
 
 def _between_spaces(text: str) -> str:
     # Java splits at a single character without its regular expression engine.
-    return f"split({_plain_spaces(text)}, ' ')"
+    for space in _SPACE.lstrip(" "):
+        text = f"replace({text}, {literal(space)}, ' ')"
+    return f"split({text}, ' ')"
 
 
 def _count_of(members: str, text: str) -> str:
