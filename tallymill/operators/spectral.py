@@ -1,7 +1,7 @@
 """Leading eigenvectors of a sparse matrix that stays a table, by Chebyshev-filtered subspace iteration.
 
 A block of vectors is multiplied by the matrix again and again, as joins and sums, with shifts that damp
-the lower part of the spectrum (Zhou and Saad, 2007). Only the block's inner products reach the driver,
+the lower part of the spectrum (Zhou and Saad, 2007). Only the block's inner products are collected,
 and their number depends on its width alone.
 """
 

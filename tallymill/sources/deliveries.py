@@ -55,7 +55,7 @@ class Deliveries:
     @classmethod
     def from_listing(cls, listed: DataFrame, part_bytes: int = folders.PART_BYTES) -> Deliveries:
         """From rows of ``folders.list_files``."""
-        found, ranges = folders.survey(listed, part_bytes)
+        found, ranges = folders.examine(listed, part_bytes)
         files = (
             found.selectExpr("*", f"if(is_utf8 IS NULL, NULL, {csv.encoding('is_utf8')}) AS encoding")
             .selectExpr("* EXCEPT (first)", f"{csv.decoded('first', 'encoding')} AS first")

@@ -40,7 +40,7 @@ _LINE = re.compile(rb"[\r\n]*+[^\r\n]*+")
 _ROWS_PER_BATCH = 32
 
 _LISTING = "file_id bigint, source_path string, size_bytes bigint, is_wanted boolean, is_folder boolean"
-_SURVEY = """
+_FINDINGS = """
     file_id bigint, source_path string, size_bytes bigint, source_sha256 string, is_utf8 boolean, first binary,
     records bigint, first_record_no bigint, start bigint, checksum bigint"""
 _PARTS = """
@@ -65,18 +65,18 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
         waiting = levels[-1].where("is_folder").repartition(shuffle_width(spark), "source_path")
 
 
-def survey(listed: DataFrame, part_bytes: int = PART_BYTES) -> tuple[DataFrame, DataFrame]:
+def examine(listed: DataFrame, part_bytes: int = PART_BYTES) -> tuple[DataFrame, DataFrame]:
     """What one pass over the wanted files finds: a row for every listed file, and one for each byte range."""
     dealt = listed.repartition(shuffle_width(listed.sparkSession), "source_path")
-    found = materialize(_map_rows(dealt, partial(_survey, part_bytes), _SURVEY))
+    found = materialize(_map_rows(dealt, partial(_examine, part_bytes), _FINDINGS))
     files = found.where("start IS NULL").drop("first_record_no", "start", "checksum")
     return files, found.where("start IS NOT NULL").drop("source_sha256", "is_utf8", "first", "records")
 
 
 def fetch(ranges: DataFrame) -> DataFrame:
-    """Byte ranges from ``survey``, with their file's ``encoding`` and ``header``, as parts with ``content``.
+    """Byte ranges from ``examine``, with their file's ``encoding`` and ``header``, as parts with ``content``.
 
-    Fails if the bytes are not those that the survey saw.
+    Fails if the bytes are not those that were hashed.
     """
     dealt = ranges.repartition(shuffle_width(ranges.sparkSession), "source_path", "start")
     return _map_rows(dealt.sortWithinPartitions("source_path", "start"), _fetch, _PARTS)
@@ -119,7 +119,7 @@ def _entries(places: Iterable[dict]) -> Iterator[dict]:
             }
 
 
-def _survey(part_bytes: int, files: Iterable[dict]) -> Iterator[dict]:
+def _examine(part_bytes: int, files: Iterable[dict]) -> Iterator[dict]:
     for file in files:
         if not file["is_wanted"]:
             yield file

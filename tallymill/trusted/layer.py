@@ -43,6 +43,7 @@ _FILE_OUTPUTS = {
     OVERLONG: ("file_id", "source_path", "record_no", "record", "field_count", "header_count", "lines_before"),
 }
 _COUNTS = ("row_count_read", "row_count_valid", "row_count_rejected", *(f"bad_{name}" for name in REASONS))
+_UPSTREAM = ("raw_metadata_path", "raw_metadata_source_sha256", "raw_metadata_row_count")
 _INPUT_COLUMNS = ("line_seq", *RAW_FIELDS)
 _INPUT_DIGEST = f"{BAG_DIGEST} AS digest"
 
@@ -156,7 +157,7 @@ def _clean_table(draft: Draft, raw: RawLines, date_forms: Sequence[DateForm]) ->
     cleaned, counts = observed(clean_lines(lines.select(*_INPUT_COLUMNS), date_forms), *LINE_COUNTS)
     draft.clear()
     draft.append_split(with_reasons(cleaned), DESTINATION, OUTPUTS)
-    draft.facts.update(_line_counts(counts.get), raw_sha256=content.get["digest"])
+    draft.facts.update(_line_counts(counts.get) | dict.fromkeys(_UPSTREAM), raw_sha256=content.get["digest"])
     return True
 
 
@@ -198,7 +199,8 @@ def _clean_files(draft: Draft, raw: RawFiles, date_forms: Sequence[DateForm], ge
         .first()
     )
     draft.facts.update(_line_counts(totals.asDict()), lines_numbered=totals.numbered, files_cleaned=changed.count)
-    draft.facts.update(raw_sha256=totals.digest, raw_metadata_path=raw.manifest_path)
+    draft.facts.update(zip(_UPSTREAM, (raw.manifest_path, totals.digest, totals.row_count_read)))
+    draft.facts["raw_sha256"] = totals.digest
     return True
 
 
