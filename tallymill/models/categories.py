@@ -36,17 +36,19 @@ _FIRST_WIDTH = 32
 _NEARLY = 0.9
 
 
-def learn_categories(staging: DataFrame) -> DataFrame:
+def learn_categories(staging: DataFrame, max_categories: int = 512) -> DataFrame:
     """``stock_code``, ``description``, ``category_id`` from 1 and ``category``, named by its commonest words.
 
-    Both are null for a product none of whose words says anything about its kind.
+    Both are null for a product none of whose words says anything about its kind. The number of categories
+    is learned too. ``max_categories`` bounds the search for it, and so the length of a word's vector; a
+    catalogue with more kinds than that has some of them merged, and loses no word or product.
     """
     products = measure(product_words(staging))
     mentions, words = _telling_words(products)
     if words.count < 3:
         return products.rows.selectExpr("* EXCEPT (words)", "int(NULL) AS category_id", "string(NULL) AS category")
 
-    places, count = _word_places(mentions, words)
+    places, count = _word_places(mentions, words, max_categories)
     axes = [f"axis_{index}" for index in range(count)]
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
     sums = (f"sum(scale * vector[{index}]) AS {axis}" for index, axis in enumerate(axes))
@@ -108,15 +110,14 @@ def _telling_words(products: Measured) -> tuple[DataFrame, Measured]:
     return mentions, measure(aggregate(mentions, ["word"], f"1 / sqrt(count(*) + {_ADDED_COUNT}) AS scale"))
 
 
-def _word_places(mentions: DataFrame, words: Measured) -> tuple[DataFrame, int]:
+def _word_places(mentions: DataFrame, words: Measured, max_categories: int) -> tuple[DataFrame, int]:
     """Each word's ``scale`` and ``vector``, and the number of categories, which is the vector's length."""
     factor = attach(mentions, words, ["word"], "stock_code")
     factor = factor.selectExpr("word AS node", "stock_code AS link", "weight * scale AS weight")
-    width = _FIRST_WIDTH
+    width = min(_FIRST_WIDTH, max_categories + 1)
     found = leading_eigenvectors(factor, width)
-    # The typical category has more words than there are categories, so none are sought beyond that.
-    while found.values[-1] > _NEARLY * found.values[0] and width**2 < words.count:
-        width *= 2
+    while found.values[-1] > _NEARLY * found.values[0] and width <= min(max_categories, words.count):
+        width = min(2 * width, max_categories + 1)
         found = leading_eigenvectors(factor, width)
     gaps = -np.diff(found.values[1:])
     count = int(gaps.argmax()) + 2 if len(gaps) else len(found.values)

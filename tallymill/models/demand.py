@@ -8,7 +8,7 @@ from statistics import fmean
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions.literals import literal
+from tallymill.functions.literals import literal, literals
 from tallymill.lines import purchases
 from tallymill.operators.frames import aggregate, materialize
 
@@ -21,7 +21,7 @@ def weekly_forecast(staging: DataFrame, first_week: date, weeks: int = 4) -> Dat
     """Each product's forecast for ``weeks`` weeks from ``first_week``, beside what was then bought.
 
     Demand comes in rare, large orders, so the forecast is the median of the product's recent weeks,
-    which minimizes absolute error. It is scaled by how all trade moved over the same weeks a year
+    which minimizes absolute error. It is scaled by how all trade moved into the same week a year
     before. The window is the one that would have done best on the last weeks of history.
     """
     depth = _YEAR + max(WINDOWS) + weeks
@@ -42,18 +42,19 @@ def weekly_forecast(staging: DataFrame, first_week: date, weeks: int = 4) -> Dat
 
     def backtest_error(window: int) -> str:
         actual = f"transform(sequence({-weeks}, -1), week -> coalesce(sold[week], 0))"
-        return f"sum(aggregate({actual}, 0D, (error, sale) -> error + abs(sale - forecast_{window})))"
+        misses = f"zip_with({actual}, forecast_{window}, (sale, forecast) -> abs(sale - forecast))"
+        return f"sum(aggregate({misses}, 0D, (error, miss) -> error + miss))"
 
     trials = products.selectExpr("sold", *(f"{_forecast(trade, -weeks, weeks, w)} AS forecast_{w}" for w in WINDOWS))
     errors = trials.selectExpr(*map(backtest_error, WINDOWS)).first()
     _, window = min(zip((error or 0 for error in errors), WINDOWS))
 
-    forecasts = products.selectExpr("*", f"{_forecast(trade, 0, weeks, window)} AS forecast_quantity")
+    forecasts = products.selectExpr("*", f"{_forecast(trade, 0, weeks, window)} AS forecast")
     return forecasts.selectExpr("*", f"explode(sequence(0, {weeks - 1})) AS week").selectExpr(
         "stock_code",
         f"date_add({literal(first_week)}, 7 * week) AS week_start",
         "coalesce(sold[week], 0) AS actual_quantity",
-        "forecast_quantity",
+        "forecast[week] AS forecast_quantity",
     )
 
 
@@ -74,11 +75,12 @@ def elasticities(staging: DataFrame, min_lines: int = 30) -> DataFrame:
 
 
 def _forecast(trade: Mapping[int, int], origin: int, weeks: int, window: int) -> str:
-    """SQL for the weekly forecast made at week ``origin`` from the ``window`` weeks before it."""
+    """SQL for the array of weekly forecasts made at week ``origin`` from the ``window`` weeks before it."""
     year_ago = origin - _YEAR
     before = [trade.get(week, 0) for week in range(year_ago - window, year_ago)]
     after = [trade.get(week, 0) for week in range(year_ago, year_ago + weeks)]
-    season = fmean(after) / fmean(before) if all(before) else 1.0
+    seasons = [lines / fmean(before) if all(before) else 1.0 for lines in after]
 
     recent = f"sort_array(transform(sequence({origin - window}, {origin - 1}), week -> coalesce(sold[week], 0)))"
-    return f"({recent}[{(window - 1) // 2}] / 2 + {recent}[{window // 2}] / 2) * {literal(season)}"
+    median = f"{recent}[{(window - 1) // 2}] / 2 + {recent}[{window // 2}] / 2"
+    return f"zip_with(array_repeat({median}, {weeks}), array({literals(seasons)}), (level, season) -> level * season)"
