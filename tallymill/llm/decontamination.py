@@ -22,12 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import column_function, lists, offsets_of, ranges
-from tallymill.llm.documents import readable, texts_of
+from tallymill.llm.documents import readable, texts_of, unwrapped, wrapped
 from tallymill.llm.words import HashSet, Words, shingle_hashes
-from tallymill.operators.frames import aggregate
+from tallymill.operators.frames import aggregate, keep, materialize, union_all
+from tallymill.operators.joins import attach
 
 # How many values of a sketch a document must have to become a candidate, where the item is large enough.
 _MATCHES_WANTED = 3
+_FOUND = "found array<struct<item_id: bigint, containment: double>>"
 
 
 @dataclass(frozen=True)
@@ -48,11 +50,12 @@ def find_contamination(docs: DataFrame, items: DataFrame, search: Search = Searc
 
     ``items`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. An item that is null
     or shorter than one shingle is no evidence and matches nothing, and null and empty documents are clean.
-    Equal items are all reported. Repeated rows and null ids are judged like any others.
+    Equal items are all reported. Very long texts, repeated rows and null ids are judged like any others.
+    No items leave all documents clean, no documents give no rows, and other columns are ignored, whatever
+    their names.
     """
-    found = texts_of(docs).select("doc_id", contained_items("text", items, search).alias("found"))
-    return found.selectExpr(
-        "doc_id",
+    return _with_items(texts_of(docs), items, search).selectExpr(
+        "row.doc_id",
         "size(found) > 0 AS contaminated",
         "sort_array(array_distinct(found.item_id)) AS item_ids",
         "array_max(found.containment) AS containment",
@@ -61,25 +64,34 @@ def find_contamination(docs: DataFrame, items: DataFrame, search: Search = Searc
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that contain none of ``items``."""
-    return docs.where(F.size(contained_items("text", items, search)) == 0)
+    return unwrapped(_with_items(docs, items, search).where("size(found) = 0"))
 
 
-def contained_items(text: str | Column, items: DataFrame, search: Search = Search()) -> Column:
-    """The ``item_id`` and ``containment`` of every item that ``text`` contains, as an array.
+def _with_items(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+    """Each ``row`` with the ``item_id`` and ``containment`` of every item ``found`` in it.
 
-    Documents are not shuffled. The items are measured and dealt into blocks of about ``block_bytes``,
-    and the index of each block is sent to the tasks.
+    The items are measured and dealt into blocks of about ``block_bytes``, and a block's index is sent to the
+    documents, which stay where they are. Further blocks take a pass each, whose few hits are stored and
+    joined in, so the indexes are never all in memory together.
     """
-    items = items.select(F.col("item_id").cast("long"), readable("text").alias("text"))
-    size = aggregate(items, [], "coalesce(sum(octet_length(text) + 16), 1)").first()[0]
+    items = items.select(F.col("item_id").cast("long"), readable("text").alias("text")).where("text IS NOT NULL")
+    (size,) = aggregate(items, [], "coalesce(sum(octet_length(text) + 16), 1)").first()
     blocks = math.ceil(size / search.block_bytes)
-    found = []
-    for block in range(blocks):
-        chosen = items.where(f"text IS NOT NULL AND pmod(xxhash64(item_id, text), {blocks}) = {block}").distinct()
-        index = ContainmentIndex(chosen.toArrow(), search)
-        matches = column_function(index.matches, "found array<struct<item_id: bigint, containment: double>>")
-        found.append(matches(readable(text))["found"])
-    return F.concat(*found)
+
+    def found_in(block: int) -> Column:
+        chosen = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").distinct()
+        matches = column_function(ContainmentIndex(chosen.toArrow(), search).matches, _FOUND)
+        return matches(readable("row.text"))["found"]
+
+    rows = wrapped(docs, "sha2(text, 256) AS digest")
+    searched = rows.withColumn("found", found_in(0))
+    if blocks == 1:
+        return searched
+    passes = (rows.select("digest", found_in(block).alias("found")) for block in range(1, blocks))
+    hits = union_all(materialize(keep(found, "size(found) > 0")) for found in passes)
+    further = aggregate(hits, ["digest"], "flatten(collect_set(found)) AS further")
+    joined = attach(searched.withColumn("doc_id", F.col("row.doc_id")), further, ["digest"], "doc_id", "left")
+    return joined.selectExpr("row", "concat(found, nvl(further, array())) AS found")
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,8 @@ def brute_force(texts, items):
     wanted = [(item_id, shingles(text)) for item_id, text in items]
     for doc_id, text in texts:
         present = shingles(text)
-        found = {i: len(own & present) / len(own) for i, own in wanted if own and 5 * len(own & present) >= 4 * len(own)}
+        shares = {item_id: len(own & present) / len(own) for item_id, own in wanted if own}
+        found = {item_id: share for item_id, share in shares.items() if share >= 0.8}
         yield doc_id, bool(found), sorted(found), max(found.values(), default=None)
 
 
@@ -36,7 +37,8 @@ def test_the_corpus_matches_brute_force(spark, data):
 @pytest.mark.parametrize("block_bytes", [2**20, 4000])
 def test_items_of_all_sizes_are_found_exactly_down_to_the_threshold(spark, block_bytes):
     draw = random.Random(3)
-    items = [(n, prose(f"item {n}", size)) for n, size in enumerate([5, 6, 9, 12, 13, 14, 20, 21, 37, 60, 130, 700] * 2)]
+    sizes = [5, 6, 9, 12, 13, 14, 20, 21, 37, 60, 130, 700] * 2
+    items = [(n, prose(f"item {n}", size)) for n, size in enumerate(sizes)]
     texts = []
     for n in range(300):
         words = draw.choice(items)[1].split()
@@ -47,7 +49,7 @@ def test_items_of_all_sizes_are_found_exactly_down_to_the_threshold(spark, block
     found = find_contamination(documents(spark, texts), table(spark, ITEMS, items), Search(block_bytes=block_bytes))
     expected = list(brute_force(enumerate(texts, 1), items))
     assert rows_of(found) == expected and 60 < sum(row[1] for row in expected) < 240
-    assert 0.8 in {row[3] for row in expected} and "Exchange" not in plan_of(found)
+    assert 0.8 in {row[3] for row in expected} and "Exchange hashpartitioning" not in plan_of(found)
 
 
 def test_sketches_spare_unrelated_documents_the_exact_check():
