@@ -4,10 +4,8 @@ Toxic documents go first, then all but one of each group of near-duplicates. Pas
 survivor has too are cut out, documents that contain a benchmark item go, and the rest is tokenized and
 packed. Each stage's result is written as Parquet and read again, so a lost executor costs part of one stage.
 
-Null and empty texts are not toxic and are near-duplicates of each other, so the first of them is packed, as
-an end-of-document token. Rows without a ``doc_id``, and all but one of repeated rows, leave with the
-near-duplicates. Other columns are carried along until the packing, whatever their names and values. An
-empty table gives an empty result.
+Every stage reads texts whole, however long they are, and gives no rows for no rows. Other columns are
+carried along until the packing, whatever their names and even if null.
 """
 
 from __future__ import annotations
@@ -15,36 +13,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.llm.decontamination import drop_contaminated
+from tallymill.llm.documents import on_all_cores
 from tallymill.llm.queries import severity_model, training_pieces
 from tallymill.llm.simhash import drop_near_duplicates
 from tallymill.llm.substrings import drop_repeated_passages
-from tallymill.operators.frames import spread
 from tallymill.session import new_workspace
 from tallymill.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that more likely than not have a severity above 0."""
+    """Drop the documents that more likely than not have a severity above 0, even odds included.
+
+    Null and empty texts stay. Repeated rows and rows without an id are judged like any others.
+    """
     return severity_model(spark, docs, sf_dir).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes are linked."""
+    """Keep the first document of each group whose SimHashes are linked.
+
+    Null and empty texts are one group. Of repeated rows one stays, and rows without an id go.
+    """
     return drop_near_duplicates(docs, shingle_words=3, distance=2)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more from all documents but the first that has them."""
+    """Cut passages of 50 words or more from all documents but the first that has them.
+
+    Documents that lose every word go, as do rows without an id. Null and empty texts stay, and repeated
+    rows do not cut each other.
+    """
     return drop_repeated_passages(docs, window_words=50)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of ``benchmark``."""
+    """Drop the documents that contain an item of ``benchmark``: 80% or more of its five-word shingles.
+
+    Null and empty texts stay. Repeated rows and rows without an id are judged like any others.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is an end-of-document token. Repeated rows and rows without an id are all packed.
+    """
     return training_pieces(docs)
 
 
@@ -62,6 +76,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_workspace(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, spread(docs, "doc_id"), sf_dir).write.parquet(f"{folder}/{name}")
+        stage(spark, on_all_cores(docs), sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

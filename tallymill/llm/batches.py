@@ -34,7 +34,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
     return rows.mapInArrow(run, returns)
 
 
-def column_function(work: Callable[..., Sequence], returns: str, slice_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
+def column_function(work: Callable[..., Sequence], returns: str) -> Callable[..., Column]:
     """``work`` as a function of columns that gives a struct with the fields ``returns``.
 
     It gets one Arrow array per argument, cut by the size of the first, and returns one column per field.
@@ -44,7 +44,7 @@ def column_function(work: Callable[..., Sequence], returns: str, slice_bytes: in
     schema = to_arrow_schema(struct)
 
     def run(*columns: pa.Array) -> pa.Array:
-        results = (work(*(column[part] for column in columns)) for part in slices(columns[0], slice_bytes))
+        results = (work(*(column[part] for column in columns)) for part in slices(columns[0]))
         batches = [pa.RecordBatch.from_arrays(list(result), schema=schema) for result in results]
         return pa.concat_batches(batches).to_struct_array()
 

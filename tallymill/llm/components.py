@@ -23,14 +23,14 @@ def label_components(links: DataFrame, task_links: int = 100_000) -> DataFrame:
     merges = []
     remaining = measure(links)
     while not merges or remaining.count > task_links:
-        ends = remaining.rows.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        first = f"if(xxhash64({len(merges)}, node) < xxhash64({len(merges)}, other), node, other)"
-        merges.append(materialize(aggregate(ends, ["node"], f"min_by({first}, xxhash64({len(merges)}, {first})) AS leader")))
+        choices = remaining.rows.selectExpr("explode(array(node, other)) AS node", "array(node, other) AS ends")
+        first = f"min_by(choice, xxhash64({len(merges)}, choice)) AS leader"
+        merges.append(materialize(aggregate(choices.selectExpr("node", "explode(ends) AS choice"), ["node"], first)))
         links = remaining.rows
         for _ in ("node", "other"):
             links = links.join(merges[-1].hint("merge"), "node").selectExpr("other AS node", "leader AS other")
-        ordered = links.where("node != other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-        remaining = measure(ordered.distinct())
+        links = links.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+        remaining = measure(links.where("node != other").distinct())
 
     labels = map_batches(remaining.rows.repartition(1), _label_all, "node bigint, component bigint")
     for merge in reversed(merges):

@@ -30,7 +30,8 @@ from tallymill.operators.ordering import top_per_group
 POOLED = "und"
 
 _REFERENCE_TYPE = "array<struct<lang: string, classes: array<double>, words: array<string>, shares: array<double>>>"
-# A sample of n from k categories diverges from its own source by about (k - 1) / (8 n ln 2) bits. Twice that is excused.
+# A sample of n from k categories diverges from its own source by about (k - 1) / (8 n ln 2) bits.
+# Twice that is excused.
 _EXCUSED_NOISE = 2 / (8 * math.log(2))
 
 
@@ -69,7 +70,8 @@ def learn_references(docs: DataFrame, common_words: int = 24, max_languages: int
     totals = ", ".join(f"sum(class_counts[{index}])" for index in range(len(CHARACTER_CLASSES)))
     classes = dict(aggregate(with_counts(texts), ["lang"], f"array({totals})").collect())
 
-    words = aggregate(texts.selectExpr("lang", f"explode({words_of('text')}) AS word"), ["lang", "word"], "count(*) AS n")
+    words = texts.selectExpr("lang", f"explode({words_of('text')}) AS word")
+    words = aggregate(words, ["lang", "word"], "count(*) AS n")
     top = top_per_group(words, common_words, ["n DESC", "word"], ["lang"], "rank")
     counts = top.unionByName(aggregate(words, ["lang"], "'' AS word", "sum(n) AS n", "0 AS rank")).collect()
     references = []
@@ -91,7 +93,8 @@ def judge_documents(docs: DataFrame, references: Sequence[Reference], limits: Li
 
     A distance is null, and rejects nothing, if the text is below its minimum length or there is no
     reference. Null and empty texts have zero counts and fail the base rules. Of equally near references
-    the first by name counts. Repeated rows and null ids are judged like any others.
+    the first by name counts. Very long texts, repeated rows and null ids are judged like any others. No
+    rows give no rows, and other columns are ignored, whatever their names.
     """
     measured = with_word_repeats(with_line_repeats(with_counts(texts_of(docs))))
     compared = measured.selectExpr(
@@ -127,7 +130,8 @@ def _nearest(references: Sequence[Reference]) -> str:
     both = f"array({_distance('class_counts', 'ref.classes')}, {_distance(histogram, 'ref.shares')})"
     entry = let("d", both, "struct(d[0] + d[1] AS total, ref.lang AS lang, d[0] AS classes, d[1] AS words)")
     vocabulary = sorted({word for reference in references for word in reference.words})
-    return let("tally", _tally(vocabulary), f"array_min(transform(cast(array({table}) AS {_REFERENCE_TYPE}), ref -> {entry}))")
+    entries = f"transform(cast(array({table}) AS {_REFERENCE_TYPE}), ref -> {entry})"
+    return let("tally", _tally(vocabulary), f"array_min({entries})")
 
 
 def _tally(vocabulary: Sequence[str]) -> str:

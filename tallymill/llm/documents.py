@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from tallymill.operators.frames import materialize, sort_keys
 from tallymill.operators.ordering import top_per_group
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
+
+def on_all_cores(stored: DataFrame) -> DataFrame:
+    """Deal out a table whose files are too small to give every core a split. Larger ones are not shuffled."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    file_bytes = int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return stored.repartition(cores, "doc_id") if file_bytes < cores * _SMALLEST_SPLIT_BYTES else stored
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` alone, so that no other column can clash with an operator's own."""

@@ -64,7 +64,8 @@ class LanguageModel:
         """``doc_id``, ``lang_pred`` and its probability, ``score``, for every row, from its whole text alone.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if the model learned no
-        language. A tie goes to the first language by name. Repeated rows and null ids are like any others.
+        language. A tie goes to the first language by name. Very long texts, repeated rows and null ids are like
+        any others. No rows give no rows, and other columns are ignored, whatever their names.
         """
         guess = column_function(self._guess, "lang string, score double")(readable("text")).alias("guess")
         return (

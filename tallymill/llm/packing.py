@@ -34,6 +34,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
 
     A null or empty text is one piece that holds ``end_id``. Repeated rows and rows with a null id are packed
     like any others. Pieces of equal length are placed in the order of a hash of their id and number.
+    No rows give no rows, and other columns are ignored, whatever their names.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
@@ -42,7 +43,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     # As Parquet, so that counting and ranking the lengths does not read the ids.
     folder = new_workspace(spark, "pieces")
-    map_batches(texts, partial(_cut_pieces, tokenizer, capacity, end_id), schema).write.parquet(folder, compression="zstd")
+    pieces = map_batches(texts, partial(_cut_pieces, tokenizer, capacity, end_id), schema)
+    pieces.write.parquet(folder, compression="zstd")
     pieces = spark.read.schema(schema).parquet(folder)
 
     counts = dict(aggregate(pieces, ["length"], "count(*)").collect())
@@ -97,5 +99,5 @@ def _cut_pieces(tokenizer: str, capacity: int, end_id: int, batches: Batches) ->
             ends = totals[rows] - (counts[rows] - 1 - piece) * capacity
             starts = np.maximum(ends - capacity, 0)
             edges = (offsets_of(ends - starts) * _ID_TYPE.itemsize).astype(np.int32)
-            content = pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
+            content = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
             yield [batch["doc_id"][part].take(rows), piece, starts, ends - starts, content]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.llm.decontamination import find_contamination
 from tallymill.llm.divergence import judge_documents, learn_references
-from tallymill.llm.documents import in_fold, texts_of
+from tallymill.llm.documents import in_fold, on_all_cores, texts_of
 from tallymill.llm.language import fit_language_model
 from tallymill.llm.packing import pack_documents
 from tallymill.llm.rule_ensemble import fit_rule_ensemble
@@ -16,7 +16,6 @@ from tallymill.llm.statistics import words_of
 from tallymill.llm.substrings import cut_repeats
 from tallymill.llm.tokens import read_tokenizer
 from tallymill.llm.toxicity import SeverityModel, fit_severity_model
-from tallymill.operators.frames import spread
 from tallymill.sources.tables import read_table
 
 SHARDS = 24
@@ -28,8 +27,7 @@ TOXIC_GRADES = 3
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, in enough partitions to keep all cores busy."""
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+    return on_all_cores(read_table(spark, data_dir, "documents"))
 
 
 def severity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> SeverityModel:
@@ -46,7 +44,13 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards of nearly equal bytes, with a checksum of the text that arrived."""
     return shard_documents(texts_of(read_table(spark, data_dir, "documents")), SHARDS).selectExpr(
-        "doc_id", "size", "crc32(nvl(text, '')) AS text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "crc32(nvl(text, '')) AS text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
@@ -92,7 +96,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, data_dir), in_fold(4, 2)
     labels = read_table(spark, data_dir, "labels").where(f"NOT {held_out}").selectExpr("doc_id", "quality AS label")
     scored = fit_rule_ensemble(docs, labels).score(docs)
-    return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", f"int(score >= {GOOD_QUALITY_SCORE}D) AS predicted")
+    predicted = f"int(score >= {GOOD_QUALITY_SCORE}D) AS predicted"
+    return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", predicted)
 
 
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:

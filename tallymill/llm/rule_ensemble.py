@@ -78,7 +78,9 @@ class RuleEnsemble:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, from 0 to 1, for every row, from its whole text alone.
 
-        Null and empty texts have all statistics zero. Repeated rows and null ids are like any others.
+        Null and empty texts have all statistics zero, and a value on a threshold is not above it. Very long
+        texts, repeated rows and null ids are like any others. No rows give no rows, and other columns are
+        ignored, whatever their names.
         """
         return text_statistics(texts_of(docs), "doc_id").select("doc_id", self.column().alias("score"))
 
@@ -108,7 +110,8 @@ def fit_rule_ensemble(docs: DataFrame, labels: DataFrame, growth: Growth = Growt
     rules = list(candidates.values())
     if not rules:
         return RuleEnsemble(prior, {})
-    intercept, *weights = _lasso(np.stack([_holds(rule, values) for rule in rules], axis=1), targets, prior, growth.lasso)
+    holds = np.stack([_holds(rule, values) for rule in rules], axis=1)
+    intercept, *weights = _lasso(holds, targets, prior, growth.lasso)
     return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
 
@@ -142,7 +145,9 @@ def _boosted_paths(values: dict[str, np.ndarray], targets: np.ndarray, prior: fl
                 yield branch
 
 
-def _best_split(ordered: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, growth: Growth) -> tuple[float, float]:
+def _best_split(
+    ordered: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, growth: Growth
+) -> tuple[float, float]:
     """The gain and the threshold of the best cut between sorted values."""
     cuts = np.flatnonzero(np.diff(ordered) > 0)
     cuts = cuts[(cuts + 1 >= growth.min_leaf_docs) & (len(ordered) - cuts > growth.min_leaf_docs)]
@@ -153,7 +158,8 @@ def _best_split(ordered: np.ndarray, residuals: np.ndarray, curvatures: np.ndarr
         return residual**2 / (curvature + _LEAF_RIDGE)
 
     residual, curvature = np.cumsum(residuals), np.cumsum(curvatures)
-    gains = worth(residual[cuts], curvature[cuts]) + worth(residual[-1] - residual[cuts], curvature[-1] - curvature[cuts])
+    gains = worth(residual[cuts], curvature[cuts])
+    gains += worth(residual[-1] - residual[cuts], curvature[-1] - curvature[cuts])
     best = cuts[gains.argmax()]
     return float(gains.max() - worth(residual[-1], curvature[-1])), float(ordered[best : best + 2].mean())
 

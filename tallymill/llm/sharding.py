@@ -53,8 +53,8 @@ def shard_documents(
     many tasks as the session's width allows.
 
     Null keys and ids sort first and a null text has no bytes. Repeated rows count as one large document,
-    but get a slot each. With fewer documents than shards, some stay empty. Input columns named like the
-    three new ones are replaced.
+    but get a slot each. A very long text is never cut, so it or too few documents can leave shards empty,
+    and no rows give no rows. Columns named like the three new ones are replaced; all others are kept.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

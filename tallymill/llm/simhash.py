@@ -75,7 +75,8 @@ def near_duplicate_groups(
     with each other, and does not change the result.
 
     Null and empty texts have the fingerprint 0 and link like any others. Repeated rows are repeated in
-    the result. Rows with a null ``doc_id`` are left out.
+    the result. Rows with a null ``doc_id`` are left out. Very long texts are hashed whole, no rows give no
+    rows, and other columns are ignored, whatever their names.
     """
     prints = materialize(identified(texts_of(docs)).select("doc_id", fingerprint("text", shingle_words).alias("node")))
     distinct = measure(aggregate(prints, ["node"], "min(doc_id) AS doc_id"))
@@ -100,7 +101,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
 def fingerprint(text: str | Column, shingle_words: int = 3) -> Column:
     """The 64-bit SimHash of a whole text: a bit is set if it is in over half of the shingles' XXH64 hashes.
 
-    A-Z are lower-cased, repeated shingles count, and a text that is shorter than a shingle is one.
+    A-Z are lower-cased, repeated shingles count, a text that is shorter than a shingle is one, and a tie is 0.
     """
     return column_function(partial(_fingerprints, shingle_words), "fingerprint bigint")(text)["fingerprint"]
 

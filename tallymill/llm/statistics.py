@@ -93,7 +93,8 @@ def with_word_repeats(counted: DataFrame) -> DataFrame:
     suspects = f"array_distinct(flatten(transform({hits}, i -> slice(_hashed, i + 1, 2))))"
     spelled = f"struct(concat_ws(' ', slice(words, at + 1, {_REPEAT_WINDOW})) AS gram, at AS at)"
     grams = f"sort_array(transform(transform({suspects}, entry -> int(entry & {2**32 - 1})), at -> {spelled}))"
-    repeated = let("grams", grams, "filter(grams, (own, i) -> own.gram IN (get(grams, i - 1).gram, get(grams, i + 1).gram))")
+    has_twin = "own.gram IN (get(grams, i - 1).gram, get(grams, i + 1).gram)"
+    repeated = let("grams", grams, f"filter(grams, (own, i) -> {has_twin})")
     covered = f"flatten(transform({repeated}, own -> sequence(own.at, own.at + {_REPEAT_WINDOW - 1})))"
     hashed = counted.selectExpr("*", entries)
     return hashed.selectExpr("* EXCEPT (_hashed)", f"bigint(size(array_distinct({covered}))) AS n_repeat_words")

@@ -52,7 +52,8 @@ def cut_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, group_leaves:
 
     Repeats within one document stay, as do those between rows with the same id. Null and empty texts
     have no words and are returned unchanged. Repeated rows are repeated in the result. Rows with a null
-    ``doc_id`` are left out.
+    ``doc_id`` are left out. Very long texts are searched whole, no rows give no rows, and other columns are
+    ignored, whatever their names.
     """
     # If a field of the row went unused, Spark would prune it for one join alone, and shuffle the texts twice.
     return _with_cuts(texts_of(docs), Shape(window_words), group_leaves).select("row.doc_id", "cut.*")
@@ -98,7 +99,8 @@ def _with_cuts(docs: DataFrame, shape: Shape, group_leaves: int) -> DataFrame:
     """``row``, ``doc_id`` and ``cut``. The texts are shuffled once, and both joins read that shuffle."""
     docs = identified(docs)
     heads = "".join(f", head_{length} int" for length in shape.prefix_lengths)
-    listed = materialize(map_batches(texts_of(docs), partial(_list_leaves, shape), f"doc_id bigint, stem bigint{heads}"))
+    listed = map_batches(texts_of(docs), partial(_list_leaves, shape), f"doc_id bigint, stem bigint{heads}")
+    listed = materialize(listed)
     placed = listed.join(prefix_groups(listed, shape, group_leaves).hint("merge"), "stem")
     placed = aggregate(placed.repartition("doc_id"), ["doc_id"], "collect_list(struct(stem, prefix, pieces)) AS stems")
 

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tallymill.llm.batches import offsets_of, ranges, run_starts
+from tallymill.llm.batches import offsets_of, run_starts
 from tallymill.llm.words import Words, mix, shingle_hashes, texts_from
 
 _POSITION_BITS = np.uint64(2**32 - 1)

@@ -61,7 +61,8 @@ class SeverityModel:
         """``doc_id``, whether it is ``toxic``, and the fields of ``severity`` for every row, from its whole text.
 
         Null and empty texts have no terms, and so the lowest severity there is. A tie goes to the lower
-        grade. Repeated rows and null ids are like any others.
+        grade. Very long texts, repeated rows and null ids are like any others. No rows give no rows, and
+        other columns are ignored, whatever their names.
         """
         rated = texts_of(docs).select("doc_id", self.severity("text").alias("rating"))
         return rated.selectExpr("doc_id", f"rating.probability >= {threshold} AS toxic", "rating.*")
@@ -159,7 +160,8 @@ def _count_terms(batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
         pairs = np.sort(coded.indices.to_numpy().astype(np.int64) * len(batch) + rows)
         codes, rows = np.divmod(pairs[run_starts(pairs)], len(batch))
         is_toxic = batch["label"].to_numpy()[rows] > 0
-        yield coded.dictionary, *(np.bincount(codes[side], minlength=len(coded.dictionary)) for side in (is_toxic, ~is_toxic))
+        counts = (np.bincount(codes[side], minlength=len(coded.dictionary)) for side in (is_toxic, ~is_toxic))
+        yield coded.dictionary, *counts
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:

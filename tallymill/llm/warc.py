@@ -77,13 +77,14 @@ def write_archives(
     file_bytes: int = 2**30,
     level: int = 3,
 ) -> DataFrame:
-    """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``); returns each ``path`` and its ``records``.
+    """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``); returns each ``path`` and its ``records``.
 
     Of equal payloads with at least ``min_revisit_bytes``, the lowest ``page_id`` is stored as a response and
     the others as revisits of it. A file is closed once it holds ``file_bytes`` before compression.
 
     A null ``html`` is an empty payload, and a null ``url`` becomes ``urn:page:<page_id>``. Repeated rows
-    give repeated records, and no rows give no files. Rows with a null ``page_id`` are left out.
+    give repeated records, and no rows give no files. Rows with a null ``page_id`` are left out. A very long
+    page is one record all the same, and other columns are ignored, whatever their names.
     """
     pages = pages.where("page_id IS NOT NULL").selectExpr(
         "bigint(page_id) AS page_id",

@@ -36,7 +36,7 @@ ODD_TEXTS = (
     " \t\r\n\x0b\x0c",
     "one",
     "Two  words",
-    "ÉCOLE école à côté 東京 \U0001f600 \x00 \x1c #$% <a|b>",
+    "ÉCOLE école\u00a0à\u2003côté 東京 \U0001f600 \x00 \x1c #$% <a|b>",
     "same line\nsame line\n\n \n \nsame line\r\nsame line",
     "echo " * 400,
     "x" * 70_000,

@@ -22,8 +22,8 @@ def test_the_model_is_sparse_and_its_scores_are_calibrated_on_short_texts(spark,
     docs = read_table(spark, data, "documents")
     model = fit_language_model(docs.where("doc_id < 600"), Training(updates=4000))
     draw = random.Random(1)
-    unseen = [(row.lang, words_in(row.text)) for row in docs.where("doc_id >= 600").collect()]
-    rows = [(n, " ".join(draw.choices(words, k=draw.randint(1, 6))), lang) for n, (lang, words) in enumerate(unseen * 3)]
+    unseen = [(row.lang, words_in(row.text)) for row in docs.where("doc_id >= 600").collect()] * 3
+    rows = [(n, " ".join(draw.choices(words, k=draw.randint(1, 6))), lang) for n, (lang, words) in enumerate(unseen)]
     guesses = by_id(model.predict(table(spark, SCHEMA, rows)))
     accuracy = np.mean([guesses[n].lang_pred == lang for n, _, lang in rows])
     assert accuracy > 0.85 and abs(np.mean([guess.score for guess in guesses.values()]) - accuracy) < 0.04

@@ -18,7 +18,7 @@ from tallymill.llm.tokens import Encoder, read_tokenizer
 from tallymill.sources.tables import read_table
 from tests.llm.corpus import odd_documents, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\u0085", "　", "\x1c", "a", "é", "東", "'s", "'", "1", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0\u2003\u0085\u3000\x1caé東'1", "  ", "'s", "<|endoftext|>"]
 
 
 @cache
@@ -87,7 +87,8 @@ def test_exact_complements_beat_best_fit_and_respect_the_stock():
 
 def test_the_corpus_is_packed_whole_and_nearly_perfectly(spark, data):
     rows = packed_pieces(spark, data).collect()
-    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(read_table(spark, data, "documents"), 1024)]
+    pieces = plain_pieces(read_table(spark, data, "documents"), 1024)
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]
     assert sorted(row[:5] for row in rows) == sorted(expected)
     assert len(sequences_of(rows, 1024)) <= 1.005 * sum(row.length for row in rows) / 1024 + 1
 

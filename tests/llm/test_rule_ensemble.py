@@ -23,7 +23,8 @@ def test_held_out_labels_are_predicted(spark, data):
 def test_a_conjunction_is_learned_as_a_few_rules(spark):
     draw = random.Random(1)
     cases = [(draw.randint(1, 120), draw.random() < 0.5) for _ in range(600)]
-    docs = documents(spark, [prose(n, size).upper() if loud else prose(n, size) for n, (size, loud) in enumerate(cases)])
+    texts = [prose(n, size).upper() if loud else prose(n, size) for n, (size, loud) in enumerate(cases)]
+    docs = documents(spark, texts)
     truth = {n: int(30 < size <= 90 and not loud) for n, (size, loud) in enumerate(cases, 1)}
     model = fit_rule_ensemble(docs, table(spark, LABELS, list(truth.items())[:450]))
     scores = by_id(model.score(docs))
@@ -34,7 +35,7 @@ def test_a_conjunction_is_learned_as_a_few_rules(spark):
 def test_rules_compile_to_plain_sql(spark):
     rules = {(Condition("words", True, 1.5), Condition("symbol_share", False, 0.1)): 3.0}
     scored = RuleEnsemble(-1.0, rules).score(documents(spark, ["a b", "a #", "a", None]))
-    assert rows_of(scored) == [(n, pytest.approx(1 / (1 + math.exp(-odds)))) for n, odds in enumerate([2, -1, -1, -1], 1)]
+    assert [math.log(score / (1 - score)) for _, score in rows_of(scored)] == pytest.approx([2, -1, -1, -1])
     assert not any(node in plan_of(scored) for node in ("Python", "Exchange"))
 
 

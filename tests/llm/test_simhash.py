@@ -38,7 +38,7 @@ def components(pairs):
 def test_the_corpus_matches_brute_force(spark, data):
     prints = {row.doc_id: plain_fingerprint(row.text) for row in read_table(spark, data, "documents").collect()}
     linked = [(a, b) for a in prints for b in prints if a <= b and (prints[a] ^ prints[b]).bit_count() <= 2]
-    expected = sorted((doc_id, f"{prints[doc_id]:016x}", min(group)) for group in components(linked) for doc_id in group)
+    expected = sorted((n, f"{prints[n]:016x}", min(group)) for group in components(linked) for n in group)
     assert rows_of(simhash_groups(spark, data)) == expected
 
 
@@ -48,7 +48,8 @@ def test_dividing_crowded_buckets_loses_no_link(spark, distance, max_bucket):
     prints = set()
     for _ in range(2):
         centre, unstable = draw.getrandbits(64), [63, *draw.sample(range(63), 29)]
-        prints |= {(centre ^ sum(2**bit for bit in draw.sample(unstable, draw.randrange(6)))) - 2**63 for _ in range(400)}
+        flips = (sum(2**bit for bit in draw.sample(unstable, draw.randrange(6))) for _ in range(400))
+        prints |= {(centre ^ flipped) - 2**63 for flipped in flips}
     distinct = measure(table(spark, "node bigint", [(node,) for node in prints]))
     links = link_fingerprints(distinct, Ring(distance), max_bucket).collect()
     assert components(links) == components(close_pairs(prints, distance))
@@ -66,8 +67,8 @@ def test_chains_and_hubs_are_labelled_over_several_passes(spark):
 
 def test_odd_rows(spark):
     docs = odd_documents(spark)
-    found = sorted((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in near_duplicate_groups(docs).collect())
-    expected = [(doc_id, plain_fingerprint(text), doc_id if doc_id > 3 else 1) for doc_id, text in enumerate(ODD_TEXTS, 1)]
+    found = [(doc_id, signed % 2**64, lowest) for doc_id, signed, lowest in rows_of(near_duplicate_groups(docs))]
+    expected = [(n, plain_fingerprint(text), n if n > 3 else 1) for n, text in enumerate(ODD_TEXTS, 1)]
     assert found == sorted([*expected, expected[3]])
     assert rows_of(drop_near_duplicates(docs)) == rows_of(docs.where("doc_id NOT IN (2, 3)").distinct())
     assert near_duplicate_groups(docs.limit(0)).isEmpty()

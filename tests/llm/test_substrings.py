@@ -18,7 +18,8 @@ def brute_force(texts, window):
         windows = [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
         gone = {at + step for at, own in enumerate(windows) if own in seen for step in range(window)}
         seen.update(windows)
-        spans = zip(sorted(at for at in gone if at - 1 not in gone), sorted(at + 1 for at in gone if at + 1 not in gone))
+        edges = sorted(gone ^ {at + 1 for at in gone})
+        spans = zip(edges[0::2], edges[1::2])
         yield doc_id, len(words), len(gone), list(spans), [word for at, word in enumerate(words) if at not in gone]
 
 
@@ -54,7 +55,7 @@ def test_fifty_shared_words_go_but_forty_nine_stay_and_texts_move_once(spark, tm
     documents(spark, texts).selectExpr("*", "0L AS n_chars").write.parquet(str(tmp_path / "docs"))
     docs = spark.read.parquet(str(tmp_path / "docs"))
     kept = drop_repeated_passages(docs)
-    assert sorted(kept.collect()) == [(1, texts[0], "en", 0), (2, " Intro:\nThe  end. ", "en", 18), (3, texts[2], "en", 0)]
+    assert rows_of(kept) == [(1, texts[0], "en", 0), (2, " Intro:\nThe  end. ", "en", 18), (3, texts[2], "en", 0)]
     assert kept.dtypes == docs.dtypes
     for result in (kept, cut_repeats(docs)):
         assert result.collect() and "ReusedExchange [row" in plan_of(result)
@@ -62,10 +63,12 @@ def test_fifty_shared_words_go_but_forty_nine_stay_and_texts_move_once(spark, tm
 
 def test_a_prefix_is_lengthened_only_until_its_group_fits(spark):
     # Leaves of each stem, and the hashes of its first one, two and four words.
-    stems = {100: (2, 1, 2, 3), 101: (2, 1, 4, 5), 102: (3, 6, 7, 8), 103: (3, 6, 9, 10), 104: (9, 6, 9, 11), 105: (1, 1, 2, 3)}
+    stems = {100: (2, 1, 2, 3), 101: (2, 1, 4, 5), 102: (3, 6, 7, 8), 103: (3, 6, 9, 10), 104: (9, 6, 9, 11)}
+    stems[105] = (1, 1, 2, 3)
     rows = [(doc_id, stem, *heads) for stem, (count, *heads) in stems.items() for doc_id in range(count)]
     leaves = table(spark, "doc_id bigint, stem bigint, head_1 int, head_2 int, head_4 int", rows)
-    assert rows_of(prefix_groups(leaves, Shape(50), 4)) == [(100, 1, 1), (101, 1, 1), (102, 7, 1), (103, 10, 1), (104, 104, 3)]
+    groups = prefix_groups(leaves, Shape(50), 4)
+    assert rows_of(groups) == [(100, 1, 1), (101, 1, 1), (102, 7, 1), (103, 10, 1), (104, 104, 3)]
 
 
 def test_deep_nodes_gather_the_leaves_with_a_common_path():

@@ -15,8 +15,8 @@ def local(path):
 
 def record(number, block):
     """A made-up record as another tool might write it, with a folded header line."""
-    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:x:{number}>\r\nContent-Length: {len(block)}\r\n\r\n"
-    return head.encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:x:{number}>\r\nContent-Length: {len(block)}"
+    return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def read_back(archives, folder):
@@ -70,7 +70,8 @@ def test_odd_pages_survive_the_round_trip_and_copies_become_revisits(spark, tmp_
     large, small = "é" * 50, "é" * 49 + "."
     htmls = {9: large, 3: large, 5: large, 1: small, 2: small, 4: None, 6: "", 7: "a\r\n\r\nWARC/1.1\r\n" * 400_000}
     rows = [(i, None if i % 2 else "http://example.org/ä b\r\nX: y", html) for i, html in htmls.items()]
-    pages = table(spark, PAGES, [*rows, rows[0], rows[1], (None, None, large)]).selectExpr("*", "1 AS digest", "2 AS original")
+    pages = table(spark, PAGES, [*rows, rows[0], rows[1], (None, None, large)])
+    pages = pages.selectExpr("*", "1 AS digest", "2 AS original")
     archives = write_archives(pages, str(tmp_path / "whole"), RUN_TIME, whole_file_gzip=True, file_bytes=1000)
 
     def expected(page_id):
@@ -80,7 +81,8 @@ def test_odd_pages_survive_the_round_trip_and_copies_become_revisits(spark, tmp_
 
     records = read_back(archives, tmp_path / "normal")
     assert rows_of(audit_pages(records)) == list(map(expected, sorted([*htmls, 9, 3])))
-    assert {"urn:page:3", "http://example.org/%C3%A4%20b%0D%0AX:%20y"} <= {row.url for row in records.select("url").collect()}
+    urls = {row.url for row in records.select("url").collect()}
+    assert {"urn:page:3", "http://example.org/%C3%A4%20b%0D%0AX:%20y"} <= urls
     assert records.where("record_type = 'revisit' AND length(payload) > 0").isEmpty()
 
 

@@ -7,7 +7,7 @@ from tallymill.llm.batches import slices, whole_groups
 from tallymill.llm.words import HashSet, Words, shingle_hashes
 from tests.llm.corpus import words_in
 
-TEXTS = st.lists(st.none() | st.text("ab \t\n\x0b\x00é ") | st.text("ab", min_size=30), max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab \t\n\x0b\x00é\u00a0") | st.text("ab", min_size=30), max_size=6)
 
 
 def spelled(words):
@@ -25,7 +25,7 @@ def test_words_are_runs_between_ascii_white_space_and_hash_alike_only_if_equal(t
 
 
 def test_folding_drops_case_and_punctuation():
-    texts = pa.array(["“Élan”, isn't—it? «Oui»。東京", None])
+    texts = pa.array(["“Élan”, isn't—it?\u00a0«Oui»。東京", None])
     assert spelled(Words.folded(texts)) == [["élan", "isn", "t", "it", "oui", "東京"], []]
 
 
