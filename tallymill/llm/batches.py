@@ -19,17 +19,23 @@ from tallymill.workers import ship_library
 SLICE_BYTES = 2**19
 _BYTES_PER_ROW = 64
 
+# A batch is copied several times outside the executor's heap on its way to Python, and Spark's own limit is 64 MiB.
+BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterator[pa.RecordBatch]
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], returns: str) -> DataFrame:
     """Run ``work`` on the batches of each task. It yields sequences of columns that fit the schema ``returns``."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(returns))
 
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=schema)
+        # The worker lives on, and would otherwise keep its peak memory beside the tasks that follow.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, returns)
 
@@ -39,7 +45,7 @@ def column_function(work: Callable[..., Sequence], returns: str) -> Callable[...
 
     It gets one Arrow array per argument, cut by the size of the first, and returns one column per field.
     """
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     struct = StructType.fromDDL(returns)
     schema = to_arrow_schema(struct)
 
@@ -100,3 +106,10 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def lists(values: np.ndarray | pa.Array, rows: np.ndarray, row_count: int) -> pa.ListArray:
     """One list per row from values that are sorted by their ``rows``."""
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32), values)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Plans run later, so the size of batches is set for the session, unless the user has chosen one."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallymill.functions.hashing import unit_hash
-from tallymill.llm.batches import Batches, column_function, map_batches, offsets_of, ranges, slices
+from tallymill.llm.batches import BATCH_BYTES, Batches, column_function, map_batches, offsets_of, ranges, slices
 from tallymill.llm.documents import readable, texts_of
 from tallymill.llm.packing_plan import Pattern, plan_sequences
 from tallymill.llm.tokens import encoder_for
@@ -21,7 +21,7 @@ from tallymill.session import new_workspace
 
 _ID_TYPE = np.dtype("<u4")
 # The encoder looks through all that it remembers once per slice.
-_ENCODED_BYTES = 6 * 2**20
+_ENCODED_BYTES = 2 * BATCH_BYTES
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallymill.llm.batches import offsets_of
@@ -62,17 +63,26 @@ class Encoder:
 
         data, offsets = bytes_of(texts)
         cuts = _word_cuts(data, offsets)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, texts_from(data, cuts)]).dictionary_encode()
-        self._words = coded.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(self._words[known:])])
-        encoded = self._word_ids.take(coded.indices[known:])
+        coded = texts_from(data, cuts).dictionary_encode()
+        places = self._remember(coded.dictionary)
+        encoded = self._word_ids.take(places).take(coded.indices)
         while len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > _REMEMBERED_BYTES:
             # The words met first are, by and large, the frequent ones.
             kept = len(self._words) * 3 // 4
             self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The place in memory of each of these distinct words. The hash table is built on them, the smaller side."""
+        matches = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(words.take(new))])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        return places
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         calls = ([words[at : at + _WORDS_PER_CALL].to_pylist()] for at in range(0, len(words), _WORDS_PER_CALL))
         encode = self._tokenizer.encode_batch_fast
