@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.frames import materialize, sort_keys
-from tallymill.operators.ordering import top_per_group
+from tallymill.functions.hashing import unit_hash
+from tallymill.operators.frames import aggregate, materialize
+from tallymill.operators.joins import attach
 
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -50,16 +51,17 @@ def in_fold(folds: int, fold: int) -> str:
     return f"(crc32(string(doc_id)) % {folds} = {fold})"
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, limit: int, per_label: int | None = None) -> DataFrame:
+def training_sample(docs: DataFrame, labels: DataFrame, limit: int, balanced: bool = False) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` for at most ``limit`` rows of ``labels`` (``doc_id``, ``label``).
 
     Rows are drawn by a hash of their id, so the sample is the same in every run; those with a null are
-    not drawn. With ``per_label``, the labels take turns, up to that many rows each. Only the drawn ids
-    travel, as a broadcast that ``limit`` bounds.
+    not drawn. If ``balanced``, every label gets about the same share, as far as its rows go. Only the drawn
+    ids travel, as a broadcast that ``limit`` bounds.
     """
-    drawn = labels.selectExpr("bigint(doc_id) AS doc_id", "label", "xxhash64(bigint(doc_id)) AS draw").dropna()
-    order = ["draw", "label"]
-    if per_label:
-        drawn, order = top_per_group(drawn, per_label, ["draw"], ["label"], "turn"), ["turn", *order]
-    drawn = drawn.orderBy(*sort_keys(order)).limit(limit).select("doc_id", "label")
+    drawn = labels.selectExpr("bigint(doc_id) AS doc_id", "label", f"{unit_hash('bigint(doc_id)')} AS draw").dropna()
+    if balanced:
+        # A draw times the rows of its label is close to its rank among them, and needs no window per label.
+        drawn = attach(drawn, aggregate(drawn, ["label"], "count(*) AS size"), ["label"], "doc_id")
+        drawn = drawn.withColumn("draw", F.expr("draw * size"))
+    drawn = drawn.orderBy("draw", "label").limit(limit).select("doc_id", "label")
     return materialize(texts_of(docs).join(F.broadcast(drawn), "doc_id"))

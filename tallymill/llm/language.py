@@ -41,7 +41,6 @@ class Training:
     """The bounds of the training sample, and the settings of FTRL. Small samples get more passes."""
 
     max_docs: int = 4000
-    max_docs_per_language: int = 1000
     max_languages: int = 256
     updates: int = 12_000
     learning_rate: float = 2.0
@@ -93,7 +92,7 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     """Learn from the rows of ``docs`` that have a ``doc_id``, a ``lang`` and a letter in their ``text``.
 
     Document frequencies are counted over all of ``docs``. The weights are fitted on at most
-    ``training.max_docs`` of them, drawn from the languages in turn. Each is used whole and once more as a
+    ``training.max_docs`` of them, drawn evenly from the languages. Each is used whole and once more as a
     short excerpt, since short texts are the hard ones. More than ``max_languages`` raise ``ValueError``.
     """
     texts = texts_of(docs).select(readable("text").alias("text"))
@@ -119,7 +118,7 @@ def _sample_vectors(docs: DataFrame, idf: np.ndarray, training: Training) -> pa.
         return [lists(features, rows, len(texts)), lists(values, rows, len(texts))]
 
     labels = docs.selectExpr("doc_id", "string(lang) AS label")
-    sample = training_sample(docs, labels, training.max_docs, training.max_docs_per_language)
+    sample = training_sample(docs, labels, training.max_docs, balanced=True)
     start, length = "1 + pmod(hash(text), greatest(size(words), 1))", f"1 + pmod(hash(1, text), {_EXCERPT_WORDS})"
     excerpt = let("words", words_of("text"), f"concat_ws(' ', slice(words, {start}, {length}))")
     both = sample.selectExpr("doc_id", "label", f"posexplode(array(text, {excerpt})) AS (part, text)")

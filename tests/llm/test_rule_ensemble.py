@@ -40,10 +40,12 @@ def test_rules_compile_to_plain_sql(spark):
 
 
 def test_the_sample_is_bounded_repeatable_and_can_be_balanced(spark):
-    docs = documents(spark, ["text"] * 100)
-    labels = docs.selectExpr("doc_id", "int(doc_id > 95) AS label")
-    assert rows_of(training_sample(docs, labels, 9)) == rows_of(training_sample(docs.repartition(3), labels.repartition(5), 9))
-    assert rows_of(training_sample(docs, labels, 8, per_label=50).groupBy("label").count()) == [(0, 4), (1, 4)]
+    docs = documents(spark, ["text"] * 20_000)
+    labels = docs.selectExpr("doc_id", "int(doc_id <= 1000) + int(doc_id <= 3) AS label")
+    plain = rows_of(training_sample(docs, labels, 9))
+    assert len(plain) == 9 and plain == rows_of(training_sample(docs.repartition(3), labels.repartition(5), 9))
+    balanced = training_sample(docs, labels, 1003, balanced=True).groupBy("label").count()
+    assert rows_of(balanced) == [(0, pytest.approx(500, abs=40)), (1, pytest.approx(500, abs=40)), (2, 3)]
 
 
 @pytest.mark.parametrize("labels, score", [([], 1 / 2), ([(5, 1), (6, None), (None, 0), (99, 0)], 2 / 3)])
