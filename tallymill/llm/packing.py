@@ -16,9 +16,11 @@ from tallymill.llm.documents import readable, texts_of
 from tallymill.llm.packing_plan import Pattern, plan_sequences
 from tallymill.llm.tokens import encoder_for
 from tallymill.operators.frames import aggregate
-from tallymill.operators.ordering import number_rows
+from tallymill.operators.joins import attach
+from tallymill.operators.ordering import number_rows, running, total
 from tallymill.session import new_workspace
 
+_PIECE = ("doc_id", "piece", "start", "length", "ids")
 _ID_TYPE = np.dtype("<u4")
 # The encoder looks through all that it remembers once per slice.
 _ENCODED_BYTES = 2 * BATCH_BYTES
@@ -33,25 +35,23 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
     ``sequence_id`` (gapless from 0) and ``offset`` (in its sequence).
 
     A null or empty text is one piece that holds ``end_id``. Repeated rows and rows with a null id are packed
-    like any others. Pieces of equal length are placed in the order of a hash of their id and number.
+    like any others. Short pieces of equal length are placed in the order of a hash of their id and number.
     No rows give no rows, and other columns are ignored, whatever their names.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
     spark = docs.sparkSession
     texts = texts_of(docs).withColumn("text", readable("text"))
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary, full_before bigint"
+    pieces = map_batches(texts, partial(_cut_pieces, tokenizer, capacity, end_id), schema)
     # As Parquet, so that counting and ranking the lengths does not read the ids.
     folder = new_workspace(spark, "pieces")
-    pieces = map_batches(texts, partial(_cut_pieces, tokenizer, capacity, end_id), schema)
-    pieces.write.parquet(folder, compression="zstd")
-    pieces = spark.read.schema(schema).parquet(folder)
+    pieces.selectExpr("*", "spark_partition_id() AS task").write.parquet(folder, compression="zstd")
+    pieces = spark.read.schema(f"{schema}, task int").parquet(folder)
 
     counts = dict(aggregate(pieces, ["length"], "count(*)").collect())
     place = column_function(_Places(plan_sequences(counts, capacity)).of, "sequence_id bigint, offset bigint")
-    pieces = pieces.selectExpr("*", f"length + {unit_hash('doc_id', 'piece')} / 2 AS turn")
-    ranked = number_rows(pieces, "rank", "turn", ["turn", "doc_id", "piece", "ids"], after=-1, min_block_rows=1).rows
-    return ranked.withColumn("place", place("rank")).selectExpr("* EXCEPT (rank, turn, place)", "place.*")
+    return _ranked_by_length(pieces, capacity).withColumn("place", place("rank")).select(*_PIECE, "place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -65,6 +65,18 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _ranked_by_length(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Add a ``rank`` from 0. Full pieces hold most tokens and share no sequence, so they are numbered in place."""
+    short = pieces.where(f"length < {capacity}")
+    short = short.selectExpr(*_PIECE, f"length + {unit_hash('doc_id', 'piece')} / 2 AS turn")
+    short = number_rows(short, "rank", "turn", ["turn", "doc_id", "piece", "ids"], after=-1, min_block_rows=1)
+
+    full = pieces.where(f"length = {capacity}")
+    tasks = running(aggregate(full, ["task"], "count(*) AS size"), ["task"], through=total("size"))
+    full = attach(full, tasks.selectExpr("task", f"{short.count} + through - size AS first"), ["task"], "full_before")
+    return short.rows.drop("turn").unionByName(full.selectExpr(*_PIECE, "first + full_before AS rank"))
+
+
 class _Places:
     """The plan as runs of consecutive ranks, for pieces that are ranked by length from 0."""
 
@@ -88,6 +100,8 @@ class _Places:
 
 
 def _cut_pieces(tokenizer: str, capacity: int, end_id: int, batches: Batches) -> Iterator[list]:
+    """The pieces of a task's documents, each with the number of full pieces that the task has cut before it."""
+    full_before = [0]
     for batch in batches:
         for part in slices(batch["text"], _ENCODED_BYTES):
             ids, offsets = encoder_for(tokenizer).encode(batch["text"][part])
@@ -100,4 +114,5 @@ def _cut_pieces(tokenizer: str, capacity: int, end_id: int, batches: Batches) ->
             starts = np.maximum(ends - capacity, 0)
             edges = (offsets_of(ends - starts) * _ID_TYPE.itemsize).astype(np.int32)
             content = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
-            yield [batch["doc_id"][part].take(rows), piece, starts, ends - starts, content]
+            full_before = full_before[-1] + offsets_of(ends - starts == capacity)
+            yield [batch["doc_id"][part].take(rows), piece, starts, ends - starts, content, full_before[:-1]]
