@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.analytics.summaries import latest_description, product_measures
-from tallymill.functions.dates import month_of
+from tallymill.analytics.summaries import product_measures
+from tallymill.functions.dates import month_of, period_number
+from tallymill.functions.literals import literals
 from tallymill.functions.money import NET_QUANTITY, NET_REVENUE, as_money
 from tallymill.lines import fact_lines, sale_lines
 from tallymill.operators.frames import aggregate, materialize, observed
@@ -15,15 +16,22 @@ from tallymill.operators.ordering import running, top, total
 
 
 def best_sellers(lines: DataFrame, sequence: str, limit: int = 100) -> DataFrame:
-    """The products with the highest net revenue among complete lines, whose order is ``sequence``.
+    """The products with the highest net revenue among complete lines, which ``sequence`` numbers in order.
 
-    Descriptions stay out of the ranking, and are then looked up for these ``limit`` products alone.
+    The ranking aggregates nothing but numbers, among them the ``sequence`` of each product's newest line.
+    Only those ``limit`` lines are then read for their description.
     """
+    # Time and sequence as one number, since ordering by a struct would make Spark sort every line.
+    moment = period_number("invoice_date", "INTERVAL '0.000001' SECOND")
+    newest = f"max_by({sequence}, cast({moment} AS decimal(18)) * {2**64}BD + {sequence}) AS newest"
     figures = ("total_invoices", "net_quantity", "gross_revenue", "net_revenue")
-    products = aggregate(lines, ["stock_code"], *product_measures()).select("stock_code", *figures)
-    best = F.broadcast(materialize(top(products, limit, ["net_revenue DESC", "stock_code"], "revenue_rank")))
-    names = aggregate(lines.join(best, "stock_code", "left_semi"), ["stock_code"], latest_description(sequence))
-    return names.join(best, "stock_code").select("revenue_rank", "stock_code", "latest_description", *figures)
+    products = aggregate(lines, ["stock_code"], newest, *product_measures()).select("stock_code", "newest", *figures)
+    best = materialize(top(products, limit, ["net_revenue DESC", "stock_code"], "revenue_rank"))
+
+    wanted = literals([row.newest for row in best.collect()] or [None])
+    names = lines.where(f"{sequence} IN ({wanted})").selectExpr("stock_code", "description AS latest_description")
+    named = names.join(F.broadcast(best), "stock_code")
+    return named.select("revenue_rank", "stock_code", "latest_description", *figures)
 
 
 def monthly_leaders(staging: DataFrame, limit: int = 5) -> DataFrame:

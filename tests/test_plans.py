@@ -68,7 +68,7 @@ def test_a_limited_load_leaves_later_lines_in_the_scan(spark, data):
 def test_best_sellers_are_ranked_without_their_descriptions(spark, data, monkeypatch):
     plans, materialize = [], products.materialize
     monkeypatch.setattr(products, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
-    raw_to_top_products(spark, data)
+    assert "In(line_seq" in plan_of(raw_to_top_products(spark, data))
     assert "invoice_no" in plans[0] and "description" not in plans[0] and "SortAggregate" not in plans[0]
 
 

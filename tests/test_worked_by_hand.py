@@ -299,3 +299,15 @@ def test_the_profile_tells_missing_from_unreadable_values(spark, result):
     assert profile["quantity"] == [3, 1, 2, 5, 1, 4]
     assert profile["stockcode"] == [2, 0, 4, 5, 2, 4]
     assert profile["country"] == [6, 0, 0, 0, 0, 0]
+
+
+def test_a_best_seller_is_described_by_its_newest_line_and_then_by_its_last(spark, result):
+    raw = raw_lines(
+        spark,
+        {"description": "first"},
+        {"description": None, "invoiceno": "C2", "quantity": "-1"},
+        {"description": "older", "invoicedate": "1/2/2024 8:59:59"},
+        {"stockcode": " b", "description": "late", "invoicedate": "31/12/9999 23:59"},
+        {"stockcode": "B", "description": "early", "invoicedate": "1/1/0001"},
+    )
+    assert result("raw_to_top_products", raw_lines=raw) == [(1, "A", None, 2, 2, 2.5, 5), (2, "B", "late", 1, 2, 5, 5)]
