@@ -1,13 +1,14 @@
 """Toxicity grades by cumulative-link ordinal regression (McCullagh, 1980) on sparse word features.
 
 One weight vector gives a text its score s, and ordered thresholds cut that scale into grades:
-P(grade > k) = sigmoid(s - threshold[k]). The features are those words and word stems that are much more
-common in toxic documents. Their weights cannot be negative, so no word excuses an insult.
+P(grade > k) = sigmoid(s - threshold[k]). The features are those words and word stems that toxic documents
+use at a much higher rate. A term's weight is a part that all terms share plus a part of its own, so an
+insult with few examples borrows from the frequent ones. Neither part can be negative: no word excuses an insult.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,15 +17,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
+from tallymill.functions.literals import literal
 from tallymill.llm.batches import Batches, column_function, lists, map_batches, run_starts, sliced
 from tallymill.llm.documents import readable, texts_of, training_sample
 from tallymill.llm.fitting import minimize, sigmoid
 from tallymill.llm.words import HashSet, Words
-from tallymill.operators.frames import aggregate, sort_keys
+from tallymill.operators.frames import aggregate, materialize, sort_keys
 
 TOXIC_PROBABILITY = 0.5
 
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = range(4, 9)
 _SHORT_TEXT_WORDS = 50
 _LEAST_THRESHOLD_GAP = 1e-3
 
@@ -33,11 +35,13 @@ _LEAST_THRESHOLD_GAP = 1e-3
 class Training:
     """The bounds of the training sample and of the terms, what a term must show, and the penalties.
 
-    A term needs ``min_lift`` times its rate in clean documents, and a chi-square of ``min_evidence``.
+    A term must be in ``min_docs`` toxic documents, at ``min_lift`` times its rate per word of clean ones, with a
+    log-likelihood ratio (Dunning, 1993) of ``min_evidence``.
     """
 
     max_docs: int = 20_000
     max_terms: int = 2048
+    min_docs: int = 3
     min_lift: float = 8.0
     min_evidence: float = 20.0
     l1: float = 0.05
@@ -117,51 +121,78 @@ def fit_severity_model(
 def _fit_cumulative_link(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, ranks: np.ndarray, width: int, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds. The parameters are the weights, the first threshold and the gaps between the rest."""
-    levels = ranks.max() + 1
+    """Weights and thresholds.
+
+    The parameters are each term's own part, the shared part, the first threshold and the gaps between the rest.
+    """
+    levels, parts = ranks.max() + 1, width + 1
+
+    def unpacked(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return parameters[:width] + parameters[width], np.cumsum(parameters[parts:])
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, edges = parameters[:width], np.concatenate([[-np.inf], np.cumsum(parameters[width:]), [np.inf]])
+        weights, thresholds = unpacked(parameters)
+        edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         scores = np.bincount(rows, values * weights[columns], len(ranks))
         upper, lower = edges[ranks + 1] - scores, edges[ranks] - scores
         # sigmoid(upper) - sigmoid(lower) as a product of three factors, which stays accurate in the tails.
         inner = -np.expm1(lower - upper)
         value = (np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(inner)).sum()
         by_upper, by_lower = 1 - 1 / inner - sigmoid(-upper), 1 / inner - 1 + sigmoid(lower)
-        by_weight = training.l2 * weights - np.bincount(columns, values * (by_upper + by_lower)[rows], width)
+        by_weight = -np.bincount(columns, values * (by_upper + by_lower)[rows], width)
         by_edge = np.bincount(ranks, by_upper, levels)[:-1] + np.bincount(ranks, by_lower, levels)[1:]
-        gradient = np.concatenate([by_weight, np.cumsum(by_edge[::-1])[::-1]])
-        return (value + training.l2 * weights @ weights / 2) / len(ranks), gradient / len(ranks)
+        ridge = training.l2 * parameters[:parts]
+        by_part = np.append(by_weight, by_weight.sum()) + ridge
+        gradient = np.concatenate([by_part, np.cumsum(by_edge[::-1])[::-1]])
+        return (value + ridge @ parameters[:parts] / 2) / len(ranks), gradient / len(ranks)
 
-    floor = np.concatenate([np.zeros(width), [-np.inf], np.full(levels - 2, _LEAST_THRESHOLD_GAP)])
-    penalty = np.concatenate([np.full(width, training.l1 / len(ranks)), np.zeros(levels - 1)])
+    floor = np.concatenate([np.zeros(parts), [-np.inf], np.full(levels - 2, _LEAST_THRESHOLD_GAP)])
+    penalty = np.concatenate([np.full(parts, training.l1 / len(ranks)), np.zeros(levels - 1)])
     below = np.cumsum(np.bincount(ranks))[:-1]
-    start = np.concatenate([np.zeros(width), np.diff(np.log(below / (len(ranks) - below)), prepend=0)])
-    best = minimize(loss, lambda point, step: np.maximum(point - step * penalty, floor), np.maximum(start, floor))
-    return best[:width], np.cumsum(best[width:])
+    start = np.concatenate([np.zeros(parts), np.diff(np.log(below / (len(ranks) - below)), prepend=0)])
+
+    # The shared part moves scores far more than a rare term's own does, and would force tiny steps on all.
+    own, shared = np.bincount(columns, values**2, width), np.bincount(rows, values) ** 2
+    units = np.sqrt(len(ranks) / (1 + np.concatenate([own, [shared.sum()], np.full(levels - 1, len(ranks))])))
+
+    def loss_in_units(point: np.ndarray) -> tuple[float, np.ndarray]:
+        value, gradient = loss(point * units)
+        return value, gradient * units
+
+    def constrain(point: np.ndarray, step: float) -> np.ndarray:
+        return np.maximum(point - step * penalty * units, floor / units)
+
+    return unpacked(minimize(loss_in_units, constrain, np.maximum(start, floor) / units) * units)
 
 
 def _telling_terms(sample: DataFrame, training: Training) -> HashSet:
-    toxic, clean = aggregate(sample, [], "count_if(label > 0)", "count_if(label <= 0)").first()
-    counts = map_batches(sample, _count_terms, "term bigint, toxic bigint, clean bigint")
-    counts = aggregate(counts, ["term"], "double(sum(toxic)) AS toxic", "double(sum(clean)) AS clean")
-    spread = f"(toxic + clean) * ({toxic + clean} - toxic - clean) * {toxic} * {clean}"
-    evidence = f"try_divide({toxic + clean} * pow(toxic * {clean} - clean * {toxic}, 2), {spread}) AS evidence"
-    telling = counts.where(f"toxic * {clean} >= {training.min_lift} * clean * {toxic}").selectExpr("term", evidence)
+    counts = map_batches(sample, _count_terms, "term bigint, docs bigint, toxic bigint, clean bigint")
+    sums = "sum(docs) AS docs", "double(sum(toxic)) AS toxic", "double(sum(clean)) AS clean"
+    counts = materialize(aggregate(counts, ["term"], *sums).where(f"term IS NULL OR docs >= {training.min_docs}"))
+    toxic, clean = counts.where("term IS NULL").select("toxic", "clean").first() or (0, 0)
+    if not (toxic and clean):
+        return HashSet(np.zeros(0, np.uint64))
+
+    def surprise(side: str, words: float) -> str:
+        return f"if({side} > 0, {side} * ln({side} / (toxic + clean) / {literal(words / (toxic + clean))}), 0)"
+
+    telling = counts.where(f"term IS NOT NULL AND toxic >= clean * {literal(training.min_lift * toxic / clean)}")
+    telling = telling.selectExpr("term", f"2 * ({surprise('toxic', toxic)} + {surprise('clean', clean)}) AS evidence")
     telling = telling.where(f"evidence >= {training.min_evidence}").orderBy(*sort_keys(["evidence DESC", "term"]))
     return HashSet(np.sort(telling.limit(training.max_terms).toArrow()["term"].to_numpy().view(np.uint64)))
 
 
-def _count_terms(batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
-    """In how many toxic and clean documents of each slice a term occurs."""
+def _count_terms(batches: Batches) -> Iterator[Sequence]:
+    """Per slice and term: its toxic documents, and its uses in toxic and clean ones. A null term counts all words."""
     for batch in sliced(batches):
-        rows, terms = _terms(Words.folded(batch["text"]))
+        words, is_toxic = Words.folded(batch["text"]), batch["label"].to_numpy() > 0
+        rows, terms = _terms(words)
         coded = pa.array(terms.view(np.int64)).dictionary_encode()
-        pairs = np.sort(coded.indices.to_numpy().astype(np.int64) * len(batch) + rows)
-        codes, rows = np.divmod(pairs[run_starts(pairs)], len(batch))
-        is_toxic = batch["label"].to_numpy()[rows] > 0
-        counts = (np.bincount(codes[side], minlength=len(coded.dictionary)) for side in (is_toxic, ~is_toxic))
-        yield coded.dictionary, *counts
+        codes, in_toxic = coded.indices.to_numpy().astype(np.int64), is_toxic[rows]
+        pairs = np.sort(codes[in_toxic] * len(batch) + rows[in_toxic])
+        uses = pairs[run_starts(pairs)] // len(batch), codes[in_toxic], codes[~in_toxic]
+        yield coded.dictionary, *(np.bincount(used, minlength=len(coded.dictionary)) for used in uses)
+        yield [None], [0], [words.counts()[is_toxic].sum()], [words.counts()[~is_toxic].sum()]
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:

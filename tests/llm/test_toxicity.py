@@ -5,7 +5,7 @@ import pytest
 
 from tallymill.llm.documents import in_fold
 from tallymill.llm.queries import toxicity_grades
-from tallymill.llm.toxicity import fit_severity_model
+from tallymill.llm.toxicity import Training, fit_severity_model
 from tallymill.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, odd_documents, prose
 from tests.support import data_folder, rows_of, table
@@ -33,6 +33,23 @@ def test_held_out_flags_are_predicted(spark):
     assert {row.grade for row in rows} == {0, 1, 2, 3}
 
 
+def test_a_few_hundred_labels_find_most_toxic_documents(spark):
+    docs, labels = (read_table(spark, data_folder("sf0.1"), name) for name in ("documents", "labels"))
+    labels = labels.selectExpr("doc_id", "toxic AS label", f"{in_fold(4, 0)} AS learned")
+    model = fit_severity_model(docs, labels.where("learned"), grades_per_flag=3, training=Training(max_docs=500))
+    rows = model.rate(docs).join(labels.where("NOT learned"), "doc_id").collect()
+    assert np.mean([row.toxic for row in rows if row.label]) >= 0.8
+    assert np.mean([row.toxic for row in rows if not row.label]) <= 0.005
+
+
+def test_a_word_that_one_toxic_text_repeats_is_no_insult(spark):
+    texts = [f"{prose(n, 60)} {'snarkle' * (n < 20)}" for n in range(200)]
+    texts[0] += " teapot" * 500
+    labels = table(spark, LABELS, [(n + 1, int(n < 20)) for n in range(200)])
+    rated = fit_severity_model(documents(spark, texts), labels).rate(documents(spark, ["teapot " * 9, "snarkle"]))
+    assert rows_of(rated.select("doc_id", "toxic")) == [(1, False), (2, True)]
+
+
 def test_every_document_is_rated(spark, small_data):
     rows = toxicity_grades(spark, small_data).collect()
     assert len(rows) == 200 and all(0 <= row.probability <= row.expected_severity <= 3 for row in rows)
