@@ -24,9 +24,10 @@ from tallymill.sources.tables import read_table
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that more likely than not have a severity above 0, even odds included.
 
+    The model learns from the folder's labelled ``documents``, so ``docs`` need no labels of their own.
     Null and empty texts stay. Repeated rows and rows without an id are judged like any others.
     """
-    return severity_model(spark, docs, sf_dir).drop_toxic(docs)
+    return severity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,10 +30,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"))
 
 
-def severity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> SeverityModel:
-    """Grades from 0 to 3, learned from those of ``docs`` that ``labels`` flags as toxic or not."""
+def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
+    """Grades from 0 to 3, learned from the ``documents`` that ``labels`` flags as toxic or not."""
     labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS label")
-    return fit_severity_model(docs, labels, TOXIC_GRADES)
+    return fit_severity_model(read_documents(spark, data_dir), labels, TOXIC_GRADES)
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
@@ -102,5 +102,4 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, and its expected severity from 0 to 3."""
-    docs = read_documents(spark, data_dir)
-    return severity_model(spark, docs, data_dir).rate(docs)
+    return severity_model(spark, data_dir).rate(read_documents(spark, data_dir))

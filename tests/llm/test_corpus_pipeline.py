@@ -59,5 +59,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables, tmp_pa
         assert (decode(ids[:-1].tolist()), ids[-1]) == (text, 2)
 
 
+def test_toxic_documents_are_found_in_a_batch_that_has_no_labels(spark, tables):
+    folder = tables(documents(spark, TEXTS.values(), TEXTS))
+    batch = documents(spark, [prose("calm", 80), prose("angry", 80) + " snarkle snarkle"], [900, 901])
+    assert [row.doc_id for row in corpus_pipeline.remove_toxic(spark, batch, folder).collect()] == [900]
+
+
 def test_an_empty_table_gives_no_pieces(spark, tables):
     assert corpus_pipeline.run(spark, tables(documents(spark, []))).isEmpty()
