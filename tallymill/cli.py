@@ -124,10 +124,11 @@ def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
 
     spark = build_session()
     database = Database.configured(spark)
+    warehouse = Warehouse(spark, options.output, options.database)
     run = Run(
-        Warehouse(spark, options.output, options.database),
+        warehouse,
         options.run_time or datetime.now(UTC),
-        Deliveries.from_folder(spark, options.input) if "ingest" in stages else None,
+        warehouse.raw.deliveries_in(options.input, options.force) if "ingest" in stages else None,
         raw_input=unlanded(Deliveries.from_folder(spark, options.raw), options.raw) if options.raw else None,
         trusted_input=read_trusted(spark, options.trusted) if options.trusted else None,
         force=options.force,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -13,6 +14,7 @@ from tallymill.ingest.validation import IS_ACCEPTED, with_status
 from tallymill.operators.frames import Measured, aggregate, materialize, measure, observed
 from tallymill.operators.joins import attach
 from tallymill.operators.ordering import latest, previous, running, top_per_group
+from tallymill.sources import folders
 from tallymill.sources.deliveries import FILE, Deliveries
 from tallymill.sources.store import Draft, MissingInput, Snapshot, Store
 from tallymill.trusted.layer import RawFiles
@@ -30,6 +32,22 @@ class RawLayer:
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root, rebuildable=True)
 
+    def deliveries_in(self, location: str, force: bool = False) -> Deliveries:
+        """``Deliveries.from_folder`` for this layer's next ingestion, which must be given the same ``force``.
+
+        A file with the path and size of an intact copy is hashed first. If the hash is the stored one too,
+        the manifest describes the file, and its records are neither counted nor cut into parts again.
+        """
+        listed, snapshot = folders.list_files(self.store.spark, location), self._draft()
+        if force or MANIFESTS not in snapshot.tables:
+            return Deliveries.from_listing(listed)
+        stored = materialize(_with_whole_copy(snapshot.read(MANIFESTS), snapshot).drop("file_id"))
+        alike = listed.where("is_wanted").join(stored, ["source_path", "size_bytes"], "left_semi")
+        unchanged = materialize(folders.digests(alike).join(stored, ["source_path", "source_sha256"]))
+        changed = Deliveries.from_listing(listed.join(unchanged, "source_path", "left_anti"))
+        described = unchanged.withColumnRenamed("columns", "header").select(*changed.files.columns)
+        return replace(changed, files=changed.files.union(described))
+
     def ingest(self, deliveries: Deliveries, run_time: datetime, force: bool = False) -> DataFrame:
         """Land the newest accepted file of each path and return every file with its ``status``.
 

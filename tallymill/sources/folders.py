@@ -65,6 +65,12 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
         waiting = levels[-1].where("is_folder").repartition(shuffle_width(spark), "source_path")
 
 
+def digests(listed: DataFrame) -> DataFrame:
+    """``file_id``, ``source_path`` and ``source_sha256`` of the listed files, whose records are not looked at."""
+    dealt = listed.select("file_id", "source_path").repartition(shuffle_width(listed.sparkSession), "source_path")
+    return _map_rows(dealt, _digest, "file_id bigint, source_path string, source_sha256 string")
+
+
 def examine(listed: DataFrame, part_bytes: int = PART_BYTES) -> tuple[DataFrame, DataFrame]:
     """What one pass over the wanted files finds: a row for every listed file, and one for each byte range."""
     dealt = listed.repartition(shuffle_width(listed.sparkSession), "source_path")
@@ -119,6 +125,15 @@ def _entries(places: Iterable[dict]) -> Iterator[dict]:
             }
 
 
+def _digest(files: Iterable[dict]) -> Iterator[dict]:
+    for file in files:
+        digest = hashlib.sha256()
+        with open_file(file["source_path"]) as stream:
+            while block := stream.read(PART_BYTES):
+                digest.update(block)
+        yield file | {"source_sha256": digest.hexdigest()}
+
+
 def _examine(part_bytes: int, files: Iterable[dict]) -> Iterator[dict]:
     for file in files:
         if not file["is_wanted"]:

@@ -126,3 +126,26 @@ def test_manifest_files_are_read_whole_and_may_be_absent(spark, tmp_path):
     (tmp_path / "a.json").write_text(json.dumps({"stage": "trusted", "row_count_valid": 4}, indent=2))
     assert manifests.catalogue(manifests.read_manifest_files(spark, str(tmp_path))).first().rows_valid == 4
     assert manifests.read_manifest_files(spark, str(tmp_path / "absent")).count() == 0
+
+
+def test_unchanged_files_are_hashed_but_not_cut_into_records(spark, layer, tmp_path, tmp_path_factory):
+    inbox = tmp_path_factory.mktemp("inbox")
+
+    def cut_files(force: bool = False) -> set[str]:
+        deliveries = layer.deliveries_in(str(inbox), force)
+        assert rows_of(deliveries.files) == rows_of(Deliveries.from_folder(spark, str(inbox)).files)
+        layer.ingest(deliveries, RUN_TIME, force)
+        return {Path(row.source_path).stem for row in deliveries.sources.collect()}
+
+    (inbox / "kept.csv").write_bytes(A)
+    (inbox / "edited.csv").write_bytes(A)
+    assert cut_files() == {"kept", "edited"}
+    (inbox / "edited.csv").write_bytes(B)
+    assert len(A) == len(B) and cut_files() == {"edited"}
+    before = listing(tmp_path)
+    assert cut_files() == set() and listing(tmp_path) == before
+    assert cut_files(force=True) == {"kept", "edited"}
+    for copy in tmp_path.glob("parts/*/*.parquet"):
+        copy.unlink()
+    assert cut_files() == {"kept", "edited"}
+    assert {Path(path).stem: content for path, content in copies(layer).items()} == {"kept": A, "edited": B}
