@@ -7,10 +7,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from tallymill.lines import purchases
-from tallymill.operators.frames import aggregate, materialize, measure
+from tallymill.operators.frames import materialize
 from tallymill.operators.graph import page_rank
-from tallymill.operators.itemsets import frequent_pairs, frequent_sets
-from tallymill.operators.joins import attach
+from tallymill.operators.itemsets import coded_pairs, frequent_sets, pairs_with_item_supports
 from tallymill.operators.similarity import similar_baskets
 
 
@@ -22,18 +21,13 @@ def basket_members(staging: DataFrame) -> DataFrame:
 def product_pairs(members: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Products that share at least ``min_baskets`` baskets, with confidence both ways and lift."""
     all_baskets = members.select("basket").distinct().count()
-    popularity = measure(aggregate(members, ["item"], "count(*) AS baskets"))
-    pairs = materialize(frequent_pairs(members, min_baskets))
-    for side, other in (("a", "b"), ("b", "a")):
-        pairs = attach(pairs.selectExpr("*", f"item_{side} AS item"), popularity, ["item"], f"item_{other}")
-        pairs = pairs.selectExpr("* EXCEPT (item, baskets)", f"double(baskets) AS baskets_{side}")
-    return pairs.selectExpr(
+    return pairs_with_item_supports(members, min_baskets).selectExpr(
         "item_a AS stock_code_a",
         "item_b AS stock_code_b",
         "support AS pair_baskets",
-        "support / baskets_a AS confidence_a_to_b",
-        "support / baskets_b AS confidence_b_to_a",
-        f"support * {all_baskets}D / (baskets_a * baskets_b) AS lift",
+        "support / support_a AS confidence_a_to_b",
+        "support / support_b AS confidence_b_to_a",
+        f"support * {all_baskets}D / (double(support_a) * support_b) AS lift",
     )
 
 
@@ -56,8 +50,10 @@ def central_products(
     members: DataFrame, min_baskets: int = 2, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """The PageRank of products, two being linked by the number of baskets that they share."""
-    links = frequent_pairs(members, min_baskets).selectExpr("item_a AS node", "item_b AS other", "support AS weight")
-    return page_rank(links, iterations, damping).selectExpr("node AS stock_code", "degree AS neighbour_count", "score")
+    pairs, codes = coded_pairs(members, min_baskets)
+    ranks = page_rank(pairs.selectExpr("item_a AS node", "item_b AS other", "support AS weight"), iterations, damping)
+    named = ranks.withColumnRenamed("node", "code").join(codes.rows, "code")
+    return named.selectExpr("item AS stock_code", "degree AS neighbour_count", "score")
 
 
 def look_alike_invoices(members: DataFrame, threshold: Fraction = Fraction(4, 5), min_products: int = 5) -> DataFrame:

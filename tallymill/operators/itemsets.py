@@ -1,8 +1,8 @@
 """Exact frequent pairs and frequent sets of items, for baskets of any size.
 
-Input rows are distinct ``(basket, item)`` members, and are read several times. Three things keep the
-counting small without losing a pair: rare items are dropped first, equal baskets are merged into one
-with a weight, and large baskets are looked up instead of being expanded.
+Input rows are distinct ``(basket, item)`` members, and are read several times. Four things keep the
+counting small without losing a pair: rare items are dropped first, the others travel as numbers, equal
+baskets are merged into one with a weight, and large baskets are looked up instead of being expanded.
 """
 
 from __future__ import annotations
@@ -23,9 +23,25 @@ TILE_ITEMS = 500
 
 def frequent_pairs(members: DataFrame, min_support: int, tile_items: int = TILE_ITEMS) -> DataFrame:
     """``item_a`` < ``item_b`` and ``support`` of all pairs found in at least ``min_support`` baskets."""
-    search = _PairSearch(min_support, tile_items)
-    occurrences = search.occurrences(_without_rare_items(members, min_support), search.large_baskets(members))
-    return search.frequent(occurrences)
+    return pairs_with_item_supports(members, min_support, tile_items).select("item_a", "item_b", "support")
+
+
+def pairs_with_item_supports(members: DataFrame, min_support: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+    """``frequent_pairs`` with ``support_a`` and ``support_b``, the baskets that have each item at all."""
+    pairs, codes = coded_pairs(members, min_support, tile_items)
+    pairs = materialize(pairs)
+    for side, other in (("a", "b"), ("b", "a")):
+        pairs = attach(pairs.selectExpr("*", f"item_{side} AS code"), codes, ["code"], f"item_{other}")
+        pairs = pairs.selectExpr("* EXCEPT (code, item, baskets)", f"struct(item, baskets) AS {side}")
+    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "support").selectExpr(
+        "a.item AS item_a", "b.item AS item_b", "support", "a.baskets AS support_a", "b.baskets AS support_b"
+    )
+
+
+def coded_pairs(members: DataFrame, min_support: int, tile_items: int = TILE_ITEMS) -> tuple[DataFrame, Measured]:
+    """``frequent_pairs`` with numbers for items, and the ``item`` and its ``baskets`` behind each ``code``."""
+    search, codes = _PairSearch(min_support, tile_items), _common_items(members, min_support)
+    return search.frequent(search.occurrences(_coded(members, codes), search.large_baskets(members))), codes
 
 
 def frequent_sets(members: DataFrame, min_support: int, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -34,10 +50,10 @@ def frequent_sets(members: DataFrame, min_support: int, tile_items: int = TILE_I
     Sets grow by one item per pass. Among the baskets that contain a frequent ``stem``, only items
     that are frequent together with it remain, and their frequent pairs extend the stem.
     """
-    search = _PairSearch(min_support, tile_items, scope=["stem"])
-    members = members.selectExpr("slice(array(item), 1, 0) AS stem", "basket", "item")
+    search, codes = _PairSearch(min_support, tile_items, scope=["stem"]), _common_items(members, min_support)
+    members = members.selectExpr("cast(array() AS array<bigint>) AS stem", "basket", "item")
     large = search.large_baskets(members)
-    members = _without_rare_items(members, min_support)
+    members = _coded(members, codes)
     found = []
     while True:
         occurrences = search.occurrences(members, large)
@@ -46,7 +62,7 @@ def frequent_sets(members: DataFrame, min_support: int, tile_items: int = TILE_I
         next_size = len(found) + 2
         # A set of the next size has that many subsets of this size, and all of them must be frequent.
         if pairs.count < next_size:
-            return union_all(found)
+            return _decoded(union_all(found), codes)
         kept = attach(occurrences, pairs, ["stem", "item_a", "item_b"], "basket", "left_semi")
         members = materialize(
             kept.selectExpr("concat(stem, array(item_a)) AS stem", "basket", "weight", "item_b AS item")
@@ -55,9 +71,20 @@ def frequent_sets(members: DataFrame, min_support: int, tile_items: int = TILE_I
             large = search.large_baskets(members)
 
 
-def _without_rare_items(members: DataFrame, min_support: int) -> DataFrame:
-    common = aggregate(members, ["item"], "count(*) AS support").where(f"support >= {min_support}")
-    return attach(members, common, ["item"], "basket", "left_semi").selectExpr("*", "1L AS weight")
+def _common_items(members: DataFrame, min_support: int) -> Measured:
+    """Each ``item`` with enough ``baskets``, and its ``code``: a number that is fixed by being written."""
+    common = aggregate(members, ["item"], "count(*) AS baskets").where(f"baskets >= {min_support}")
+    return measure(common.selectExpr("*", "monotonically_increasing_id() AS code"))
+
+
+def _coded(members: DataFrame, codes: Measured) -> DataFrame:
+    known = attach(members, codes, ["item"], "basket")
+    return known.selectExpr("* EXCEPT (item, baskets, code)", "code AS item", "1L AS weight")
+
+
+def _decoded(sets: DataFrame, codes: Measured) -> DataFrame:
+    named = attach(sets.selectExpr("items AS codes", "support", "explode(items) AS code"), codes, ["code"], "codes")
+    return aggregate(named, ["codes", "support"], "sort_array(collect_list(item)) AS items").select("items", "support")
 
 
 @dataclass(frozen=True)

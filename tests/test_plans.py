@@ -8,7 +8,7 @@ import pytest
 from tallymill import session
 from tallymill.analytics.summaries import customer_totals
 from tallymill.lines import fact_lines
-from tallymill.operators import ordering
+from tallymill.operators import itemsets, ordering
 from tallymill.plans.queries import raw_to_top_products
 from tallymill.quality.faults import failing_rows
 from tallymill.reports import products
@@ -16,7 +16,7 @@ from tallymill.sources.deliveries import Deliveries
 from tallymill.sources.tables import read_staging, read_table
 from tallymill.staging.batches import stamped_batch
 from tallymill.trusted.cleaning import clean_lines, with_reasons
-from tests.support import RUN_TIME, plan_of, settings
+from tests.support import RUN_TIME, plan_of, rows_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -72,6 +72,18 @@ def test_best_sellers_are_ranked_without_their_descriptions(spark, data, monkeyp
     assert "invoice_no" in plans[0] and "description" not in plans[0] and "SortAggregate" not in plans[0]
 
 
+def test_pairs_of_products_are_shuffled_as_numbers(spark, monkeypatch):
+    counted, materialize = [], itemsets.materialize
+    monkeypatch.setattr(itemsets, "materialize", lambda rows: counted.append(rows.dtypes) or materialize(rows))
+    members = spark.range(3).selectExpr("id AS basket", "explode(slice(array('z', 'é', 'A'), 1, id + 1)) AS item")
+    assert rows_of(itemsets.pairs_with_item_supports(members, 1)) == [
+        ("A", "z", 1, 1, 3),
+        ("A", "é", 1, 1, 2),
+        ("z", "é", 2, 3, 2),
+    ]
+    assert counted == [[("item_a", "bigint"), ("item_b", "bigint"), ("support", "bigint")]]
+
+
 def test_summary_ids_cost_no_shuffle(spark):
     numbered = ordering.number_as_found(spark.range(0, 100, 1, 7).where("id NOT BETWEEN 10 AND 49"), "number")
     assert sorted(row.number for row in numbered.collect()) == list(range(1, 61))
