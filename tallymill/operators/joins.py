@@ -18,6 +18,10 @@ from tallymill.session import broadcast_limit, shuffle_width
 _PIECES_PER_TASK = 8
 _PROBE_SHARE = 0.02
 
+# A Bloom filter lets about 1% of other keys through, and more once it has reached its full 8 MiB of bits.
+_KEYS_PER_WORD = 4
+_MOST_WORDS = 2**20
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], spread_by: str, how: str = "inner"
@@ -30,7 +34,7 @@ def attach(
     """
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
-    if lookup.size_bytes <= broadcast_limit(rows.sparkSession):
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.rows), list(keys), how)
 
     key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
@@ -48,6 +52,38 @@ def attach(
     return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def sift(rows: DataFrame, lookup: Measured, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may be in ``lookup``, and those whose keys surely are not. Neither is shuffled.
+
+    A Bloom filter of bounded size decides, so rows with equal keys stay together. The keys must have
+    the same types on both sides.
+    """
+    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
+    word = f"pmod(_key_hash, {min(lookup.count // _KEYS_PER_WORD + 1, _MOST_WORDS)}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_key_hash, {start}) & 63))" for start in (46, 52, 58))
+    words = materialize(aggregate(lookup.rows.selectExpr(key_hash), [word], f"bit_or({bits}) AS _bits"))
+    probed = rows.selectExpr("*", key_hash).selectExpr("*", word).join(F.broadcast(words), "_word", "left")
+    may_match = f"(({bits}) & ~coalesce(_bits, 0L)) = 0"
+    return probed.where(may_match).select(*rows.columns), probed.where(f"NOT ({may_match})").select(*rows.columns)
+
+
+def likely_matches(rows: DataFrame, lookup: Measured, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """All rows whose ``keys`` are in ``lookup``, and up to about 1% of the others.
+
+    Nothing is shuffled unless the lookup overfills the Bloom filter, and then only what has passed it.
+    """
+    if _fits_broadcast(lookup):
+        return attach(rows, lookup, keys, spread_by, "left_semi")
+    passed, _ = sift(rows, lookup, keys)
+    if lookup.count <= _KEYS_PER_WORD * _MOST_WORDS:
+        return passed
+    return attach(materialize(passed), lookup, keys, spread_by, "left_semi")
+
+
+def _fits_broadcast(lookup: Measured) -> bool:
+    return lookup.size_bytes <= broadcast_limit(lookup.rows.sparkSession)
+
+
 def _hot_keys(rows: DataFrame, key_hash: str) -> DataFrame | None:
     """Keys with more rows than fit in one piece of work, and the number of pieces that each needs.
 

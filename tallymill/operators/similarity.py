@@ -3,24 +3,31 @@
 Two baskets agree in one MinHash value as often as they are similar, and become candidates if they agree in
 a whole band of values. Bands get longer with the number of baskets, so that a basket meets about as few
 strangers in a large table as in a small one, and more numerous, so that similar baskets still meet.
+Since bands are costly, baskets that provably resemble no other are set aside first.
 """
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
+from tallymill.functions.literals import literals
 from tallymill.operators.frames import aggregate, materialize, measure
-from tallymill.operators.joins import attach
-from tallymill.session import shuffle_width
+from tallymill.operators.joins import attach, likely_matches
+from tallymill.session import shuffle_width, tasks_for
 
 # A basket with more items is held as several rows, its items dealt out by their hash.
 CHUNK_ITEMS = 1000
 
 _SHORTEST_BAND = 6
 
+# A lead is so many of a basket's first items, out of at most so many.
+_LEAD_ITEMS = 4
+_LONGEST_REACH = 8
+
 
 def similar_baskets(
     members: DataFrame, threshold: Fraction, min_items: int, miss_rate: float = 0.001, chunk_items: int = CHUNK_ITEMS
@@ -44,8 +51,10 @@ def similar_baskets(
         f"shiftleft(1, int(ceil(log2(ceil(size / {chunk_items}))))) AS chunks",
     )
     keys = ["content", "size", "chunks", "int(pmod(item, chunks)) AS chunk"]
-    chunks = aggregate(chosen, keys, "collect_list(item) AS items")
-    chunks = materialize(chunks.repartition(shuffle_width(members.sparkSession), "content", "chunk"))
+    tasks = tasks_for(members.sparkSession, members.count())
+    chunks = aggregate(chosen, keys, "sort_array(collect_list(item)) AS items")
+    chunks = materialize(chunks.repartition(tasks, "content", "chunk"))
+    chunks = materialize(_without_loners(chunks, threshold, chunk_items).repartition(tasks, "content", "chunk"))
 
     alike = _verified(candidate_pairs(chunks, stand_ins.count, threshold, miss_rate), chunks, threshold)
     equal = stand_ins.rows.where("copies > 1").selectExpr(
@@ -66,13 +75,20 @@ def band_shape(baskets: int, threshold: Fraction, miss_rate: float) -> tuple[int
 def candidate_pairs(chunks: DataFrame, baskets: int, threshold: Fraction, miss_rate: float) -> DataFrame:
     """Pairs of a basket (``content``) and one at least as large (``other``) that agree in a band."""
     length, bands = band_shape(baskets, threshold, miss_rate)
-    banded = chunks.selectExpr("*", f"explode(sequence(1, {bands})) AS band").selectExpr("*", "explode(items) AS item")
     lowest = ", ".join(f"min(xxhash64(item, band * {length} + {place}))" for place in range(length))
-    signed = aggregate(banded, ["content", "size", "chunks", "band"], f"xxhash64(band, {lowest}) AS signature")
-    signed = materialize(signed.drop("band"))
 
-    shared = aggregate(signed, ["signature"], "count(*) AS baskets").where("baskets > 1")
-    signed = materialize(attach(signed, shared, ["signature"], "content", "left_semi"))
+    def signatures(part: DataFrame) -> DataFrame:
+        banded = part.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+        items = banded.selectExpr("*", "explode(items) AS item")
+        return aggregate(items, ["content", "size", "chunks", "band"], f"xxhash64(band, {lowest}) AS signature")
+
+    # A basket of one chunk is signed by the task that gets it, so its MinHash values are never shuffled.
+    tasks = tasks_for(chunks.sparkSession, chunks.count() * bands * length)
+    whole, split = chunks.where("chunks = 1").repartition(tasks, "content"), chunks.where("chunks > 1")
+    signed = materialize(signatures(whole).union(signatures(split)).drop("band"))
+
+    shared = measure(aggregate(signed, ["signature"], "count(*) AS baskets").where("baskets > 1").drop("baskets"))
+    signed = materialize(likely_matches(signed, shared, ["signature"], "content"))
     larger = signed.selectExpr("signature", "content AS other", "size AS other_size", "chunks AS other_chunks")
     met = attach(signed, larger, ["signature"], "content").where(
         "(size < other_size OR size = other_size AND content < other)"
@@ -81,6 +97,37 @@ def candidate_pairs(chunks: DataFrame, baskets: int, threshold: Fraction, miss_r
     return met.select("content", "other", "other_size", "other_chunks").distinct()
 
 
+def _without_loners(chunks: DataFrame, threshold: Fraction, chunk_items: int) -> DataFrame:
+    """Drop baskets that cannot be similar to any other. No pair is lost by this.
+
+    A basket has few items that a similar one lacks, so the first items that the two share lie within a short
+    ``reach`` of the start of each. Every choice of items from there is a lead, and similar baskets have a lead
+    in common. Large baskets would have too many leads; they stay, as do those that might match them.
+    """
+
+    def reach(size: str) -> str:
+        return f"({size} * {threshold.denominator - threshold.numerator} DIV {threshold.denominator} + {_LEAD_ITEMS})"
+
+    def has_leads(size: str) -> str:
+        return f"{size} <= {chunk_items} AND {reach(size)} <= {_LONGEST_REACH}"
+
+    choices = ", ".join(f"array({literals(places)})" for places in combinations(range(_LONGEST_REACH), _LEAD_ITEMS))
+    leads = chunks.where(has_leads("size")).selectExpr("*", f"explode(array({choices})) AS places")
+    leads = leads.where(f"places[{_LEAD_ITEMS - 1}] < least(size, {reach('size')})")
+    lead = ", ".join(f"items[places[{index}]]" for index in range(_LEAD_ITEMS))
+    holders = aggregate(leads, [f"xxhash64({lead})"], "min(content.low) AS holder", "count(*) AS baskets")
+    unshared = aggregate(holders.where("baskets = 1"), ["holder"], "count(*) AS unshared")
+
+    largest_match = f"(size * {threshold.denominator} DIV {threshold.numerator})"
+    lead_counts = literals(math.comb(items, _LEAD_ITEMS) for items in range(_LONGEST_REACH + 1))
+    is_loner = (
+        f"{reach('size')} <= size AND {has_leads(largest_match)}"
+        f" AND unshared <=> get(array({lead_counts}), int({reach('size')}))"
+    )
+    judged = chunks.selectExpr("*", "content.low AS holder").join(unshared.hint("merge"), "holder", "left")
+    return judged.where(f"NOT ({is_loner})").select(*chunks.columns)
+
+
 def _verified(candidates: DataFrame, chunks: DataFrame, threshold: Fraction) -> DataFrame:
     """Chunks come in powers of two, so each of the larger basket's can share items with one of the smaller's."""
     sought = candidates.join(chunks, "content").selectExpr(

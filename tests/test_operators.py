@@ -8,10 +8,12 @@ from itertools import combinations, groupby
 import numpy as np
 import pytest
 
+from tallymill.operators import joins, similarity
 from tallymill.operators.constraints import Constraints
+from tallymill.operators.frames import measure
 from tallymill.operators.graph import connected_components, page_rank
 from tallymill.operators.itemsets import frequent_pairs, frequent_sets
-from tallymill.operators.joins import attach
+from tallymill.operators.joins import attach, sift
 from tallymill.operators.ordering import collapse_runs, latest, number_rows, previous, running, total
 from tallymill.operators.similarity import band_shape, candidate_pairs, similar_baskets
 from tests.support import plan_of, rows_of, settings, table
@@ -83,6 +85,19 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark):
             assert ("BroadcastHashJoin" in plan_of(attach(rows, lookup, ["key"], "id"))) == is_broadcast
 
 
+def test_sifting_keeps_every_match_and_few_other_rows(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id % 10000, 1) AS key", "id")
+    maybe, others = map(rows_of, sift(rows, measure(spark.range(0, 10_000, 20).toDF("key")), ["key"]))
+    assert Counter(maybe + others) == Counter(rows_of(rows))
+    assert not [key for key, _ in others if key in range(0, 10_000, 20)] and len(maybe) < 1500
+
+
+def test_an_overfilled_filter_is_followed_by_an_exact_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_MOST_WORDS", 1)
+    wanted = spark.range(0, 1000, 5)
+    assert rows_of(joins.likely_matches(spark.range(1000), measure(wanted), ["id"], "id")) == rows_of(wanted)
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     groups = [range(300), range(1000, 1200), range(2000, 2003)]
     edges = [*zip(groups[0], groups[0][1:]), *((1100, n) for n in groups[1]), *combinations(groups[2], 2), (7, 7)]
@@ -152,6 +167,21 @@ def test_the_similarity_join_misses_no_pair(spark, threshold):
     assert rows_of(similar_baskets(members_of(spark, baskets), threshold, 5, chunk_items=8)) == expected
 
 
+def test_baskets_that_resemble_no_other_get_no_bands(spark, monkeypatch):
+    chance, signed, baskets, expected = random.Random(6), [], {}, []
+    for size in range(6, 40):
+        items = chance.sample(range(5000), size)
+        shared = size - size // 5
+        baskets |= {size: set(items), size + 100: set(items[:shared])}
+        expected.append((size, size + 100, shared, shared / size))
+    baskets |= {key: {0, *chance.sample(range(5000), chance.randrange(5, 18))} for key in range(1000, 2000)}
+    monkeypatch.setattr(
+        similarity, "candidate_pairs", lambda rows, *rest: signed.append(rows.count()) or candidate_pairs(rows, *rest)
+    )
+    assert rows_of(similar_baskets(members_of(spark, baskets), Fraction(4, 5), 5)) == expected
+    assert signed == [2 * len(expected)]
+
+
 def test_four_times_the_baskets_of_a_fixed_catalogue_bring_no_flood_of_candidates(spark):
     chance = random.Random(5)
     for count in (2000, 8000):
