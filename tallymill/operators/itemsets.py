@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallymill.operators.frames import Measured, aggregate, materialize, measure, union_all
-from tallymill.operators.joins import attach
+from tallymill.operators.frames import Measured, aggregate, materialize, measure, observed, union_all
+from tallymill.operators.joins import attach, likely_matches
 from tallymill.operators.ordering import top_per_group
-from tallymill.session import shuffle_width
+from tallymill.session import tasks_for
 
 # About the most items that are ever gathered in one row; baskets with more count as large.
 TILE_ITEMS = 500
@@ -63,7 +63,8 @@ def frequent_sets(members: DataFrame, min_support: int, tile_items: int = TILE_I
         # A set of the next size has that many subsets of this size, and all of them must be frequent.
         if pairs.count < next_size:
             return _decoded(union_all(found), codes)
-        kept = attach(occurrences, pairs, ["stem", "item_a", "item_b"], "basket", "left_semi")
+        # A rare pair that slips through does no harm, since whatever extends it is rare too.
+        kept = likely_matches(occurrences, pairs, ["stem", "item_a", "item_b"], "basket")
         members = materialize(
             kept.selectExpr("concat(stem, array(item_a)) AS stem", "basket", "weight", "item_b AS item")
         )
@@ -137,7 +138,11 @@ class _PairSearch:
         merged = aggregate(
             baskets.where("size(items) > 1"), [*self.scope, "items"], "min(basket) AS basket", "sum(weight) AS weight"
         )
-        firsts = self._dealt_out(merged).selectExpr("*", "posexplode(items) AS (place, item_a)")
+        # The pairs are gone through more than once, but the baskets are gathered only once.
+        merged, expansion = observed(merged, "sum(bigint(size(items)) * (size(items) - 1) DIV 2) AS pairs")
+        stored = measure(merged)
+        work = self._dealt_out(stored.rows, pairs=expansion.get["pairs"] if stored.count else 0)
+        firsts = work.selectExpr("*", "posexplode(items) AS (place, item_a)")
         seconds = "explode(slice(items, place + 2, size(items))) AS item_b"
         return firsts.selectExpr(*self.basket, "weight", "item_a", seconds)
 
@@ -152,6 +157,6 @@ class _PairSearch:
             *self.basket, "weight", "least(one, two) AS item_a", "greatest(one, two) AS item_b"
         )
 
-    def _dealt_out(self, work: DataFrame, *within_basket: str) -> DataFrame:
-        """Over all tasks, because these rows multiply after the shuffle, where Spark cannot see it."""
-        return work.repartition(shuffle_width(work.sparkSession), *self.basket, *within_basket)
+    def _dealt_out(self, work: DataFrame, *within_basket: str, pairs: int = 0) -> DataFrame:
+        """Over all tasks, because these rows multiply into ``pairs`` after the shuffle, where Spark cannot see it."""
+        return work.repartition(tasks_for(work.sparkSession, pairs), *self.basket, *within_basket)

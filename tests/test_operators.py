@@ -143,6 +143,16 @@ def test_many_copies_of_a_basket_are_counted_as_one_with_a_weight(spark):
     assert found == [(list(subset), 20_000 + (subset == (1, 2))) for subset in subsets]
 
 
+def test_rare_pairs_are_not_shuffled_again_to_extend_the_frequent_ones(spark, monkeypatch):
+    chance, joined, hot_keys = random.Random(7), [], joins._hot_keys
+    baskets = {key: set(chance.sample(range(400), 20)) for key in range(600)}
+    baskets |= {key: baskets[key] | {-1, -2, -3} for key in range(20)}
+    monkeypatch.setattr(joins, "_hot_keys", lambda rows, key: joined.append(rows.count()) or hot_keys(rows, key))
+    found = rows_of(frequent_sets(members_of(spark, baskets), 20))
+    assert found == [([-3, -2], 20), ([-3, -2, -1], 20), ([-3, -1], 20), ([-2, -1], 20)]
+    assert max(joined) == sum(map(len, baskets.values()))
+
+
 def test_a_giant_basket_is_not_expanded_into_its_pairs(spark):
     giant = spark.range(200_000).selectExpr("0 AS basket", "int(id) AS item")
     alone = giant.selectExpr("item + 10 AS basket", "item")
