@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from tallymill.functions.hashing import BAG_DIGEST, ROW_HASH, row_hash
 from tallymill.functions.money import GROSS_REVENUE
-from tallymill.operators.frames import aggregate, materialize
-from tallymill.operators.joins import attach
+from tallymill.operators.frames import aggregate, materialize, measure
+from tallymill.operators.joins import attach, sift
 from tallymill.operators.ordering import running, total
 from tallymill.schemas import LINE_COLUMNS
 from tallymill.staging.batches import with_staging_types
@@ -33,12 +33,19 @@ def not_loaded_yet(trusted: DataFrame, staging: DataFrame) -> DataFrame:
 
 
 def mark_reloaded(staging: DataFrame) -> DataFrame:
-    """Add ``is_reloaded``: the row's line first came, by lowest ``stg_id``, in another batch."""
-    lines = staging.selectExpr("*", *_LINE)
+    """Add ``is_reloaded``: the row's line first came, by lowest ``stg_id``, in another batch.
+
+    That can only be so on an invoice that is in several batches. The rows of other invoices stay where they lie.
+    """
+    keyed = staging.selectExpr("*", "xxhash64(invoice_no, invoice_date) AS _invoice")
+    invoices = aggregate(keyed.select("_invoice", "batch_id").distinct(), ["_invoice"], "count(*) AS batches")
+    suspects, others = sift(keyed, measure(invoices.where("batches > 1")), ["_invoice"])
+    lines = suspects.selectExpr("*", *_LINE)
     loads = aggregate(lines, [*ROW_HASH, "batch_id"], "min(stg_id) AS first_id")
     owners = aggregate(loads, ROW_HASH, "min_by(batch_id, first_id) AS owner", "count(*) AS batches")
     marked = attach(lines, owners.where("batches > 1").drop("batches"), ROW_HASH, "stg_id", "left")
-    return marked.selectExpr(*staging.columns, "coalesce(batch_id != owner, false) AS is_reloaded")
+    marked = marked.selectExpr(*staging.columns, "coalesce(batch_id != owner, false) AS is_reloaded")
+    return marked.union(others.selectExpr(*staging.columns, "false AS is_reloaded"))
 
 
 def repeated_batches(staging: DataFrame) -> DataFrame:

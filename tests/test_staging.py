@@ -7,10 +7,11 @@ import pytest
 
 from tallymill.schemas import MissingColumns
 from tallymill.sources.database import Database
+from tallymill.staging import reloads
 from tallymill.staging.batches import LoadReport, read_trusted, stamped_batch
 from tallymill.staging.database import DatabaseStaging
 from tallymill.staging.table import REMOVED, StagingTable
-from tests.support import RUN_TIME, rows_of, settings, trusted_lines
+from tests.support import RUN_TIME, rows_of, settings, staging_lines, trusted_lines
 
 LATER = RUN_TIME + timedelta(microseconds=1)
 
@@ -132,3 +133,14 @@ def test_reloaded_rows_are_kept_for_audit_and_their_ids_are_not_reused(spark, st
     assert rows_of(store.read(REMOVED).select("stg_id")) == [(4,)]
     assert staging.load(invoices(spark, "c"), LATER, append=True).table_rows == 4
     assert loaded(staging) == [(1, "a"), (2, "a"), (3, "b"), (5, "c")]
+
+
+def test_only_invoices_in_several_batches_are_searched_for_reloaded_lines(spark, as_if_large, monkeypatch):
+    joined, attach = [], reloads.attach
+    monkeypatch.setattr(reloads, "attach", lambda rows, *rest: joined.append(rows.count()) or attach(rows, *rest))
+    blank, later = {"invoice_no": None, "invoice_date": None}, {"batch_id": "2"}
+    once = ({"invoice_no": str(number // 2)} for number in range(100, 1100))
+    lines = staging_lines(spark, {}, {}, blank, later, blank | later, later | {"stock_code": "B"}, *once)
+    marked = rows_of(reloads.mark_reloaded(lines))
+    assert marked == [(*row, row[0] in (4, 5)) for row in rows_of(lines)]
+    assert max(joined) < 50
