@@ -9,7 +9,7 @@ from tallymill.functions.money import GROSS_REVENUE
 from tallymill.lines import fact_lines
 from tallymill.operators.constraints import ConstraintViolation
 from tallymill.operators.frames import Measured, aggregate, materialize, measure, union_all
-from tallymill.operators.joins import attach
+from tallymill.operators.joins import attach_all
 from tallymill.operators.ordering import running, total
 from tallymill.session import concurrently
 from tallymill.sources.store import Snapshot, Store
@@ -19,6 +19,8 @@ STAR_FACT = "fact_sales_star"
 # Each dimension and its natural key.
 DIMENSIONS = {"product": "stock_code", "customer": "customer_id", "country": "country", "date": "calendar_date"}
 
+_DAY = "date(invoice_date) AS calendar_date"
+
 # Dates are keyed as yyyyMMdd, which the fact can work out without a join.
 _DATE_KEY = "year(calendar_date) * 10000L + month(calendar_date) * 100 + day(calendar_date) AS date_key"
 _DATE_PARTS = ("year", "quarter", "month", "day", "weekday")
@@ -31,7 +33,7 @@ def build_star(staging: DataFrame, store: Store) -> DataFrame:
     A line without a product, customer or country gets a null key. Nothing is published unless every
     other key of the written fact has exactly one member.
     """
-    lines = fact_lines(staging).selectExpr("*", "date(invoice_date) AS calendar_date")
+    lines = fact_lines(staging).selectExpr("*", _DAY)
     draft = store.draft()
 
     def write_dimension(name: str) -> Measured:
@@ -39,9 +41,8 @@ def build_star(staging: DataFrame, store: Store) -> DataFrame:
         return measure(draft.read(f"dim_{name}").select(f"{name}_key", DIMENSIONS[name]))
 
     keys = dict(zip(DIMENSIONS, concurrently(store.spark, write_dimension, DIMENSIONS)))
-    fact = lines.selectExpr("*", _DATE_KEY)
-    for name in ("country", "product", "customer"):
-        fact = attach(fact, keys[name], [DIMENSIONS[name]], "stg_id", "left")
+    lookups = {DIMENSIONS[name]: keys[name] for name in ("country", "product", "customer")}
+    fact = attach_all(lines.drop("calendar_date"), lookups, "stg_id").selectExpr("*", _DAY, _DATE_KEY)
     draft.replace(STAR_FACT, fact.select(*(f"{name}_key" for name in DIMENSIONS), *_MEASURES))
 
     totals = materialize(member_totals(draft))

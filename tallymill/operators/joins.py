@@ -6,11 +6,13 @@ side is nearly always an aggregate, so the splitting is done explicitly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.literals import literals
 from tallymill.operators.frames import Measured, aggregate, materialize, measure, observed
 from tallymill.session import broadcast_limit, shuffle_width
 
@@ -22,6 +24,9 @@ _PROBE_SHARE = 0.02
 _KEYS_PER_WORD = 4
 _MOST_WORDS = 2**20
 
+# About the most of one lookup that a task holds as a hash table.
+_SLICE_BYTES = 32 * 2**20
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], spread_by: str, how: str = "inner"
@@ -52,6 +57,40 @@ def attach(
     return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def attach_all(rows: DataFrame, lookups: Mapping[str, Measured], spread_by: str) -> DataFrame:
+    """Left join each lookup on the column that it is listed under, shuffling ``rows`` once at most.
+
+    Tasks form a grid with one axis for each lookup that is too large to broadcast. A row's keys pick
+    its cell, and each slice of a lookup is copied to the cells at its place on its axis. Rows with a hot
+    or null key are dealt out along that axis by ``spread_by``, and hot keys are copied to every cell.
+    """
+    large = {key: lookup for key, lookup in lookups.items() if not _fits_broadcast(lookup)}
+    joined = rows
+    for key in (key for key in lookups if key not in large):
+        joined = attach(joined, lookups[key], [key], spread_by, "left")
+    if not large:
+        return joined
+
+    shortest = math.ceil(shuffle_width(rows.sparkSession) ** (1 / len(large)))
+    sides = [max(shortest, lookup.size_bytes // _SLICE_BYTES + 1) for lookup in large.values()]
+    cells, joined, slices = math.prod(sides), joined.selectExpr("*", "0 AS _cell"), {}
+    for axis, (key, side) in enumerate(zip(large, sides)):
+        step, key_hash = math.prod(sides[:axis]), f"xxhash64(cast({key} AS {dict(rows.dtypes)[key]}))"
+        hot = _hot_keys(rows, f"{key_hash} AS _key_hash")
+        is_spread = f"{key} IS NULL"
+        if hot is not None:
+            is_spread += f" OR {key_hash} IN ({literals(row['_key_hash'] for row in hot.collect())})"
+        place = f"pmod(if({is_spread}, xxhash64({axis}, {spread_by}), {key_hash}), {side})"
+        joined = joined.withColumn("_cell", F.expr(f"int(_cell + {place} * {step})"))
+        copies = large[key].rows.selectExpr("*", f"explode(sequence(0, {cells - 1})) AS _cell")
+        slices[key] = copies.where(f"_cell DIV {step} % {side} = pmod({key_hash}, {side}) OR {is_spread}")
+
+    joined = joined.repartitionById(cells, "_cell")
+    for key, copies in slices.items():
+        joined = joined.join(copies.repartitionById(cells, "_cell").hint("shuffle_hash"), ["_cell", key], "left")
+    return joined.drop("_cell")
+
+
 def sift(rows: DataFrame, lookup: Measured, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``keys`` may be in ``lookup``, and those whose keys surely are not. Neither is shuffled.
 

@@ -10,7 +10,8 @@ from tallymill.analytics.layer import SCHEMAS, AnalyticsLayer, publish_sound_tab
 from tallymill.analytics.summaries import CUSTOMERS, PRODUCTS, customer_summary, customer_totals, product_summary
 from tallymill.operators.constraints import ConstraintViolation
 from tallymill.plans.warehouse import Run, Warehouse
-from tests.support import RUN_TIME, plan_of, rows_of, staging_lines, table, trusted_lines
+from tallymill.sources.store import Draft
+from tests.support import RUN_TIME, plan_of, rows_of, shuffled_columns, staging_lines, table, trusted_lines
 
 LATER = RUN_TIME + timedelta(days=1)
 JANUARY, FEBRUARY, MARCH = ({"invoice_date": datetime(2024, month, 5)} for month in (1, 2, 3))
@@ -174,6 +175,15 @@ def test_the_star_keeps_lines_without_members_and_refuses_dangling_keys(spark, s
     assert store.current().version == 1
 
 
+def test_the_star_shuffles_its_lines_once_however_many_dimensions_are_large(spark, store, as_if_large, monkeypatch):
+    written, replace = {}, Draft.replace
+    monkeypatch.setattr(Draft, "replace", lambda self, name, rows: replace(self, name, written.setdefault(name, rows)))
+    star.build_star(staging_lines(spark, JANUARY, {**MARCH, "stock_code": "B", "customer_id": None}), store)
+    keys = store.read(star.STAR_FACT).select("product_key", "customer_key", "country_key", "date_key")
+    assert rows_of(keys) == [(1, 1, 1, 20240105), (2, None, 1, 20240305)]
+    assert sum("line_total" in columns for columns in shuffled_columns(written[star.STAR_FACT])) == 1
+
+
 def test_statistics_have_exact_counts_and_close_estimates(spark, data):
     found = rows_of(queries.analytics_table_statistics(spark, data))
     assert len(found) == 37

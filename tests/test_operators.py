@@ -13,7 +13,7 @@ from tallymill.operators.constraints import Constraints
 from tallymill.operators.frames import measure
 from tallymill.operators.graph import connected_components, page_rank
 from tallymill.operators.itemsets import frequent_pairs, frequent_sets
-from tallymill.operators.joins import attach, sift
+from tallymill.operators.joins import attach, attach_all, sift
 from tallymill.operators.ordering import collapse_runs, latest, number_rows, previous, running, total
 from tallymill.operators.similarity import band_shape, candidate_pairs, similar_baskets
 from tests.support import plan_of, rows_of, settings, table
@@ -85,6 +85,17 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark):
             assert ("BroadcastHashJoin" in plan_of(attach(rows, lookup, ["key"], "id"))) == is_broadcast
 
 
+def test_a_join_on_a_grid_equals_plain_ones_and_spreads_a_hot_pair_of_keys(spark):
+    rows = spark.range(20_000).selectExpr(
+        "id", "if(id < 9000, 1, nullif(id % 700, 5)) AS one", "if(id < 9000, '2', string(nullif(id % 300, 9))) AS two"
+    )
+    ones = spark.range(600).selectExpr("int(id) AS one", "-id AS first")
+    twos = spark.range(400).selectExpr("string(id % 250) AS two", "id AS second")
+    found = attach_all(rows, {"one": measure(ones), "two": measure(twos)}, "id")
+    assert rows_of(found) == rows_of(rows.join(ones, "one", "left").join(twos, "two", "left").select(*found.columns))
+    assert largest_task_share(found) < 0.2
+
+
 def test_sifting_keeps_every_match_and_few_other_rows(spark):
     rows = spark.range(20_000).selectExpr("nullif(id % 10000, 1) AS key", "id")
     maybe, others = map(rows_of, sift(rows, measure(spark.range(0, 10_000, 20).toDF("key")), ["key"]))
