@@ -17,6 +17,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.functions.literals import literal
 from tallymill.lines import purchases
@@ -24,7 +25,7 @@ from tallymill.models.descriptions import product_words
 from tallymill.operators.frames import Measured, aggregate, materialize, measure
 from tallymill.operators.joins import attach
 from tallymill.operators.ordering import running, top_per_group, total
-from tallymill.session import shuffle_width
+from tallymill.session import tasks_for
 
 # How many orders' worth of weight overall popularity has against a customer's own history.
 PRIOR_ORDERS = 5
@@ -32,53 +33,85 @@ PRIOR_ORDERS = 5
 # The list of all products. No range has this name, since words are never empty.
 _EVERYTHING = "''"
 
+# About how many rows a bought product becomes when it meets its words or its lists.
+_ROWS_PER_PRODUCT = 5
+
+# The offers of a customer with more products are weighed by several tasks.
+_PIECE_PRODUCTS = 5000
+
 
 def offers(staging: DataFrame, before: date, count: int = 10) -> DataFrame:
     """Each customer's ``count`` best products not bought yet, from purchases ``before`` a day alone."""
     history = purchases(staging).where(f"customer_id IS NOT NULL AND invoice_date < {literal(before)}")
     owned = measure(aggregate(history, ["customer_id", "stock_code"], "count(DISTINCT invoice_no) AS orders"))
     customers = measure(aggregate(owned.rows, ["customer_id"], "count(*) AS products", "sum(orders) AS all_orders"))
+    # Widths are fixed because the rows multiply after the shuffles, where Spark cannot see it.
+    tasks = tasks_for(staging.sparkSession, owned.count * _ROWS_PER_PRODUCT)
     catalogue = aggregate(owned.rows, ["stock_code"], "count(*) AS buyers")
-    catalogue = catalogue.join(_ranges(history, owned, customers), "stock_code", "left").selectExpr(
+    catalogue = catalogue.join(_ranges(history, owned, customers, tasks), "stock_code", "left").selectExpr(
         "stock_code", "buyers", f"explode(array_compact(array(range, {_EVERYTHING}))) AS list"
     )
     lists = measure(running(catalogue, ["buyers DESC", "stock_code"], ["list"], place=total("1")))
 
     tastes = aggregate(
-        attach(owned.rows, lists, ["stock_code"], "customer_id"),
+        attach(owned.rows, lists, ["stock_code"], "customer_id", tasks=tasks),
         ["customer_id", "list"],
         "count(*) AS already_owned",
         "sum(orders) AS orders",
     )
-    tastes = attach(tastes, aggregate(lists.rows, ["list"], "sum(buyers) AS list_buyers"), ["list"], "customer_id")
-    # The width is fixed because the rows multiply after the shuffle, where Spark cannot see it.
-    walks = tastes.repartition(shuffle_width(staging.sparkSession), "customer_id", "list").selectExpr(
+    tastes = measure(tastes)
+    # A product is on two lists at most, and each walk goes ``count`` steps past the products owned.
+    walk_tasks = tasks_for(staging.sparkSession, 2 * owned.count + count * tastes.count)
+    sizes = aggregate(lists.rows, ["list"], "sum(buyers) AS list_buyers")
+    starts = attach(tastes.rows, sizes, ["list"], "customer_id")
+    walks = starts.repartition(walk_tasks, "customer_id", "list").selectExpr(
         "customer_id",
         "list",
         f"if(list = {_EVERYTHING}, 0, orders / list_buyers) + {PRIOR_ORDERS}D / {max(owned.count, 1)} AS pull",
         f"explode(sequence(1, already_owned + {count})) AS place",
     )
-    reached = attach(walks, lists, ["list", "place"], "customer_id")
-    scored = aggregate(reached, ["customer_id", "stock_code"], "max(pull * buyers) AS weight")
-    fresh = scored.join(owned.rows, ["customer_id", "stock_code"], "left_anti")
+    reached = attach(walks, lists, ["list", "place"], "customer_id", tasks=walk_tasks)
+    weighed = reached.selectExpr("customer_id", "stock_code", "pull * buyers AS weight")
+    fresh = _not_owned(weighed, owned, customers, walk_tasks)
     best = top_per_group(fresh, count, ["weight DESC", "stock_code"], ["customer_id"], "offer_rank")
     return best.join(customers.rows, "customer_id").selectExpr(
         "customer_id", "offer_rank", "stock_code", f"weight / (all_orders + {PRIOR_ORDERS}) AS score"
     )
 
 
-def _ranges(history: DataFrame, owned: Measured, customers: Measured) -> DataFrame:
+def _not_owned(weighed: DataFrame, owned: Measured, customers: Measured, tasks: int) -> DataFrame:
+    """The highest ``weight`` of each product that a customer lacks.
+
+    A customer's rows come out together, or in a few pieces, so that the best are picked before the next shuffle.
+    """
+    rows = weighed.selectExpr("*", "false AS is_owned").unionByName(
+        owned.rows.selectExpr("customer_id", "stock_code", "0D AS weight", "true AS is_owned")
+    )
+    large = customers.rows.selectExpr("customer_id", f"ceil(products / {_PIECE_PRODUCTS}) AS pieces")
+    rows = rows.join(F.broadcast(large.where("pieces > 1")), "customer_id", "left").selectExpr(
+        *rows.columns, "pmod(xxhash64(stock_code), coalesce(pieces, 1)) AS piece"
+    )
+    # A task holds these rows three times: in both halves of the aggregate and in the sort that follows.
+    merged = aggregate(
+        rows.repartition(3 * tasks, "customer_id", "piece"),
+        ["customer_id", "piece", "stock_code"],
+        "max(weight) AS weight",
+        "bool_or(is_owned) AS is_owned",
+    )
+    return merged.where("NOT is_owned").select(*weighed.columns)
+
+
+def _ranges(history: DataFrame, owned: Measured, customers: Measured, tasks: int) -> DataFrame:
     """Each product's ``range``, if any of its words has loyal buyers.
 
     A word's loyalty is how much more often than by chance another product of the same buyer has it.
     """
     words = measure(product_words(history).selectExpr("stock_code", "explode(words) AS word"))
-    fans = aggregate(
-        attach(owned.rows, words, ["stock_code"], "customer_id"), ["customer_id", "word"], "count(*) AS with_word"
-    )
+    worded = attach(owned.rows, words, ["stock_code"], "customer_id", tasks=tasks)
+    fans = aggregate(worded.repartition(tasks, "customer_id", "word"), ["customer_id", "word"], "count(*) AS with_word")
     again = "sum(with_word * (with_word - 1) / greatest(products - 1, 1)) / sum(with_word)"
     loyalty = aggregate(
-        attach(materialize(fans), customers, ["customer_id"], "word"),
+        attach(materialize(fans), customers, ["customer_id"], "word", tasks=tasks),
         ["word"],
         f"bround({again} - sum(with_word) / {max(owned.count, 1)}, 9) AS loyalty",
     )

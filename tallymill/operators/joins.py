@@ -29,24 +29,35 @@ _SLICE_BYTES = 32 * 2**20
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame | Measured,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``lookup`` to ``rows`` on ``keys``; ``how`` is inner, left, left_semi or left_anti.
 
     The lookup is measured first and broadcast if it is within the session's limit. Otherwise the rows
     of each hot key are dealt out over several tasks by ``spread_by``, columns that tell those rows
-    apart, and the key's lookup rows are copied to each of these tasks.
+    apart, and the key's lookup rows are copied to each of these tasks. Spark chooses how many tasks
+    share such a join, unless ``tasks`` is given.
     """
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.rows), list(keys), how)
 
+    def merged(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        # The hint keeps Spark from broadcasting after all, on an estimate that is known to be too low.
+        return left.join(right.hint("merge"), on, how)
+
     key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
     hot = _hot_keys(rows, key_hash)
-    # The hint keeps Spark from broadcasting after all, on an estimate that is known to be too low.
     if hot is None:
-        return rows.join(lookup.rows.hint("merge"), list(keys), how)
+        return merged(rows, lookup.rows, list(keys))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.selectExpr("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
@@ -54,7 +65,7 @@ def attach(
 
     left = salted(rows, f"pmod(hash({spread_by}), coalesce(_salts, 1))")
     right = salted(lookup.rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return merged(left, right, [*keys, "_salt"]).drop("_salt")
 
 
 def attach_all(rows: DataFrame, lookups: Mapping[str, Measured], spread_by: str) -> DataFrame:

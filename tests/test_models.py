@@ -1,12 +1,14 @@
 """Models are scored on data that they did not see, against simple rules that they must beat."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 
+from tallymill import session
 from tallymill.clock import SCORING_DAY
 from tallymill.models import anomalies, categories, demand, queries, recommendations, repeat_purchase, segments
 from tallymill.models.queries import HELD_OUT_QUARTER, HELD_OUT_WEEK
@@ -14,7 +16,7 @@ from tallymill.models.sql import DATED_PURCHASES
 from tallymill.reports.sql import CUSTOMER_RFM_SCORES, INVOICE_TOTALS, UNIT_PRICE_OUTLIERS
 from tallymill.sources.tables import read_staging
 from tallymill.sql import FACT_LINES, NET
-from tests.support import data_folder, rows_of, run_sql, staging_lines
+from tests.support import data_folder, plan_of, rows_of, run_sql, staging_lines
 
 
 @pytest.fixture(scope="module")
@@ -210,3 +212,14 @@ def test_category_revenue_adds_up_to_all_revenue(spark, data):
     totals = (sum(row.line_count for row in found), sum(row.net_revenue for row in found))
     assert [totals] == rows_of(run_sql(data, f"WITH {FACT_LINES} SELECT count(*), {NET} FROM fact_lines"))
     assert len({row.category for row in found}) > 3
+
+
+def test_more_purchases_are_scored_by_more_tasks_with_the_same_offers(spark, as_if_large, monkeypatch):
+    lines = staging_lines(spark, *({"customer_id": n % 20, "stock_code": str(n % 31)} for n in range(100)))
+    expected = rows_of(recommendations.offers(lines, HELD_OUT_QUARTER))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 30)
+    monkeypatch.setattr(recommendations, "_PIECE_PRODUCTS", 2)
+    found = recommendations.offers(lines, HELD_OUT_QUARTER)
+    widths = re.findall(r"hashpartitioning\(.*(?:place|piece)#.*, (\d+)\), REPARTITION_BY_NUM", plan_of(found))
+    assert len(widths) == 3 and min(map(int, widths)) > session.shuffle_width(spark)
+    assert rows_of(found) == expected and len(expected) == 200
