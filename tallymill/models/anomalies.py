@@ -89,11 +89,8 @@ def anomaly_scores(staging: DataFrame) -> DataFrame:
 
 
 def _traits(lines: DataFrame) -> DataFrame:
-    # Unpriced lines are routine stock corrections. Their cost is null and so is never far from usual.
-    lines = lines.selectExpr("*", "log1p(abs(double(quantity))) AS amount", "ln(abs(unit_price)) AS cost")
-    usual = aggregate(lines, ["stock_code"], "avg(amount) AS usual_amount", "avg(cost) AS usual_cost")
     invoices = aggregate(
-        attach(lines, usual, ["stock_code"], "stg_id", "left"),
+        lines,
         ["invoice_no"],
         "min(invoice_date) AS invoice_date",
         "min_by(customer_id, stg_id) AS customer_id",
@@ -101,12 +98,10 @@ def _traits(lines: DataFrame) -> DataFrame:
         f"{GROSS_REVENUE} AS invoice_total",
         "ln(count(*)) AS size",
         "log1p(sum(abs(line_total))) AS value",
-        "coalesce(max(amount - usual_amount), 0) AS quantity",
-        "coalesce(max(abs(cost - usual_cost)), 0) AS price",
         f"log1p(abs(datediff({utc_date('min(loaded_at_utc)')}, date(min(invoice_date))))) AS load_delay",
         "weekday(min(invoice_date)) * 24 + hour(min(invoice_date)) AS hour_of_week",
     )
-    invoices = materialize(invoices)
+    invoices = materialize(invoices.join(_deviations(lines).hint("merge"), "invoice_no"))
 
     busy = dict(invoices.groupBy("hour_of_week").count().collect())
     counts = np.array([busy.get(hour, 0) + 1 for hour in range(_HOURS_IN_WEEK)])
@@ -118,6 +113,22 @@ def _traits(lines: DataFrame) -> DataFrame:
     )
 
 
+def _deviations(lines: DataFrame) -> DataFrame:
+    """How far each invoice's oddest ``quantity`` and ``price`` lie from what is usual for their products.
+
+    Only these two traits need a line to meet its product, so only their columns go through that join.
+    """
+    # Unpriced lines are routine stock corrections. Their cost is null and so is never far from usual.
+    amount, cost = "log1p(abs(double(quantity)))", "ln(abs(unit_price))"
+    usual = aggregate(lines, ["stock_code"], f"avg({amount}) AS usual_amount", f"avg({cost}) AS usual_cost")
+    return aggregate(
+        attach(lines, usual, ["stock_code"], "stg_id", "left"),
+        ["invoice_no"],
+        f"coalesce(max({amount} - usual_amount), 0) AS quantity",
+        f"coalesce(max(abs({cost} - usual_cost)), 0) AS price",
+    )
+
+
 def _quantile(rows: DataFrame, distance: str, share: float) -> str:
     """The distance, to a tenth, within which ``share`` of the rows lie.
 

@@ -16,7 +16,7 @@ from tallymill.models.sql import DATED_PURCHASES
 from tallymill.reports.sql import CUSTOMER_RFM_SCORES, INVOICE_TOTALS, UNIT_PRICE_OUTLIERS
 from tallymill.sources.tables import read_staging
 from tallymill.sql import FACT_LINES, NET
-from tests.support import data_folder, plan_of, rows_of, run_sql, staging_lines
+from tests.support import data_folder, plan_of, rows_of, run_sql, shuffled_columns, staging_lines
 
 
 @pytest.fixture(scope="module")
@@ -223,3 +223,14 @@ def test_more_purchases_are_scored_by_more_tasks_with_the_same_offers(spark, as_
     widths = re.findall(r"hashpartitioning\(.*(?:place|piece)#.*, (\d+)\), REPARTITION_BY_NUM", plan_of(found))
     assert len(widths) == 3 and min(map(int, widths)) > session.shuffle_width(spark)
     assert rows_of(found) == expected and len(expected) == 200
+
+
+def test_lines_meet_their_products_without_the_columns_of_their_invoice(spark, as_if_large, monkeypatch):
+    shuffles, materialize = [], anomalies.materialize
+    monkeypatch.setattr(
+        anomalies, "materialize", lambda rows: shuffles.extend(shuffled_columns(rows)) or materialize(rows)
+    )
+    lines = staging_lines(spark, {}, {"stock_code": "B"}, {"invoice_no": "2", "stock_code": None})
+    assert rows_of(anomalies.anomaly_scores(lines).select("invoice_no", "line_count")) == [("1", 2), ("2", 1)]
+    by_product = [columns for columns in shuffles if {"stock_code", "invoice_no"} <= columns]
+    assert by_product == [{"invoice_no", "stock_code", "quantity", "unit_price"}]
