@@ -25,6 +25,14 @@ MANIFESTS = "manifests"
 # A stored copy is known by its path and by the store version that landed it.
 _COPY = ["source_path", "landing"]
 
+# A scan holds thousands of a row group's rows at once, however long they are. Small groups, whose size is
+# checked every few parts, keep the memory of a task from growing with the files.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(4 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+}
+
 
 class RawLayer:
     """Each call offers files that are newer than whatever is stored."""
@@ -161,7 +169,7 @@ def land(draft: Draft, accepted: DataFrame, deliveries: Deliveries, run_time: da
     copies, written = observed(
         copies.selectExpr("*", landing, "length(content) AS size_bytes"), "sum(size_bytes) AS size_bytes"
     )
-    draft.append(PARTS, copies)
+    draft.append(PARTS, copies, options=_SMALL_ROW_GROUPS)
     if written.get["size_bytes"] != expected.get["size_bytes"]:
         raise RuntimeError("Delivered files changed while they were being landed; nothing was published.")
 

@@ -1,8 +1,11 @@
 import hashlib
 import json
+import random
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallymill.ingest import manifests, records
@@ -54,6 +57,21 @@ def test_the_newest_accepted_file_of_each_path_lands_byte_for_byte(spark, layer,
     assert [row[1:] for row in rows_of(lines)] == in_order
 
 
+def test_a_large_copy_is_stored_in_row_groups_that_a_scan_can_hold(spark, layer, tmp_path, tmp_path_factory):
+    # Made up for the test: random descriptions, which hardly compress.
+    path, chance = tmp_path_factory.mktemp("inbox") / "export", random.Random(1)
+    lines = (f"{number},A,{chance.randbytes(500).hex()},1,1/2/2024,2.5,7,France" for number in range(24_000))
+    content = "\n".join([HEADER, *lines]).encode()
+    path.write_bytes(content)
+
+    # One task lands all parts here, as each task would of a much larger file.
+    deliveries = layer.deliveries_in(str(path))
+    layer.ingest(replace(deliveries, cut=lambda ranges: deliveries.cut(ranges).coalesce(1)), RUN_TIME)
+    (stored,) = map(pq.read_metadata, tmp_path.glob("parts/*/*.parquet"))
+    assert max(stored.row_group(group).total_byte_size for group in range(stored.num_row_groups)) < 6 * 2**20
+    assert list(copies(layer).values()) == [content]
+
+
 def test_a_file_of_many_parts_is_replaced_whenever_any_byte_changes(spark, layer, tmp_path_factory):
     path, plain = tmp_path_factory.mktemp("inbox") / "export", EXAMPLE.encode()
     variants = [plain, plain, BOM + plain, plain.replace(b"\n", b"\r\n"), plain.replace(b"\n", b"\r"), plain.rstrip()]
